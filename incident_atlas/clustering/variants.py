@@ -16,10 +16,9 @@ from incident_atlas.functions.sql import exprs, literal, quoted
 
 @dataclass(frozen=True, eq=False)
 class Scale:
-    """The number of points, and the mean and population variance of each feature."""
+    """The number of points, and the population variance of each feature."""
 
     count: int
-    means: np.ndarray
     variances: np.ndarray
 
     @classmethod
@@ -30,9 +29,9 @@ class Scale:
         means = (f"if(min({x}) = max({x}), min({x}), sum({weight} * {x}) / sum({weight}))" for x in columns)
         count, *means = points.frame.agg(*exprs(f"sum({weight})", *means)).first()
         if not count:
-            return cls(0, np.zeros(len(columns)), np.zeros(len(columns)))
+            return cls(0, np.zeros(len(columns)))
         squares = (f"sum({weight} * pow({x} - {literal(mean)}, 2))" for x, mean in zip(columns, means))
-        return cls(count, np.array(means), np.array(points.frame.agg(*exprs(*squares)).first()) / count)
+        return cls(count, np.array(points.frame.agg(*exprs(*squares)).first()) / count)
 
     @property
     def units(self) -> np.ndarray:
@@ -40,18 +39,19 @@ class Scale:
         return np.where(self.variances > 0, np.sqrt(self.variances), 1.0)
 
     def standardize(self, points: Points) -> Points:
-        """The points with every feature shifted to mean 0 and scaled to variance 1."""
-        scaled = {
-            name: F.expr(f"({quoted(name)} - {literal(mean)}) / {literal(unit)}")
-            for name, mean, unit in zip(points.features, self.means, self.units)
-        }
+        """The points with every feature scaled to variance 1.
+
+        They are not centred: that would change no distance, and would cost digits when a stray value drags the
+        mean far from the other points.
+        """
+        scaled = {name: F.expr(f"{quoted(name)} / {literal(unit)}") for name, unit in zip(points.features, self.units)}
         return replace(points, frame=points.frame.withColumns(scaled))
 
     def to_standard(self, centroids: Centroids) -> Centroids:
-        return centroids.moved_to((centroids.points - self.means) / self.units)
+        return centroids.moved_to(centroids.points / self.units)
 
     def to_original(self, centroids: Centroids) -> Centroids:
-        return centroids.moved_to(centroids.points * self.units + self.means)
+        return centroids.moved_to(centroids.points * self.units)
 
 
 def lloyd_standardized(points: Points, start: Centroids, stop: StopRule = StopRule()) -> tuple[Fit, Scale]:

@@ -65,7 +65,7 @@ def cluster_incidents(
     require_no_outputs(Folder(spark, out_dir))
     with cached(read_tally(spark, input_path, settings)) as lines:
         counts = checked_counts(lines, input_path, settings)
-        fit = lloyd(as_points(lines), start or _drawn_start(lines, settings), settings.stop)
+        fit = lloyd(as_points(lines), start or drawn_start(lines, settings), settings.stop)
         labelled = fit.label(kept(lines), FEATURES)
         profiles = describe(labelled, settings.profile)
         write_centroids(spark, fit.centroids, out_dir)
@@ -129,6 +129,7 @@ def summary(spark: SparkSession, fit: Fit, profiles: list[dict], counts: dict[st
     return small_frame(spark, rows, _SUMMARY)
 
 
-def _drawn_start(lines: DataFrame, settings: JobSettings) -> Centroids:
+def drawn_start(lines: DataFrame, settings: JobSettings) -> Centroids:
+    """From ``tally_lines``, the features of ``k`` kept lines drawn at random, every line being equally likely."""
     drawn = draw_from_tally(kept(lines), ATTRIBUTES, settings.k, settings.seed)
     return Centroids.numbered(collect_draw(drawn.select(*FEATURES), settings.k))

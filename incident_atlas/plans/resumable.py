@@ -27,20 +27,21 @@ def cluster_incidents_resumable(
     input_path: str,
     out_dir: str,
     report_path: str,
-    start: Centroids,
     settings: job.JobSettings = job.JobSettings(),
+    start: Centroids | None = None,
     *,
     pause_after: int | None = None,
 ) -> DataFrame | None:
-    """Run or continue the job; the result is that of ``cluster_incidents`` from the same ``start``.
+    """Run or continue the job; arguments, outputs and result are those of ``cluster_incidents``.
 
     With ``pause_after``, the call returns None once it has made that many passes, to fit a time slot. A
     restart must have the same paths, start and settings.
     """
     out = Folder(spark, out_dir)
-    arguments = {"input": input_path, "report": report_path, "start": start.rows(CENTRE), **asdict(settings)}
+    arguments = {"input": input_path, "report": report_path, "start": start and start.rows(CENTRE), **asdict(settings)}
     token = _claim(out, arguments)
     lines, counts = _stored_tally(out / PROGRESS / "input", input_path, settings)
+    start = start or job.drawn_start(lines, settings)
     passes = Versions(out / PROGRESS, "pass")
     fit = _restored(passes, start, settings.stop)
 
