@@ -15,8 +15,8 @@ from incident_atlas.functions.vectors import is_clean_vector, squared_distance_s
 # The names of numeric columns, or the name of one array column.
 Features = Sequence[str] | str
 
-# Beyond this, the generated Java method is too long for the JVM to compile, and NumPy is much faster.
-MAX_SQL_TERMS = 72
+# Wider searches fall out of whole-stage code generation, and NumPy is then faster.
+MAX_SQL_TERMS = 96
 
 
 def suits_sql(features: Features, k: int) -> bool:
@@ -59,7 +59,8 @@ def with_nearest(
     centres = [[f"_c{slot}_{axis}" for axis in axes] for slot in range(k)]
 
     def packed(run: int, model: np.ndarray) -> str:
-        padded = np.pad(model, ((0, k - len(model)), (0, 0)), constant_values=np.inf)
+        # A smaller model repeats its last centroid. The copies lose every tie, so they never win a row.
+        padded = np.pad(model, ((0, k - len(model)), (0, 0)), mode="edge")
         return f"struct({run}, {', '.join(map(literal, padded.flat))})"
 
     met = rows.selectExpr(

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,9 +21,9 @@ from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.functions.sql import exprs, quoted
 from incident_atlas.functions.vectors import is_clean_vector
-from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, finite, tally
-from incident_atlas.operators.frames import cached
-from incident_atlas.operators.sampling import collect_draw, draw_rows
+from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, featurize, finite, tally
+from incident_atlas.operators.frames import cached, small_frame
+from incident_atlas.operators.sampling import draw_rows, require_drawn
 
 DEFAULT_K = 10
 
@@ -164,10 +164,17 @@ def draw_start(
 ) -> tuple[Centroids, list]:
     """``k`` usable rows, drawn repeatably by their unique ``key``, as centroids 1 to k; and their keys."""
     candidates = usable(rows, features).select(quoted(key), F.expr(f"{vector_sql(features)} AS _vector"))
-    keys, vectors = zip(*collect_draw(draw_rows(candidates, key, k, seed), k))
+    keys, vectors = zip(*require_drawn(draw_rows(candidates, key, k, seed), k))
     return Centroids.numbered(vectors), list(keys)
 
 
+def draw_incidents(incidents: DataFrame, count: int, seed: int = DEFAULT_SEED) -> list[Row]:
+    """The ``incident_id`` and features of up to ``count`` complete incidents. Only those drawn are encoded."""
+    candidates = complete(incidents).select("incident_id", *ATTRIBUTES)
+    drawn = (row.asDict() for row in draw_rows(candidates, "incident_id", count, seed))
+    return featurize(small_frame(incidents.sparkSession, drawn, candidates.schema)).drop(*ATTRIBUTES).collect()
+
+
 def kmeans(rows: DataFrame, features: Features, start: Centroids, stop: StopRule = StopRule()) -> Fit:
     """Cluster any table on any numeric columns, or on one array column. Unusable rows are ignored."""
     with Points.of(rows, features).cached() as points:

@@ -40,7 +40,7 @@ def kmeans_per_group(
     centres = [[f"c{slot}_{x}" for x in point] for slot in range(k)]
     model_bytes = 8 * (k * (len(point) + 1) + 8)
     candidates = finite(rows, features).where(f"{quoted(by)} IS NOT NULL").selectExpr(
-        f"{quoted(by)} AS group",
+        f"{quoted(by)} AS group_id",
         f"{quoted(key)} AS key",
         *(f"double({quoted(name)}) AS {x}" for name, x in zip(features, point)),
     )
@@ -49,8 +49,8 @@ def kmeans_per_group(
         moving = starts = checkpointed(_starts(points, point, centres, seed))
         n_moving = starts.count()
         for pass_no in range(1, stop.max_passes + 1):
-            models = moving.select("group", *(name for centre in centres for name in centre))
-            met = lookup(points, models, ["group"], table_bytes=n_moving * model_bytes, spread_by="key", how="inner")
+            models = moving.select("group_id", *(name for centre in centres for name in centre))
+            met = lookup(points, models, ["group_id"], table_bytes=n_moving * model_bytes, spread_by="key", how="inner")
             moved = checkpointed(_one_pass(met, point, centres))
             done = f"shift <= {literal(stop.tolerance)} OR {pass_no} = {stop.max_passes}"
             finished.append(moved.where(done).selectExpr("*", f"{pass_no} AS passes"))
@@ -64,9 +64,9 @@ def kmeans_per_group(
     )
     return (
         reduce(DataFrame.union, finished)
-        .join(starts.select("group", "start_keys"), "group")
+        .join(starts.select("group_id", "start_keys"), "group_id")
         .selectExpr(
-            f"group AS {quoted(by)}",
+            f"group_id AS {quoted(by)}",
             f"stack({k}, {clusters}) AS (local_id, start_key, n, centroid)",
             "passes",
             f"{' + '.join(f'n{slot}' for slot in range(k))} AS n_group",
@@ -87,7 +87,8 @@ def _starts(points: DataFrame, point: list[str], centres: list[list[str]], seed:
         for x, name in zip(point, centre)
     )
     keys = f"array({', '.join(drawn('key', slot) for slot in range(len(centres)))}) AS start_keys"
-    return draw_per_group(points, "group", "key", len(centres), seed).groupBy("group").agg(*exprs(keys, *coordinates))
+    starts = draw_per_group(points, "group_id", "key", len(centres), seed)
+    return starts.groupBy("group_id").agg(*exprs(keys, *coordinates))
 
 
 def _one_pass(met: DataFrame, point: list[str], centres: list[list[str]]) -> DataFrame:
@@ -100,11 +101,11 @@ def _one_pass(met: DataFrame, point: list[str], centres: list[list[str]]) -> Dat
         totals += [f"avg({x}) FILTER (WHERE _slot = {slot}) AS new_{name}" for x, name in zip(point, centre)]
         shifts.append(f"coalesce({squared_distance_sql([f'new_{name}' for name in centre], centre)}, 0)")
     return (
-        with_smallest(met, [squared_distance_sql(point, centre) for centre in centres], ["group", *point, *names])
-        .groupBy("group")
+        with_smallest(met, [squared_distance_sql(point, centre) for centre in centres], ["group_id", *point, *names])
+        .groupBy("group_id")
         .agg(*exprs(*totals, *(f"first({name}) AS {name}" for name in names)))
         .selectExpr(
-            "group",
+            "group_id",
             *sizes,
             f"{' + '.join(shifts)} AS shift",
             *(f"coalesce(new_{name}, {name}) AS {name}" for name in names),

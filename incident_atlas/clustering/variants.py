@@ -12,6 +12,7 @@ from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Fit, Pass, Points, StopRule, lloyd, usable
 from incident_atlas.functions.sql import exprs, literal, quoted
+from incident_atlas.operators.frames import cached
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,13 +99,13 @@ def lloyd_by_period(
 ) -> Iterator[tuple[date, Fit]]:
     """Fit the points of each value of the date column ``period``, oldest first, from the previous result.
 
-    Ids keep their meaning from one period to the next. The cache is sorted by period, so a pass skips the
-    cached batches of all other periods.
+    Ids keep their meaning from one period to the next. The cache is sorted by period, so a pass skips the cached
+    batches of all other periods. Periods are compared as text, which unlike a date is not compiled into the code.
     """
-    with replace(points, frame=points.frame.sortWithinPartitions(period)).cached() as ordered:
-        days = ordered.frame.select(period).dropna().distinct().collect()
-        for (day,) in sorted(days):
-            fit = lloyd(replace(ordered, frame=ordered.frame.where(F.col(period) == day)), start, stop)
+    named = points.frame.withColumn("_period", F.col(period).cast("string")).sortWithinPartitions("_period")
+    with cached(named):
+        for day, name in sorted(named.select(period, "_period").dropna().distinct().collect()):
+            fit = lloyd(replace(points, frame=named.where(f"_period = {literal(name)}")), start, stop)
             yield day, fit
             start = fit.centroids
 

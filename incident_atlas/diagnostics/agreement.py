@@ -37,7 +37,8 @@ def label_agreement(rows: DataFrame, model: str, truth: str) -> DataFrame:
     )
     found = {tables[row.table_no]: row for row in sums.collect()}
     measures = _measures(**found) if found else {"n": 0}
-    return small_frame(rows.sparkSession, [measures], "n BIGINT, purity DOUBLE, adjusted_rand DOUBLE, normalized_mi DOUBLE")
+    schema = "n BIGINT, purity DOUBLE, adjusted_rand DOUBLE, normalized_mi DOUBLE"
+    return small_frame(rows.sparkSession, [measures], schema)
 
 
 def _measures(joint: Row, model: Row, truth: Row) -> dict:

@@ -3,22 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
+from incident_atlas.functions.encoders import byte_sum, hash_code
 from incident_atlas.functions.sql import exprs, literal, quoted
-from incident_atlas.operators.profiles import value_counts, with_code
 
 
 def encoding_collisions(incidents: DataFrame) -> DataFrame:
     """Every code that different times, or different categories, share, and the incidents this affects."""
-    texts = incidents.selectExpr("0 AS everything", "time_of_day", "category")
-    counts = value_counts(texts, "everything", ["time_of_day", "category"]).selectExpr("*", "int(NULL) AS area")
+    code = F.when(F.expr("attribute_name = 'category'"), byte_sum("text")).otherwise(hash_code("text"))
     return (
-        with_code(counts)
-        .selectExpr("attribute_name", "bigint(code) AS code", "coalesce(time_of_day, category) AS text", "n")
+        incidents.unpivot([], ["time_of_day", "category"], "attribute_name", "text")
         .where("text IS NOT NULL")
-        .groupBy("attribute_name", "code")
+        .groupBy("attribute_name", "text")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy("attribute_name", code.alias("code"))
         .agg(
             *exprs(
                 "count(*) AS n_values",

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from incident_atlas.clustering.assignment import with_nearest
 from incident_atlas.clustering.centroids import Centroids
-from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, StopRule, lloyd_many
+from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, StopRule, draw_incidents, lloyd_many
 from incident_atlas.functions.draws import DEFAULT_SEED, poisson_count, uniform_sql
 from incident_atlas.operators.features import ATTRIBUTES, CENTRE, FEATURES, complete, featurize
 from incident_atlas.operators.frames import small_frame
-from incident_atlas.operators.sampling import collect_draw, draw_rows
+from incident_atlas.operators.sampling import require_drawn
 
 # The customary readings of a Jaccard similarity: found again from the first, dissolved up to the second.
 RECOVERED = 0.75
@@ -47,8 +47,8 @@ def cluster_stability(
 
 def _starts(incidents: DataFrame, k: int, resamples: int, seed: int) -> list[Centroids]:
     """The usual draw for the original fit, and for each resample another out of one larger draw."""
-    drawn = featurize(draw_rows(incidents, "incident_id", k * (resamples + 1), seed)).select(*FEATURES)
-    pool, random = np.array(collect_draw(drawn, k)), np.random.default_rng(seed)
+    drawn = require_drawn(draw_incidents(incidents, k * (resamples + 1), seed), k)
+    pool, random = np.array([[row[name] for name in FEATURES] for row in drawn]), np.random.default_rng(seed)
     others = (random.choice(pool, k, replace=False) for _ in range(resamples))
     return [Centroids.numbered(points) for points in (pool[:k], *others)]
 

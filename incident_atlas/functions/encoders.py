@@ -1,11 +1,17 @@
-"""The two encoders that turn text into numbers. Both fold the whole text's UTF-16 code units."""
+"""The two encoders that turn text into numbers. Both fold the whole text's UTF-16 code units.
 
-from collections.abc import Callable
+A fold is a lambda, which Spark interprets character by character. Nearly all times and categories are short ASCII
+text, though, which fits a few 64-bit words. The ``_of_words`` forms get the same codes from those by compiled
+arithmetic, in half the time.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HASH_MODULUS = 2**31 - 1
+WORD_BYTES = 8
 
 
 def hash_code(text: str, modulus: int = HASH_MODULUS) -> Column:
@@ -13,26 +19,52 @@ def hash_code(text: str, modulus: int = HASH_MODULUS) -> Column:
 
     The code ignores clock order and is not unique: the 86,400 times of a day share 41,040 codes.
     """
-    folded = _fold_units(text, "0", lambda code, unit: f"shiftleft({code}, 5) ^ shiftright({code}, 27) ^ {unit}")
+    folded = _fold_units(text, "0", lambda code, unit: f"{_stirred(code)} ^ {unit}")
     return F.expr(f"{folded} % {modulus}")
 
 
 def byte_sum(text: str) -> Column:
     """The sum of each code unit's low byte, read as signed. Anagrams share a sum."""
-    return F.expr(
-        _fold_units(text, "0L", lambda total, unit: f"{total} + shiftright(shiftleft({unit}, 24), 24)")
-    )
+    return F.expr(_fold_units(text, "0L", lambda total, unit: f"{total} + shiftright(shiftleft({unit}, 24), 24)"))
 
 
-def _fold_units(text: str, start: str, step: Callable[[str, str], str]) -> str:
-    """Spark walks code points, so a character above U+FFFF takes two steps, one per surrogate.
+def fits_words(text: str, count: int) -> Column:
+    """Whether the text is ASCII and no longer than ``count`` words."""
+    return F.expr(f"octet_length({text}) = least(length({text}), {count * WORD_BYTES})")
+
+
+def word(text: str, index: int) -> Column:
+    """The text's ``index``-th eight bytes as a number, the last byte lowest; 0 beyond the end."""
+    start = index * WORD_BYTES
+    packed = f"bigint(conv(hex(substr(binary({text}), {start + 1}, {WORD_BYTES})), 16, -10))"
+    return F.expr(f"if(octet_length({text}) > {start}, {packed}, 0L)")
 
-    Plain ASCII, by far the usual case, skips that test.
+
+def hash_code_of_words(words: Sequence[str]) -> Column:
+    """``hash_code`` of text that fits one word.
+
+    Xor lets each character be followed on its own. It moves up five bits for each later character, and from the
+    sixth on it spills over the top as well.
     """
-    characters = f"split({text}, '')"
+    [packed] = words
+    moved = [f"shiftleft(int(shiftright({packed}, {8 * n}) & 127), {5 * min(n, 5)})" for n in range(WORD_BYTES)]
+    wrapped = _stirred(f"{moved[6]} ^ {_stirred(moved[7])}")
+    return F.expr(f"({' ^ '.join([*moved[:6], wrapped])}) % {HASH_MODULUS}")
+
+
+def byte_sum_of_words(words: Sequence[str]) -> Column:
+    """``byte_sum`` of text that fits a few words. Bytes add up in four 16-bit lanes, and the remainder adds those."""
+    mask = f"{0x00FF_00FF_00FF_00FF}L"
+    lanes = " + ".join(f"({packed} & {mask}) + (shiftright({packed}, 8) & {mask})" for packed in words)
+    return F.expr(f"({lanes}) % {2**16 - 1}")
+
+
+def _stirred(code: str) -> str:
+    return f"shiftleft({code}, 5) ^ shiftright({code}, 27)"
+
+
+def _fold_units(text: str, start: str, step: Callable[[str, str], str]) -> str:
+    """Spark walks code points, so a character above U+FFFF takes two steps, one per surrogate."""
     high, low = f"({0xD7C0} + shiftright(point, 10))", f"({0xDC00} + (point & {0x3FF}))"
-    return f"""if(octet_length({text}) = length({text}),
-        aggregate({characters}, {start}, (acc, letter) -> {step("acc", "ascii(letter)")}),
-        aggregate(transform({characters}, letter -> ascii(letter)), {start},
-                  (acc, point) -> if(point <= {0xFFFF}, {step("acc", "point")},
-                                     {step(step("acc", high), low)})))"""
+    return f"""aggregate(transform(split({text}, ''), letter -> ascii(letter)), {start}, (acc, point) ->
+                         if(point <= {0xFFFF}, {step("acc", "point")}, {step(step("acc", high), low)}))"""

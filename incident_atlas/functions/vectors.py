@@ -24,8 +24,8 @@ def all_finite(values: Sequence[str]) -> Column:
 def is_clean_vector(vector: str) -> Column:
     """True for a non-empty array of finite numbers; otherwise false or null.
 
-    NaN sorts above every number, so the two extremes speak for all elements. Looking for an element that is
-    absent gives null, not false, exactly when the array holds a null.
+    NaN sorts above every number, so the two extremes speak for all elements but nulls, which they skip. Those are
+    caught by ``array_contains``, whose answer is null rather than false if the array holds one.
     """
     extremes = f"{_finite(f'array_min({vector})')} AND {_finite(f'array_max({vector})')}"
     return F.expr(f"{extremes} AND NOT array_contains({vector}, float('NaN'))")

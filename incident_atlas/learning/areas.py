@@ -38,6 +38,8 @@ def impute_areas(incidents: DataFrame, squares_per_km: int = 8, seed: int = DEFA
         .agg(*exprs("count(*) AS n", *(f"sum({axis}) AS {axis}" for axis in POSITION)))
     )
     with cached(counts):
+        if counts.isEmpty():
+            raise ValueError("there are no located incidents with a community to learn from")
         means = counts.groupBy(F.expr(f"area + {_ID_OFFSET}L AS cluster_id")).agg(
             *exprs(*(f"sum({axis}) / sum(n) AS {axis}" for axis in POSITION))
         )

@@ -9,15 +9,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incident_atlas.clustering.assignment import with_smallest
 from incident_atlas.functions.clock import hour_of_day
 from incident_atlas.functions.draws import DEFAULT_SEED
-from incident_atlas.functions.sql import array_literal
+from incident_atlas.functions.sql import array_literal, literal
 from incident_atlas.operators.frames import cached, checkpointed, collect_bounded
 from incident_atlas.operators.joins import lookup
 from incident_atlas.operators.labels import label_records, members
 from incident_atlas.operators.sampling import held_out
 
-MAX_LABELS = 10_000
+MAX_LABELS = 1000
 # Every cue value starts with this many imagined incidents, labelled like the whole training set.
 SMOOTHING = 10.0
 # Each cue's SQL value and weight. Community and map square both tell the place, so they share one vote.
@@ -45,13 +46,16 @@ def predict_labels(incidents: DataFrame, labels: DataFrame, seed: int = DEFAULT_
     for name in CUES:
         table = evidence.toDF(name, f"{name}_odds")
         rows = lookup(rows, table, [name], table_bytes=evidence_bytes, spread_by="incident_id")
-    votes = " + ".join(f"{weight}D * coalesce({name}_odds[slot], 0)" for name, (_, weight) in CUES.items())
-    scores = f"transform({array_literal(map(math.log, priors.values()))}, (prior, slot) -> prior + {votes})"
-    return rows.withColumns({"scores": F.expr(scores), "is_test": F.isnotnull("cluster_id") & is_test}).selectExpr(
-        "incident_id",
-        "cluster_id AS stored_id",
-        "is_test",
-        f"element_at({array_literal(priors)}, int(array_position(scores, array_max(scores)))) AS predicted_id",
+    penalties = [
+        literal(-math.log(prior))
+        + "".join(f" - {weight}D * coalesce(get({name}_odds, {slot}), 0)" for name, (_, weight) in CUES.items())
+        for slot, prior in enumerate(priors.values())
+    ]
+    return (
+        with_smallest(rows, penalties, ["incident_id", "cluster_id"])
+        .withColumn("is_test", F.isnotnull("cluster_id") & is_test)
+        .withColumn("predicted_id", F.expr(f"{array_literal(priors)}[_slot]"))
+        .selectExpr("incident_id", "cluster_id AS stored_id", "is_test", "predicted_id")
     )
 
 

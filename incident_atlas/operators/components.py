@@ -11,8 +11,8 @@ from incident_atlas.operators.frames import checkpointed
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``(a, b)`` between different nodes, ``(node, component)`` for every node that has an edge.
 
-    A component is named after one of its nodes. This is randomised contraction (Boegeholz, Brand and Todor,
-    2020): every node merges into whichever of itself and its neighbours has the smallest hash. Each step
+    A component is named after one of its nodes. The method is that of Boegeholz, Brand and Todor
+    (2020): every node merges into whichever of itself and its neighbours has the smallest hash. Each step
     removes a constant share of the nodes, so even a long chain takes a logarithmic number of steps.
     """
     edges = checkpointed(edges.select("a", "b").distinct())

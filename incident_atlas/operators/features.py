@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incident_atlas.functions import encoders
 from incident_atlas.functions.clock import SECONDS_PER_DAY, seconds_of_day
-from incident_atlas.functions.encoders import byte_sum, hash_code
 from incident_atlas.functions.sql import evaluated_once, exprs, literal, quoted
 from incident_atlas.functions.vectors import all_finite
 
@@ -25,8 +25,18 @@ def featurize(incidents: DataFrame) -> DataFrame:
 
     A null attribute makes only its own feature null.
     """
-    codes = (hash_code("time_of_day"), byte_sum("category"), F.col("area"))
-    return incidents.withColumns({name: code.cast("double") for name, code in zip(FEATURES, codes)})
+    time, category = ["_time"], ["_category0", "_category1", "_category2"]
+    words = {name: encoders.word("time_of_day", index) for index, name in enumerate(time)}
+    words |= {name: encoders.word("category", index) for index, name in enumerate(category)}
+    short_time = F.when(encoders.fits_words("time_of_day", len(time)), encoders.hash_code_of_words(time))
+    short_category = F.when(encoders.fits_words("category", len(category)), encoders.byte_sum_of_words(category))
+    codes = (
+        short_time.otherwise(encoders.hash_code("time_of_day")),
+        short_category.otherwise(encoders.byte_sum("category")),
+        F.expr("area"),
+    )
+    features = {name: code.cast("double") for name, code in zip(FEATURES, codes)}
+    return incidents.withColumns(words).withColumns(features).drop(*words)
 
 
 def complete(incidents: DataFrame) -> DataFrame:

@@ -17,8 +17,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.storageLevel.useMemory or frame.storageLevel.useDisk:
         yield frame
         return
-    # Lets adaptive execution size the cached partitions, which every later pass turns into tasks.
-    with setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+    # Every pass runs a task per cached partition. Tiny ones are merged, but not so far that cores stay idle.
+    with (
+        setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"),
+        setting(frame.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k"),
+    ):
         frame.persist()
     try:
         yield frame

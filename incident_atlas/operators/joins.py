@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what has been measured, and stay balanced when one key holds many of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,11 @@ BROADCAST_BYTES = 64 * 2**20
 SALTS = 1024
 
 
+def sized(table: DataFrame, table_bytes: int) -> DataFrame:
+    """A join side, marked for broadcast if its measured size allows and for a sort-merge join otherwise."""
+    return F.broadcast(table) if table_bytes <= BROADCAST_BYTES else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *, table_bytes: int, spread_by: str, how: str = "left"
 ) -> DataFrame:

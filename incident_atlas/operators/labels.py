@@ -15,5 +15,9 @@ def members(incidents: DataFrame, labels: DataFrame, key: str = "incident_id") -
 
 
 def _one_label_each(labels: DataFrame, key: str) -> DataFrame:
-    """Copies of a label collapse before the shuffle, and the join reuses that shuffle's partitioning."""
-    return labels.where("cluster_id IS NOT NULL").groupBy(key).agg(F.expr("min(cluster_id) AS cluster_id"))
+    """Copies of a label collapse before the shuffle, and the join reuses that shuffle's partitioning.
+
+    Labels grow with the incidents but compress so well that Spark would broadcast millions of them unless told not to.
+    """
+    distinct = labels.where("cluster_id IS NOT NULL").groupBy(key).agg(F.expr("min(cluster_id) AS cluster_id"))
+    return distinct.hint("merge")

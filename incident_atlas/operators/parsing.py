@@ -31,7 +31,7 @@ def drop_incomplete(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Judge and parse every ``line`` of a batch or a stream, without a shuffle.
+    """Check and parse every ``line`` of a batch or a stream, without a shuffle.
 
     Adds ``n_fields``, ``line_status`` and ``reason`` (null for kept lines), and the incident's
     ``time_of_day``, ``category`` and ``area`` (null for all other lines).
@@ -92,14 +92,12 @@ def validate_files(lines: DataFrame, position: str = "row_id", *, strict: bool =
     """
     if strict:
         require_well_formed(lines, position)
-    # Sound lines collapse in a hash aggregation. Only malformed ones stay apart for the sort-based minimum.
-    bad_line = f"if(line_status = 'malformed', struct({position} AS position, reason, line), NULL) AS bad_line"
+    first_bad = f"min(if(line_status = 'malformed', struct({position} AS position, reason, line), NULL)) AS first_bad"
     return (
         classify_lines(lines)
-        .groupBy("file_name", "line_status", F.expr(bad_line))
-        .count()
+        .selectExpr("file_name", position, "line_status", "reason", "if(line_status = 'malformed', line, NULL) AS line")
         .groupBy("file_name")
-        .agg(*line_counts("count"), F.expr("min(bad_line) AS first_bad"))
+        .agg(*line_counts(), F.expr(first_bad))
         .selectExpr(
             "file_name",
             *LINE_COUNTS,

@@ -93,7 +93,7 @@ def top_values(members: DataFrame, count: int = 5) -> DataFrame:
         .where(f"value_rank <= {count}")
         .join(totals(in_cluster, "n_cluster"), in_cluster)
         .join(totals(as_value, "n_value"), as_value)
-        .join(totals(["attribute_name"], "n_all"), "attribute_name")
+        .join(F.broadcast(totals(["attribute_name"], "n_all")), "attribute_name")  # One row per attribute.
         .selectExpr(
             *in_cluster,
             "value_rank",
@@ -108,7 +108,7 @@ def top_values(members: DataFrame, count: int = 5) -> DataFrame:
 def weekly_hours(members: DataFrame) -> DataFrame:
     """Each cluster's incidents in every hour of the week, Monday first, with its earliest busiest hour marked.
 
-    Members without a date or a valid time are ignored.
+    Members without a date or a valid time are ignored. A cluster's week is a map of at most 168 counts.
     """
     slot = F.weekday("occurred_on") * 24 + hour_of_day("time_of_day")
     return (
@@ -160,13 +160,10 @@ def rank_communities(labelled: DataFrame, *, weight: str = "1") -> DataFrame:
     )
 
 
-def with_code(counts: DataFrame) -> DataFrame:
-    """Add to rows of ``value_counts`` the ``code`` of their value, so that only distinct values are encoded."""
-    return featurize(counts).withColumn("code", F.coalesce(*FEATURES)).drop(*FEATURES)
-
-
 def _encoded_values(members: DataFrame, order: str, weight: str) -> DataFrame:
-    return with_code(value_counts(members, weight=weight, extra=[f"min({order}) AS first_id"]))
+    """``value_counts`` with each value's ``code`` and ``first_id``. Only distinct values are encoded."""
+    counts = value_counts(members, weight=weight, extra=[f"min({order}) AS first_id"])
+    return featurize(counts).withColumn("code", F.coalesce(*FEATURES)).drop(*FEATURES)
 
 
 def _best_values(attributes: Sequence[str], order: str) -> list[Column]:

@@ -20,7 +20,7 @@ _BUCKET_MEASURES = ("min(value) AS low", "max(value) AS high", "count(*) AS n_ro
 class _Bracket(NamedTuple):
     """The sought value is the ``rank``-th of the group's values from ``low`` to ``high``."""
 
-    group: int
+    group_id: int
     low: float
     high: float
     n_rows: int
@@ -36,29 +36,29 @@ def values_at_rank(
     bucket that holds the position. A run of equal values, however long, closes a bracket at once. ``rows``
     is read once per step, usually three or four times, and is best cached.
     """
-    values = rows.selectExpr(f"bigint({by}) AS group", f"double({value}) AS value", f"{weight} AS weight")
-    extents = collect_bounded(values.groupBy("group").agg(*exprs(*_BUCKET_MEASURES)), MAX_GROUPS, "groups")
-    brackets = {r.group: _Bracket(r.group, r.low, r.high, r.n_rows, rank_of(r.weight)) for r in extents}
+    values = rows.selectExpr(f"bigint({by}) AS group_id", f"double({value}) AS value", f"{weight} AS weight")
+    extents = collect_bounded(values.groupBy("group_id").agg(*exprs(*_BUCKET_MEASURES)), MAX_GROUPS, "groups")
+    brackets = {r.group_id: _Bracket(r.group_id, r.low, r.high, r.n_rows, rank_of(r.weight)) for r in extents}
     while wide := [bracket for bracket in brackets.values() if bracket.low < bracket.high]:
         histograms = _histograms(values, wide)
-        brackets |= {bracket.group: _narrowed(bracket, histograms[bracket.group]) for bracket in wide}
+        brackets |= {bracket.group_id: _narrowed(bracket, histograms[bracket.group_id]) for bracket in wide}
     return {group: bracket.low for group, bracket in brackets.items()}
 
 
 def _histograms(values: DataFrame, brackets: list[_Bracket]) -> dict[int, list[Row]]:
     buckets = max(BUCKET_BUDGET // len(brackets), 2)
-    schema = "group BIGINT, low DOUBLE, high DOUBLE, n_rows BIGINT"
+    schema = "group_id BIGINT, low DOUBLE, high DOUBLE, n_rows BIGINT"
     bounds = small_frame(values.sparkSession, (bracket._asdict() for bracket in brackets), schema)
     bucket = f"if(n_rows <= {buckets}, value, floor((value - low) / (high - low) * {buckets}))"
     counted = (
-        values.join(F.broadcast(bounds), "group")
+        values.join(F.broadcast(bounds), "group_id")
         .where("value BETWEEN low AND high")
-        .groupBy("group", F.expr(f"{bucket} AS bucket"))
+        .groupBy("group_id", F.expr(f"{bucket} AS bucket"))
         .agg(*exprs(*_BUCKET_MEASURES))
     )
     histograms = defaultdict(list)
     for row in sorted(counted.collect(), key=lambda row: row.low):
-        histograms[row.group].append(row)
+        histograms[row.group_id].append(row)
     return histograms
 
 
@@ -66,6 +66,6 @@ def _narrowed(bracket: _Bracket, histogram: list[Row]) -> _Bracket:
     rank = bracket.rank
     for bucket in histogram:
         if rank <= bucket.weight:
-            return _Bracket(bracket.group, bucket.low, bucket.high, bucket.n_rows, rank)
+            return _Bracket(bracket.group_id, bucket.low, bucket.high, bucket.n_rows, rank)
         rank -= bucket.weight
-    raise ValueError(f"group {bracket.group} has no value at position {bracket.rank}")
+    raise ValueError(f"group {bracket.group_id} has no value at position {bracket.rank}")

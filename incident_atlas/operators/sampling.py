@@ -1,5 +1,6 @@
 """Repeatable random draws. The outcome depends on the rows and the seed, never on how rows are laid out."""
 
+import random
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,45 +9,41 @@ from pyspark.sql import functions as F
 
 from incident_atlas.functions.draws import DEFAULT_SEED, draw_key, uniform_sql
 from incident_atlas.functions.sql import quoted
+from incident_atlas.operators.frames import checkpointed
+from incident_atlas.operators.joins import sized
+from incident_atlas.operators.labels import members
 
 HOLD_OUT_SHARE = 0.2
 _HOLD_OUT_SLACK = 0.03
 _HOLD_OUT_BUCKETS = 1000
+_DRAWN_BYTES = 56
 
 
-def draw_rows(rows: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_rows(rows: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> list[Row]:
     """Up to ``count`` rows, drawn without replacement by their unique ``key``, in the order drawn.
 
-    Each task keeps only its ``count`` smallest random keys, so nothing is sorted or shuffled at large.
+    Each task keeps only its ``count`` smallest random keys, so nothing is sorted or shuffled.
     """
-    return rows.orderBy(draw_key(seed, quoted(key)), quoted(key)).limit(count)
+    return rows.orderBy(draw_key(seed, quoted(key)), quoted(key)).take(count)
 
 
-def draw_from_tally(tally: DataFrame, keys: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_from_tally(tally: DataFrame, keys: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> list[Row]:
     """Like ``draw_rows``, where a row with unique ``keys`` stands for ``n`` equal items and may come again.
 
-    Every item waits an exponential time, and the earliest are drawn. Among ``n`` items the first arrives
-    after a wait with rate ``n``, the next after one with rate ``n - 1``, and so on, so only the rows with the
-    earliest first arrivals need to be unfolded.
+    Every item waits an exponential time, and the earliest are drawn. Among ``n`` items the first arrives after a
+    wait with rate ``n``, the next after one with rate ``n - 1``, and so on. Only the rows with the earliest first
+    arrivals can matter, so only their later arrivals are worked out.
     """
+    timed = tally.withColumn("_arrival", F.expr(f"-ln({uniform_sql(seed, *keys)}) / n"))
+    arrivals, chance = [], random.Random(seed)
+    for row in timed.orderBy("_arrival", *keys).take(count):
+        waits = (chance.expovariate(row.n - gone) for gone in range(1, min(row.n, count)))
+        arrivals += [(time, row) for time in accumulate(waits, initial=row["_arrival"])]
+    return [row for _, row in sorted(arrivals, key=lambda arrival: arrival[0])[:count]]
 
-    def wait(copy: str) -> str:
-        return f"-ln({uniform_sql(seed, *keys, copy)}) / (n - {copy})"
 
-    arrival = f"aggregate(sequence(0L, _copy), 0D, (waited, turn) -> waited + {wait('turn')})"
-    return (
-        tally.orderBy(F.expr(wait("0L")), *keys)
-        .limit(count)
-        .selectExpr("*", f"explode(sequence(0L, least(n, {count}) - 1)) AS _copy")
-        .orderBy(F.expr(arrival), *keys)
-        .limit(count)
-        .drop("_copy")
-    )
-
-
-def collect_draw(drawn: DataFrame, count: int) -> list[Row]:
-    """The rows of a draw of ``count``; too few to draw from is an error."""
-    rows = drawn.collect()
+def require_drawn(rows: list[Row], count: int) -> list[Row]:
+    """The rows of a draw, unless there were fewer than ``count`` to draw from."""
     if len(rows) < count:
         raise ValueError(f"cannot draw {count} starting points from {len(rows)} usable rows")
     return rows
@@ -61,6 +58,17 @@ def draw_per_group(rows: DataFrame, by: str, key: str, count: int, seed: int = D
     return rows.withColumn("draw_no", F.row_number().over(order)).where(f"draw_no <= {count}")
 
 
+def sample_members(incidents: DataFrame, labels: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Up to ``count`` incidents of every stored cluster, with ``draw_no`` and the cluster's size ``n_cluster``.
+
+    Only ids are shuffled, once for both the draw and the sizes. The drawn incidents' values are fetched afterwards.
+    """
+    ids = members(incidents.select("incident_id"), labels)
+    sizes = ids.groupBy("cluster_id").count().toDF("cluster_id", "n_cluster")
+    drawn = checkpointed(draw_per_group(ids, "cluster_id", "incident_id", count, seed).join(sizes, "cluster_id"))
+    return incidents.join(sized(drawn, drawn.count() * _DRAWN_BYTES), "incident_id")
+
+
 def held_out(candidates: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Column:
     """A test on ``key`` alone that sets about a fifth of ``candidates`` aside for checking a model.
 

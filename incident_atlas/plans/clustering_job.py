@@ -15,7 +15,7 @@ from incident_atlas.operators.features import ATTRIBUTES, CENTRE, FEATURES, tall
 from incident_atlas.operators.frames import cached, small_frame
 from incident_atlas.operators.parsing import classify_lines, kept, line_counts, require_well_formed
 from incident_atlas.operators.profiles import profile_lowest, profile_mode, profile_nearest
-from incident_atlas.operators.sampling import collect_draw, draw_from_tally
+from incident_atlas.operators.sampling import draw_from_tally, require_drawn
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import append_run
 from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, write_centroids, write_tallied_records
@@ -132,4 +132,4 @@ def summary(spark: SparkSession, fit: Fit, profiles: list[dict], counts: dict[st
 def drawn_start(lines: DataFrame, settings: JobSettings) -> Centroids:
     """From ``tally_lines``, the features of ``k`` kept lines drawn at random, every line being equally likely."""
     drawn = draw_from_tally(kept(lines), ATTRIBUTES, settings.k, settings.seed)
-    return Centroids.numbered(collect_draw(drawn.select(*FEATURES), settings.k))
+    return Centroids.numbered([[row[name] for name in FEATURES] for row in require_drawn(drawn, settings.k)])

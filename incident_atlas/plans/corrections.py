@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.features import ATTRIBUTES, FEATURES, POSITION, featurize
+from incident_atlas.operators.joins import sized
 from incident_atlas.sources.folders import Folder, read_parquet
 from incident_atlas.sources.models import load_model, save_model
 from incident_atlas.sources.tables import INCIDENT_VALUES
@@ -24,6 +26,8 @@ _VALUES = ("incident_id", *ATTRIBUTES, "occurred_on", *POSITION)
 _ORDER = ("changed_at", "last_change_id")
 _SCHEMA = f"""incident_id BIGINT, {INCIDENT_VALUES}, changed_at TIMESTAMP_NTZ, last_change_id BIGINT,
               is_deleted BOOLEAN, f_time DOUBLE, f_category DOUBLE, f_area DOUBLE, cluster_id BIGINT"""
+_ID_RANGES = 32
+_ID_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class LabelledTable:
             "false AS is_deleted",
         )
         with table._root.publishing() as draft:
-            _labelled(unchanged, centroids).write.parquet((draft / "archive").path)
+            _labelled(unchanged.sortWithinPartitions("incident_id"), centroids).write.parquet((draft / "archive").path)
             save_model(table.spark, centroids, (draft / "model").path)
         return table
 
@@ -75,10 +79,10 @@ class LabelledTable:
         """What one merge did: the rows it took away, with ``sign`` -1, and those it put in, with +1."""
         delivered = self._changes.added_in(version)
         known = self._archive().unionByName(self._changes.entries(version - 1))
-        affected = known.join(delivered.select("incident_id"), "incident_id", "semi")
         winner = f"max_by(struct({', '.join(delivered.columns)}), struct({', '.join(_ORDER)}))"
         return (
-            affected.selectExpr("*", "true AS is_old")
+            _rows_of(known, delivered)
+            .selectExpr("*", "true AS is_old")
             .unionByName(delivered.selectExpr("*", "false AS is_old"))
             .groupBy("incident_id")
             .agg(*exprs(f"{winner} FILTER (WHERE is_old) AS before", f"{winner} AS after"))
@@ -105,5 +109,20 @@ class LabelledTable:
         return read_parquet(self.spark, _SCHEMA, [self._root / "archive"])
 
 
+def _rows_of(known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The known rows of the delivered incidents.
+
+    A few ranges that cover all their ids are pushed down to Parquet, which skips the parts of the archive in between.
+    """
+    ids = delivered.select("incident_id")
+    low, high, count = ids.selectExpr("min(incident_id)", "max(incident_id)", "count(*)").first()
+    if not count:
+        return known.where("false")
+    stretch = F.expr(f"incident_id DIV {(high - low) // _ID_RANGES + 1}L")
+    ranges = ids.groupBy(stretch).agg(F.min("incident_id"), F.max("incident_id")).collect()
+    covered = " OR ".join(f"incident_id BETWEEN {first}L AND {last}L" for _, first, last in ranges)
+    return known.where(covered).join(sized(ids, count * _ID_BYTES), "incident_id", "semi")
+
+
 def _labelled(rows: DataFrame, centroids: Centroids) -> DataFrame:
     return assign_nearest(featurize(rows), FEATURES, centroids).drop("distance")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_atlas.clustering import shortcuts, variants
-from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, lloyd, one_pass
+from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, draw_incidents, lloyd, one_pass
 from incident_atlas.diagnostics import selection
 from incident_atlas.functions.draws import DEFAULT_SEED
-from incident_atlas.operators.features import CENTRE, FEATURES, SUMS, complete, featurize
+from incident_atlas.operators.features import CENTRE, SUMS
 from incident_atlas.operators.frames import small_frame
-from incident_atlas.operators.sampling import collect_draw, draw_rows
+from incident_atlas.operators.sampling import require_drawn
 from incident_atlas.queries import inputs
 from incident_atlas.session import scratch_folder
 from incident_atlas.sources.models import save_model
@@ -21,8 +21,7 @@ _SUMS = "sum_time DOUBLE, sum_category DOUBLE, sum_area DOUBLE"
 
 def sample_seeds(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Encoded incidents drawn repeatably at random, numbered as starting centroids."""
-    drawn = featurize(draw_rows(complete(inputs.incidents(spark, data_dir)), "incident_id", k, seed))
-    seeds = collect_draw(drawn.select("incident_id", *FEATURES), k)
+    seeds = require_drawn(draw_incidents(inputs.incidents(spark, data_dir), k, seed), k)
     schema = "cluster_id BIGINT, incident_id BIGINT, f_time DOUBLE, f_category DOUBLE, f_area DOUBLE"
     return small_frame(spark, (row.asDict() | {"cluster_id": id_} for id_, row in enumerate(seeds, start=1)), schema)
 

@@ -23,7 +23,7 @@ FROM last_pass LEFT JOIN {_COSTS} USING (cluster_id)"""
 KMEANS_HISTORY = f"""WITH RECURSIVE {INCIDENTS}, {lloyd("points", "base")}
 SELECT pass_no, cluster_id, n, {_SUMS}, c_time, c_category, c_area, shift FROM passes"""
 
-_MEAN = "(SELECT avg({f}) FROM points)"
+_MEAN = "(SELECT coalesce(avg({f}), 0) FROM points)"
 _UNIT = "(SELECT coalesce(nullif(stddev_pop({f}), 0), 1) FROM points)"
 
 

@@ -7,7 +7,7 @@ from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.operators import profiles, sketches
 from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, tally
 from incident_atlas.operators.parsing import parse_incidents
-from incident_atlas.operators.sampling import draw_per_group
+from incident_atlas.operators.sampling import sample_members
 from incident_atlas.queries import inputs
 from incident_atlas.sources.tables import centroid_set
 
@@ -59,7 +59,5 @@ def sample_cluster_members(
     spark: SparkSession, data_dir: str, *, count: int = 50, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable sample from every stored cluster, to be read by hand, with the cluster's size."""
-    members = inputs.labelled(spark, data_dir)
-    sizes = members.groupBy("cluster_id").count().toDF("cluster_id", "n_cluster")
-    drawn = draw_per_group(members, "cluster_id", "incident_id", count, seed).join(sizes, "cluster_id")
+    drawn = sample_members(inputs.incidents(spark, data_dir), inputs.labels(spark, data_dir), count, seed)
     return drawn.select("cluster_id", "draw_no", "incident_id", *ATTRIBUTES, "n_cluster")

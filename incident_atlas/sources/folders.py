@@ -37,6 +37,9 @@ class Folder:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
 
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder is absent."""
         entries = self._system.listStatus(self._location) if self.exists() else []

@@ -8,12 +8,13 @@ from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Points, one_pass
 from incident_atlas.functions.sql import literal
 from incident_atlas.operators.features import CENTRE, FEATURES, SUMS, complete, featurize
-from incident_atlas.operators.frames import cached
+from incident_atlas.operators.frames import cached, small_frame
 from incident_atlas.sources.folders import Versions
 from incident_atlas.streaming.job import StreamJob
 
 # The centroids as they stood before the latest delivery, which all of its incidents are assigned to.
 _BEFORE = ("before_time", "before_category", "before_area")
+_NOTHING_SEEN = {"batch_id": -1, "delivery": "", "n": 0} | dict.fromkeys(SUMS, 0.0)
 _SCHEMA = "cluster_id BIGINT, n BIGINT, c_time DOUBLE, c_category DOUBLE, c_area DOUBLE"
 
 
@@ -26,17 +27,15 @@ class StreamingKMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, start: Centroids, period: str = "quarter") -> None:
         super().__init__(spark, folder)
-        self.start_centroids, self.period = start, period
+        self.period = period
         self.versions = Versions(self.folder / "model")
+        self._untrained = [row | _NOTHING_SEEN for row in start.rows(CENTRE)]
 
     def read(self) -> DataFrame:
         """The model after the latest delivery."""
-        return self.versions.latest_records(_SCHEMA)
+        return small_frame(self.spark, self._model(self.versions.latest()), _SCHEMA)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        if not self.versions[0].exists():
-            blank = {"batch_id": -1, "delivery": "", "n": 0} | dict.fromkeys(SUMS, 0.0)
-            self.versions[0].publish_records(row | blank for row in self.start_centroids.rows(CENTRE))
         delivery = f"string(trunc(date(received_at), {literal(self.period)})) AS delivery"
         return featurize(complete(feed)).selectExpr(delivery, *FEATURES).writeStream.foreachBatch(self._learn)
 
@@ -49,10 +48,13 @@ class StreamingKMeans(StreamJob):
                 if not self.versions[version].exists():
                     self.versions[version].publish_records(row | {"batch_id": batch_id} for row in model)
 
+    def _model(self, version: int) -> list[dict]:
+        return self.versions[version].read_records() if version else self._untrained
+
     def _model_before(self, batch_id: int) -> tuple[int, list[dict]]:
         """Skips the versions that a failed attempt at this batch has stored; the replay arrives at the same."""
         version = self.versions.latest()
-        while (model := self.versions[version].read_records())[0]["batch_id"] >= batch_id:
+        while (model := self._model(version))[0]["batch_id"] >= batch_id:
             version -= 1
         return version, model
 

@@ -17,7 +17,6 @@ from tests import brute_force
 from tests.comparing import assert_close, rows, snapshot, text_in
 
 LENIENT = JobSettings(drop_malformed=True)
-SMALL = replace(LENIENT, k=3)
 START = Centroids.numbered([[-2e9, 0, 0], [-1.5e9, 0, 0], [-1.5e9, 0, 0], [9e9, 0, 0]])
 
 
@@ -45,7 +44,9 @@ def uninterrupted(spark, lines, tmp_path_factory):
     return outcome(spark, cluster_incidents(spark, *job_paths(folder, lines), LENIENT, START), folder)
 
 
-@pytest.mark.parametrize("settings", [LENIENT, replace(ONE_PASS, drop_malformed=True), replace(SMALL, profile="nearest")])
+@pytest.mark.parametrize(
+    "settings", [LENIENT, replace(ONE_PASS, drop_malformed=True), replace(LENIENT, k=3, profile="nearest")]
+)
 def test_everything_follows_from_the_drawn_start(spark, lines, tmp_path, settings):
     found = sorted(cluster_incidents(spark, *job_paths(tmp_path, lines), settings).collect())
     incidents = brute_force.parse_all(lines)

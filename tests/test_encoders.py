@@ -31,8 +31,11 @@ def test_known_codes(spark):
 @given(st.lists(st.text() | st.text(st.characters(max_codepoint=127), max_size=40), min_size=60, max_size=60))
 def test_any_text_is_encoded_by_its_utf16_units(spark, texts):
     texts = [*texts, "~" * 20_000, "x" * 20_000 + "🔥"]
-    encoded = frame(spark, [(text,) for text in texts], "t STRING").select("t", hash_code("t"), byte_sum("t"))
-    assert all(row[1:] == (brute_force.hash_code(row.t), brute_force.byte_sum(row.t)) for row in encoded.collect())
+    texts += [letter * length for letter in "\x00\x7f\xff" for length in range(27)]
+    encoded = featurize(frame(spark, [(text, text, 0) for text in texts], INCIDENT))
+    both_ways = encoded.select("category", "f_time", "f_category", hash_code("category"), byte_sum("category"))
+    for row in both_ways.collect():
+        assert row[1:3] == row[3:] == (brute_force.hash_code(row.category), brute_force.byte_sum(row.category))
 
 
 def test_the_remainder_keeps_its_sign(spark):
@@ -42,7 +45,9 @@ def test_the_remainder_keeps_its_sign(spark):
 def test_the_times_of_a_day_share_far_fewer_codes(spark):
     hour = "if(id < 3600, '0', format_string('%02d', id DIV 3600))"
     times = spark.range(86400).selectExpr(f"{hour} || format_string(':%02d:%02d', id DIV 60 % 60, id % 60) AS t")
-    assert times.select(hash_code("t")).distinct().count() == 41040
+    encoded = featurize(times.selectExpr("t AS time_of_day", "'' AS category", "0 AS area"))
+    assert encoded.where(encoded.f_time != hash_code("time_of_day")).isEmpty()
+    assert encoded.select("f_time").distinct().count() == 41040
 
 
 def test_the_tally_counts_copies_and_remembers_the_first(spark):

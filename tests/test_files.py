@@ -118,8 +118,8 @@ def test_existing_output_is_never_overwritten(spark, sample_dir, tmp_path, query
 def test_copies_of_one_record_are_spread_over_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(saved_runs, "COPIES_PER_RUN", 10)
     monkeypatch.setattr(saved_runs, "LINES_PER_FILE", 100)
-    tally = frame(spark, [(1, "t", "hot", 1, 1003), (2, "t", "even", 1, 20), (2, "t", "one", 1, 1)], f"{RECORD}, n LONG")
-    saved_runs.write_tallied_records(tally, str(tmp_path), 1024)
+    tally = [(1, "t", "hot", 1, 1003), (2, "t", "even", 1, 20), (2, "t", "one", 1, 1)]
+    saved_runs.write_tallied_records(frame(spark, tally, f"{RECORD}, n LONG"), str(tmp_path), 1024)
     assert text_in(tmp_path / "records") == ["((t,even,1),2)"] * 20 + ["((t,hot,1),1)"] * 1003 + ["((t,one,1),2)"]
     assert max(part.read_text().count("hot") for part in (tmp_path / "records").glob("part-*")) < 300
 
@@ -170,9 +170,8 @@ def test_the_report_keeps_earlier_runs_and_takes_a_token_once(spark, tmp_path):
 
 
 def test_one_cluster_is_read_without_opening_the_others(spark, tmp_path):
-    members = frame(spark, [(1, "", None, 1, 10), (1, None, "", 2, 11), (2, "t", "c", 3, 12)], f"{RECORD}, incident_id LONG")
-    store = tmp_path / "store"
-    cluster_store.store_by_cluster(members, str(store))
+    members, store = [(1, "", None, 1, 10), (1, None, "", 2, 11), (2, "t", "c", 3, 12)], tmp_path / "store"
+    cluster_store.store_by_cluster(frame(spark, members, f"{RECORD}, incident_id LONG"), str(store))
     assert cluster_store.largest_cluster(spark, str(store)) == 1
     for part in (store / "cluster_id=2").glob("part-*"):
         part.write_text("Corrupted on purpose for the test.")

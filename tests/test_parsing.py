@@ -34,7 +34,8 @@ NEAR_LINES = st.tuples(STAMPS, st.text('a "é', max_size=2), st.text("p,", max_s
 
 
 def as_lines(spark, texts):
-    return frame(spark, [(n, "in.csv", text) for n, text in enumerate(texts)], "row_id LONG, file_name STRING, line STRING")
+    numbered = [(n, "in.csv", text) for n, text in enumerate(texts)]
+    return frame(spark, numbered, "row_id LONG, file_name STRING, line STRING")
 
 
 def outcomes(spark, texts):

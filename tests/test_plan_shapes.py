@@ -8,6 +8,7 @@ from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.operators.features import FEATURES, featurize
 from incident_atlas.operators.frames import cached
 from incident_atlas.operators.parsing import parse_incidents
+from incident_atlas.operators.sampling import draw_per_group
 from incident_atlas.queries import cleaning, kmeans, labelling, profiles, quality
 from incident_atlas.session import setting
 from incident_atlas.sources.tables import centroid_set, read_table
@@ -26,7 +27,7 @@ def test_filters_do_not_repeat_the_parser_or_the_search(spark, sample_dir):
     labelled = assign_nearest(incidents, FEATURES, centroid_set(spark, sample_dir))
     with setting(spark, "spark.sql.debug.maxToStringFields", 1000):
         plain, filtered = plan_of(labelled), plan_of(labelled.where("cluster_id = 3 AND distance > 1"))
-    assert [filtered.count(part) for part in ("split(", "least(")] == [plain.count(part) for part in ("split(", "least(")]
+    assert all(filtered.count(part) == plain.count(part) > 0 for part in ("split(", "least("))
 
 
 @pytest.mark.parametrize(
@@ -38,20 +39,34 @@ def test_filters_do_not_repeat_the_parser_or_the_search(spark, sample_dir):
         profiles.profile_lowest,
         profiles.profile_weekly_hours,
         profiles.approx_frequent_profiles,
-        profiles.sample_cluster_members,
         quality.approx_distance_quantiles,
     ],
 )
 def test_rows_are_reduced_before_any_shuffle_by_cluster_or_file(spark, sample_dir, query):
     steps = plan_of(query(spark, sample_dir)).splitlines()
     shuffles = [n for n, step in enumerate(steps) if re.search(r"hashpartitioning\((cluster_id|file_name)", step)]
-    assert shuffles and all(re.search("partial_|WindowGroupLimit.*Partial", steps[n + 1]) for n in shuffles)
+    assert shuffles and all("partial_" in steps[n + 1] for n in shuffles)
     assert not re.search("Python|Cartesian|NestedLoop", "".join(steps))
 
 
-def test_labels_are_shuffled_once_for_both_deduplication_and_the_join(spark, sample_dir):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        assert plan_of(labelling.label_records(spark, sample_dir)).count("Exchange") == 2
+def test_a_draw_per_group_is_cut_down_before_its_shuffle(spark, sample_dir):
+    plan = plan_of(draw_per_group(read_table(spark, sample_dir, "incidents"), "area", "incident_id", 50))
+    assert re.search(r"hashpartitioning\(area.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_labels_are_never_broadcast_and_shuffled_only_once(spark, sample_dir):
+    plan = plan_of(labelling.label_records(spark, sample_dir))
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan
+
+
+def test_drawing_seeds_is_one_scan_without_a_sort(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "seeds")
+    kmeans.sample_seeds(spark, sample_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    [job] = context.statusTracker().getJobIdsForGroup("seeds")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):

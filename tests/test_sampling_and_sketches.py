@@ -1,6 +1,5 @@
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,11 +42,11 @@ def test_every_member_is_equally_likely(spark):
 
 def test_a_draw_from_a_tally_follows_the_counts_without_replacement(spark):
     tally = frame(spark, [("common", 3 * 10**11), ("rarer", 10**11), ("once", 1)], "item STRING, n LONG")
-    drawn = Counter(row.item for row in draw_from_tally(tally, ["item"], 400).collect())
+    drawn = Counter(row.item for row in draw_from_tally(tally, ["item"], 400))
     assert drawn.total() == 400 and 270 < drawn["common"] < 330 and not drawn["once"]
 
     few = frame(spark, [("a", 3), ("b", 1)], "item STRING, n LONG")
-    assert rows(draw_from_tally(few, ["item"], 10), "item") == [("a",), ("a",), ("a",), ("b",)]
+    assert sorted(row.item for row in draw_from_tally(few, ["item"], 10)) == ["a", "a", "a", "b"]
 
 
 @pytest.mark.parametrize("size", [10, 23, 60, 5000])
@@ -73,7 +72,8 @@ def test_small_distinct_counts_are_exact(spark, data_dir, clusters):
 
 def test_large_distinct_counts_are_close_and_do_not_depend_on_layout(spark):
     values = ("1 AS cluster_id", "string(id % 50000) AS time_of_day", "'' AS category", "int(id % 3) AS area")
-    first, second = (sketches.distinct_counts(spark.range(0, 300_000, 1, n).selectExpr(*values)).first() for n in (1, 7))
+    layouts = (spark.range(0, 300_000, 1, partitions).selectExpr(*values) for partitions in (1, 7))
+    first, second = (sketches.distinct_counts(members).first() for members in layouts)
     assert first == second
     assert list(first[2:]) == pytest.approx([50_000, 1, 150_000], rel=0.03)
 

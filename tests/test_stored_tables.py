@@ -41,7 +41,9 @@ def test_every_line_is_loaded_or_quarantined_exactly_once(spark, awkward_dir, tm
     assert table.load(str(inbox)) is None and snapshot(tmp_path) == loaded
 
     parsed = [(name, n, line, brute_force.parse(line)) for name in files for n, line in enumerate(files[name])]
-    kept = [(name, n, *row.values(), *brute_force.features([row])[0]) for name, n, _, row in parsed if isinstance(row, dict)]
+    kept = [
+        (name, n, *row.values(), *brute_force.features([row])[0]) for name, n, _, row in parsed if isinstance(row, dict)
+    ]
     assert rows(table.incidents()) == ordered(kept)
     assert rows(table.quarantine(), "file_name", "line_no", "line", "reason") == ordered(
         entry for entry in parsed if isinstance(entry[-1], str)

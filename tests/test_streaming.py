@@ -24,7 +24,8 @@ def base(spark, awkward_dir):
 
 
 def labels(base, incidents):
-    return [base.ids[slot] for slot in brute_force.distances(brute_force.features(incidents), base.points).argmin(axis=1)]
+    gaps = brute_force.distances(brute_force.features(incidents), base.points)
+    return [base.ids[slot] for slot in gaps.argmin(axis=1)]
 
 
 def feed(job, table, records):
@@ -72,7 +73,8 @@ def test_a_running_job_picks_up_files_as_they_come(spark, awkward_dir, tmp_path)
     job, lines = DailyLineCounts(spark, str(tmp_path)), brute_force.table(awkward_dir, "incident_lines")
     made_up.write_rows(tmp_path / "inbox" / "first.parquet", "incident_lines", lines[:900])
     made_up.write_rows(tmp_path / "second.parquet", "incident_lines", lines[900:])
-    query = job.start(read_feed(spark, str(tmp_path / "inbox"), "incident_lines", files_per_batch=1), "100 milliseconds")
+    one_by_one = read_feed(spark, str(tmp_path / "inbox"), "incident_lines", files_per_batch=1)
+    query = job.start(one_by_one, every="100 milliseconds")
     try:
         (tmp_path / "second.parquet").rename(tmp_path / "inbox" / "second.parquet")
         query.processAllAvailable()
