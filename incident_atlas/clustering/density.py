@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.components import connected_components
-from incident_atlas.operators.frames import cached, checkpointed
+from incident_atlas.operators.frames import checkpointed
 from incident_atlas.operators.joins import lookup
 
 MAP_LIMIT_KM = 1_000_000
@@ -27,20 +27,19 @@ def hot_spots(incidents: DataFrame, cells_per_km: int = 4, factor: int = 3) -> D
     named by its first cell, from the west and then from the south, and described by its numbers of cells
     and incidents, their mean position and their commonest category.
     """
-    by_category = (
+    by_category = checkpointed(
         incidents.where(f"abs(east_km) <= {MAP_LIMIT_KM} AND abs(north_km) <= {MAP_LIMIT_KM}")
         .groupBy(*exprs(*(f"floor({cells_per_km} * {axis}_km) AS {axis}" for axis in _CELL)), "category")
         .agg(*exprs("count(*) AS n", "sum(east_km) AS sum_east", "sum(north_km) AS sum_north"))
     )
-    with cached(by_category):
-        cells = by_category.groupBy(_CELL).agg(F.expr("sum(n) AS n"))
-        n_cells, n_rows = cells.agg(*exprs("count(*)", "coalesce(sum(n), 0)")).first()
-        least = -(-factor * n_rows // max(n_cells, 1))
-        spots = connect_cells(cells.where(f"n >= {least}").select(_CELL))
-        # At most one cell in ``factor`` can hold ``factor`` times the mean.
-        spot_bytes = n_cells // factor * _CELL_BYTES
-        inside = lookup(by_category, spots, _CELL, table_bytes=spot_bytes, spread_by="category", how="inner")
-        return checkpointed(_described(inside, spots))
+    cells = by_category.groupBy(_CELL).agg(F.expr("sum(n) AS n"))
+    n_cells, n_rows = cells.agg(*exprs("count(*)", "coalesce(sum(n), 0)")).first()
+    least = -(-factor * n_rows // max(n_cells, 1))
+    spots = connect_cells(cells.where(f"n >= {least}").select(_CELL))
+    # At most one cell in ``factor`` can hold ``factor`` times the mean.
+    spot_bytes = n_cells // factor * _CELL_BYTES
+    inside = lookup(by_category, spots, _CELL, table_bytes=spot_bytes, spread_by="category", how="inner")
+    return _described(inside, spots)
 
 
 def connect_cells(cells: DataFrame) -> DataFrame:

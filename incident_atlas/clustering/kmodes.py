@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from incident_atlas.clustering.assignment import with_smallest
 from incident_atlas.functions.sql import literal
-from incident_atlas.operators.frames import cached
+from incident_atlas.operators.frames import pinned
 from incident_atlas.operators.profiles import modes, value_counts
 
 # The centres are spelled out in each pass's plan, which bounds their number.
@@ -35,7 +35,7 @@ def kmodes(
         raise ValueError(f"k-modes needs between 1 and {MAX_CENTRES} starting centres")
     ids = sorted(start)
     clusters, passes = [ModeCluster(tuple(start[id_])) for id_ in ids], 0
-    with cached(rows.groupBy(*attributes).count().dropna()) as distinct:
+    with pinned(rows.groupBy(*attributes).count().dropna()) as distinct:
         while passes < max_passes:
             centres = [cluster.centre for cluster in clusters]
             clusters, passes = _one_pass(distinct, attributes, centres), passes + 1

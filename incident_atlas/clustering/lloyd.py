@@ -22,7 +22,7 @@ from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.functions.sql import exprs, quoted
 from incident_atlas.functions.vectors import is_clean_vector
 from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, featurize, finite, tally
-from incident_atlas.operators.frames import cached, small_frame
+from incident_atlas.operators.frames import cached, pinned, small_frame
 from incident_atlas.operators.sampling import draw_rows, require_drawn
 
 DEFAULT_K = 10
@@ -69,10 +69,16 @@ class Points:
 
     @contextmanager
     def cached(self) -> Iterator["Points"]:
-        """Keep the points cached for the length of a block, as any iteration should."""
+        """Ready for iteration for the length of a block; for points that are cheap to read again."""
         with cached(self.frame):
             yield self
 
+    @contextmanager
+    def pinned(self) -> Iterator["Points"]:
+        """Like ``cached``, with a checkpoint beneath; for points that took a shuffle to make, such as a tally."""
+        with pinned(self.frame) as frame:
+            yield replace(self, frame=frame)
+
 
 @dataclass(frozen=True, eq=False)
 class Pass:

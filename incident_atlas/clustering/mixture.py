@@ -6,11 +6,12 @@ the points themselves, one aggregation per step, until the likelihood stops risi
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from incident_atlas.clustering.assignment import vector_sql
-from incident_atlas.clustering.batches import as_matrix, sum_over_batches
+from incident_atlas.clustering.batches import as_matrix, squared_distances, sum_over_batches
 from incident_atlas.clustering.lloyd import DEFAULT_K, Points
 from incident_atlas.clustering.summary import Summary, summarize
 from incident_atlas.functions.draws import DEFAULT_SEED
@@ -77,7 +78,8 @@ def fit_mixture(
 ) -> MixtureFit:
     """Fit ``k`` components, until a step adds less than ``least_gain`` to the mean log density."""
     summary = summarize(points, k)
-    summary.require_distinct(1)
+    if not len(summary):
+        raise ValueError("there are no points to fit a mixture to")
     width = len(points.features)
     rows = points.frame.selectExpr(f"{vector_sql(points.features)} AS point", f"{points.weight_sql} AS n")
 
@@ -106,25 +108,43 @@ def _climb(
 
 
 def _fit_summary(summary: Summary, k: int, seed: int, least_gain: float, max_steps: int) -> Mixture:
-    """Start from k-means, then see whether the lightest component does better on a spike, such as one address."""
+    """Keep the better of two starts, then try its lightest component on each spike, such as one busy address."""
     total, width = summary.weights.sum(), summary.means.shape[1]
     # Points spread evenly over their cells would have this variance; no component may be narrower yet.
     ridge = MIN_VARIANCE + summary.hidden.sum() / (3 * width * total)
 
-    def climbed(start: Mixture) -> MixtureFit:
-        return _climb(start, lambda m: m.moments(summary.means, summary.weights), ridge, least_gain, max_steps)
+    def best_of(starts: list[Mixture]) -> Mixture:
+        evidence = partial(Mixture.moments, points=summary.means, counts=summary.weights)
+        fits = (_climb(start, evidence, ridge, least_gain, max_steps) for start in starts)
+        return max(fits, key=lambda fit: fit.log_likelihood).mixture
 
-    centres = np.resize(summary.best_centres(min(k, len(summary)), seed, attempts=4), (k, width))
-    variance = ridge + summary.cost(centres) / (width * total)
-    best = climbed(Mixture(np.full(k, 1 / k), centres, np.tile(variance * np.eye(width), (k, 1, 1))))
+    best = best_of([_from_kmeans(summary, k, seed, ridge), _with_background(summary, k, seed, ridge)])
     for cell in np.argsort(-summary.weights, kind="stable")[: k // 2]:
         if summary.weights[cell] >= _SPIKE_SHARE * total:
-            rival = climbed(_with_spike(best.mixture, summary.means[cell], ridge))
-            best = max(best, rival, key=lambda fit: fit.log_likelihood)
-    return best.mixture
+            best = best_of([best, _with_lightest_moved(best, summary.means[cell], ridge)])
+    return best
 
 
-def _with_spike(mixture: Mixture, point: np.ndarray, variance: float) -> Mixture:
+def _from_kmeans(summary: Summary, k: int, seed: int, ridge: float) -> Mixture:
+    centres = summary.best_centres(min(k, len(summary)), seed, attempts=4)
+    return _around(np.resize(centres, (k, centres.shape[1])), summary, ridge)
+
+
+def _with_background(summary: Summary, k: int, seed: int, ridge: float) -> Mixture:
+    """k-means spends a centre on every far stray. Here one broad component takes them, and the rest follow the mass."""
+    shares = summary.weights / summary.weights.sum()
+    local = _around(np.random.default_rng(seed).choice(summary.means, k, p=shares), summary, ridge)
+    return _with_lightest_moved(local, summary.mean, ridge + summary.scatter.max() / summary.weights.sum())
+
+
+def _around(centres: np.ndarray, summary: Summary, ridge: float) -> Mixture:
+    """Equal, circular components, about as wide as a typical cell is far from its centre."""
+    k, width = centres.shape
+    variance = ridge + np.median(squared_distances(summary.means, centres).min(axis=1)) / width
+    return Mixture(np.full(k, 1 / k), centres, np.tile(variance * np.eye(width), (k, 1, 1)))
+
+
+def _with_lightest_moved(mixture: Mixture, point: np.ndarray, variance: float) -> Mixture:
     means, covariances, lightest = mixture.means.copy(), mixture.covariances.copy(), mixture.weights.argmin()
     means[lightest], covariances[lightest] = point, variance * np.eye(len(point))
     return Mixture(mixture.weights, means, covariances)

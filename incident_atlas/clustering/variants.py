@@ -12,7 +12,7 @@ from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Fit, Pass, Points, StopRule, lloyd, usable
 from incident_atlas.functions.sql import exprs, literal, quoted
-from incident_atlas.operators.frames import cached
+from incident_atlas.operators.frames import pinned
 
 
 @dataclass(frozen=True, eq=False)
@@ -102,8 +102,8 @@ def lloyd_by_period(
     Ids keep their meaning from one period to the next. The cache is sorted by period, so a pass skips the cached
     batches of all other periods. Periods are compared as text, which unlike a date is not compiled into the code.
     """
-    named = points.frame.withColumn("_period", F.col(period).cast("string")).sortWithinPartitions("_period")
-    with cached(named):
+    ordered = points.frame.withColumn("_period", F.col(period).cast("string")).sortWithinPartitions("_period")
+    with pinned(ordered) as named:
         for day, name in sorted(named.select(period, "_period").dropna().distinct().collect()):
             fit = lloyd(replace(points, frame=named.where(f"_period = {literal(name)}")), start, stop)
             yield day, fit

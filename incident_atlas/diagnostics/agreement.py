@@ -9,7 +9,7 @@ from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Points
 from incident_atlas.functions.sql import exprs
-from incident_atlas.operators.frames import checkpointed, small_frame
+from incident_atlas.operators.frames import small_frame
 
 
 def label_agreement(rows: DataFrame, model: str, truth: str) -> DataFrame:
@@ -63,7 +63,7 @@ def transitions(points: Points, old: Centroids, new: Centroids) -> DataFrame:
     """How many points go from each ``old`` cluster to each ``new`` one, and their share of either side."""
     before = assign_nearest(points.frame, points.features, old).withColumnRenamed("cluster_id", "from_id")
     both = assign_nearest(before, points.features, new).withColumnRenamed("cluster_id", "to_id")
-    moves = checkpointed(both.groupBy("from_id", "to_id").agg(F.expr(f"sum({points.weight_sql}) AS n")))
+    moves = both.groupBy("from_id", "to_id").agg(F.expr(f"sum({points.weight_sql}) AS n"))
     return moves.selectExpr(
         "*",
         "n / sum(n) OVER (PARTITION BY from_id) AS share_of_from",

@@ -12,7 +12,7 @@ from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Points, one_pass
 from incident_atlas.functions.sql import exprs, literal, quoted
 from incident_atlas.functions.vectors import squared_distance, squared_distance_sql
-from incident_atlas.operators.frames import cached, small_frame
+from incident_atlas.operators.frames import pinned, small_frame
 from incident_atlas.operators.quantiles import values_at_rank
 
 
@@ -54,7 +54,7 @@ def silhouette(points: Points, centroids: Centroids) -> DataFrame:
 def distance_cutoffs(points: Points, centroids: Centroids, percent: int = 99) -> dict[int, float]:
     """For each non-empty cluster, the exact squared distance within which ``percent`` of its points lie."""
     assigned = assign_nearest(points.frame, points.features, centroids)
-    with cached(assigned.selectExpr("cluster_id", "distance", f"{points.weight_sql} AS n")) as distances:
+    with pinned(assigned.selectExpr("cluster_id", "distance", f"{points.weight_sql} AS n")) as distances:
         return values_at_rank(distances, "cluster_id", "distance", lambda n: -(-percent * n // 100), weight="n")
 
 

@@ -35,7 +35,7 @@ def cluster_stability(
     """
     incidents = complete(incidents)
     starts = _starts(incidents, k, resamples, seed)
-    with _resampled(incidents, resamples, seed).cached() as points:
+    with _resampled(incidents, resamples, seed).pinned() as points:
         original, *refits = lloyd_many(points, starts, stop)
         shared = _shared_members(points, original, refits)
 

@@ -1,7 +1,7 @@
 """Keeping intermediate results, and moving small, size-checked results in and out of Spark."""
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,18 +10,19 @@ from pyspark.sql.types import StructType
 
 from incident_atlas.session import setting, shared_folder
 
+# Kept rows are worked on many times, so they are worth spreading more thinly than adaptive execution would.
+_SMALL_PARTITIONS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+_ADAPTIVE_CACHE = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost partitions are recomputed."""
-    if frame.storageLevel.useMemory or frame.storageLevel.useDisk:
+    level = frame.storageLevel
+    if level.useMemory or level.useDisk:
         yield frame
         return
-    # Every pass runs a task per cached partition. Tiny ones are merged, but not so far that cores stay idle.
-    with (
-        setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"),
-        setting(frame.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k"),
-    ):
+    with setting(frame.sparkSession, *_ADAPTIVE_CACHE), setting(frame.sparkSession, *_SMALL_PARTITIONS):
         frame.persist()
     try:
         yield frame
@@ -32,7 +33,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, keeping the rows in the shared folder."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with setting(frame.sparkSession, *_SMALL_PARTITIONS):
+        return frame.checkpoint()
+
+
+def pinned(frame: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A cached checkpoint, for iterating over an aggregate. Losing an executor then never repeats the scan."""
+    return cached(checkpointed(frame))
 
 
 def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:

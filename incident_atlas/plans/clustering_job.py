@@ -12,7 +12,7 @@ from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, StopRule, lloyd
 from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.operators.features import ATTRIBUTES, CENTRE, FEATURES, tally
-from incident_atlas.operators.frames import cached, small_frame
+from incident_atlas.operators.frames import pinned, small_frame
 from incident_atlas.operators.parsing import classify_lines, kept, line_counts, require_well_formed
 from incident_atlas.operators.profiles import profile_lowest, profile_mode, profile_nearest
 from incident_atlas.operators.sampling import draw_from_tally, require_drawn
@@ -63,7 +63,7 @@ def cluster_incidents(
     report. Returns one row per cluster: its start, size, centroid and profile, and the run's counts.
     """
     require_no_outputs(Folder(spark, out_dir))
-    with cached(read_tally(spark, input_path, settings)) as lines:
+    with pinned(read_tally(spark, input_path, settings)) as lines:
         counts = checked_counts(lines, input_path, settings)
         fit = lloyd(as_points(lines), start or drawn_start(lines, settings), settings.stop)
         labelled = fit.label(kept(lines), FEATURES)

@@ -52,7 +52,7 @@ def kmeans_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Centroids are in the original units, costs in standardized ones.
     """
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         fit, scale = variants.lloyd_standardized(points, centroid_set(spark, data_dir))
     rows = (row | centre for row, centre in zip(fit.rows(CENTRE), scale.to_original(fit.centroids).rows(CENTRE)))
     return small_frame(spark, rows, f"{_CLUSTER}, {_CENTRE}, cost DOUBLE, passes INT")
@@ -60,7 +60,7 @@ def kmeans_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_refill_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters from the base centroids, with empty ones moved to the worst-served incidents."""
-    with Points.encoded(inputs.incidents(spark, data_dir), first="incident_id").cached() as points:
+    with Points.encoded(inputs.incidents(spark, data_dir), first="incident_id").pinned() as points:
         fit, refills = variants.lloyd_refilling(points, centroid_set(spark, data_dir), "first_id")
     rows = (row | {"n_refills": count} for row, count in zip(fit.rows(CENTRE), refills))
     return small_frame(spark, rows, f"{_CLUSTER}, {_CENTRE}, n_refills INT, passes INT")
@@ -68,7 +68,7 @@ def kmeans_refill_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_best_of_starts(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """The outcome of every supplied start. The cheapest model is saved."""
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         fits = selection.fit_each(points, centroid_sets(spark, data_dir, "start"))
     save_model(spark, selection.cheapest(fits).centroids, model_path or scratch_folder(spark, "best-model"))
     schema = "set_name STRING, k INT, n_empty INT, passes INT, converged BOOLEAN, cost DOUBLE, is_best BOOLEAN"
@@ -77,7 +77,7 @@ def kmeans_best_of_starts(spark: SparkSession, data_dir: str, *, model_path: str
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, explained variance and variance ratio for each supplied number of clusters."""
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         fits = selection.fit_each(points, centroid_sets(spark, data_dir, "sweep"))
         rows = selection.compare_sizes(fits, variants.Scale.of(points))
     schema = """set_name STRING, k INT, k_used INT, passes INT, cost DOUBLE,
@@ -100,7 +100,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, *, models_path: str |
 
 def kmeans_auto_start(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Ten clusters learned without supplied centroids. The model is saved."""
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         scored = shortcuts.self_starting_kmeans(points)
     save_model(spark, scored.before, model_path or scratch_folder(spark, "learned-model"))
     schema = f"cluster_id BIGINT, {_CENTRE}, n BIGINT, cost DOUBLE, n_total BIGINT"
@@ -108,5 +108,5 @@ def kmeans_auto_start(spark: SparkSession, data_dir: str, *, model_path: str | N
 
 
 def _base_fit(spark: SparkSession, data_dir: str) -> Fit:
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         return lloyd(points, centroid_set(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.lloyd import Points, one_pass
 from incident_atlas.operators.features import FEATURES, featurize, tally
-from incident_atlas.operators.frames import cached
+from incident_atlas.operators.frames import pinned
 from incident_atlas.operators.parsing import kept, parse_incidents
 from incident_atlas.plans.clustering_job import count_lines, describe, tally_lines
 from incident_atlas.queries import inputs
@@ -33,7 +33,7 @@ def write_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 def run_report(spark: SparkSession, data_dir: str, *, report_path: str | None = None) -> DataFrame:
     """Append two runs on the base clusters to the report: with the lowest-coded values, then the commonest."""
     report_path = report_path or scratch_folder(spark, "report")
-    with cached(tally_lines(inputs.lines(spark, data_dir), "row_id")) as lines:
+    with pinned(tally_lines(inputs.lines(spark, data_dir), "row_id")) as lines:
         counts, labelled = count_lines(lines), assign_nearest(kept(lines), FEATURES, centroid_set(spark, data_dir))
         for profile in ("lowest", "mode"):
             report.append_run(spark, report_path, counts, describe(labelled, profile))

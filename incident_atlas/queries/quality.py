@@ -23,13 +23,13 @@ def feature_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight each base cluster is, and which other cluster it overlaps most."""
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         return separation.cluster_spread(points, centroid_set(spark, data_dir))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each base cluster's exact mean silhouette."""
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         return separation.silhouette(points, centroid_set(spark, data_dir))
 
 
@@ -57,7 +57,7 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incidents change cluster between the first pass from the base centroids and the last."""
     base = centroid_set(spark, data_dir)
-    with inputs.encoded_points(spark, data_dir).cached() as points:
+    with inputs.encoded_points(spark, data_dir).pinned() as points:
         return agreement.transitions(points, base, lloyd(points, base).last.before)
 
 

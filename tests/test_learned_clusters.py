@@ -155,6 +155,12 @@ def test_the_mixture_stays_proper_for_hard_shapes(spark, positions):
     assert fit.mixture.weights.min() > 0 and np.linalg.eigvalsh(fit.mixture.covariances).min() >= 1e-4
 
 
+def test_far_strays_do_not_use_up_the_components(spark):
+    strays = np.random.default_rng(0).uniform(-1e6, 1e6, (9, 2))
+    fit = fit_mixture(as_points(spark, np.vstack([CITY, strays])))
+    assert (fit.sizes > len(strays)).sum() >= 8
+
+
 def test_stability_tells_a_real_cluster_from_arbitrary_slices(spark):
     """A ring can be cut in three anywhere, whereas two far-apart groups on a line always part the same way."""
 
