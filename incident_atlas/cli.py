@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_atlas.clustering.centroids import Centroids
@@ -84,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("incident-atlas").getOrCreate()
     try:
         args.command(spark, args).show(ROWS_SHOWN, truncate=60)
-    except (ValueError, FileExistsError) as problem:
+    except (ValueError, FileExistsError, AnalysisException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0

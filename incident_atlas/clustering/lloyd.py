@@ -25,6 +25,7 @@ from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, fe
 from incident_atlas.operators.frames import cached, pinned, small_frame
 from incident_atlas.operators.sampling import draw_rows, require_drawn
 
+# The number of clusters unless the caller names another.
 DEFAULT_K = 10
 
 

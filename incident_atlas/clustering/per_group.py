@@ -1,10 +1,11 @@
 """A separate small k-means model for every group of rows, all fitted together.
 
-The models are a table with one row per group, so there may be any number of groups. A pass joins the points
-with the models still moving and aggregates before it shuffles, so a group may be of any size.
+The models are a table with one row per group, so there may be any number of groups. A pass joins the points with the
+models that are still moving and aggregates before it shuffles, so a group may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,27 @@ from incident_atlas.operators.joins import lookup
 from incident_atlas.operators.sampling import draw_per_group
 
 
+@dataclass(frozen=True)
+class _Columns:
+    """Working names: a point is ``x0, x1, ...`` and the centroid in slot 2 is ``c2_x0, c2_x1, ...``."""
+
+    k: int
+    width: int
+
+    @property
+    def point(self) -> list[str]:
+        return [f"x{axis}" for axis in range(self.width)]
+
+    @property
+    def centres(self) -> list[list[str]]:
+        return [[f"c{slot}_{x}" for x in self.point] for slot in range(self.k)]
+
+    @property
+    def model(self) -> dict[str, tuple[int, str]]:
+        """Each coordinate of a model, with its slot and the matching coordinate of a point."""
+        return {f"c{slot}_{x}": (slot, x) for slot in range(self.k) for x in self.point}
+
+
 def kmeans_per_group(
     rows: DataFrame,
     by: str,
@@ -32,82 +54,70 @@ def kmeans_per_group(
 ) -> DataFrame:
     """Cluster the rows of each value of the integer column ``by``; every group stops on its own.
 
-    A group starts from ``k`` of its rows, or all if it has fewer, drawn by their unique ``key``. The result
-    has one row per group and ``local_id``: the ``start_key``, ``n`` members, the ``centroid`` as an array, and
-    the group's ``passes`` and size ``n_group``.
+    A group starts from ``k`` of its rows, or all if it has fewer, drawn by their unique ``key``. The result has one
+    row per group and ``local_id``: the ``start_key``, ``n`` members, the ``centroid`` as an array, and the group's
+    ``passes`` and size ``n_group``.
     """
-    point = [f"x{axis}" for axis in range(len(features))]
-    centres = [[f"c{slot}_{x}" for x in point] for slot in range(k)]
-    model_bytes = 8 * (k * (len(point) + 1) + 8)
-    candidates = finite(rows, features).where(f"{quoted(by)} IS NOT NULL").selectExpr(
-        f"{quoted(by)} AS group_id",
-        f"{quoted(key)} AS key",
-        *(f"double({quoted(name)}) AS {x}" for name, x in zip(features, point)),
-    )
-    finished = []
-    with cached(candidates) as points:
-        moving = starts = checkpointed(_starts(points, point, centres, seed))
-        n_moving = starts.count()
-        for pass_no in range(1, stop.max_passes + 1):
-            models = moving.select("group_id", *(name for centre in centres for name in centre))
-            met = lookup(points, models, ["group_id"], table_bytes=n_moving * model_bytes, spread_by="key", how="inner")
-            moved = checkpointed(_one_pass(met, point, centres))
-            done = f"shift <= {literal(stop.tolerance)} OR {pass_no} = {stop.max_passes}"
-            finished.append(moved.where(done).selectExpr("*", f"{pass_no} AS passes"))
-            moving = moved.where(f"NOT ({done})")
-            if not (n_moving := moving.count()):
-                break
+    columns = _Columns(k, len(features))
+    coordinates = (f"double({quoted(name)}) AS {x}" for name, x in zip(features, columns.point))
+    renamed = finite(rows, features).selectExpr(f"{quoted(by)} AS group_id", f"{quoted(key)} AS key", *coordinates)
+    with cached(renamed.where("group_id IS NOT NULL")) as points:
+        starts = checkpointed(_starts(points, columns, seed))
+        models = reduce(DataFrame.union, _iterate(points, starts, columns, stop))
 
     clusters = ", ".join(
-        f"{slot + 1}, start_keys[{slot}], n{slot}, array({', '.join(centre)})"
-        for slot, centre in enumerate(centres)
+        f"{slot + 1}, start_keys[{slot}], sizes[{slot}], array({', '.join(centre)})"
+        for slot, centre in enumerate(columns.centres)
     )
     return (
-        reduce(DataFrame.union, finished)
-        .join(starts.select("group_id", "start_keys"), "group_id")
+        models.join(starts.select("group_id", "start_keys"), "group_id")
         .selectExpr(
             f"group_id AS {quoted(by)}",
             f"stack({k}, {clusters}) AS (local_id, start_key, n, centroid)",
             "passes",
-            f"{' + '.join(f'n{slot}' for slot in range(k))} AS n_group",
+            "n_group",
         )
         .where("start_key IS NOT NULL")
     )
 
 
-def _starts(points: DataFrame, point: list[str], centres: list[list[str]], seed: int) -> DataFrame:
+def _starts(points: DataFrame, columns: _Columns, seed: int) -> DataFrame:
     """One row per group. A group with too few rows has its spare centroids at infinity."""
 
-    def drawn(column: str, slot: int) -> str:
+    def drawn(slot: int, column: str) -> str:
         return f"max({column}) FILTER (WHERE draw_no = {slot + 1})"
 
-    coordinates = (
-        f"coalesce({drawn(x, slot)}, double('Infinity')) AS {name}"
-        for slot, centre in enumerate(centres)
-        for x, name in zip(point, centre)
-    )
-    keys = f"array({', '.join(drawn('key', slot) for slot in range(len(centres)))}) AS start_keys"
-    starts = draw_per_group(points, "group_id", "key", len(centres), seed)
-    return starts.groupBy("group_id").agg(*exprs(keys, *coordinates))
-
-
-def _one_pass(met: DataFrame, point: list[str], centres: list[list[str]]) -> DataFrame:
-    """From points that carry their group's model: the moved models, their sizes and their total ``shift``."""
-    names = [name for centre in centres for name in centre]
-    sizes = [f"n{slot}" for slot in range(len(centres))]
-    totals, shifts = [], []
-    for slot, (size, centre) in enumerate(zip(sizes, centres)):
-        totals.append(f"count_if(_slot = {slot}) AS {size}")
-        totals += [f"avg({x}) FILTER (WHERE _slot = {slot}) AS new_{name}" for x, name in zip(point, centre)]
-        shifts.append(f"coalesce({squared_distance_sql([f'new_{name}' for name in centre], centre)}, 0)")
-    return (
-        with_smallest(met, [squared_distance_sql(point, centre) for centre in centres], ["group_id", *point, *names])
-        .groupBy("group_id")
-        .agg(*exprs(*totals, *(f"first({name}) AS {name}" for name in names)))
-        .selectExpr(
-            "group_id",
-            *sizes,
-            f"{' + '.join(shifts)} AS shift",
-            *(f"coalesce(new_{name}, {name}) AS {name}" for name in names),
-        )
-    )
+    keys = f"array({', '.join(drawn(slot, 'key') for slot in range(columns.k))}) AS start_keys"
+    model = (f"coalesce({drawn(*source)}, double('Infinity')) AS {name}" for name, source in columns.model.items())
+    return draw_per_group(points, "group_id", "key", columns.k, seed).groupBy("group_id").agg(*exprs(keys, *model))
+
+
+def _iterate(points: DataFrame, moving: DataFrame, columns: _Columns, stop: StopRule) -> Iterator[DataFrame]:
+    """After each pass, yield the models that have stopped."""
+    n_moving, row_bytes = moving.count(), 8 * (len(columns.model) + 3)
+    for pass_no in range(1, stop.max_passes + 1):
+        models = moving.select("group_id", *columns.model)
+        met = lookup(points, models, ["group_id"], table_bytes=n_moving * row_bytes, spread_by="key", how="inner")
+        moved = checkpointed(_one_pass(met, columns))
+        stopped = f"shift <= {literal(stop.tolerance)}" if pass_no < stop.max_passes else "true"
+        yield moved.where(stopped).selectExpr("*", f"{pass_no} AS passes")
+        moving = moved.where(f"NOT ({stopped})")
+        if not (n_moving := moving.count()):
+            return
+
+
+def _one_pass(met: DataFrame, columns: _Columns) -> DataFrame:
+    """From points that carry their group's model: the moved models, their ``sizes`` and their total ``shift``.
+
+    Averaging offsets rather than positions leaves a centroid exactly in place when all its members lie on it.
+    """
+    distances = [squared_distance_sql(columns.point, centre) for centre in columns.centres]
+    sizes = f"array({', '.join(f'count_if(_slot = {slot})' for slot in range(columns.k))}) AS sizes"
+    moves = {
+        name: f"coalesce(avg({x} - {name}) FILTER (WHERE _slot = {slot}), 0)"
+        for name, (slot, x) in columns.model.items()
+    }
+    shift = f"{' + '.join(f'pow({move}, 2)' for move in moves.values())} AS shift"
+    model = (f"first({name}) + {move} AS {name}" for name, move in moves.items())
+    assigned = with_smallest(met, distances, ["group_id", *columns.point, *columns.model])
+    return assigned.groupBy("group_id").agg(*exprs("count(*) AS n_group", sizes, shift, *model))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
-from incident_atlas.clustering.lloyd import Fit, Pass, Points, StopRule, lloyd, usable
+from incident_atlas.clustering.lloyd import Fit, Pass, Points, StopRule, lloyd
 from incident_atlas.functions.sql import exprs, literal, quoted
 from incident_atlas.operators.frames import pinned
 
@@ -111,7 +111,7 @@ def lloyd_by_period(
 
 
 def of_commonest_length(rows: DataFrame, vector: str) -> DataFrame:
-    """The rows whose array ``vector`` is clean and has the commonest length, the smallest on ties."""
-    clean, length = usable(rows, vector), F.size(quoted(vector))
-    commonest = clean.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return clean.where(length == commonest.length) if commonest else clean
+    """The rows whose array ``vector`` has the commonest length, the smallest on ties."""
+    length = F.size(quoted(vector))
+    commonest = rows.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return rows.where(length == commonest.length) if commonest else rows

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from incident_atlas.functions.sql import literal
 
+# The seed of every draw for which the caller names none.
 DEFAULT_SEED = 1000
 # P(X <= 0), P(X <= 1), ... of a Poisson variable with mean 1.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(9)))

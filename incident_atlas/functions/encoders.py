@@ -10,7 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HASH_MODULUS = 2**31 - 1
+# The hash's parameters: the left and right shift of each step, and the final modulus.
+HASH_SHIFTS = (5, 27)
+HASH_MODULUS = 2147483647
+
 WORD_BYTES = 8
 
 
@@ -43,8 +46,8 @@ def word(text: str, index: int) -> Column:
 def hash_code_of_words(words: Sequence[str]) -> Column:
     """``hash_code`` of text that fits one word.
 
-    Xor lets each character be followed on its own. It moves up five bits for each later character, and from the
-    sixth on it spills over the top as well.
+    Xor lets each character be followed on its own. It moves up five bits for each later character. Only those
+    with six or more behind them reach the top, and need the full step.
     """
     [packed] = words
     moved = [f"shiftleft(int(shiftright({packed}, {8 * n}) & 127), {5 * min(n, 5)})" for n in range(WORD_BYTES)]
@@ -60,7 +63,7 @@ def byte_sum_of_words(words: Sequence[str]) -> Column:
 
 
 def _stirred(code: str) -> str:
-    return f"shiftleft({code}, 5) ^ shiftright({code}, 27)"
+    return f"shiftleft({code}, {HASH_SHIFTS[0]}) ^ shiftright({code}, {HASH_SHIFTS[1]})"
 
 
 def _fold_units(text: str, start: str, step: Callable[[str, str], str]) -> str:

@@ -30,7 +30,7 @@ def impute_areas(incidents: DataFrame, squares_per_km: int = 8, seed: int = DEFA
     squares = (f"floor({axis} * {squares_per_km}) AS {name}" for axis, name in zip(POSITION, _SQUARE))
     rows = located(incidents).selectExpr("incident_id", "area", *POSITION, *squares)
     has_area = F.isnotnull("area")
-    rows = rows.withColumn("is_test", has_area & held_out(rows.where(has_area), "incident_id", seed))
+    rows = rows.withColumn("is_test", has_area & held_out("incident_id", seed, among=rows.where(has_area)))
 
     counts = (
         rows.where("area IS NOT NULL AND NOT is_test")

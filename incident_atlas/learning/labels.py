@@ -36,7 +36,7 @@ def predict_labels(incidents: DataFrame, labels: DataFrame, seed: int = DEFAULT_
         "incident_id", *(f"xxhash64('{name}', {value}) AS {name}" for name, (value, _) in CUES.items())
     )
     with cached(members(cued, labels)) as labelled:
-        is_test = held_out(labelled, "incident_id", seed)
+        is_test = held_out("incident_id", seed, among=labelled)
         training = labelled.where(~is_test)
         priors = _priors(training)
         evidence = checkpointed(_evidence(training, priors))

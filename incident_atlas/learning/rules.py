@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from incident_atlas.functions.clock import hour_of_day
 from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.functions.sql import exprs, literal
-from incident_atlas.operators.frames import cached, checkpointed, collect_bounded, pinned, small_frame
+from incident_atlas.operators.frames import checkpointed, collect_bounded, pinned, small_frame
 from incident_atlas.operators.sampling import held_out
 
 MAX_CLUSTERS = 1000
@@ -75,12 +75,11 @@ def explain_clusters(members: DataFrame, rules_per_cluster: int = 3, seed: int =
     Coverage, precision, recall and lift describe the cluster's rules up to this one, joined by "or". A
     cluster gets fewer rules when another would not help.
     """
-    with cached(members.select("incident_id", "cluster_id", "time_of_day", "category", "area")) as rows:
-        cells = checkpointed(
-            rows.withColumns({"hour": hour_of_day("time_of_day"), "is_test": held_out(rows, "incident_id", seed)})
-            .groupBy("cluster_id", F.expr(f"hour - hour % {HOUR_SPANS[0]} AS hour"), "category", "area")
-            .agg(*exprs("count_if(NOT is_test) AS train", "count_if(is_test) AS test"))
-        )
+    cells = checkpointed(
+        members.withColumns({"hour": hour_of_day("time_of_day"), "is_test": held_out("incident_id", seed)})
+        .groupBy("cluster_id", F.expr(f"hour - hour % {HOUR_SPANS[0]} AS hour"), "category", "area")
+        .agg(*exprs("count_if(NOT is_test) AS train", "count_if(is_test) AS test"))
+    )
     with pinned(_all_rules(cells)) as candidates:
         wholes = collect_bounded(candidates.where(f"NOT ({_ANY_CONDITION})"), MAX_CLUSTERS, "clusters")
         sets = {whole.cluster_id: _RuleSet(whole) for whole in wholes}

@@ -1,11 +1,15 @@
 """Connected components of a graph of any size and diameter."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_atlas.operators.frames import checkpointed
+from incident_atlas.operators.joins import lookup
+
+_HEAD_BYTES = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,17 +22,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges.select("a", "b").distinct())
     components = edges.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS component")
     for step in count():
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             return components
         heads = checkpointed(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
             .groupBy("member")
             .agg(F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS head"))
         )
-        edges = checkpointed(_merged(_merged(edges, "a", heads), "b", heads).where("a != b").distinct())
-        components = checkpointed(_merged(components, "component", heads))
+        merged = partial(_merged, heads=heads, heads_bytes=2 * n_edges * _HEAD_BYTES)
+        edges = checkpointed(merged(merged(edges, "a", "b"), "b", "a").where("a != b").distinct())
+        components = checkpointed(merged(components, "component", "node"))
 
 
-def _merged(rows: DataFrame, column: str, heads: DataFrame) -> DataFrame:
-    joined = rows.join(heads.withColumnRenamed("member", column), column, "left")
+def _merged(rows: DataFrame, column: str, other: str, heads: DataFrame, heads_bytes: int) -> DataFrame:
+    """Replace the nodes in ``column`` by their heads. A giant component is a hot key, spread by ``other``."""
+    joined = lookup(rows, heads.toDF(column, "head"), [column], table_bytes=heads_bytes, spread_by=other)
     return joined.withColumn(column, F.coalesce("head", column)).select(rows.columns)

@@ -1,6 +1,7 @@
 """Numeric features of incidents, and the tally that lets jobs treat equal incidents as one weighted row."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def complete(incidents: DataFrame) -> DataFrame:
     return incidents.where(" AND ".join(f"{name} IS NOT NULL" for name in ATTRIBUTES))
 
 
-def finite(rows: DataFrame, features: tuple[str, ...] | list[str]) -> DataFrame:
+def finite(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows in which none of ``features`` is null, NaN or infinite."""
     return rows.where(all_finite([quoted(name) for name in features]))
 

@@ -11,6 +11,7 @@ from incident_atlas.functions.clock import to_24_hour
 from incident_atlas.functions.fields import split_pieces, strict_int
 from incident_atlas.functions.sql import evaluated_once, exprs
 
+# Timestamp, category, place and community.
 FIELD_COUNT = 4
 STATUSES = ("filtered", "malformed", "kept")
 LINE_COUNTS = ("n_read", *(f"n_{status}" for status in STATUSES))

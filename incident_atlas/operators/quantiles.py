@@ -1,71 +1,50 @@
 """Exact order statistics per group, without sorting any group."""
 
-from collections import defaultdict
 from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.frames import collect_bounded, small_frame
 
-MAX_GROUPS = 10_000
-# Histogram buckets of one step, over all groups together.
-BUCKET_BUDGET = 40_000
+MAX_GROUPS = 100_000
+BUCKETS = 2**14
 
-_BUCKET_MEASURES = ("min(value) AS low", "max(value) AS high", "count(*) AS n_rows", "sum(weight) AS weight")
-
-
-class _Bracket(NamedTuple):
-    """The sought value is the ``rank``-th of the group's values from ``low`` to ``high``."""
-
-    group_id: int
-    low: float
-    high: float
-    n_rows: int
-    rank: int
+# The sought value is the rank-th of the group's values from low to high, which take up n_rows rows.
+_BRACKET = "group_id BIGINT, low DOUBLE, high DOUBLE, n_rows BIGINT, rank BIGINT"
+_MEASURES = ("min(value) AS low", "max(value) AS high", "count(*) AS n_rows", "sum(weight) AS weight")
 
 
 def values_at_rank(
     rows: DataFrame, by: str, value: str, rank_of: Callable[[int], int], *, weight: str = "1"
 ) -> dict[int, float]:
-    """For each integer group of total weight n, the finite ``value`` at 1-based position ``rank_of(n)``.
+    """For each integer group of total weight n, the finite ``value`` at position ``rank_of(n)``, from 1 to n.
 
-    Each step counts the values inside the group's bracket into a histogram and narrows the bracket to the
-    bucket that holds the position. A run of equal values, however long, closes a bracket at once. ``rows``
-    is read once per step, usually three or four times, and is best cached.
+    Each step counts the values inside the group's bracket into a histogram and narrows the bracket to the bucket that
+    holds the position. A run of equal values, however long, closes a bracket at once. ``rows`` is read once per step,
+    usually three or four times, and is best cached.
     """
     values = rows.selectExpr(f"bigint({by}) AS group_id", f"double({value}) AS value", f"{weight} AS weight")
-    extents = collect_bounded(values.groupBy("group_id").agg(*exprs(*_BUCKET_MEASURES)), MAX_GROUPS, "groups")
-    brackets = {r.group_id: _Bracket(r.group_id, r.low, r.high, r.n_rows, rank_of(r.weight)) for r in extents}
-    while wide := [bracket for bracket in brackets.values() if bracket.low < bracket.high]:
-        histograms = _histograms(values, wide)
-        brackets |= {bracket.group_id: _narrowed(bracket, histograms[bracket.group_id]) for bracket in wide}
-    return {group: bracket.low for group, bracket in brackets.items()}
-
-
-def _histograms(values: DataFrame, brackets: list[_Bracket]) -> dict[int, list[Row]]:
-    buckets = max(BUCKET_BUDGET // len(brackets), 2)
-    schema = "group_id BIGINT, low DOUBLE, high DOUBLE, n_rows BIGINT"
-    bounds = small_frame(values.sparkSession, (bracket._asdict() for bracket in brackets), schema)
-    bucket = f"if(n_rows <= {buckets}, value, floor((value - low) / (high - low) * {buckets}))"
-    counted = (
-        values.join(F.broadcast(bounds), "group_id")
+    extents = collect_bounded(values.groupBy("group_id").agg(*exprs(*_MEASURES)), MAX_GROUPS, "groups")
+    brackets, found = [row.asDict() | {"rank": rank_of(row.weight)} for row in extents], {}
+    while brackets:
+        found |= {bracket["group_id"]: bracket["low"] for bracket in brackets if bracket["low"] == bracket["high"]}
+        brackets = _narrowed(values, [bracket for bracket in brackets if bracket["group_id"] not in found])
+    return found
+
+
+def _narrowed(values: DataFrame, brackets: list[dict]) -> list[dict]:
+    """The window runs over a group's buckets, never over its rows. Few enough rows each get their own bucket."""
+    if not brackets:
+        return []
+    bucket = f"if(n_rows <= {BUCKETS}, value, floor((value - low) / (high - low) * {BUCKETS})) AS bucket"
+    chosen = (
+        values.join(F.broadcast(small_frame(values.sparkSession, brackets, _BRACKET)), "group_id")
         .where("value BETWEEN low AND high")
-        .groupBy("group_id", F.expr(f"{bucket} AS bucket"))
-        .agg(*exprs(*_BUCKET_MEASURES))
+        .groupBy("group_id", "rank", F.expr(bucket))
+        .agg(*exprs(*_MEASURES))
+        .withColumn("rank", F.expr("rank + weight - sum(weight) OVER (PARTITION BY group_id ORDER BY bucket)"))
+        .where("rank BETWEEN 1 AND weight")
     )
-    histograms = defaultdict(list)
-    for row in sorted(counted.collect(), key=lambda row: row.low):
-        histograms[row.group_id].append(row)
-    return histograms
-
-
-def _narrowed(bracket: _Bracket, histogram: list[Row]) -> _Bracket:
-    rank = bracket.rank
-    for bucket in histogram:
-        if rank <= bucket.weight:
-            return _Bracket(bracket.group_id, bucket.low, bucket.high, bucket.n_rows, rank)
-        rank -= bucket.weight
-    raise ValueError(f"group {bracket.group_id} has no value at position {bracket.rank}")
+    return [row.asDict() for row in chosen.collect()]

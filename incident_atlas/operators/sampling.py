@@ -1,6 +1,7 @@
 """Repeatable random draws. The outcome depends on the rows and the seed, never on how rows are laid out."""
 
 import random
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -15,7 +16,8 @@ from incident_atlas.operators.labels import members
 
 HOLD_OUT_SHARE = 0.2
 _HOLD_OUT_SLACK = 0.03
-_HOLD_OUT_BUCKETS = 1000
+# Among more rows than this, chance moves the share by under one point (one standard deviation).
+_FEW_ROWS = 2000
 _DRAWN_BYTES = 56
 
 
@@ -69,17 +71,15 @@ def sample_members(incidents: DataFrame, labels: DataFrame, count: int, seed: in
     return incidents.join(sized(drawn, drawn.count() * _DRAWN_BYTES), "incident_id")
 
 
-def held_out(candidates: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Column:
-    """A test on ``key`` alone that sets about a fifth of ``candidates`` aside for checking a model.
+def held_out(key: str, seed: int = DEFAULT_SEED, among: DataFrame | None = None) -> Column:
+    """A test on ``key`` alone that sets about a fifth of the rows aside for checking a model.
 
-    The cut is fixed, so a row stays on its side as the table grows. Only if chance leaves a small table far
-    from a fifth is the cut moved to where it comes closest.
+    The cut is fixed, so a row stays on its side as the table grows. Only if the rows ``among`` which it will be used
+    are so few that chance leaves it far from a fifth is it moved, to where it comes closest.
     """
-    bucket = F.expr(f"floor({uniform_sql(seed, quoted(key))} * {_HOLD_OUT_BUCKETS})")
-    sizes = dict(candidates.groupBy(bucket).count().collect())
-    below = list(accumulate((sizes.get(number, 0) for number in range(_HOLD_OUT_BUCKETS)), initial=0))
-    misses = [abs(size - HOLD_OUT_SHARE * below[-1]) for size in below]
-    cut = int(HOLD_OUT_SHARE * _HOLD_OUT_BUCKETS)
-    if misses[cut] > _HOLD_OUT_SLACK * below[-1]:
-        cut = misses.index(min(misses))
-    return bucket < cut
+    chance = F.expr(uniform_sql(seed, quoted(key)))
+    draws = [] if among is None else sorted(draw for (draw,) in among.select(chance).take(_FEW_ROWS + 1))
+    wanted = HOLD_OUT_SHARE * len(draws)
+    if len(draws) <= _FEW_ROWS and abs(bisect_left(draws, HOLD_OUT_SHARE) - wanted) > _HOLD_OUT_SLACK * len(draws):
+        return chance < draws[int(wanted + 0.5)]
+    return chance < HOLD_OUT_SHARE

@@ -1,6 +1,6 @@
 """Per-cluster estimates from mergeable sketches: one scan, and a fixed amount of state for each cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.features import ATTRIBUTES
@@ -8,6 +8,8 @@ from incident_atlas.operators.features import ATTRIBUTES
 # 2^14 entries keep the standard error of a distinct count under 1%, and smaller counts exact.
 _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 5000
+# One task merges all of a cluster's sketches, so a scan of a million splits must not make a million.
+_MAX_SKETCHES = 20_000
 
 
 def distinct_counts(members: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def distinct_counts(members: DataFrame) -> DataFrame:
         value = f"if({present}, xxhash64({', '.join(columns)}), NULL)"
         return f"theta_sketch_estimate(theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}))"
 
-    return members.groupBy("cluster_id").agg(
+    return _by_cluster(members).agg(
         *exprs(
             "count(*) AS n",
             f"{estimate('time_of_day')} AS distinct_times",
@@ -36,7 +38,7 @@ def distance_quantiles(assigned: DataFrame) -> DataFrame:
     """Each cluster's size, largest ``distance``, and estimated median, 90th and 99th percentile."""
     quantiles = f"percentile_approx(distance, array(0.5D, 0.9D, 0.99D), {_QUANTILE_ACCURACY}) AS q"
     return (
-        assigned.groupBy("cluster_id")
+        _by_cluster(assigned)
         .agg(*exprs("count(*) AS n", quantiles, "max(distance) AS max_distance"))
         .selectExpr("cluster_id", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "max_distance")
     )
@@ -51,8 +53,7 @@ def frequent_pairs(members: DataFrame, share: float = 0.005) -> DataFrame:
     floor = 0.9 * share
     sketch = f"approx_top_k(concat(area, ',', category), {int(2 / floor)}, {int(50 / share)})"
     return (
-        members.where("category IS NOT NULL AND area IS NOT NULL")
-        .groupBy("cluster_id")
+        _by_cluster(members.where("category IS NOT NULL AND area IS NOT NULL"))
         .agg(*exprs("count(*) AS n_cluster", f"{sketch} AS pairs"))
         .selectExpr("cluster_id", "n_cluster", "inline(pairs) AS (pair, n_estimate)")
         .where(f"n_estimate >= {floor}D * n_cluster")
@@ -64,3 +65,7 @@ def frequent_pairs(members: DataFrame, share: float = 0.005) -> DataFrame:
             "n_cluster",
         )
     )
+
+
+def _by_cluster(rows: DataFrame) -> GroupedData:
+    return rows.coalesce(_MAX_SKETCHES).groupBy("cluster_id")

@@ -32,6 +32,11 @@ def load_saved_records(spark: SparkSession, run_dir: str, table_path: str) -> tu
     return table.where("fits").select("cluster_id", *ATTRIBUTES), n_bad
 
 
+def count_copies(records: DataFrame) -> DataFrame:
+    """Saved records have no ids, so equal ones are best read as one row with their number ``n``."""
+    return records.groupBy("cluster_id", *ATTRIBUTES).count().withColumnRenamed("count", "n")
+
+
 def repair_saved_run(spark: SparkSession, run_dir: str, repaired_dir: str) -> DataFrame:
     """Give each saved centroid the id of the records it averages, and save that as ``<repaired_dir>/clusters``.
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Points
 from incident_atlas.operators.features import POSITION, complete, featurize
 from incident_atlas.operators.labels import members
@@ -43,7 +42,3 @@ def encoded_points(spark: SparkSession, data_dir: str) -> Points:
 def map_points(spark: SparkSession, data_dir: str) -> Points:
     """The positions of the located incidents."""
     return Points.of(incidents(spark, data_dir), POSITION)
-
-
-def example_positions(spark: SparkSession, data_dir: str) -> Centroids:
-    return Centroids.from_frame(examples(spark, data_dir), POSITION)

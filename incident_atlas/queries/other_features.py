@@ -1,6 +1,7 @@
 """Clustering on something other than the hashed features: the map, the clock, labels or wide vectors."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,23 +11,26 @@ from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.density import hot_spots
 from incident_atlas.clustering.hierarchy import nested_clusters
 from incident_atlas.clustering.kmodes import MAX_CENTRES, kmodes
-from incident_atlas.clustering.lloyd import draw_start, kmeans
+from incident_atlas.clustering.lloyd import Points, draw_start, kmeans, lloyd, usable
 from incident_atlas.clustering.mixture import fit_mixture
 from incident_atlas.clustering.per_group import kmeans_per_group
 from incident_atlas.clustering.variants import of_commonest_length
 from incident_atlas.functions.clock import hour_of_day
 from incident_atlas.operators.features import CLOCK_FACE, MAP_CENTRE, POSITION, on_clock_face
-from incident_atlas.operators.frames import collect_bounded, small_frame
+from incident_atlas.operators.frames import cached, collect_bounded, small_frame
 from incident_atlas.queries import inputs
 from incident_atlas.sources.tables import read_table
 
 
-def kmeans_own_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident's cluster on the map, with its centroid; cluster 0 without a usable position."""
-    incidents = inputs.incidents(spark, data_dir)
-    fit = kmeans(incidents, POSITION, inputs.example_positions(spark, data_dir))
-    labelled = attach_centroid(fit.label(incidents, POSITION), fit.centroids, MAP_CENTRE, "left")
-    return labelled.select("incident_id", "cluster_id", *MAP_CENTRE)
+def kmeans_own_features(spark: SparkSession, data_dir: str, *, features: Sequence[str] = POSITION) -> DataFrame:
+    """Every incident's cluster on any of its numeric columns, by default the map, with the cluster's centroid.
+
+    The example incidents are the start. An incident without usable features gets cluster 0 and no centroid.
+    """
+    incidents, axes = inputs.incidents(spark, data_dir), [f"c_{name.removesuffix('_km')}" for name in features]
+    fit = kmeans(incidents, features, Centroids.from_frame(inputs.examples(spark, data_dir), features))
+    labelled = attach_centroid(fit.label(incidents, features), fit.centroids, axes, "left")
+    return labelled.select("incident_id", "cluster_id", *axes)
 
 
 def kmeans_time_and_place(spark: SparkSession, data_dir: str, *, clock_radius_km: float = 5.0) -> DataFrame:
@@ -44,9 +48,10 @@ def kmeans_time_and_place(spark: SparkSession, data_dir: str, *, clock_radius_km
 
 def kmeans_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the clean embeddings of the commonest length, from a random start."""
-    vectors = of_commonest_length(read_table(spark, data_dir, "embeddings"), "embedding")
-    start, keys = draw_start(vectors, "embedding", "vec_id")
-    fit = kmeans(vectors, "embedding", start)
+    with cached(usable(read_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", "embedding")) as clean:
+        vectors = of_commonest_length(clean, "embedding")
+        start, keys = draw_start(vectors, "embedding", "vec_id")
+        fit = lloyd(Points(vectors, "embedding"), start)
     sizes = {"n_dims": start.points.shape[1], "n_used": fit.last.sizes.sum()}
     rows = (row | sizes | {"start_vec_id": key} for row, key in zip(fit.rows("centroid"), keys))
     schema = """cluster_id BIGINT, start_vec_id BIGINT, n BIGINT, centroid ARRAY<DOUBLE>, passes INT,
@@ -104,7 +109,7 @@ def kmeans_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map clusters fitted on a summary of the positions, with their exact sizes and costs."""
     with inputs.map_points(spark, data_dir).cached() as points:
-        scored = shortcuts.approximate_kmeans(points, inputs.example_positions(spark, data_dir))
+        scored = shortcuts.approximate_kmeans(points, Centroids.from_frame(inputs.examples(spark, data_dir), POSITION))
     schema = "cluster_id BIGINT, c_east DOUBLE, c_north DOUBLE, n BIGINT, cost DOUBLE, n_total BIGINT"
     return small_frame(spark, scored.scores(MAP_CENTRE), schema)
 

@@ -12,7 +12,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_atlas.operators.frames import small_frame
@@ -42,8 +42,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries; none if the folder is absent."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM: a call for each entry would take minutes on a stream's many versions.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def move_to(self, target: "Folder") -> None:
         """Rename this entry to ``target``, which must not exist."""
@@ -79,9 +83,12 @@ class Folder:
         with closing(self._system.open((self / _RECORDS_FILE)._location)) as stream:
             return [json.loads(line) for line in stream.readAllBytes().splitlines()]
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:

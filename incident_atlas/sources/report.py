@@ -1,6 +1,7 @@
 """The run report: a folder of JSON lines that gains one sub-folder per run and keeps all earlier ones."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,15 @@ def append_run(
         return
     entries = [(WHOLE_RUN, name, counts[name]) for name in LINE_COUNTS]
     entries += [(profile["cluster_id"], name, profile[name]) for profile in profiles for name in ATTRIBUTES]
-    with runs.next().publishing() as draft:
-        draft.write_records({"cluster_id": id_, "metric": name, "metric_value": str(v)} for id_, name, v in entries)
-        if token:
-            (draft / marker).write_records([])
+    records = [{"cluster_id": id_, "metric": name, "metric_value": str(value)} for id_, name, value in entries]
+    while True:
+        # Another job may take the same run number first; this one then takes the next.
+        with suppress(FileExistsError):
+            with runs.next().publishing() as draft:
+                draft.write_records(records)
+                if token:
+                    (draft / marker).create()
+            return
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

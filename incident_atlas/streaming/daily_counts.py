@@ -22,9 +22,7 @@ class RunningCounts(StreamJob):
     """
 
     # Tasks aggregate before the shuffle, so only a row per task and day reaches the state.
-    state_partitions = 2
-    # Every so many batches the stored versions are folded, which keeps reading cheap.
-    compact_every = 50
+    partition_share = 1 / 32
     table: UpsertTable
 
     def read(self) -> DataFrame:

@@ -27,8 +27,10 @@ class StreamJob(ABC):
     batch that is replayed after a failure is not counted twice.
     """
 
-    # Set by jobs whose state stays small whatever the input; others follow the session.
-    state_partitions: int | None = None
+    # The share of the session's shuffle partitions to use. Each one costs a state file per batch.
+    partition_share = 1.0
+    # Jobs that store changes fold them after this many batches, which keeps reading cheap.
+    compact_every = 50
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -38,7 +40,8 @@ class StreamJob(ABC):
         """Look for input ``every`` so often, as in "1 minute", or by default work off what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", (self.folder / "checkpoint").path)
-        with setting(self.spark, _PARTITIONS, self.state_partitions or self.spark.conf.get(_PARTITIONS)):
+        partitions = max(int(int(self.spark.conf.get(_PARTITIONS)) * self.partition_share), 2)
+        with setting(self.spark, _PARTITIONS, partitions):
             return writer.trigger(**trigger).start()
 
     def drain(self, feed: DataFrame) -> None:

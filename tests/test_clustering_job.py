@@ -134,6 +134,7 @@ def test_the_command_line(spark, lines, tmp_path, sample_dir, capsys):
         (["cluster", text, out, report], 1, "already exists"),
         (["cluster", text, f"{out}2", report, *lenient, "--start", out], 0, "BIN FIRE"),
         (["report", report], 0, "n_malformed"),
+        (["report", f"{report}-missing"], 1, "error: [PATH_NOT_FOUND]"),
         (["load", out, f"{out}-table"], 0, str(len(brute_force.parse_all(lines)))),
         (["repair", out, f"{out}-repaired"], 0, "was_wrong"),
         (["ingest", text, f"{out}-ingested"], 0, str(len(lines))),

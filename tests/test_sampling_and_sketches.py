@@ -52,7 +52,7 @@ def test_a_draw_from_a_tally_follows_the_counts_without_replacement(spark):
 @pytest.mark.parametrize("size", [10, 23, 60, 5000])
 def test_about_a_fifth_is_held_out_even_of_few_rows(spark, size):
     table = spark.range(size)
-    assert 0.15 <= table.where(held_out(table, "id")).count() / size <= 0.25
+    assert 0.15 <= table.where(held_out("id", among=table)).count() / size <= 0.25
 
 
 def test_resample_counts_have_mean_and_variance_one(spark):

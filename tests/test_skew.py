@@ -31,7 +31,7 @@ def test_a_table_too_large_to_broadcast_is_joined_evenly_and_whole(spark, how):
 
 
 def test_order_statistics_are_exact_for_ties_weights_and_wild_ranges(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "BUCKET_BUDGET", 200)
+    monkeypatch.setattr(quantiles, "BUCKETS", 50)
     chance = np.random.default_rng(5)
     groups = {1: chance.normal(size=900), 2: np.repeat([1.0, 2.0], 450), 3: 10 ** chance.uniform(-3, 9, 900), 4: [7.0]}
     entries = [(id_, float(value), n % 3 + 1) for id_, values in groups.items() for n, value in enumerate(values)]
