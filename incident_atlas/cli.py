@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -82,6 +83,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the first rows of its result. Cluster settings come from ``spark-submit``."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("incident_atlas").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("incident-atlas").getOrCreate()
     try:
         args.command(spark, args).show(ROWS_SHOWN, truncate=60)

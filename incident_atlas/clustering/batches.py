@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Points searched together. Small blocks cover little ground and so rule out most centroids.
-_BLOCK_ROWS = 256
-# Below this many centroids, ruling some out costs more than it saves.
+# Up to this many distances, or this many centroids, ruling centroids out costs more than it saves.
+_BLOCK_PAIRS = 32_768
 _FEW_CENTROIDS = 64
 
 
@@ -40,20 +39,26 @@ def two_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np
 def _blocks(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of neighbouring points, each with the centres that can be among the two nearest to any of them.
 
-    A centre is ruled out only if two others are closer to the far corner of the block's bounding box than it
-    is to any part of the box, so the search stays exact.
+    The points are halved across their widest axis again and again, and each half rules out more centres.
     """
-    if len(centres) <= _FEW_CENTROIDS:
-        yield np.arange(len(points)), np.arange(len(centres))
-        return
-    order = np.argsort(points[:, centres.var(axis=0).argmax()])
-    origin = np.zeros((1, centres.shape[1]))
-    for start in range(0, len(order), _BLOCK_ROWS):
-        rows = order[start : start + _BLOCK_ROWS]
-        low, high = points[rows].min(axis=0), points[rows].max(axis=0)
-        least = squared_distances(np.clip(centres, low, high) - centres, origin)[:, 0]
-        most = squared_distances(np.maximum(high - centres, centres - low), origin)[:, 0]
-        yield rows, np.flatnonzero(least <= np.partition(most, 1)[1])
+    pending = [(np.arange(len(points)), np.arange(len(centres)))]
+    while pending:
+        rows, rivals = pending.pop()
+        if len(rivals) <= _FEW_CENTROIDS or len(rows) * len(rivals) <= _BLOCK_PAIRS or len(rows) == 1:
+            yield rows, rivals
+            continue
+        block, middle = points[rows], len(rows) // 2
+        ordered = rows[block[:, np.ptp(block, axis=0).argmax()].argpartition(middle)]
+        for half in (ordered[:middle], ordered[middle:]):
+            pending.append((half, rivals[_within_reach(points[half], centres[rivals])]))
+
+
+def _within_reach(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A centre is out only if two others are nearer to all of the points' bounding box than it is to any of it."""
+    low, high, origin = points.min(axis=0), points.max(axis=0), np.zeros_like(points[:1])
+    least = squared_distances(np.clip(centres, low, high) - centres, origin)[:, 0]
+    most = squared_distances(np.maximum(high - centres, centres - low), origin)[:, 0]
+    return least <= np.partition(most, 1)[1]
 
 
 def sums_by_slot(slots: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -57,6 +57,11 @@ class Centroids:
         """The same ids at other points."""
         return type(self)(self.ids, points)
 
+    def moved_to_means(self, sizes: np.ndarray, sums: np.ndarray) -> Self:
+        """Each centroid at its members' mean, given their number and their sums. One without members stays."""
+        counts = sizes[:, None]
+        return self.moved_to(np.divide(sums, counts, out=self.points.copy(), where=counts > 0))
+
     def shifts_from(self, earlier: "Centroids") -> np.ndarray:
         """Each centroid's squared distance from where the same id was ``earlier``."""
         return np.square(self.points - earlier.points).sum(axis=1)

@@ -45,9 +45,11 @@ def kmodes(
 
 
 def _one_pass(distinct: DataFrame, attributes: Sequence[str], centres: list[tuple]) -> list[ModeCluster]:
-    names = [[f"_{name}_{slot}" for name in attributes] for slot in range(len(centres))]
-    values = (f"{literal(value)} AS {name}" for pair in zip(centres, names) for value, name in zip(*pair))
-    distances = [" + ".join(f"int({a} != {b})" for a, b in zip(attributes, centre)) for centre in names]
+    values, distances = [], []
+    for slot, centre in enumerate(centres):
+        values += [f"{literal(value)} AS _{name}_{slot}" for name, value in zip(attributes, centre)]
+        distances.append(" + ".join(f"int({name} != _{name}_{slot})" for name in attributes))
+    # As one constant row rather than many constants, the centres leave the generated code the same in every pass.
     met = distinct.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
     counts = value_counts(with_smallest(met, distances, distinct.columns), "_slot", attributes, weight="count")
 

@@ -5,6 +5,7 @@ without members stays. Membership is always that of the last pass, so every fina
 the rows that bear its id, and a run of one pass labels rows by the starting centroids.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -25,6 +26,8 @@ from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, fe
 from incident_atlas.operators.frames import cached, pinned, small_frame
 from incident_atlas.operators.sampling import draw_rows, require_drawn
 
+log = logging.getLogger(__name__)
+
 # The number of clusters unless the caller names another.
 DEFAULT_K = 10
 
@@ -45,7 +48,7 @@ class StopRule:
 class Points:
     """Rows with finite ``features``.
 
-    ``weight`` names a column that says how many points a row stands for. For ``lloyd_many`` it may be an
+    ``weight`` names an integer column that says how many points a row stands for. For ``lloyd_many`` it may be an
     array with one count per run.
     """
 
@@ -66,6 +69,7 @@ class Points:
 
     @property
     def weight_sql(self) -> str:
+        """SQL text of a row's weight."""
         return quoted(self.weight) if self.weight else "1"
 
     @contextmanager
@@ -138,14 +142,17 @@ class Fit:
 
     @property
     def cost(self) -> float:
+        """The squared distances of all points to their own cluster's final centroid, added up."""
         return float(self.last.costs.sum())
 
     @property
     def converged(self) -> bool:
+        """Whether the last pass moved the centroids by no more than the tolerance."""
         return bool(self.last.shifts.sum() <= self.stop.tolerance)
 
     @property
     def finished(self) -> bool:
+        """Whether the run has converged or used up its passes."""
         return bool(self.passes) and (self.converged or len(self.passes) >= self.stop.max_passes)
 
     def then(self, step: Pass) -> "Fit":
@@ -206,7 +213,8 @@ def lloyd_many(
     running = dict(enumerate(starts))
     while running:
         for run, step in _passes(points, running).items():
-            fits[run] = fits[run].then(adjust(step) if adjust else step)
+            fit = fits[run] = fits[run].then(adjust(step) if adjust else step)
+            log.info("run %d, pass %d: movement %.6g, cost %.6g", run, len(fit.passes), fit.last.shifts.sum(), fit.cost)
         running = {run: fits[run].centroids for run in running if not fits[run].finished}
     return fits
 
@@ -224,9 +232,8 @@ def _passes(points: Points, models: Mapping[int, Centroids]) -> dict[int, Pass]:
 
 
 def _moved(model: Centroids, totals: np.ndarray) -> Pass:
-    sizes, scatter, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
-    means = np.divide(sums, sizes, out=model.points.copy(), where=sizes > 0)
-    return Pass(model, model.moved_to(means), sizes[:, 0].astype(np.int64), sums, scatter)
+    sizes, scatter, sums = totals[:, 0].astype(np.int64), totals[:, 1], totals[:, 2:]
+    return Pass(model, model.moved_to_means(sizes, sums), sizes, sums, scatter)
 
 
 def _totals_shape(models: Mapping[int, np.ndarray]) -> tuple[int, int, int]:

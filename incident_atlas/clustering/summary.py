@@ -44,6 +44,7 @@ class Summary:
 
     @property
     def mean(self) -> np.ndarray:
+        """The mean of all points; exactly the point itself if there is only one."""
         return self.weights @ self.means / self.weights.sum() if len(self) > 1 else self.means[0]
 
     @property
@@ -57,6 +58,7 @@ class Summary:
         return self.weights * np.square(self.high - self.low).sum(axis=1) / 4
 
     def require_distinct(self, count: int) -> None:
+        """Fail on too few distinct points. Where there are only a handful, each has a cell of its own."""
         if len(self) < count:
             raise ValueError(f"cannot form {count} clusters from {len(self)} distinct points")
 
@@ -76,9 +78,11 @@ class Summary:
         return parts
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """For each cell, the position of its nearest centre."""
         return squared_distances(self.means, centres).argmin(axis=1)
 
     def cost(self, centres: np.ndarray) -> float:
+        """The cells' weighted squared distances to their nearest centres, added up."""
         return float(self.weights @ squared_distances(self.means, centres).min(axis=1))
 
     def settle(self, centres: np.ndarray, stop: StopRule) -> np.ndarray:

@@ -49,9 +49,11 @@ class Scale:
         return replace(points, frame=points.frame.withColumns(scaled))
 
     def to_standard(self, centroids: Centroids) -> Centroids:
+        """Centroids in the units of ``standardize``."""
         return centroids.moved_to(centroids.points / self.units)
 
     def to_original(self, centroids: Centroids) -> Centroids:
+        """The inverse of ``to_standard``."""
         return centroids.moved_to(centroids.points * self.units)
 
 

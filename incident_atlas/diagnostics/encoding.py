@@ -40,16 +40,20 @@ def feature_dominance(rows: DataFrame, features: Sequence[str], centroids: Centr
     """
     labelled = assign_nearest(rows.select(*map(quoted, features)), features, centroids)
     labelled = labelled.withColumnRenamed("cluster_id", "_overall")
+    total_variance = " + ".join(f"var_pop({quoted(name)})" for name in features)
     measures = []
     for axis, name in enumerate(features):
         alone = centroids.moved_to(centroids.points[:, [axis]])
         labelled = assign_nearest(labelled, [name], alone).withColumnRenamed("cluster_id", f"_alone{axis}")
         value = f"double({quoted(name)})"
         measures.append(
-            f"""struct({literal(name)} AS feature_name, count(*) AS n, min({value}) AS min_value,
-                       max({value}) AS max_value, avg({value}) AS mean_value, var_pop({value}) AS variance_value,
-                       try_divide(var_pop({value}), {" + ".join(f"var_pop({quoted(f)})" for f in features)})
-                           AS variance_share,
+            f"""struct({literal(name)} AS feature_name,
+                       count(*) AS n,
+                       min({value}) AS min_value,
+                       max({value}) AS max_value,
+                       avg({value}) AS mean_value,
+                       var_pop({value}) AS variance_value,
+                       try_divide(var_pop({value}), {total_variance}) AS variance_share,
                        count_if(_alone{axis} = _overall) AS n_same_label)"""
         )
     return labelled.selectExpr(f"array({', '.join(measures)}) AS features").selectExpr("inline(features)")

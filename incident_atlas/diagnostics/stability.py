@@ -39,9 +39,10 @@ def cluster_stability(
         original, *refits = lloyd_many(points, starts, stop)
         shared = _shared_members(points, original, refits)
 
-    sizes = shared.sum(axis=2, keepdims=True)
-    jaccard = (shared / np.maximum(sizes + shared.sum(axis=1, keepdims=True) - shared, 1)).max(axis=2)
-    rows = [row | _verdict(jaccard[sizes[:, slot, 0] > 0, slot]) for slot, row in enumerate(original.rows(CENTRE))]
+    original_sizes, refit_sizes = shared.sum(axis=2, keepdims=True), shared.sum(axis=1, keepdims=True)
+    best_match = (shared / np.maximum(original_sizes + refit_sizes - shared, 1)).max(axis=2)
+    present = original_sizes[:, :, 0] > 0
+    rows = [row | _verdict(best_match[present[:, slot], slot]) for slot, row in enumerate(original.rows(CENTRE))]
     return small_frame(incidents.sparkSession, rows, _SCHEMA)
 
 

@@ -28,7 +28,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def drop_incomplete(lines: DataFrame) -> DataFrame:
     """The lines that have exactly four fields, with ``fields`` added."""
-    return split_fields(lines).where(f"size(fields) = {FIELD_COUNT}")
+    return lines.withColumn("fields", evaluated_once(split_pieces("line", ","))).where(f"size(fields) = {FIELD_COUNT}")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

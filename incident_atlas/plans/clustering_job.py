@@ -4,6 +4,7 @@ The text is parsed once, into a tally of distinct incidents. Line counts, the ra
 saved records and the profiles all come from that tally.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from incident_atlas.sources.report import append_run
 from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, write_centroids, write_tallied_records
 from incident_atlas.sources.text_files import read_lines, read_text
 
+log = logging.getLogger(__name__)
+
 PROFILES = ("mode", "lowest", "nearest")
 START = ("s_time", "s_category", "s_area")
 
@@ -100,6 +103,7 @@ def count_lines(lines: DataFrame) -> dict[str, int]:
 def checked_counts(lines: DataFrame, input_path: str, settings: JobSettings) -> dict[str, int]:
     """``count_lines``, unless a strict run has malformed lines; only then is the first of them looked up."""
     counts = count_lines(lines)
+    log.info("lines of %s: %s", input_path, counts)
     if counts["n_malformed"] and not settings.drop_malformed:
         require_well_formed(read_lines(lines.sparkSession, input_path), "line_index")
     return counts

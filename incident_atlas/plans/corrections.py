@@ -54,10 +54,12 @@ class LabelledTable:
 
     @cached_property
     def centroids(self) -> Centroids:
+        """The model that labels the archive and every change."""
         return load_model(self.spark, (self._root / "model").path)
 
     @property
     def version(self) -> int:
+        """The number of merges so far."""
         return self._changes.versions.latest()
 
     def merge(self, changes: DataFrame) -> int:
@@ -72,7 +74,8 @@ class LabelledTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The surviving incidents as of ``version``, by default the latest."""
         entries = self._changes.entries(version)
-        untouched = self._archive().join(entries, "incident_id", "anti")
+        changed = sized(entries.select("incident_id"), entries.count() * _ID_BYTES)
+        untouched = self._archive().join(changed, "incident_id", "anti")
         return untouched.unionByName(self._changes.newest(entries).where("NOT is_deleted")).drop("is_deleted")
 
     def revisions(self, version: int) -> DataFrame:

@@ -5,6 +5,7 @@ appears in one step, so a failed run loads nothing and can simply be repeated. F
 be whole when they appear in the inbox.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from incident_atlas.operators.parsing import LINE_COUNTS, classify_lines, kept,
 from incident_atlas.sources.folders import Folder, Versions, read_parquet
 from incident_atlas.sources.text_files import list_files, read_lines
 
+log = logging.getLogger(__name__)
+
 _LINES = """file_name STRING, line_no BIGINT, time_of_day STRING, category STRING, area INT, f_time DOUBLE,
             f_category DOUBLE, f_area DOUBLE, reason STRING, line STRING, line_status STRING"""
 _LEDGER = "run INT, file_name STRING, " + ", ".join(f"{name} BIGINT" for name in LINE_COUNTS)
@@ -38,6 +41,7 @@ class IngestedTable:
         arrived = small_frame(self.spark, list_files(self.spark, inbox), "file_name STRING, pattern STRING")
         # No more rows than the listing, which is in memory already.
         fresh = arrived.join(self._ledger(loaded), "file_name", "anti").collect()
+        log.info("%d new files in %s", len(fresh), inbox)
         if not fresh:
             return None
 

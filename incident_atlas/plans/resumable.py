@@ -4,6 +4,7 @@
 continues from there without parsing the text again, and publishes only the outputs that are still missing.
 """
 
+import logging
 import uuid
 from dataclasses import asdict
 
@@ -19,6 +20,8 @@ from incident_atlas.sources.folders import Folder, Versions
 from incident_atlas.sources.report import append_run
 from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, read_records, write_centroids, write_tallied_records
 
+log = logging.getLogger(__name__)
+
 PROGRESS = "_progress"
 
 
@@ -49,6 +52,7 @@ def cluster_incidents_resumable(
     while not fit.finished:
         fit = fit.then(one_pass(job.as_points(lines), fit.centroids if fit.passes else start))
         passes[len(fit.passes)].publish_records(fit.last.rows(CENTRE, SUMS))
+        log.info("stored pass %d: movement %.6g, cost %.6g", len(fit.passes), fit.last.shifts.sum(), fit.cost)
         if len(fit.passes) - restored == pause_after:
             return None
 

@@ -34,6 +34,7 @@ class Folder:
         return self._system.exists(self._location)
 
     def require_absent(self) -> None:
+        """Raise ``FileExistsError`` if anything is at this path."""
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
 
@@ -75,6 +76,7 @@ class Folder:
             stream.write(text.encode())
 
     def publish_records(self, records: Iterable[Mapping]) -> None:
+        """``write_records`` to this folder, which appears only when they are all there."""
         with self.publishing() as draft:
             draft.write_records(records)
 
@@ -106,6 +108,7 @@ class Versions:
         return self.root / f"{self.label}={number}"
 
     def numbers(self) -> list[int]:
+        """The numbers of the published versions, ascending."""
         matches = (re.fullmatch(rf"{self.label}=([0-9]+)", name) for name in self.root.names())
         return sorted(int(match[1]) for match in matches if match)
 
@@ -114,6 +117,7 @@ class Versions:
         return max(self.numbers(), default=0)
 
     def next(self) -> Folder:
+        """Where the next version belongs."""
         return self[self.latest() + 1]
 
     def latest_records(self, schema: str) -> DataFrame:

@@ -12,7 +12,8 @@ from incident_atlas.operators.joins import lookup
 
 _SPLIT = ["file_path", "split_start"]
 _OFFSETS = "file_path STRING, split_start BIGINT, file_name STRING, in_file BIGINT, in_all BIGINT"
-_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
+# Parsing text costs far more per byte than Spark's default assumes, which would overload the tasks of large files.
+_OPEN_COST = "256k"
 
 
 def read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -65,7 +66,9 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     for key, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             fixed.conf.set(key, value)
-    fixed.conf.set(_MIN_PARTITIONS, spark.conf.get(_MIN_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    defaults = {"minPartitionNum": spark.sparkContext.defaultParallelism, "openCostInBytes": _OPEN_COST}
+    for name, default in defaults.items():
+        fixed.conf.set(f"spark.sql.files.{name}", spark.conf.get(f"spark.sql.files.{name}", None) or default)
     return fixed
 
 

@@ -33,6 +33,7 @@ class UpsertTable:
             rows.write.parquet(draft.path)
 
     def added_in(self, version: int) -> DataFrame:
+        """The rows that one version brought."""
         return self._read([self.versions[version]])
 
     def entries(self, version: int | None = None) -> DataFrame:

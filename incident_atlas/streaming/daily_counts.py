@@ -26,6 +26,7 @@ class RunningCounts(StreamJob):
     table: UpsertTable
 
     def read(self) -> DataFrame:
+        """The latest counts of every day."""
         return self.table.read()
 
     @abstractmethod

@@ -1,5 +1,7 @@
 """k-means learned from a stream, one update per delivery, without revisiting earlier incidents."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,59 +14,79 @@ from incident_atlas.operators.frames import cached, small_frame
 from incident_atlas.sources.folders import Versions
 from incident_atlas.streaming.job import StreamJob
 
-# The centroids as they stood before the latest delivery, which all of its incidents are assigned to.
 _BEFORE = ("before_time", "before_category", "before_area")
-_NOTHING_SEEN = {"batch_id": -1, "delivery": "", "n": 0} | dict.fromkeys(SUMS, 0.0)
 _SCHEMA = "cluster_id BIGINT, n BIGINT, c_time DOUBLE, c_category DOUBLE, c_area DOUBLE"
 
 
+@dataclass(frozen=True, eq=False)
+class _Model:
+    """What each cluster has received so far, and the centroids as they stood ``before`` the latest ``delivery``."""
+
+    before: Centroids
+    sizes: np.ndarray
+    sums: np.ndarray
+    delivery: str = ""
+    batch_id: int = -1
+
+    @classmethod
+    def untrained(cls, start: Centroids) -> "_Model":
+        return cls(start, np.zeros(len(start), dtype=np.int64), np.zeros_like(start.points))
+
+    @classmethod
+    def from_rows(cls, rows: list[dict]) -> "_Model":
+        sizes = np.array([row["n"] for row in rows])
+        sums = np.array([[row[name] for name in SUMS] for row in rows])
+        return cls(Centroids.from_rows(rows, _BEFORE), sizes, sums, rows[0]["delivery"], rows[0]["batch_id"])
+
+    @property
+    def centroids(self) -> Centroids:
+        return self.before.moved_to_means(self.sizes, self.sums)
+
+    def after(self, points: Points, delivery: str, batch_id: int) -> "_Model":
+        """A new delivery meets the present centroids; more of the same one meets those that its first part met."""
+        before = self.centroids if delivery > self.delivery else self.before
+        step = one_pass(points, before)
+        return _Model(before, self.sizes + step.sizes, self.sums + step.sums, max(delivery, self.delivery), batch_id)
+
+    def rows(self) -> list[dict]:
+        progress = {"delivery": self.delivery, "batch_id": self.batch_id}
+        clusters = zip(self.centroids.rows(CENTRE), self.before.rows(_BEFORE), self.sizes.tolist(), self.sums.tolist())
+        return [now | before | {"n": n} | dict(zip(SUMS, sums)) | progress for now, before, n, sums in clusters]
+
+
 class StreamingKMeans(StreamJob):
     """Each centroid is the mean of all incidents that it has received; the starting centroids carry no weight.
 
-    A delivery is one calendar ``period`` of ``received_at``. A batch may hold several deliveries, and a delivery
-    may span batches, without changing the result. Incidents of an earlier period join the current delivery.
+    A delivery is one calendar ``period`` of ``received_at``. A batch may hold several deliveries, and a delivery may
+    span batches, without changing the result. Incidents of an earlier period join the current delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Centroids, period: str = "quarter") -> None:
         super().__init__(spark, folder)
         self.period = period
         self.versions = Versions(self.folder / "model")
-        self._untrained = [row | _NOTHING_SEEN for row in start.rows(CENTRE)]
+        self._untrained = _Model.untrained(start)
 
     def read(self) -> DataFrame:
         """The model after the latest delivery."""
-        return small_frame(self.spark, self._model(self.versions.latest()), _SCHEMA)
+        return small_frame(self.spark, self._stored(self.versions.latest()).rows(), _SCHEMA)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         delivery = f"string(trunc(date(received_at), {literal(self.period)})) AS delivery"
         return featurize(complete(feed)).selectExpr(delivery, *FEATURES).writeStream.foreachBatch(self._learn)
 
     def _learn(self, batch: DataFrame, batch_id: int) -> None:
-        version, model = self._model_before(batch_id)
+        # A failed attempt at this batch may have stored versions. Start before them; the replay arrives at the same.
+        version = self.versions.latest()
+        while (model := self._stored(version)).batch_id >= batch_id:
+            version -= 1
+
         with cached(batch):
             for (delivery,) in sorted(batch.select("delivery").distinct().collect()):
                 points = Points(batch.where(f"delivery = {literal(delivery)}"), FEATURES)
-                version, model = version + 1, _updated(model, points, delivery)
+                version, model = version + 1, model.after(points, delivery, batch_id)
                 if not self.versions[version].exists():
-                    self.versions[version].publish_records(row | {"batch_id": batch_id} for row in model)
+                    self.versions[version].publish_records(model.rows())
 
-    def _model(self, version: int) -> list[dict]:
-        return self.versions[version].read_records() if version else self._untrained
-
-    def _model_before(self, batch_id: int) -> tuple[int, list[dict]]:
-        """Skips the versions that a failed attempt at this batch has stored; the replay arrives at the same."""
-        version = self.versions.latest()
-        while (model := self._model(version))[0]["batch_id"] >= batch_id:
-            version -= 1
-        return version, model
-
-
-def _updated(model: list[dict], points: Points, delivery: str) -> list[dict]:
-    current = model[0]["delivery"]
-    step = one_pass(points, Centroids.from_rows(model, CENTRE if delivery > current else _BEFORE))
-    updated = []
-    for row, before, size, sums in zip(model, step.before.rows(_BEFORE), step.sizes.tolist(), step.sums):
-        n, totals = row["n"] + size, np.array([row[name] for name in SUMS]) + sums
-        mean = dict(zip(CENTRE, totals / n)) if n else {}
-        updated.append(row | before | mean | dict(zip(SUMS, totals)) | {"n": n, "delivery": max(delivery, current)})
-    return updated
+    def _stored(self, version: int) -> _Model:
+        return _Model.from_rows(self.versions[version].read_records()) if version else self._untrained

@@ -1,13 +1,17 @@
 import math
+import shutil
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from incident_atlas.clustering import batches
 from incident_atlas.clustering.assignment import assign_nearest, assign_two_nearest, nearest_rows
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Points, StopRule, draw_start, kmeans, lloyd, lloyd_many
 from incident_atlas.clustering.variants import Scale
 from incident_atlas.session import setting
+from incident_atlas.sources.tables import centroid_set, read_table
 from tests import brute_force
 from tests.comparing import frame, rows
 
@@ -89,6 +93,21 @@ def test_layout_changes_neither_the_draw_nor_the_fit(spark):
     assert outcomes[0] == outcomes[1]
 
 
+def test_a_run_survives_losing_its_cache_without_reading_the_input_again(spark, awkward_dir, tmp_path):
+    source = Path(shutil.copy(f"{awkward_dir}/incidents.parquet", tmp_path))
+    start = centroid_set(spark, awkward_dir)
+    points = brute_force.features(brute_force.complete(brute_force.table(awkward_dir, "incidents")))
+
+    def lose_everything(step):
+        source.write_bytes(b"")
+        spark.catalog.clearCache()
+        return step
+
+    with Points.encoded(read_table(spark, str(tmp_path), "incidents")).pinned() as tally:
+        fit = lloyd(tally, start, adjust=lose_everything)
+    assert len(fit.passes) > 1 and fit.last.sizes.tolist() == brute_force.kmeans(points, start.points).sizes
+
+
 def test_too_few_rows_to_start_from_is_an_error(spark):
     with pytest.raises(ValueError, match="cannot draw 7 starting points from 6"):
         draw_start(frame(spark, LINE, "x DOUBLE"), ["x"], "x", 7)
@@ -105,6 +124,15 @@ def test_the_two_nearest_are_exact_in_spite_of_ties(spark, k):
         assert [(row.cluster_id, row.distance), (row.second_id, row.second_distance)] == [*ranking, (None, None)][:2]
 
 
+def test_a_large_model_on_the_map_is_searched_only_near_each_point(monkeypatch):
+    chance, measured, measure = np.random.default_rng(0), [], batches.squared_distances
+    points, centres = chance.random((10_000, 2)), chance.random((50_000, 2))
+    monkeypatch.setattr(batches, "squared_distances", lambda a, b: measured.append(len(a) * len(b)) or measure(a, b))
+    slots, _ = batches.two_nearest(points, centres)
+    assert np.array_equal(slots[:100], brute_force.distances(points[:100], centres).argsort(axis=1)[:, :2])
+    assert sum(measured) < len(points) * len(centres) / 25
+
+
 @pytest.mark.parametrize("size", [3, 500])
 def test_shortlists_carry_over_from_batch_to_batch(spark, size):
     points, table, names = cloud(spark, size, 2)
