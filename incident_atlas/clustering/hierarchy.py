@@ -61,6 +61,9 @@ def nested_clusters(
     with Points.of(rows, features).cached() as points:
         path = grow_tree(summarize(points, leaves), leaves, seed).path(features)
         averages = (f"avg({quoted(name)}) AS {quoted(axis)}" for name, axis in zip(features, axes))
-        means = points.frame.groupBy(path.alias("tree_path")).agg(*exprs(*averages))
-        means = small_frame(rows.sparkSession, (row.asDict() for row in means.collect()), means.schema)
+        by_leaf = points.frame.groupBy(path.alias("tree_path")).agg(*exprs(*averages))
+        found = [row.asDict() for row in by_leaf.collect()]
+    if len(found) < leaves:
+        raise ValueError(f"only {len(found)} of {leaves} leaves hold any rows")
+    means = small_frame(rows.sparkSession, found, by_leaf.schema)
     return usable(rows, features).withColumn("tree_path", path).join(F.broadcast(means), "tree_path")

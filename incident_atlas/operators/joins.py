@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incident_atlas.functions.sql import literal, quoted
+
 BROADCAST_BYTES = 64 * 2**20
-# A key is hot when it holds more than one part in SALTS of all rows, so fewer than SALTS keys are hot.
+# A key is hot when it may hold one part in SALTS of all rows. One scan finds those, at most SALTS of them.
 SALTS = 1024
 
 
@@ -27,10 +29,9 @@ def lookup(
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
 
-    key = F.xxhash64(*on)
-    key_counts = rows.groupBy(key.alias("key")).count()
-    hot_keys = key_counts.where(F.col("count") > rows.count() / SALTS).collect()
-    is_hot = key.isin([row.key for row in hot_keys])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    key = f"xxhash64({', '.join(map(quoted, on))})"
+    [hot_keys] = rows.selectExpr(f"{key} AS key").freqItems(["key"], 1 / SALTS).first()
+    salts = f"if({key} IN ({', '.join(['NULL', *map(literal, hot_keys)])}), {SALTS}, 1)"
+    salted = rows.selectExpr("*", f"pmod(hash({quoted(spread_by)}), {salts}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
