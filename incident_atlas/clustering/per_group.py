@@ -89,18 +89,19 @@ def _starts(points: DataFrame, columns: _Columns, seed: int) -> DataFrame:
 
     keys = f"array({', '.join(drawn(slot, 'key') for slot in range(columns.k))}) AS start_keys"
     model = (f"coalesce({drawn(*source)}, double('Infinity')) AS {name}" for name, source in columns.model.items())
-    return draw_per_group(points, "group_id", "key", columns.k, seed).groupBy("group_id").agg(*exprs(keys, *model))
+    drawn_rows = draw_per_group(points, "group_id", "key", columns.k, seed)
+    return drawn_rows.groupBy("group_id").agg(*exprs(keys, "0 AS passes", *model))
 
 
 def _iterate(points: DataFrame, moving: DataFrame, columns: _Columns, stop: StopRule) -> Iterator[DataFrame]:
     """After each pass, yield the models that have stopped."""
-    n_moving, row_bytes = moving.count(), 8 * (len(columns.model) + 3)
+    n_moving, row_bytes = moving.count(), 8 * (len(columns.model) + 4)
     for pass_no in range(1, stop.max_passes + 1):
-        models = moving.select("group_id", *columns.model)
+        models = moving.select("group_id", "passes", *columns.model)
         met = lookup(points, models, ["group_id"], table_bytes=n_moving * row_bytes, spread_by="key", how="inner")
         moved = checkpointed(_one_pass(met, columns))
         stopped = f"shift <= {literal(stop.tolerance)}" if pass_no < stop.max_passes else "true"
-        yield moved.where(stopped).selectExpr("*", f"{pass_no} AS passes")
+        yield moved.where(stopped)
         moving = moved.where(f"NOT ({stopped})")
         if not (n_moving := moving.count()):
             return
@@ -119,5 +120,6 @@ def _one_pass(met: DataFrame, columns: _Columns) -> DataFrame:
     }
     shift = f"{' + '.join(f'pow({move}, 2)' for move in moves.values())} AS shift"
     model = (f"first({name}) + {move} AS {name}" for name, move in moves.items())
-    assigned = with_smallest(met, distances, ["group_id", *columns.point, *columns.model])
-    return assigned.groupBy("group_id").agg(*exprs("count(*) AS n_group", sizes, shift, *model))
+    assigned = with_smallest(met, distances, ["group_id", "passes", *columns.point, *columns.model])
+    progress = ("count(*) AS n_group", "first(passes) + 1 AS passes")
+    return assigned.groupBy("group_id").agg(*exprs(*progress, sizes, shift, *model))

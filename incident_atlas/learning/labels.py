@@ -41,22 +41,9 @@ def predict_labels(incidents: DataFrame, labels: DataFrame, seed: int = DEFAULT_
         priors = _priors(training)
         evidence = checkpointed(_evidence(training, priors))
 
-    evidence_bytes = evidence.count() * 8 * (len(priors) + 4)
-    rows = label_records(cued, labels)
-    for name in CUES:
-        table = evidence.toDF(name, f"{name}_odds")
-        rows = lookup(rows, table, [name], table_bytes=evidence_bytes, spread_by="incident_id")
-    penalties = [
-        literal(-math.log(prior))
-        + "".join(f" - {weight}D * coalesce(get({name}_odds, {slot}), 0)" for name, (_, weight) in CUES.items())
-        for slot, prior in enumerate(priors.values())
-    ]
-    return (
-        with_smallest(rows, penalties, ["incident_id", "cluster_id"])
-        .withColumn("is_test", F.isnotnull("cluster_id") & is_test)
-        .withColumn("predicted_id", F.expr(f"{array_literal(priors)}[_slot]"))
-        .selectExpr("incident_id", "cluster_id AS stored_id", "is_test", "predicted_id")
-    )
+    stored = label_records(_predicted(cued, evidence, priors), labels).withColumnRenamed("cluster_id", "stored_id")
+    marked = stored.withColumn("is_test", F.isnotnull("stored_id") & is_test)
+    return marked.select("incident_id", "stored_id", "is_test", "predicted_id")
 
 
 def _priors(training: DataFrame) -> dict[int, float]:
@@ -69,13 +56,31 @@ def _priors(training: DataFrame) -> dict[int, float]:
 
 
 def _evidence(training: DataFrame, priors: dict[int, float]) -> DataFrame:
-    """For each cue value, the log odds that it adds to each label. An unseen value adds none."""
+    """For each cue value, the log odds that it adds to each label. An unseen value adds none.
+
+    A value's counts are gathered into a map, which ``MAX_LABELS`` bounds.
+    """
     odds = f"(label, prior) -> log1p(coalesce(seen[label], 0) / ({SMOOTHING}D * prior))"
     return (
-        training.selectExpr(f"explode(array({', '.join(CUES)})) AS cue", "cluster_id")
-        .groupBy("cue", "cluster_id")
+        training.unpivot("cluster_id", list(CUES), "cue", "value")
+        .groupBy("cue", "value", "cluster_id")
         .count()
-        .groupBy("cue")
+        .groupBy("cue", "value")
         .agg(F.expr("map_from_entries(collect_list(struct(bigint(cluster_id), count))) AS seen"))
-        .selectExpr("cue", f"zip_with({array_literal(priors)}, {array_literal(priors.values())}, {odds}) AS odds")
+        .selectExpr("cue", "value", f"zip_with({array_literal(priors)}, {array_literal(priors.values())}, {odds})")
     )
+
+
+def _predicted(cued: DataFrame, evidence: DataFrame, priors: dict[int, float]) -> DataFrame:
+    """Each cue's evidence is measured on its own, so a long tail of categories leaves the others broadcast."""
+    n_values, row_bytes = dict(evidence.groupBy("cue").count().collect()), 8 * (len(priors) + 4)
+    for name in CUES:
+        table = evidence.where(f"cue = '{name}'").drop("cue").toDF(name, f"{name}_odds")
+        cued = lookup(cued, table, [name], table_bytes=n_values[name] * row_bytes, spread_by="incident_id")
+    penalties = [
+        literal(-math.log(prior))
+        + "".join(f" - {weight}D * coalesce(get({name}_odds, {slot}), 0)" for name, (_, weight) in CUES.items())
+        for slot, prior in enumerate(priors.values())
+    ]
+    likeliest = with_smallest(cued, penalties, ["incident_id"])
+    return likeliest.selectExpr("incident_id", f"{array_literal(priors)}[_slot] AS predicted_id")

@@ -22,9 +22,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key.
 
-    ``table_bytes`` is the caller's measure of the table, such as its row count times a fixed row width. A
-    small table is broadcast. A large one is shuffled, and the rows of each hot key, null included, are
-    dealt over many tasks by the column ``spread_by``.
+    The key columns must have the same types on both sides. ``table_bytes`` is the caller's measure of the table, such
+    as its row count times a fixed row width. A small table is broadcast. A large one is shuffled, and the rows of each
+    hot key, null included, are dealt over many tasks by the column ``spread_by``.
     """
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)

@@ -10,8 +10,12 @@ from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.frames import small_frame
 from incident_atlas.operators.joins import lookup
 
-_SPLIT = ["file_path", "split_start"]
-_OFFSETS = "file_path STRING, split_start BIGINT, file_name STRING, in_file BIGINT, in_all BIGINT"
+# A split is known by two numbers rather than by its path, so the offsets of a million splits can be broadcast.
+_SPLIT = ["task", "split"]
+_OFFSETS = "task INT, split BIGINT, in_file BIGINT, in_all BIGINT"
+_OFFSET_BYTES = 48
+# Spark reports names percent-encoded, but leaves a plus sign as it is.
+_FILE_NAME = "if(contains(file_name, '%'), url_decode(replace(file_name, '+', '%2B')), file_name) AS file_name"
 # Parsing text costs far more per byte than Spark's default assumes, which would overload the tasks of large files.
 _OPEN_COST = "256k"
 
@@ -32,20 +36,22 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         _with_fixed_splits(spark)
         .read.text(paths)
         .selectExpr(
+            "_metadata.file_name",
             "_metadata.file_path",
-            "_metadata.file_block_start AS split_start",
+            "_metadata.file_block_start AS start",
+            "spark_partition_id() AS task",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
             "monotonically_increasing_id() AS serial",
             "value AS line",
         )
     )
     # One row per split: no more than Spark itself holds in memory to schedule the scan.
-    splits = scan.groupBy(_SPLIT).agg(*exprs("min(serial) AS first_serial", "count(*) AS n")).collect()
+    splits = scan.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n")).collect()
     offsets = small_frame(spark, _offsets(splits), _OFFSETS)
-    offset_bytes = sum(2 * len(split.file_path) + 64 for split in splits)
     # The union with no rows hands the scan back to the caller's session.
     lines = small_frame(spark, [], scan.schema).union(scan)
-    return lookup(lines, offsets, _SPLIT, table_bytes=offset_bytes, spread_by="serial").selectExpr(
-        "file_name",
+    return lookup(lines, offsets, _SPLIT, table_bytes=len(splits) * _OFFSET_BYTES, spread_by="serial").selectExpr(
+        _FILE_NAME,
         "serial + coalesce(in_file, raise_error(concat(file_path, ' changed while being read'))) AS line_no",
         "line_no + in_all AS line_index",
         "line",
@@ -75,10 +81,10 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
 def _offsets(splits: list[Row]) -> list[dict]:
     """Per split, what turns a serial number into ``line_no``, and that into ``line_index``."""
     offsets, in_file, in_all = [], Counter(), 0
-    for split in sorted(splits, key=lambda s: (_file_name(s.file_path), s.file_path, s.split_start)):
+    for split in sorted(splits, key=lambda s: (_file_name(s.file_path), s.file_path, s.start)):
         path = split.file_path
-        shifts = {"in_file": in_file[path] - split.first_serial, "in_all": in_all - in_file[path]}
-        offsets.append(split.asDict() | shifts | {"file_name": _file_name(path)})
+        shifts = {"in_file": in_file[path] - split.first, "in_all": in_all - in_file[path]}
+        offsets.append(split.asDict() | shifts)
         in_file[path] += split.n
         in_all += split.n
     return offsets

@@ -39,7 +39,14 @@ def delivered(tmp_path):
 @pytest.mark.parametrize("split_bytes", [700, 2**27])
 def test_lines_are_numbered_alike_however_files_are_split(spark, delivered, split_bytes):
     with setting(spark, SPLIT_BYTES, split_bytes):
-        assert sorted(read_lines(spark, delivered[0]).collect()) == delivered[1]
+        lines = read_lines(spark, delivered[0])
+        assert "hashpartitioning" not in plan_of(lines)
+        assert sorted(lines.collect()) == delivered[1]
+
+
+def test_a_filter_on_numbered_lines_does_not_change_their_numbers(spark, delivered):
+    chosen = read_lines(spark, delivered[0]).where("file_name = 'z' AND line != ''")
+    assert sorted(chosen.collect()) == [row for row in delivered[1] if row[0] == "z" and row[-1]]
 
 
 def test_numbering_survives_a_change_of_parallelism_between_its_scans(spark, delivered):

@@ -1,5 +1,7 @@
 """The table of ingested files and the table that takes corrections."""
 
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +13,7 @@ from incident_atlas.plans import ingest
 from incident_atlas.plans.corrections import LabelledTable
 from incident_atlas.sources.tables import SCHEMAS, centroid_set, read_table
 from tests import brute_force, made_up
-from tests.comparing import ordered, rows, snapshot
+from tests.comparing import ordered, plan_of, rows, snapshot
 
 
 def test_every_line_is_loaded_or_quarantined_exactly_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -86,6 +88,7 @@ def test_deliveries_may_come_twice_and_in_any_order(spark, awkward_dir, table):
     assert stored(table.read(version=1)) == replayed(awkward_dir, late)
 
     before, after, revisions = set(replayed(awkward_dir, late + early)), set(stored(table.read())), table.revisions(4)
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(incident_id", plan_of(revisions))
     assert stored(revisions.where("sign = -1")) == ordered(before - after)
     assert stored(revisions.where("sign = 1")) == ordered(after - before)
 
