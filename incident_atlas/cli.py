@@ -36,7 +36,7 @@ QUERIES = {
 def cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cluster incident text, save centroids and labelled records, and append to the report."""
     stop = StopRule(args.tolerance, args.max_passes)
-    settings = JobSettings(args.k, args.seed, stop, args.profile, args.drop_malformed)
+    settings = JobSettings(args.k, args.seed, stop, args.profile, args.drop_malformed, args.keep_order)
     start = Centroids.from_frame(read_centroids(spark, args.start), CENTRE) if args.start else None
     job = cluster_incidents_resumable if args.resumable else cluster_incidents
     return job(spark, args.input, args.out_dir, args.report, settings, start)
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     options.add_argument("--profile", choices=PROFILES, default=usual.profile, help="values to report (%(default)s)")
     options.add_argument("--drop-malformed", action="store_true", help="count malformed lines instead of failing")
+    options.add_argument("--keep-order", action="store_true", help="save records in input order, which takes a sort")
     options.add_argument("--resumable", action="store_true", help="store progress, and continue from stored progress")
 
     add(validate, "input").add_argument("--strict", action="store_true", help="fail on a malformed line")

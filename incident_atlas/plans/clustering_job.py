@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, StopRule, lloyd
 from incident_atlas.functions.draws import DEFAULT_SEED
-from incident_atlas.operators.features import ATTRIBUTES, CENTRE, FEATURES, tally
+from incident_atlas.operators.features import ATTRIBUTES, CENTRE, FEATURES, featurize, tally
 from incident_atlas.operators.frames import pinned, small_frame
-from incident_atlas.operators.parsing import classify_lines, kept, line_counts, require_well_formed
+from incident_atlas.operators.parsing import classify_lines, kept, line_counts, parse_incidents, require_well_formed
 from incident_atlas.operators.profiles import profile_lowest, profile_mode, profile_nearest
 from incident_atlas.operators.sampling import draw_from_tally, require_drawn
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import append_run
-from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, write_centroids, write_tallied_records
+from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, write_centroids, write_records, write_tallied_records
 from incident_atlas.sources.text_files import read_lines, read_text
 
 log = logging.getLogger(__name__)
@@ -35,13 +35,18 @@ _SUMMARY = """cluster_id BIGINT, s_time DOUBLE, s_category DOUBLE, s_area DOUBLE
 
 @dataclass(frozen=True)
 class JobSettings:
-    """How to run. ``profile`` picks each cluster's commonest, lowest-coded or most central values."""
+    """How to run.
+
+    ``profile`` picks each cluster's commonest, lowest-coded or most central values. ``keep_order`` saves the records
+    in the order of their lines, for readers that know a record only by its position.
+    """
 
     k: int = DEFAULT_K
     seed: int = DEFAULT_SEED
     stop: StopRule = StopRule()
     profile: str = "mode"
     drop_malformed: bool = False
+    keep_order: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.profile not in PROFILES:
@@ -72,7 +77,10 @@ def cluster_incidents(
         labelled = fit.label(kept(lines), FEATURES)
         profiles = describe(labelled, settings.profile)
         write_centroids(spark, fit.centroids, out_dir)
-        write_tallied_records(labelled, out_dir, counts["n_kept"])
+        if settings.keep_order:
+            write_records(in_input_order(spark, input_path, fit), out_dir)
+        else:
+            write_tallied_records(labelled, out_dir, counts["n_kept"])
     append_run(spark, report_path, counts, profiles)
     return summary(spark, fit, profiles, counts)
 
@@ -123,6 +131,12 @@ def describe(labelled: DataFrame, profile: str) -> list[dict]:
     return [row.asDict() for row in sorted(described.select("cluster_id", *ATTRIBUTES).collect())]
 
 
+def in_input_order(spark: SparkSession, input_path: str, fit: Fit) -> DataFrame:
+    """The labelled incidents of all kept lines. A tally has no order, so this reads the text again and sorts it."""
+    incidents = parse_incidents(read_lines(spark, input_path).orderBy("line_index"))
+    return fit.label(featurize(incidents), FEATURES)
+
+
 def summary(spark: SparkSession, fit: Fit, profiles: list[dict], counts: dict[str, int]) -> DataFrame:
     """The table that a finished job returns."""
     profile_of = {profile["cluster_id"]: profile for profile in profiles}

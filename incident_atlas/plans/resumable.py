@@ -18,7 +18,14 @@ from incident_atlas.operators.parsing import kept
 from incident_atlas.plans import clustering_job as job
 from incident_atlas.sources.folders import Folder, Versions
 from incident_atlas.sources.report import append_run
-from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, read_records, write_centroids, write_tallied_records
+from incident_atlas.sources.saved_runs import (
+    CLUSTERS,
+    RECORDS,
+    read_records,
+    write_centroids,
+    write_records,
+    write_tallied_records,
+)
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +68,10 @@ def cluster_incidents_resumable(
     if not (out / CLUSTERS).exists():
         write_centroids(spark, fit.centroids, out_dir)
     if not (out / RECORDS).exists():
-        write_tallied_records(labelled, out_dir, counts["n_kept"])
+        if settings.keep_order:
+            write_records(job.in_input_order(spark, input_path, fit), out_dir)
+        else:
+            write_tallied_records(labelled, out_dir, counts["n_kept"])
     append_run(spark, report_path, counts, profiles, token)
     return job.summary(spark, fit, profiles, counts)
 

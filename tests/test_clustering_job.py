@@ -12,6 +12,7 @@ from incident_atlas.operators.parsing import MalformedLineError
 from incident_atlas.plans import resumable
 from incident_atlas.plans.clustering_job import ONE_PASS, JobSettings, cluster_incidents
 from incident_atlas.plans.resumable import cluster_incidents_resumable, with_saved_counts
+from incident_atlas.session import setting
 from incident_atlas.sources.report import read_report
 from tests import brute_force
 from tests.comparing import assert_close, rows, snapshot, text_in
@@ -76,6 +77,15 @@ def test_everything_follows_from_the_drawn_start(spark, lines, tmp_path, setting
     assert_close(rows(read_report(spark, str(tmp_path / "report"))), reported)
 
 
+@pytest.mark.parametrize("extra", [[], ["--resumable"]])
+def test_records_can_be_saved_in_input_order(spark, lines, tmp_path, extra):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        main(["cluster", *job_paths(tmp_path, lines), "--drop-malformed", "--k", "1", "--keep-order", *extra])
+    parts = sorted((tmp_path / "out" / "records").glob("part-*"))
+    expected = "".join("(({},{},{}),1)\n".format(*row.values()) for row in brute_force.parse_all(lines))
+    assert len(parts) > 1 and b"".join(part.read_bytes() for part in parts) == expected.encode()
+
+
 def test_a_strict_run_names_the_malformed_line_and_writes_nothing(spark, lines, tmp_path):
     with pytest.raises(MalformedLineError, match="clock at file_name a.csv, line_no 3, line_index 3: ',a,b,1'"):
         cluster_incidents(spark, *job_paths(tmp_path, lines))
