@@ -24,6 +24,13 @@ def suits_sql(features: Features, k: int) -> bool:
     return not isinstance(features, str) and k * (len(features) + 1) <= MAX_SQL_TERMS
 
 
+def require_same_width(features: Features, centroids: Centroids) -> None:
+    """Fail unless there is one feature column for each coordinate. An array's length is known only row by row."""
+    width = centroids.points.shape[1]
+    if not isinstance(features, str) and len(features) != width:
+        raise ValueError(f"{len(features)} features do not match centroids with {width} coordinates")
+
+
 def vector_sql(features: Features) -> str:
     """SQL text of the features as one array."""
     if isinstance(features, str):
@@ -77,6 +84,7 @@ def assign_nearest(rows: DataFrame, features: Features, centroids: Centroids) ->
 
     A row with a null, NaN or infinite feature gets cluster 0 and no distance. Works on streams too.
     """
+    require_same_width(features, centroids)
     keep = _other_columns(rows, "cluster_id", "distance")
     if not suits_sql(features, len(centroids)):
         return assign_two_nearest(rows, features, centroids).select(*keep, "cluster_id", "distance")
@@ -90,6 +98,7 @@ def assign_nearest(rows: DataFrame, features: Features, centroids: Centroids) ->
 
 def assign_two_nearest(rows: DataFrame, features: Features, centroids: Centroids) -> DataFrame:
     """``assign_nearest`` for a model of any size, with the runner-up as ``second_id`` and ``second_distance``."""
+    require_same_width(features, centroids)
     ids, centres = np.array(centroids.ids), centroids.points
     width = centres.shape[1]
     added = ("cluster_id", "distance", "second_id", "second_distance")
@@ -128,6 +137,7 @@ def nearest_rows(rows: DataFrame, features: Features, centroids: Centroids, key:
     Features must be finite. Each task keeps a running shortlist, so only ``count`` rows per task and centroid
     are shuffled.
     """
+    require_same_width(features, centroids)
     ids, centres = np.array(centroids.ids), centroids.points
 
     def closest(distances: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from incident_atlas.clustering.assignment import Features, assign_nearest, suits_sql, vector_sql, with_nearest
+from incident_atlas.clustering.assignment import (
+    Features,
+    assign_nearest,
+    require_same_width,
+    suits_sql,
+    vector_sql,
+    with_nearest,
+)
 from incident_atlas.clustering.batches import as_matrix, sum_over_batches, sums_by_slot, two_nearest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.functions.draws import DEFAULT_SEED
@@ -225,6 +232,8 @@ def one_pass(points: Points, centroids: Centroids) -> Pass:
 
 
 def _passes(points: Points, models: Mapping[int, Centroids]) -> dict[int, Pass]:
+    for model in models.values():
+        require_same_width(points.features, model)
     centres = {run: model.points for run, model in models.items()}
     in_sql = suits_sql(points.features, max(map(len, centres.values())))
     totals = _totals_in_sql(points, centres) if in_sql else _totals_in_numpy(points, centres)

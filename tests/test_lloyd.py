@@ -56,6 +56,13 @@ def test_unusable_rows_get_label_zero_and_move_nothing(spark, k):
     assert labels == [(0, None)] * 3 + [(1, 0), (1, 1), (1, 1), (2, 0), (2, 1), (2, 1)]
 
 
+@pytest.mark.parametrize("k", [1, 100])
+@pytest.mark.parametrize("operation", [assign_nearest, kmeans])
+def test_features_that_do_not_match_the_model_are_an_error(spark, operation, k):
+    with pytest.raises(ValueError, match="1 features do not match centroids with 2 coordinates"):
+        operation(frame(spark, LINE, "x DOUBLE"), ["x"], Centroids.numbered([[0, 0]] * k))
+
+
 def test_without_points_every_centroid_stays(spark):
     for features, schema in ((["x"], "x DOUBLE"), ("x", "x ARRAY<DOUBLE>")):
         fit = kmeans(frame(spark, [], schema), features, Centroids.numbered([[3]]))
