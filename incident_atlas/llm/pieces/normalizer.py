@@ -6,8 +6,10 @@ import numpy as np
 
 from incident_atlas.llm.pieces.model_file import ModelSettings
 
-SPACE_MARK = "▁".encode()
+_SPACE_MARK = "▁".encode()
 _SPACE = ord(" ")
+# By position in the source: how many bytes a rule consumes there, and what it puts in their place.
+Rules = dict[int, tuple[int, bytes]]
 
 
 class CharacterMap:
@@ -21,7 +23,7 @@ class CharacterMap:
         self._children = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
         self._replacements = compiled[4 + trie_bytes :]
 
-    def longest_matches(self, data: bytes) -> dict[int, tuple[int, bytes]]:
+    def longest_matches(self, data: bytes) -> Rules:
         """For every position at which rules begin, the length and replacement of the longest.
 
         The trie is walked from all positions at once, one byte per step.
@@ -47,52 +49,63 @@ class Normalizer:
         self._map = CharacterMap(settings.character_map) if settings.character_map else None
         longest_first = sorted(settings.verbatim, key=len, reverse=True)
         self._verbatim = re.compile(b"(?=(%b))" % b"|".join(map(re.escape, longest_first))) if longest_first else None
-        self.space = SPACE_MARK if settings.escape_spaces else b" "
+        self._space = _SPACE_MARK if settings.escape_spaces else b" "
 
     def __call__(self, data: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and for its end the position in ``data``."""
-        text, origins = self._rewrite(data)
+        rules = self._longest_rules(data)
+        start = _after_leading_spaces(data, rules) if self._settings.squeeze_spaces else 0
+        if start == len(data):
+            return b"", np.zeros(1, np.int32)
+        text, origins = _rewritten(data, rules)
         if self._settings.squeeze_spaces:
             text, origins = _squeezed(text, origins)
-        if not data or (self._settings.squeeze_spaces and not text):
-            return b"", np.zeros(1, np.int32)
 
         end = np.array([len(data)], np.int32)
         if self._settings.add_dummy_space and not self._settings.space_as_suffix:
-            first = origins[:1] if self._settings.squeeze_spaces else np.zeros(1, np.int32)
-            text, origins = b" " + text, np.concatenate([first, origins])
-        origins = origins.repeat(1 + (np.frombuffer(text, np.uint8) == _SPACE) * (len(self.space) - 1))
-        text = text.replace(b" ", self.space)
+            text, origins = b" " + text, np.concatenate([np.array([start], np.int32), origins])
+        origins = origins.repeat(1 + (np.frombuffer(text, np.uint8) == _SPACE) * (len(self._space) - 1))
+        text = text.replace(b" ", self._space)
         if self._settings.squeeze_spaces:
             length = len(text)
-            while text.endswith(self.space, 0, length):
-                length -= len(self.space)
+            while text.endswith(self._space, 0, length):
+                length -= len(self._space)
                 end = origins[length : length + 1]
             text, origins = text[:length], origins[:length]
         if self._settings.add_dummy_space and self._settings.space_as_suffix:
-            text, end = text + self.space, end.repeat(len(self.space) + 1)
+            text, end = text + self._space, end.repeat(len(self._space) + 1)
         return text, np.concatenate([origins, end])
 
-    def _rewrite(self, data: bytes) -> tuple[bytes, np.ndarray]:
-        """Apply the rules from left to right. All bytes of a character or replacement point to its source's start."""
-        begins_character = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
-        characters = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * begins_character)
-        matches = _invalid_bytes(data)
+    def _longest_rules(self, data: bytes) -> Rules:
+        rules = _invalid_bytes(data)
         if self._map:
-            matches |= self._map.longest_matches(data)
+            rules |= self._map.longest_matches(data)
         if self._verbatim:
-            matches |= {found.start(): (len(found[1]), found[1]) for found in self._verbatim.finditer(data)}
+            rules |= {found.start(): (len(found[1]), found[1]) for found in self._verbatim.finditer(data)}
+        return rules
+
+
+def _rewritten(data: bytes, rules: Rules) -> tuple[bytes, np.ndarray]:
+    """Apply the rules from left to right. All bytes of a character or replacement point to its source's start."""
+    begins_character = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
+    characters = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * begins_character)
+    parts, origins, done = [], [], 0
+    for start, (length, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += [data[done:start], replacement]
+            origins += [characters[done:start], np.full(len(replacement), start, np.int32)]
+            done = start + length
+    return b"".join([*parts, data[done:]]), np.concatenate([*origins, characters[done:]])
+
 
-        parts, origins, done = [], [], 0
-        for start, (length, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [data[done:start], replacement]
-                origins += [characters[done:start], np.full(len(replacement), start, np.int32)]
-                done = start + length
-        return b"".join([*parts, data[done:]]), np.concatenate([*origins, characters[done:]])
+def _after_leading_spaces(data: bytes, rules: Rules) -> int:
+    at = 0
+    while (rule := rules.get(at, (1, data[at : at + 1])))[1] == b" ":
+        at += rule[0]
+    return at
 
 
-def _invalid_bytes(data: bytes) -> dict[int, tuple[int, bytes]]:
+def _invalid_bytes(data: bytes) -> Rules:
     """A rule for each byte that is not part of valid UTF-8: it becomes the replacement character."""
     repaired = data.decode(errors="surrogateescape").encode(errors="replace")
     if repaired == data:
