@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.operators.frames import checkpointed
+from incident_atlas.operators.frames import checkpointed, release
 from incident_atlas.operators.joins import lookup
 
 _HEAD_BYTES = 32
@@ -30,8 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS head"))
         )
         merged = partial(_merged, heads=heads, heads_bytes=2 * n_edges * _HEAD_BYTES)
+        superseded = (edges, heads, components) if step else (edges, heads)
         edges = checkpointed(merged(merged(edges, "a", "b"), "b", "a").where("a != b").distinct())
         components = checkpointed(merged(components, "component", "node"))
+        release(*superseded)
 
 
 def _merged(rows: DataFrame, column: str, other: str, heads: DataFrame, heads_bytes: int) -> DataFrame:

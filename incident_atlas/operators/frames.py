@@ -1,14 +1,14 @@
 """Keeping intermediate results, and moving small, size-checked results in and out of Spark."""
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from incident_atlas.session import setting, shared_folder
+from incident_atlas.session import remove_own_folder, setting, shared_folder
 
 # Kept rows are worked on many times, so they are worth spreading more thinly than adaptive execution would.
 _SMALL_PARTITIONS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
@@ -37,9 +37,24 @@ def checkpointed(frame: DataFrame) -> DataFrame:
         return frame.checkpoint()
 
 
-def pinned(frame: DataFrame) -> AbstractContextManager[DataFrame]:
-    """A cached checkpoint, for iterating over an aggregate. Losing an executor then never repeats the scan."""
-    return cached(checkpointed(frame))
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that ``checkpointed`` returned. Nothing may read them afterwards."""
+    for frame in frames:
+        remove_own_folder(frame.sparkSession, frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+
+@contextmanager
+def pinned(frame: DataFrame) -> Iterator[DataFrame]:
+    """A cached checkpoint, for iterating over an aggregate. Losing an executor then never repeats the scan.
+
+    Both go when the block ends, so what is derived from the frame must be computed inside it.
+    """
+    kept = checkpointed(frame)
+    try:
+        with cached(kept):
+            yield kept
+    finally:
+        release(kept)
 
 
 def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:

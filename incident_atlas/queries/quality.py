@@ -7,6 +7,7 @@ from incident_atlas.clustering.lloyd import lloyd
 from incident_atlas.diagnostics import agreement, drift, encoding, separation, stability
 from incident_atlas.operators import sketches
 from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, featurize
+from incident_atlas.operators.frames import checkpointed
 from incident_atlas.queries import inputs
 from incident_atlas.sources.tables import centroid_set
 
@@ -58,7 +59,7 @@ def model_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incidents change cluster between the first pass from the base centroids and the last."""
     base = centroid_set(spark, data_dir)
     with inputs.encoded_points(spark, data_dir).pinned() as points:
-        return agreement.transitions(points, base, lloyd(points, base).last.before)
+        return checkpointed(agreement.transitions(points, base, lloyd(points, base).last.before))
 
 
 def cluster_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the library needs from the caller's Spark session: a shared folder and scoped settings."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that holds checkpoints and scratch data.
@@ -30,6 +33,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, path: str | None, purpose: str) -> str:
+    """Where a query saves its output: at ``path``, or else at a new path in the shared folder. The choice is logged."""
+    path = path or scratch_folder(spark, purpose)
+    log.info("saving %s to %s", purpose, path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a checkpoint or scratch table that this process wrote under a fresh name in the shared folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one session setting for the length of a block."""

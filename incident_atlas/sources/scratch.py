@@ -4,7 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_atlas.session import scratch_folder, setting
+from incident_atlas.session import remove_own_folder, scratch_folder, setting
 
 # Nothing reads the shuffles behind a table once it is written, so Spark may drop their files at once.
 _DROP_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
@@ -37,10 +37,8 @@ class Scratch:
 
     def release(self, *tables: DataFrame) -> None:
         """Remove the folders of tables that ``store`` returned."""
-        hadoop_settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         for table in tables:
-            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
-            folder.getFileSystem(hadoop_settings).delete(folder, True)
+            remove_own_folder(self._spark, self._paths.pop(table))
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
