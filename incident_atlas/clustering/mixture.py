@@ -66,17 +66,24 @@ class Mixture:
 
 @dataclass(frozen=True, eq=False)
 class MixtureFit:
-    """A mixture, the number of points that each component explains best, and their mean log density."""
+    """A mixture, the number of points that each component explains best, and their mean log density.
+
+    It has ``converged`` if the last step gained too little to go on.
+    """
 
     mixture: Mixture
     sizes: np.ndarray
     log_likelihood: float
+    converged: bool
 
 
 def fit_mixture(
     points: Points, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, least_gain: float = 1e-3, max_steps: int = 100
 ) -> MixtureFit:
-    """Fit ``k`` components, until a step adds less than ``least_gain`` to the mean log density."""
+    """Fit ``k`` components, until a step adds less than ``least_gain`` to the mean log density.
+
+    It is an error if that takes more than ``max_steps`` on the points themselves.
+    """
     summary = summarize(points, k)
     if not len(summary):
         raise ValueError("there are no points to fit a mixture to")
@@ -91,7 +98,10 @@ def fit_mixture(
         )
 
     start = _fit_summary(summary, k, seed, least_gain / 10, max_steps)
-    return _climb(start, evidence, MIN_VARIANCE, least_gain, max_steps)
+    fit = _climb(start, evidence, MIN_VARIANCE, least_gain, max_steps)
+    if not fit.converged:
+        raise ValueError(f"the mixture has not settled after {max_steps} steps")
+    return fit
 
 
 def _climb(
@@ -100,8 +110,9 @@ def _climb(
     reached = -np.inf
     for _ in range(max_steps):
         moments = evidence(mixture)
-        fit = MixtureFit(mixture, moments[:, 1].astype(np.int64), moments[:, 2].sum() / moments[:, 1].sum())
-        if fit.log_likelihood - reached < least_gain:
+        likelihood = moments[:, 2].sum() / moments[:, 1].sum()
+        fit = MixtureFit(mixture, moments[:, 1].astype(np.int64), likelihood, likelihood - reached < least_gain)
+        if fit.converged:
             break
         mixture, reached = mixture.improved(moments, ridge), fit.log_likelihood
     return fit

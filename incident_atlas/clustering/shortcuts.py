@@ -30,13 +30,14 @@ def self_starting_kmeans(
     """Learn ``k`` clusters without supplied centroids; read the result with ``Pass.scores``.
 
     Many starts compete on the summary. The winner is polished by full passes until no cluster is empty and
-    another move would save less than the share ``least_gain`` of the cost.
+    another move would save less than the share ``least_gain`` of the cost. It is an error if that takes more than
+    ``max_passes``.
     """
     centroids = Centroids.numbered(sorted(summarize(points, k).best_centres(k, seed).tolist()))
     by_position = f"struct({', '.join(map(quoted, points.features))})"
     for _ in range(max_passes):
         step = one_pass(points, centroids)
         if step.sizes.all() and step.costs.sum() >= (1 - least_gain) * step.scatter.sum():
-            break
+            return step
         centroids = refill_empty(points, step, by_position).after
-    return step
+    raise ValueError(f"the clusters have not settled after {max_passes} passes")

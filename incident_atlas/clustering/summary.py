@@ -1,26 +1,30 @@
 """A summary of all points in a few thousand weighted cells, for fits that need not see single rows.
 
-Spark lays a grid over the points' bounding box and aggregates each cell. Where cells are still too loose, it
-lays finer grids over their own bounding boxes, so far outliers and dense cores both get the resolution they
-need. Nothing is sampled. All aggregates are integers, minima or maxima, so the summary is the same to the
-last bit however the rows are ordered or divided. Grids suit points of a few dimensions.
+Spark lays a grid over the points' bounding box and aggregates each cell. Where cells are still too loose, it lays finer
+grids over their own bounding boxes, so far outliers and dense cores both get the resolution they need. The cells stay
+in Spark, and are refined until they pass their test, however many that takes. Points of a few dimensions need a few
+thousand. If there are more than a summary holds, the finished cells are thinned by importance, which leaves every cost
+unbiased. Cells are made of integers, minima and maxima, so they are the same however the rows are ordered or divided.
 """
 
 import heapq
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.clustering.batches import squared_distances, sums_by_slot
+from incident_atlas.clustering.batches import as_matrix, squared_distances, sums_by_slot
 from incident_atlas.clustering.lloyd import Points, StopRule
-from incident_atlas.functions.sql import exprs, quoted
-
-CELLS_PER_SCAN = 8192
-# Refinement ends here at the latest; one more scan at most triples the cells.
-ENOUGH_CELLS = 50_000
+from incident_atlas.functions.draws import DEFAULT_SEED, uniform_sql
+from incident_atlas.functions.sql import array_literal, exprs, literal, quoted
+from incident_atlas.operators.joins import lookup
+from incident_atlas.sources.scratch import Scratch
+
+# A scan makes room for this many cells, or for this many times as many as there are.
+CELLS_PER_SCAN, GROWTH_PER_SCAN = 8192, 8
+# Thinning to this many cells changes a cost by about half a percent.
+SUMMARY_CELLS = 50_000
 # Cells are fine enough when the scatter they may hide is this share of the cost of 2 k clusters.
 HIDDEN_SHARE = 0.05
 # A point's place along a side of its cell is measured in 2^20 ticks.
@@ -57,6 +61,10 @@ class Summary:
         """For each cell, an upper bound on the scatter of its points about their mean."""
         return self.weights * np.square(self.high - self.low).sum(axis=1) / 4
 
+    def tolerated(self, k: int) -> float:
+        """How much scatter the cells may hide and still stand in for the points under ``k`` centres."""
+        return HIDDEN_SHARE * sum(part.scatter.sum() for part in self.divided(2 * k))
+
     def require_distinct(self, count: int) -> None:
         """Fail on too few distinct points. Where there are only a handful, each has a cell of its own."""
         if len(self) < count:
@@ -117,68 +125,94 @@ class Summary:
 
 
 def summarize(points: Points, k: int) -> Summary:
-    """A summary fine enough for ``k`` clusters, usually after two or three scans of the points."""
+    """A summary fine enough for ``k`` clusters, usually after two or three scans of the points.
+
+    Points that lie so far apart that their squared distances overflow are refused after the first scan.
+    """
     axes = range(len(points.features))
     rows = points.frame.selectExpr(
         "0L AS cell",
         f"bigint({points.weight_sql}) AS weight",
         *(f"double({quoted(name)}) AS x{axis}" for axis, name in zip(axes, points.features)),
     )
-    cells = _measured(rows, axes)
-    summary = _summary(cells, _matrix(cells, "low", axes), axes)
-    while 0 < len(summary) < ENOUGH_CELLS and _too_coarse(summary, k):
-        parts = _grid_sizes(summary)
-        first_child = np.cumsum(parts.prod(axis=1)) - parts.prod(axis=1)
-        sides = np.where(summary.high > summary.low, summary.high - summary.low, 1.0)
-        grids = {"cell": cells["cell"], "first_child": first_child}
-        for name, values in (("low", summary.low), ("side", sides), ("parts", parts)):
-            grids |= {f"{name}{axis}": values[:, axis] for axis in axes}
-
-        rows = _in_finer_cells(rows, rows.sparkSession.createDataFrame(pa.table(grids)), axes)
-        cells = _measured(rows, axes, *(f"sum(weight * tick{axis}) / sum(weight) AS tick{axis}" for axis in axes))
-        parents = np.searchsorted(first_child, cells["cell"].to_numpy(), side="right") - 1
-        places = (_matrix(cells, "tick", axes) + 0.5) / 2**_TICK_BITS
-        summary = _summary(cells, summary.low[parents] + sides[parents] * places, axes)
-    return summary
-
-
-def _too_coarse(summary: Summary, k: int) -> bool:
-    return summary.hidden.sum() > HIDDEN_SHARE * sum(part.scatter.sum() for part in summary.divided(2 * k))
-
-
-def _grid_sizes(summary: Summary) -> np.ndarray:
-    """Into how many parts to cut each side of each cell: more for looser cells, and near to cubes."""
-    need = np.sqrt(summary.hidden)
-    allowance = 1 + max(CELLS_PER_SCAN, 2 * len(summary)) * need / need.sum()
-    parts = np.ones(summary.means.shape, dtype=np.int64)
-    while len(growing := np.flatnonzero(2 * parts.prod(axis=1) <= allowance)):
-        longest = ((summary.high - summary.low) / parts)[growing].argmax(axis=1)
-        parts[growing, longest] *= 2
-    return parts
-
-
-def _in_finer_cells(rows: DataFrame, grids: DataFrame, axes: range) -> DataFrame:
-    """Move every row into its cell of the grid laid over its present cell. ``ENOUGH_CELLS`` bounds ``grids``."""
-    ticks, child = 2**_TICK_BITS, "0"
-    for axis in axes:
-        child = f"({child}) * parts{axis} + shiftright(tick{axis} * parts{axis}, {_TICK_BITS})"
+    with Scratch(rows.sparkSession) as scratch:
+        cells, n_before, summary = scratch.store(_cells(rows, axes, "min(x{0})")), 0, None
+        while True:
+            n_cells, hidden, need = cells.selectExpr("count(*)", "sum(hidden)", "sum(sqrt(hidden))").first()
+            if n_cells and not np.isfinite(hidden):
+                raise ValueError(f"{', '.join(points.features)} lie too far apart for their distances to be squared")
+            summary = _collected(cells if n_cells <= SUMMARY_CELLS else _thinned(cells, summary.divided(2 * k)), axes)
+            if not n_cells or max(hidden, summary.hidden.sum()) <= summary.tolerated(k):
+                return summary
+            if n_cells == n_before:
+                raise ValueError("the points lie too close together to be divided any further")
+
+            grids = _grids(cells, max(CELLS_PER_SCAN, GROWTH_PER_SCAN * n_cells) / _rounded(need), axes)
+            rows = _in_finer_cells(rows, grids, 8 * n_cells * (2 + 3 * len(axes)), axes)
+            mean = f"min(low{{0}}) + min(side{{0}}) * (sum(weight * tick{{0}}) / sum(weight) + 0.5) / {2**_TICK_BITS}"
+            cells, n_before = scratch.store(_cells(rows, axes, mean)), n_cells
+
+
+def _cells(rows: DataFrame, axes: range, mean: str) -> DataFrame:
+    """Per ``cell``: ``n``, the arrays ``low, high, mean``, and ``hidden``. In ``mean``, ``{0}`` stands for the axis."""
+    measures = {"low": "min(x{0})", "high": "max(x{0})", "mean": mean}
+    arrays = (f"array({', '.join(map(measure.format, axes))}) AS {name}" for name, measure in measures.items())
+    diagonal = " + ".join(f"pow(high[{axis}] - low[{axis}], 2)" for axis in axes)
+    cells = rows.groupBy("cell").agg(*exprs("sum(weight) AS n", *arrays))
+    return cells.selectExpr("*", f"n * ({diagonal}) / 4 AS hidden")
+
+
+def _grids(cells: DataFrame, cells_per_need: float, axes: range) -> DataFrame:
+    """Into how many ``parts`` to cut each side of each cell: more for looser cells, and near to cubes."""
+    halvings = f"least(int(log2(1 + {literal(cells_per_need)} * sqrt(hidden))), {_TICK_BITS})"
+    lengths = "transform(parts, (count, i) -> (high[i] - low[i]) / count)"
+    longest = f"array_position({lengths}, array_max({lengths})) - 1"
+    halved = f"transform(parts, (count, axis) -> if(axis = {longest}, 2, 1) * count)"
+    parts = f"aggregate(array_repeat(0, {halvings}), array_repeat(1, {len(axes)}), (parts, _) -> {halved})"
+    return cells.selectExpr("*", f"{parts} AS parts").selectExpr(
+        "cell",
+        *(f"low[{a}] AS low{a}" for a in axes),
+        *(f"if(high[{a}] > low[{a}], high[{a}] - low[{a}], 1) AS side{a}" for a in axes),
+        *(f"parts[{a}] AS parts{a}" for a in axes),
+    )
+
+
+def _in_finer_cells(rows: DataFrame, grids: DataFrame, grid_bytes: int, axes: range) -> DataFrame:
+    """Move every row into its cell of the grid laid over its present cell."""
+    ticks, point = 2**_TICK_BITS, [f"x{axis}" for axis in axes]
+    place = ", ".join(f"shiftright(tick{axis} * parts{axis}, {_TICK_BITS})" for axis in axes)
+    rows = rows.selectExpr("cell", "weight", *point, f"hash({', '.join(point)}) AS spread")
     return (
-        rows.select("cell", "weight", *(f"x{axis}" for axis in axes))
-        .join(F.broadcast(grids), "cell")
+        lookup(rows, grids, ["cell"], table_bytes=grid_bytes, spread_by="spread")
         .selectExpr("*", *(f"least(floor((x{a} - low{a}) / side{a} * {ticks}), {ticks - 1}) AS tick{a}" for a in axes))
-        .withColumn("cell", F.expr(f"first_child + {child}"))
+        .withColumn("cell", F.expr(f"xxhash64(cell, {place})"))
     )
 
 
-def _measured(rows: DataFrame, axes: range, *extra: str) -> pa.Table:
-    box = (f"{f}(x{axis}) AS {name}{axis}" for f, name in (("min", "low"), ("max", "high")) for axis in axes)
-    return rows.groupBy("cell").agg(*exprs("sum(weight) AS n", *box, *extra)).toArrow().sort_by("cell")
+def _thinned(cells: DataFrame, parts: list[Summary]) -> DataFrame:
+    """About ``SUMMARY_CELLS`` cells, each weighted by the inverse of its chance to be drawn.
+
+    The chance is a bound on the cell's share in any cost (Bachem, Lucic and Krause, 2017). Half of it follows the
+    cell's cost under the rough clustering ``parts`` and half its share of its own part, so small far groups stay.
+    """
+    centres = ", ".join(array_literal(part.mean) for part in parts)
+    gap = "aggregate(zip_with(mean, centre, (x, c) -> (x - c) * (x - c)), 0D, (total, square) -> total + square)"
+    nearest = f"array_min(transform(array({centres}), (centre, part) -> struct(n * {gap} AS cost, part AS part)))"
+    placed = cells.selectExpr("*", f"inline(array({nearest}))")
+    totals = placed.groupBy("part").agg(*exprs("sum(n) AS n", "sum(cost) AS cost")).collect()
+    sizes = ", ".join(f"{row.part}, {literal(row.n)}" for row in totals)
+    total_cost = _rounded(sum(row.cost for row in totals)) or 1.0
+    share = f"cost / {literal(total_cost)} + n / map({sizes})[part] / {len(totals)}"
+    drawn = placed.withColumn("chance", F.expr(f"least(1, {SUMMARY_CELLS / 2}D * ({share}))"))
+    return drawn.where(f"{uniform_sql(DEFAULT_SEED, 'cell')} < chance").withColumn("n", F.expr("n / chance"))
 
 
-def _summary(cells: pa.Table, means: np.ndarray, axes: range) -> Summary:
-    low, high = _matrix(cells, "low", axes), _matrix(cells, "high", axes)
-    return Summary(cells["n"].to_numpy().astype(float), np.clip(means, low, high), low, high)
+def _collected(cells: DataFrame, axes: range) -> Summary:
+    table = cells.select("cell", "n", "mean", "low", "high").toArrow().sort_by("cell")
+    means, low, high = (as_matrix(table[name].combine_chunks(), len(axes)) for name in ("mean", "low", "high"))
+    return Summary(table["n"].to_numpy().astype(float), np.clip(means, low, high), low, high)
 
 
-def _matrix(cells: pa.Table, name: str, axes: range) -> np.ndarray:
-    return np.column_stack([cells[f"{name}{axis}"].to_numpy() for axis in axes])
+def _rounded(total: float) -> float:
+    """A sum without the last digits, which depend on the order of its terms."""
+    return float(f"{total:.4g}")

@@ -1,17 +1,18 @@
 """Models whose exact outcome is open: their figures must be exact, and their quality near that of full k-means."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from incident_atlas.clustering.hierarchy import nested_clusters
 from incident_atlas.clustering.lloyd import Points
 from incident_atlas.clustering.mixture import fit_mixture
 from incident_atlas.clustering.shortcuts import coreset, self_starting_kmeans
-from incident_atlas.clustering.summary import summarize
+from incident_atlas.clustering.summary import SUMMARY_CELLS, summarize
 from incident_atlas.diagnostics.stability import cluster_stability
 from incident_atlas.queries import kmeans, kmeans_sql, other_features
 from incident_atlas.sources.models import load_model
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.comparing import frame, run_sql
 
 CHANCE = np.random.default_rng(3)
@@ -82,6 +83,33 @@ def test_the_summary_is_the_same_to_the_last_bit_for_any_layout(spark):
     assert np.array_equal(first.means, second.means) and np.array_equal(first.weights, second.weights)
 
 
+def test_a_summary_in_eight_dimensions_passes_its_test_and_keeps_a_small_far_group(spark):
+    values = np.vstack([np.random.default_rng(1).uniform(0, 1, (300_000, 8)), np.full((3, 8), 300.0)])
+    names = [f"x{axis}" for axis in range(8)]
+    with Points(spark.createDataFrame(pa.table(list(values.T), names)).repartition(8), names).cached() as points:
+        summary = summarize(points, 10)
+    assert summary.hidden.sum() <= summary.tolerated(10) and len(summary) < 1.05 * SUMMARY_CELLS
+    assert summary.weights.sum() == pytest.approx(len(values), rel=0.01)
+    for centres in (values[:1], values[:10], values[-10:]):
+        cost = brute_force.distances(values, centres).min(axis=1).sum()
+        assert summary.cost(centres) == pytest.approx(cost, rel=0.03)
+
+
+@pytest.mark.parametrize("name", ["kmeans_coreset", "kmeans_approximate", "cluster_hierarchy", "mixture_hot_spots"])
+def test_a_position_whose_square_overflows_is_refused_at_once(spark, awkward_dir, tmp_path, name):
+    tables = {table: brute_force.table(awkward_dir, table) for table in ("incidents", "example_incidents")}
+    tables["incidents"][0] |= {"east_km": 1e160, "north_km": 0.0}
+    with pytest.raises(ValueError, match="east_km, north_km lie too far apart"):
+        getattr(other_features, name)(spark, made_up.write_tables(tmp_path, tables))
+
+
+def test_running_out_of_steps_is_an_error(spark):
+    with pytest.raises(ValueError, match="not settled after 1 passes"):
+        self_starting_kmeans(as_points(spark, CITY), least_gain=-1, max_passes=1)
+    with pytest.raises(ValueError, match="not settled after 1 steps"):
+        fit_mixture(as_points(spark, CITY), max_steps=1)
+
+
 def test_approximate_kmeans_is_scored_exactly_and_nearly_as_good(spark, data_dir, on_map):
     _, points, full = on_map
     found = sorted(other_features.kmeans_approximate(spark, data_dir).collect())
