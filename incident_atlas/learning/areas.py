@@ -51,10 +51,11 @@ def impute_areas(incidents: DataFrame, squares_per_km: int = 8, seed: int = DEFA
         )
 
     voted = lookup(rows, votes, _SQUARE, table_bytes=votes.count() * _SQUARE_BYTES, spread_by="incident_id")
-    return assign_nearest(voted, POSITION, centres).selectExpr(
-        "incident_id",
-        "area",
-        "is_test",
-        f"coalesce(majority, int(cluster_id - {_ID_OFFSET}L)) AS predicted_area",
-        "coalesce(area, predicted_area) AS filled_area",
+    undecided = assign_nearest(voted.where("majority IS NULL"), POSITION, centres)
+    columns = ("incident_id", "area", "is_test")
+    return (
+        voted.where("majority IS NOT NULL")
+        .selectExpr(*columns, "majority AS predicted_area")
+        .union(undecided.selectExpr(*columns, f"int(cluster_id - {_ID_OFFSET}L)"))
+        .selectExpr("*", "coalesce(area, predicted_area) AS filled_area")
     )

@@ -1,24 +1,20 @@
 """Extending analysts' cluster labels to every incident, by naive Bayes.
 
-Training is one count per cue value and label, and predicting is one lookup per cue. Both are exact and
-repeatable, and neither minds how long the tail of categories grows.
+Training is one count per cue value and label. The counts stay in Spark as rows, and are added up once for each distinct
+combination of cues, so neither the number of labels nor the tail of categories has a limit.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.clustering.assignment import with_smallest
 from incident_atlas.functions.clock import hour_of_day
 from incident_atlas.functions.draws import DEFAULT_SEED
-from incident_atlas.functions.sql import array_literal, literal
-from incident_atlas.operators.frames import cached, checkpointed, collect_bounded
+from incident_atlas.functions.sql import exprs, literal
 from incident_atlas.operators.joins import lookup
-from incident_atlas.operators.labels import label_records, members
+from incident_atlas.operators.labels import label_records
 from incident_atlas.operators.sampling import held_out
+from incident_atlas.sources.scratch import Scratch, stored
 
-MAX_LABELS = 1000
 # Every cue value starts with this many imagined incidents, labelled like the whole training set.
 SMOOTHING = 10.0
 # Each cue's SQL value and weight. Community and map square both tell the place, so they share one vote.
@@ -28,6 +24,9 @@ CUES = {
     "by_area": ("area", 0.6),
     "by_square": ("floor(nanvl(east_km, NULL) / 4), floor(nanvl(north_km, NULL) / 4)", 0.4),
 }
+# Log odds are added as whole multiples of this, so that the order of the terms cannot decide a close call.
+_RESOLUTION = 1e-9
+_ROW_BYTES = 56
 
 
 def predict_labels(incidents: DataFrame, labels: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -35,52 +34,48 @@ def predict_labels(incidents: DataFrame, labels: DataFrame, seed: int = DEFAULT_
     cued = incidents.withColumn("hour", hour_of_day("time_of_day")).selectExpr(
         "incident_id", *(f"xxhash64('{name}', {value}) AS {name}" for name, (value, _) in CUES.items())
     )
-    with cached(members(cued, labels)) as labelled:
-        is_test = held_out("incident_id", seed, among=labelled)
-        training = labelled.where(~is_test)
-        priors = _priors(training)
-        evidence = checkpointed(_evidence(training, priors))
-
-    stored = label_records(_predicted(cued, evidence, priors), labels).withColumnRenamed("cluster_id", "stored_id")
-    marked = stored.withColumn("is_test", F.isnotnull("stored_id") & is_test)
-    return marked.select("incident_id", "stored_id", "is_test", "predicted_id")
-
-
-def _priors(training: DataFrame) -> dict[int, float]:
-    """Each label's share, by ascending label."""
-    sizes = dict(sorted(collect_bounded(training.groupBy("cluster_id").count(), MAX_LABELS, "different labels")))
-    if not sizes:
-        raise ValueError("there are no labelled incidents to learn from")
-    total = sum(sizes.values())
-    return {label: size / total for label, size in sizes.items()}
+    rows, has_label = stored(label_records(cued, labels)), F.isnotnull("cluster_id")
+    rows = rows.withColumn("is_test", has_label & held_out("incident_id", seed, among=rows.where(has_label)))
+    training = rows.where("cluster_id IS NOT NULL AND NOT is_test")
+    with Scratch(incidents.sparkSession) as scratch:
+        likeliest = stored(_likeliest(rows.select(*CUES).distinct(), training, scratch))
+    predicted = lookup(rows, likeliest, list(CUES), table_bytes=likeliest.count() * _ROW_BYTES, spread_by="incident_id")
+    return predicted.selectExpr("incident_id", "cluster_id AS stored_id", "is_test", "predicted_id")
 
 
-def _evidence(training: DataFrame, priors: dict[int, float]) -> DataFrame:
-    """For each cue value, the log odds that it adds to each label. An unseen value adds none.
+def _likeliest(combinations: DataFrame, training: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``predicted_id`` to each combination of cues, the lowest on ties.
 
-    A value's counts are gathered into a map, which ``MAX_LABELS`` bounds.
+    A cue value only ever adds to the labels that it was seen with. Of all the others, only the commonest can win.
     """
-    odds = f"(label, prior) -> log1p(coalesce(seen[label], 0) / ({SMOOTHING}D * prior))"
-    return (
-        training.unpivot("cluster_id", list(CUES), "cue", "value")
-        .groupBy("cue", "value", "cluster_id")
+    cues = ", ".join(f"{name}, {weight}D" for name, (_, weight) in CUES.items())
+    counts = scratch.store(
+        training.selectExpr("cluster_id", f"stack({len(CUES)}, {cues}) AS (value, weight)")
+        .groupBy("value", "weight", "cluster_id")
         .count()
-        .groupBy("cue", "value")
-        .agg(F.expr("map_from_entries(collect_list(struct(bigint(cluster_id), count))) AS seen"))
-        .selectExpr("cue", "value", f"zip_with({array_literal(priors)}, {array_literal(priors.values())}, {odds})")
     )
+    sizes = counts.groupBy("cluster_id").agg(*exprs(f"sum(count) DIV {len(CUES)} AS size", "count(*) AS n_values"))
+    total, n_counts, largest, commonest = sizes.selectExpr(
+        "sum(size)", "sum(n_values)", "max(size)", "min_by(cluster_id, (-size, cluster_id))"
+    ).first()
+    if not total:
+        raise ValueError("there are no labelled incidents to learn from")
 
+    def whole(log_odds: str) -> str:
+        return f"bigint({log_odds} / {literal(_RESOLUTION)})"
 
-def _predicted(cued: DataFrame, evidence: DataFrame, priors: dict[int, float]) -> DataFrame:
-    """Each cue's evidence is measured on its own, so a long tail of categories leaves the others broadcast."""
-    n_values, row_bytes = dict(evidence.groupBy("cue").count().collect()), 8 * (len(priors) + 4)
-    for name in CUES:
-        table = evidence.where(f"cue = '{name}'").drop("cue").toDF(name, f"{name}_odds")
-        cued = lookup(cued, table, [name], table_bytes=n_values[name] * row_bytes, spread_by="incident_id")
-    penalties = [
-        literal(-math.log(prior))
-        + "".join(f" - {weight}D * coalesce(get({name}_odds, {slot}), 0)" for name, (_, weight) in CUES.items())
-        for slot, prior in enumerate(priors.values())
-    ]
-    likeliest = with_smallest(cued, penalties, ["incident_id"])
-    return likeliest.selectExpr("incident_id", f"{array_literal(priors)}[_slot] AS predicted_id")
+    evidence = lookup(counts, sizes, ["cluster_id"], table_bytes=n_counts * _ROW_BYTES, spread_by="value").selectExpr(
+        "value",
+        "cluster_id",
+        f"{whole(f'ln(size / {total})')} AS prior",
+        f"{whole(f'weight * log1p(count / ({SMOOTHING}D * size / {total}))')} AS odds",
+    )
+    values = combinations.selectExpr("*", f"explode(array({', '.join(CUES)})) AS value", "hash(*) AS combination")
+    scores = (
+        lookup(values, evidence, ["value"], table_bytes=n_counts * _ROW_BYTES, spread_by="combination")
+        .groupBy(*CUES, "cluster_id")
+        .agg(F.expr("-max(prior) - sum(odds) AS penalty"))
+    )
+    default = f"struct(-{whole(f'ln({largest} / {total})')} AS penalty, {literal(commonest)} AS cluster_id)"
+    best = "min(struct(penalty, bigint(cluster_id) AS cluster_id)) FILTER (WHERE cluster_id IS NOT NULL)"
+    return scores.groupBy(*CUES).agg(F.expr(f"least({best}, {default}).cluster_id AS predicted_id"))

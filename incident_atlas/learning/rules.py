@@ -2,71 +2,31 @@
 
 A rule fixes any of a span of hours, a category and a community. Spark counts every rule that occurs in the
 data. Each step then gives every cluster the rule that most improves its rule set, after taking away what
-the cluster's earlier rules already cover.
+the cluster's earlier rules already cover. Rules and their counts stay in Spark, however many clusters there are.
 """
 
-from collections import Counter
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_atlas.functions.clock import hour_of_day
 from incident_atlas.functions.draws import DEFAULT_SEED
-from incident_atlas.functions.sql import exprs, literal
-from incident_atlas.operators.frames import checkpointed, collect_bounded, pinned, small_frame
+from incident_atlas.functions.sql import exprs
+from incident_atlas.operators.frames import checkpointed, pinned, release
 from incident_atlas.operators.sampling import held_out
 
-MAX_CLUSTERS = 1000
 # Lengths of the spans of hours that a rule may name; each is a multiple of the first.
 HOUR_SPANS = (3, 6, 12)
 # Rule sets are scored by an F-measure; below 1, this makes precision count for more than recall.
 BETA = 0.5
 
-_RULE = ("from_hour", "to_hour", "category", "area")
 # Incidents that a rule covers, and those among them that belong to the cluster; for training and held out.
 _COUNTS = ("covered", "correct", "test_covered", "test_correct")
-_ANY_CONDITION = "from_hour IS NOT NULL OR category IS NOT NULL OR area IS NOT NULL"
-_SCHEMA = """cluster_id BIGINT, rule_no INT, rule_text STRING, from_hour INT, to_hour INT, category STRING,
-             area INT, n_covered BIGINT, train_precision DOUBLE, train_recall DOUBLE, test_precision DOUBLE,
-             test_recall DOUBLE, test_lift DOUBLE"""
-
-
-@dataclass
-class _RuleSet:
-    """One cluster's rules so far. ``whole`` holds the counts of the rule that covers everything."""
-
-    whole: Row
-    rules: list[dict] = field(default_factory=list)
-    counts: Counter = field(default_factory=Counter)
-    score: float = 0.0
-
-    def standing(self) -> dict:
-        return {
-            "cluster_id": self.whole.cluster_id,
-            "size": self.whole.correct,
-            "reach": self.counts["covered"],
-            "hits": self.counts["correct"],
-            "bar": self.score,
-        }
-
-    def add(self, rule: Row) -> None:
-        self.counts.update({name: rule[name] for name in _COUNTS})
-        self.score = rule.score
-        counts, whole = self.counts, self.whole
-        quality = {
-            "rule_no": len(self.rules) + 1,
-            "rule_text": _in_words(rule),
-            "n_covered": counts["covered"] + counts["test_covered"],
-            "train_precision": counts["correct"] / counts["covered"],
-            "train_recall": counts["correct"] / whole.correct,
-            "test_precision": _ratio(counts["test_correct"], counts["test_covered"]),
-            "test_recall": _ratio(counts["test_correct"], whole.test_correct),
-            "test_lift": _ratio(
-                counts["test_correct"] * whole.test_covered, counts["test_covered"] * whole.test_correct
-            ),
-        }
-        self.rules.append(rule.asDict() | quality)
+_TOTALS = tuple(f"sum({name}) AS {name}" for name in _COUNTS)
+_ANY_CONDITION = "rule.from_hour IS NOT NULL OR rule.category IS NOT NULL OR rule.area IS NOT NULL"
+_IN_WORDS = """concat_ws(' and ',
+    'category is "' || rule.category || '"',
+    'community is ' || rule.area,
+    'time is ' || lpad(rule.from_hour, 2, '0') || ':00 to ' || lpad(rule.to_hour, 2, '0') || ':59')"""
 
 
 def explain_clusters(members: DataFrame, rules_per_cluster: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -75,95 +35,85 @@ def explain_clusters(members: DataFrame, rules_per_cluster: int = 3, seed: int =
     Coverage, precision, recall and lift describe the cluster's rules up to this one, joined by "or". A
     cluster gets fewer rules when another would not help.
     """
-    cells = checkpointed(
+    tallied = (
         members.withColumns({"hour": hour_of_day("time_of_day"), "is_test": held_out("incident_id", seed)})
-        .groupBy("cluster_id", F.expr(f"hour - hour % {HOUR_SPANS[0]} AS hour"), "category", "area")
-        .agg(*exprs("count_if(NOT is_test) AS train", "count_if(is_test) AS test"))
+        .groupBy("cluster_id", F.expr(f"struct(hour - hour % {HOUR_SPANS[0]} AS hour, category, area) AS cell"))
+        .agg(*exprs("count_if(NOT is_test) AS correct", "count_if(is_test) AS test_correct"))
+    )
+    with pinned(_with_coverage(tallied, "cell")) as cells, pinned(_all_rules(cells)) as candidates:
+        chosen = candidates.where(f"NOT ({_ANY_CONDITION})").selectExpr(
+            "cluster_id",
+            f"struct({', '.join(_COUNTS)}) AS whole",
+            "0 AS rule_no",
+            "rule",
+            "0D AS score",
+            *(f"0L AS {name}" for name in _COUNTS),
+        )
+        for step in range(rules_per_cluster):
+            remaining = _uncovered(candidates, cells, chosen.where("rule_no > 0")) if step else candidates
+            added = _extended(chosen.where(f"rule_no = {step}"), remaining)
+            earlier, chosen = chosen, checkpointed(chosen.union(added))
+            if step:
+                release(earlier)
+    return chosen.where("rule_no > 0").selectExpr(
+        "bigint(cluster_id)",
+        "rule_no",
+        f"{_IN_WORDS} AS rule_text",
+        "rule.*",
+        "covered + test_covered AS n_covered",
+        "correct / covered AS train_precision",
+        "correct / whole.correct AS train_recall",
+        "try_divide(test_correct, test_covered) AS test_precision",
+        "try_divide(test_correct, whole.test_correct) AS test_recall",
+        "try_divide(test_precision * whole.test_covered, whole.test_correct) AS test_lift",
     )
-    with pinned(_all_rules(cells)) as candidates:
-        wholes = collect_bounded(candidates.where(f"NOT ({_ANY_CONDITION})"), MAX_CLUSTERS, "clusters")
-        sets = {whole.cluster_id: _RuleSet(whole) for whole in wholes}
-        for _ in range(rules_per_cluster):
-            for rule in _best_additions(_uncovered(candidates, cells, sets), sets):
-                sets[rule.cluster_id].add(rule)
-    return small_frame(members.sparkSession, (rule for id_ in sorted(sets) for rule in sets[id_].rules), _SCHEMA)
-
-
-def _per_rule(cells: DataFrame, *keep: str) -> DataFrame:
-    """Each cell once for every rule that covers it."""
-    spans = ", ".join(f"struct(hour - hour % {n}, hour - hour % {n} + {n - 1})" for n in HOUR_SPANS)
+
+
+def _per_rule(cells: DataFrame) -> DataFrame:
+    """Each row once for every ``rule`` that covers its ``cell``."""
+    spans = ", ".join(f"struct(cell.hour - cell.hour % {n}, cell.hour - cell.hour % {n} + {n - 1})" for n in HOUR_SPANS)
     return cells.selectExpr(
-        *keep,
+        "*",
         f"inline(array_distinct(array(struct(int(NULL), int(NULL)), {spans}))) AS (from_hour, to_hour)",
-        "explode(array_distinct(array(NULL, category))) AS rule_category",
-        "explode(array_distinct(array(NULL, area))) AS rule_area",
-    ).withColumnsRenamed({"rule_category": "category", "rule_area": "area"})
+        "explode(array_distinct(array(NULL, cell.category))) AS category",
+        "explode(array_distinct(array(NULL, cell.area))) AS area",
+    ).selectExpr(*cells.columns, "struct(from_hour, to_hour, category, area) AS rule")
+
+
+def _with_coverage(counts: DataFrame, key: str) -> DataFrame:
+    """Add to each cluster's counts those of all clusters. A window spans one row per cluster."""
+    alike = f"OVER (PARTITION BY {key})"
+    return counts.selectExpr("*", f"sum(correct) {alike} AS covered", f"sum(test_correct) {alike} AS test_covered")
 
 
 def _all_rules(cells: DataFrame) -> DataFrame:
-    """The counts of every rule for every cluster that it reaches. A window spans one row per cluster."""
-    same_rule = f"OVER (PARTITION BY {', '.join(_RULE)})"
-    return (
-        _per_rule(cells, "cluster_id", "train", "test")
-        .groupBy("cluster_id", *_RULE)
-        .agg(*exprs("sum(train) AS correct", "sum(test) AS test_correct"))
-        .selectExpr("*", f"sum(correct) {same_rule} AS covered", f"sum(test_correct) {same_rule} AS test_covered")
-        .where("correct > 0")
-    )
+    """The counts of every rule for every cluster that it reaches."""
+    own = exprs("sum(correct) AS correct", "sum(test_correct) AS test_correct")
+    return _with_coverage(_per_rule(cells).groupBy("cluster_id", "rule").agg(*own), "rule").where("correct > 0")
 
 
-def _uncovered(candidates: DataFrame, cells: DataFrame, sets: dict[int, _RuleSet]) -> DataFrame:
+def _uncovered(candidates: DataFrame, cells: DataFrame, chosen: DataFrame) -> DataFrame:
     """The candidates' counts, less the incidents that their cluster's chosen rules cover."""
-    owners = [
-        f"if({' OR '.join(map(_condition, rule_set.rules))}, {literal(id_)}, NULL)"
-        for id_, rule_set in sets.items()
-        if rule_set.rules
-    ]
-    if not owners:
-        return candidates
-    taken = _per_rule(
-        cells.selectExpr("*", f"explode(array({', '.join(owners)})) AS owner").where("owner IS NOT NULL"),
-        "owner AS cluster_id",
-        "-train AS covered",
-        "-test AS test_covered",
-        "if(owner = cluster_id, -train, 0) AS correct",
-        "if(owner = cluster_id, -test, 0) AS test_correct",
+    taken = (
+        _per_rule(cells.select("cell", "covered", "test_covered").distinct())
+        .join(chosen.select("cluster_id", "rule"), "rule")
+        .drop("rule")
+        .distinct()
+        .join(cells.drop("covered", "test_covered"), ["cluster_id", "cell"], "left")
     )
-    totals = exprs(*(f"sum({name}) AS {name}" for name in _COUNTS))
-    return candidates.unionByName(taken).groupBy("cluster_id", *_RULE).agg(*totals).where("correct > 0")
+    less = _per_rule(taken).selectExpr("cluster_id", "rule", *(f"-{name} AS {name}" for name in _COUNTS))
+    return candidates.unionByName(less).groupBy("cluster_id", "rule").agg(*exprs(*_TOTALS)).where("correct > 0")
 
 
-def _best_additions(candidates: DataFrame, sets: dict[int, _RuleSet]) -> list[Row]:
-    schema = "cluster_id BIGINT, size BIGINT, reach BIGINT, hits BIGINT, bar DOUBLE"
-    standings = small_frame(candidates.sparkSession, (rule_set.standing() for rule_set in sets.values()), schema)
-    score = f"{1 + BETA**2}D * (hits + correct) / ({BETA**2}D * size + reach + covered)"
-    return (
+def _extended(rule_sets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each rule set that a candidate improves, the best such candidate with the counts of the longer set."""
+    longer = (
         candidates.where(_ANY_CONDITION)
-        .join(F.broadcast(standings), "cluster_id")
-        .selectExpr("*", f"{score} AS score")
-        .where("score > bar")
-        .groupBy("cluster_id")
-        .agg(F.expr(f"min(struct(-score AS rank, {', '.join(_RULE + _COUNTS)}, score)) AS best"))
-        .select("cluster_id", "best.*")
-        .collect()
+        .join(rule_sets.selectExpr("cluster_id", "struct(*) AS so_far"), "cluster_id")
+        .withColumns({name: F.expr(f"{name} + so_far.{name}") for name in _COUNTS})
+        .withColumn("score", F.expr(f"{1 + BETA**2}D * correct / ({BETA**2}D * so_far.whole.correct + covered)"))
+        .where("score > so_far.score")
     )
-
-
-def _condition(rule: dict) -> str:
-    tests = {"from_hour": "hour >=", "to_hour": "hour <=", "category": "category =", "area": "area ="}
-    return " AND ".join(f"{test} {literal(rule[name])}" for name, test in tests.items() if rule[name] is not None)
-
-
-def _in_words(rule: Row) -> str:
-    parts = []
-    if rule.category is not None:
-        parts.append(f'category is "{rule.category}"')
-    if rule.area is not None:
-        parts.append(f"community is {rule.area}")
-    if rule.from_hour is not None:
-        parts.append(f"time is {rule.from_hour:02}:00 to {rule.to_hour:02}:59")
-    return " and ".join(parts)
-
-
-def _ratio(part: int, whole: int) -> float | None:
-    return part / whole if whole else None
+    row = f"struct(so_far.whole, so_far.rule_no + 1 AS rule_no, rule, score, {', '.join(_COUNTS)})"
+    best = longer.groupBy("cluster_id").agg(F.expr(f"min_by({row}, (-score, rule)) AS best"))
+    return best.select("cluster_id", "best.*")

@@ -1,7 +1,7 @@
 """Repeatable random draws. The outcome depends on the rows and the seed, never on how rows are laid out."""
 
 import random
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -15,9 +15,7 @@ from incident_atlas.operators.joins import sized
 from incident_atlas.operators.labels import members
 
 HOLD_OUT_SHARE = 0.2
-_HOLD_OUT_SLACK = 0.03
-# Among more rows than this, chance moves the share by under one point (one standard deviation).
-_FEW_ROWS = 2000
+_HOLD_OUT_BINS = 5000
 _DRAWN_BYTES = 56
 
 
@@ -74,12 +72,14 @@ def sample_members(incidents: DataFrame, labels: DataFrame, count: int, seed: in
 def held_out(key: str, seed: int = DEFAULT_SEED, among: DataFrame | None = None) -> Column:
     """A test on ``key`` alone that sets about a fifth of the rows aside for checking a model.
 
-    The cut is fixed, so a row stays on its side as the table grows. Only if the rows ``among`` which it will be used
-    are so few that chance leaves it far from a fifth is it moved, to where it comes closest.
+    Keys are hashed into bins, and the lowest fifth of the bins is held out. Given the rows ``among`` which the test
+    will be used, one histogram of them all moves the cut to where it comes nearest to a fifth of those rows.
     """
-    chance = F.expr(uniform_sql(seed, quoted(key)))
-    draws = [] if among is None else sorted(draw for (draw,) in among.select(chance).take(_FEW_ROWS + 1))
-    wanted = HOLD_OUT_SHARE * len(draws)
-    if len(draws) <= _FEW_ROWS and abs(bisect_left(draws, HOLD_OUT_SHARE) - wanted) > _HOLD_OUT_SLACK * len(draws):
-        return chance < draws[int(wanted + 0.5)]
-    return chance < HOLD_OUT_SHARE
+    bin_of_key = F.expr(f"int({uniform_sql(seed, quoted(key))} * {_HOLD_OUT_BINS})")
+    counts = Counter() if among is None else Counter(dict(among.groupBy(bin_of_key).count().collect()))
+    below = list(accumulate((counts[number] for number in range(_HOLD_OUT_BINS)), initial=0))
+
+    def distance(cut: int) -> tuple[float, float]:
+        return abs(below[cut] - HOLD_OUT_SHARE * below[-1]), abs(cut - HOLD_OUT_SHARE * _HOLD_OUT_BINS)
+
+    return bin_of_key < min(range(_HOLD_OUT_BINS + 1), key=distance)

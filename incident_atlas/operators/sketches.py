@@ -7,9 +7,10 @@ from incident_atlas.operators.features import ATTRIBUTES
 
 # 2^14 entries keep the standard error of a distinct count under 1%, and smaller counts exact.
 _DISTINCT_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 5000
-# One task merges all of a cluster's sketches, so a scan of a million splits must not make a million.
-_MAX_SKETCHES = 20_000
+# At this size a quantile is off by about a fiftieth of a percent in rank.
+_QUANTILE_SKETCH_SIZE = 2**14
+# Sketches are merged in two levels, so that no task meets more than this many even in a scan of a million splits.
+MERGE_WIDTH = 1000
 
 
 def distinct_counts(members: DataFrame) -> DataFrame:
@@ -19,27 +20,27 @@ def distinct_counts(members: DataFrame) -> DataFrame:
     Values are hashed first because the sketch would skip empty text.
     """
 
-    def estimate(*columns: str) -> str:
-        present = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    def sketch(name: str, *columns: str) -> str:
+        present = " AND ".join(f"{column} IS NOT NULL" for column in columns)
         value = f"if({present}, xxhash64({', '.join(columns)}), NULL)"
-        return f"theta_sketch_estimate(theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}))"
-
-    return _by_cluster(members).agg(
-        *exprs(
-            "count(*) AS n",
-            f"{estimate('time_of_day')} AS distinct_times",
-            f"{estimate('category')} AS distinct_categories",
-            f"{estimate(*ATTRIBUTES)} AS distinct_records",
-        )
-    )
+        return f"theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}) AS {name}"
+
+    def estimate(name: str) -> str:
+        return f"theta_sketch_estimate(theta_union_agg({name}, {_DISTINCT_SKETCH_BITS})) AS {name}"
+
+    counted = {"distinct_times": ["time_of_day"], "distinct_categories": ["category"], "distinct_records": ATTRIBUTES}
+    parts = _sketched(members, *(sketch(name, *columns) for name, columns in counted.items()))
+    return parts.agg(*exprs("sum(n) AS n", *map(estimate, counted)))
 
 
 def distance_quantiles(assigned: DataFrame) -> DataFrame:
     """Each cluster's size, largest ``distance``, and estimated median, 90th and 99th percentile."""
-    quantiles = f"percentile_approx(distance, array(0.5D, 0.9D, 0.99D), {_QUANTILE_ACCURACY}) AS q"
+    sketch = f"kll_sketch_agg_double(distance, {_QUANTILE_SKETCH_SIZE}) AS sketch"
+    merged = f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"
+    quantiles = f"kll_sketch_get_quantile_double({merged}, array(0.5D, 0.9D, 0.99D)) AS q"
     return (
-        _by_cluster(assigned)
-        .agg(*exprs("count(*) AS n", quantiles, "max(distance) AS max_distance"))
+        _sketched(assigned, sketch, "max(distance) AS max_distance")
+        .agg(*exprs("sum(n) AS n", quantiles, "max(max_distance) AS max_distance"))
         .selectExpr("cluster_id", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "max_distance")
     )
 
@@ -50,11 +51,12 @@ def frequent_pairs(members: DataFrame, share: float = 0.005) -> DataFrame:
     The sketch is sized so that counts are off by less than a tenth of ``share``, and pairs are reported from
     nine tenths of it, so that no frequent pair is missed. Members that lack either value are ignored.
     """
-    floor = 0.9 * share
-    sketch = f"approx_top_k(concat(area, ',', category), {int(2 / floor)}, {int(50 / share)})"
+    floor, tracked = 0.9 * share, int(50 / share)
+    sketch = f"approx_top_k_accumulate(concat(area, ',', category), {tracked}) AS sketch"
+    pairs = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / floor)}) AS pairs"
     return (
-        _by_cluster(members.where("category IS NOT NULL AND area IS NOT NULL"))
-        .agg(*exprs("count(*) AS n_cluster", f"{sketch} AS pairs"))
+        _sketched(members.where("category IS NOT NULL AND area IS NOT NULL"), sketch)
+        .agg(*exprs("sum(n) AS n_cluster", pairs))
         .selectExpr("cluster_id", "n_cluster", "inline(pairs) AS (pair, n_estimate)")
         .where(f"n_estimate >= {floor}D * n_cluster")
         .selectExpr(
@@ -67,5 +69,7 @@ def frequent_pairs(members: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
-def _by_cluster(rows: DataFrame) -> GroupedData:
-    return rows.coalesce(_MAX_SKETCHES).groupBy("cluster_id")
+def _sketched(rows: DataFrame, *sketches: str) -> GroupedData:
+    """Each cluster's size ``n`` and sketches for every ``MERGE_WIDTH`` tasks, grouped for the second merge."""
+    parts = rows.selectExpr("*", f"spark_partition_id() DIV {MERGE_WIDTH} AS _part").groupBy("cluster_id", "_part")
+    return parts.agg(*exprs("count(*) AS n", *sketches)).groupBy("cluster_id")

@@ -8,7 +8,7 @@ from incident_atlas.operators import sketches
 from incident_atlas.operators.sampling import draw_from_tally, draw_per_group, held_out
 from incident_atlas.queries import inputs, profiles, quality
 from tests import brute_force
-from tests.comparing import frame, rows
+from tests.comparing import frame, plan_of, rows
 
 
 @pytest.fixture
@@ -55,6 +55,12 @@ def test_about_a_fifth_is_held_out_even_of_few_rows(spark, size):
     assert 0.15 <= table.where(held_out("id", among=table)).count() / size <= 0.25
 
 
+@pytest.mark.parametrize("size", [25, 1995, 2005, 4000])
+def test_the_cut_is_the_nearest_to_a_fifth_at_every_size(spark, size):
+    table = spark.range(size)
+    assert table.where(held_out("id", among=table)).count() == pytest.approx(size / 5, abs=1)
+
+
 def test_resample_counts_have_mean_and_variance_one(spark):
     counts = spark.range(50_000).selectExpr(f"{uniform_sql(1, 'id')} AS u").select(poisson_count("u").alias("n"))
     assert list(counts.selectExpr("avg(n)", "var_pop(n)").first()) == pytest.approx([1, 1], abs=0.03)
@@ -110,3 +116,13 @@ def test_frequent_pairs_stand_out_from_a_tail_longer_than_the_sketch(spark):
     category = "CASE WHEN id % 200 = 0 THEN 'a,b' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END AS category"
     [found] = sketches.frequent_pairs(spark.range(400_000).selectExpr("1 cluster_id", category, "-1 area")).collect()
     assert found == (1, "a,b", -1, pytest.approx(2000, abs=400), 400_000)
+
+
+def test_sketches_merge_in_two_levels_without_narrowing_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_WIDTH", 3)
+    values = ("1 AS cluster_id", "string(id % 100) AS time_of_day", "string(id % 2) AS category", "1 AS area")
+    members = spark.range(0, 500_000, 1, 10).selectExpr(*values, "double(id) AS distance")
+    assert "Coalesce" not in plan_of(sketches.distinct_counts(members))
+    assert rows(sketches.distinct_counts(members)) == [(1, 500_000, 100, 2, 100)]
+    assert rows(sketches.frequent_pairs(members), "category", "n_estimate") == [("0", 250_000), ("1", 250_000)]
+    assert sketches.distance_quantiles(members).first()[2:5] == pytest.approx((250_000, 450_000, 495_000), abs=500)
