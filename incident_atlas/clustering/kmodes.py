@@ -1,18 +1,16 @@
 """k-modes (Huang, 1998): clustering on labels, where distance is the number of attributes that differ."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from incident_atlas.clustering.assignment import with_smallest
+from incident_atlas.clustering.centroids import MAX_COORDINATES
 from incident_atlas.functions.sql import literal
 from incident_atlas.operators.frames import pinned
 from incident_atlas.operators.profiles import modes, value_counts
 
-# The centres are spelled out in each pass's plan, which bounds their number.
-MAX_CENTRES = 1000
-
 
 @dataclass(frozen=True)
 class ModeCluster:
@@ -31,8 +29,8 @@ def kmodes(
     A pass assigns each row to its nearest centre, the lowest id on ties, and sets each attribute of each
     centre to its members' most frequent value, the lowest on ties. The run ends when no centre changes.
     """
-    if not 1 <= len(start) <= MAX_CENTRES:
-        raise ValueError(f"k-modes needs between 1 and {MAX_CENTRES} starting centres")
+    if not 1 <= len(start) * len(attributes) <= MAX_COORDINATES:
+        raise ValueError(f"k-modes needs a starting centre, and a model holds at most {MAX_COORDINATES} values")
     ids = sorted(start)
     clusters, passes = [ModeCluster(tuple(start[id_])) for id_ in ids], 0
     with pinned(rows.groupBy(*attributes).count().dropna()) as distinct:
@@ -45,13 +43,13 @@ def kmodes(
 
 
 def _one_pass(distinct: DataFrame, attributes: Sequence[str], centres: list[tuple]) -> list[ModeCluster]:
-    values, distances = [], []
-    for slot, centre in enumerate(centres):
-        values += [f"{literal(value)} AS _{name}_{slot}" for name, value in zip(attributes, centre)]
-        distances.append(" + ".join(f"int({name} != _{name}_{slot})" for name in attributes))
-    # As one constant row rather than many constants, the centres leave the generated code the same in every pass.
-    met = distinct.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-    counts = value_counts(with_smallest(met, distances, distinct.columns), "_slot", attributes, weight="count")
+    # As one constant array, any number of centres leaves the plan short and the generated code the same in every pass.
+    model = literal(json.dumps([dict(zip(attributes, centre)) for centre in centres]))
+    model_type = literal(f"ARRAY<{distinct.select(*attributes).schema.simpleString()}>")
+    distance = " + ".join(f"int({name} != _centre.{name})" for name in attributes)
+    distances = f"transform(from_json({model}, {model_type}), _centre -> {distance}) AS _distances"
+    slot = "int(array_position(_distances, array_min(_distances))) - 1 AS _slot"
+    counts = value_counts(distinct.selectExpr("*", distances, slot), "_slot", attributes, weight="count")
 
     clusters = [ModeCluster(centre) for centre in centres]
     for row in modes(counts, "_slot", attributes).collect():

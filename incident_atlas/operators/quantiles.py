@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incident_atlas.clustering.centroids import MAX_COORDINATES
 from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.frames import collect_bounded, small_frame
 
-MAX_GROUPS = 100_000
 BUCKETS = 2**14
 
 # The sought value is the rank-th of the group's values from low to high, which take up n_rows rows.
@@ -26,7 +26,8 @@ def values_at_rank(
     usually three or four times, and is best cached.
     """
     values = rows.selectExpr(f"bigint({by}) AS group_id", f"double({value}) AS value", f"{weight} AS weight")
-    extents = collect_bounded(values.groupBy("group_id").agg(*exprs(*_MEASURES)), MAX_GROUPS, "groups")
+    # The groups are the clusters of a model, and the brackets are broadcast under the same limit as it is.
+    extents = collect_bounded(values.groupBy("group_id").agg(*exprs(*_MEASURES)), MAX_COORDINATES, "groups")
     brackets, found = [row.asDict() | {"rank": rank_of(row.weight)} for row in extents], {}
     while brackets:
         found |= {bracket["group_id"]: bracket["low"] for bracket in brackets if bracket["low"] == bracket["high"]}

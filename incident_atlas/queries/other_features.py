@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incident_atlas.clustering import shortcuts
 from incident_atlas.clustering.assignment import attach_centroid
-from incident_atlas.clustering.centroids import Centroids
+from incident_atlas.clustering.centroids import MAX_COORDINATES, Centroids
 from incident_atlas.clustering.density import hot_spots
 from incident_atlas.clustering.hierarchy import nested_clusters
-from incident_atlas.clustering.kmodes import MAX_CENTRES, kmodes
+from incident_atlas.clustering.kmodes import kmodes
 from incident_atlas.clustering.lloyd import Points, draw_start, kmeans, lloyd, usable
 from incident_atlas.clustering.mixture import fit_mixture
 from incident_atlas.clustering.per_group import kmeans_per_group
@@ -80,7 +80,8 @@ def kmodes_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir).withColumn("hour_of_day", hour_of_day("time_of_day"))
         for table in (inputs.incidents, inputs.examples)
     )
-    centres = collect_bounded(examples.select("cluster_id", *attributes), MAX_CENTRES, "example incidents")
+    most = MAX_COORDINATES // len(attributes)
+    centres = collect_bounded(examples.select("cluster_id", *attributes), most, "example incidents")
     clusters, passes = kmodes(incidents, attributes, {centre[0]: centre[1:] for centre in centres})
     rows = (
         {"cluster_id": id_, "n": found.n, "cost": found.cost, "passes": passes} | dict(zip(attributes, found.centre))
