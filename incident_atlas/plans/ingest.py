@@ -1,8 +1,8 @@
 """Loading delivered text files, each once, into a table of encoded incidents with a quarantine.
 
 Every run adds a folder ``run=<n>`` with its lines, divided by status, and a ledger of its files. The folder
-appears in one step, so a failed run loads nothing and can simply be repeated. Files are known by name, and must
-be whole when they appear in the inbox.
+appears in one step, so a failed run loads nothing and can simply be repeated. Files are known by their path below
+the inbox, and must be whole when they appear there.
 """
 
 import logging
@@ -15,8 +15,9 @@ from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.features import ATTRIBUTES, FEATURES, featurize
 from incident_atlas.operators.frames import small_frame
 from incident_atlas.operators.parsing import LINE_COUNTS, classify_lines, kept, line_counts, rejected
+from incident_atlas.sources.delivery import Delivery
 from incident_atlas.sources.folders import Folder, Versions, read_parquet
-from incident_atlas.sources.text_files import list_files, read_lines
+from incident_atlas.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +36,22 @@ class IngestedTable:
     spark: SparkSession
     path: str
 
-    def load(self, inbox: str) -> int | None:
-        """Load the files of ``inbox`` that no earlier run loaded; returns the new run's number, if any."""
-        loaded = self._runs.numbers()
-        arrived = small_frame(self.spark, list_files(self.spark, inbox), "file_name STRING, pattern STRING")
+    def load(self, inbox: str, *, decompress: bool = True) -> int | None:
+        """Load the files of ``inbox`` that no earlier run loaded; returns the new run's number, if any.
+
+        The files are those that ``Delivery.find`` finds, so sub-folders and hidden names count too.
+        """
+        loaded, delivery = self._runs.numbers(), Delivery.find(self.spark, inbox, decompress=decompress)
+        arrived = small_frame(self.spark, ({"file_name": name} for name in delivery.names), "file_name STRING")
         # No more rows than the listing, which is in memory already.
-        fresh = arrived.join(self._ledger(loaded), "file_name", "anti").collect()
+        fresh = {row.file_name for row in arrived.join(self._ledger(loaded), "file_name", "anti").collect()}
         log.info("%d new files in %s", len(fresh), inbox)
         if not fresh:
             return None
 
         run = max(loaded, default=0) + 1
-        lines = featurize(classify_lines(read_lines(self.spark, [file.pattern for file in fresh]))).selectExpr(
+        new_files = Delivery.of([file for file in delivery.files if file.name in fresh])
+        lines = featurize(classify_lines(read_lines(self.spark, new_files))).selectExpr(
             "file_name", "line_no", *ATTRIBUTES, *FEATURES, "reason", "nvl2(reason, line, NULL) AS line", "line_status"
         )
         with self._runs[run].publishing() as draft:
@@ -54,7 +59,7 @@ class IngestedTable:
             # Counting what was written, with a weightless row per file so that empty files are recorded too.
             written = read_parquet(self.spark, _LINES, [draft / _LINES_FOLDER])
             stored = written.selectExpr("file_name", "line_status", "1 AS n")
-            names = small_frame(self.spark, (file.asDict() | {"n": 0} for file in fresh), stored.schema)
+            names = small_frame(self.spark, ({"file_name": name, "n": 0} for name in fresh), stored.schema)
             ledger = stored.union(names).groupBy("file_name").agg(*line_counts("n"))
             ledger.withColumn("run", F.lit(run)).write.parquet((draft / _LEDGER_FOLDER).path)
         return run

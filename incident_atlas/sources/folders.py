@@ -33,6 +33,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._location).isDirectory()
+
     def require_absent(self) -> None:
         """Raise ``FileExistsError`` if anything is at this path."""
         if self.exists():
@@ -45,10 +48,11 @@ class Folder:
         """The names of the entries; none if the folder is absent."""
         if not self.exists():
             return []
-        # Joined in the JVM: a call for each entry would take minutes on a stream's many versions.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return [path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._location))]
+
+    def matches(self) -> list["Folder"]:
+        """The entries that this path names when it is taken for a glob pattern, with their full paths."""
+        return [Folder(self.spark, path) for path in self._paths(self._system.globStatus(self._location))]
 
     def move_to(self, target: "Folder") -> None:
         """Rename this entry to ``target``, which must not exist."""
@@ -85,6 +89,11 @@ class Folder:
         with closing(self._system.open((self / _RECORDS_FILE)._location)) as stream:
             return [json.loads(line) for line in stream.readAllBytes().splitlines()]
 
+    def _paths(self, statuses: JavaObject) -> list[str]:
+        """Joined in the JVM: a call for each entry would take minutes on a stream's many versions."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return sorted(filter(None, self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")))
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 

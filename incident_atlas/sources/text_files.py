@@ -1,69 +1,65 @@
-"""Delivered text files as rows. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden."""
+"""Delivered text files as rows."""
 
-import re
-from collections import Counter
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from incident_atlas.functions.sql import exprs
-from incident_atlas.operators.frames import small_frame
+from incident_atlas.operators.frames import checkpointed, small_frame
 from incident_atlas.operators.joins import lookup
+from incident_atlas.sources.delivery import Delivery
 
-# A split is known by two numbers rather than by its path, so the offsets of a million splits can be broadcast.
+# A split is known by two numbers rather than by its path, so that no row carries a long key.
 _SPLIT = ["task", "split"]
-_OFFSETS = "task INT, split BIGINT, in_file BIGINT, in_all BIGINT"
-_OFFSET_BYTES = 48
-# Spark reports names percent-encoded, but leaves a plus sign as it is.
-_FILE_NAME = "if(contains(file_name, '%'), url_decode(replace(file_name, '+', '%2B')), file_name) AS file_name"
+_OFFSET_BYTES = 64
 # Parsing text costs far more per byte than Spark's default assumes, which would overload the tasks of large files.
 _OPEN_COST = "256k"
 
 
-def read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One ``line`` per row, for work that needs no positions."""
-    return spark.read.text(paths).selectExpr("value AS line")
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """One ``line`` per row of the files that ``Delivery.find`` finds, for work that needs no positions."""
+    return Delivery.find(spark, path).load(spark, "text").selectExpr("value AS line")
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, files: str | list[str] | Delivery) -> DataFrame:
     """Every ``line`` with its ``file_name``, its ``line_no`` there, and its ``line_index`` in all files.
 
-    Numbers start at 0, and files are laid end to end in the order of their names. A first scan counts the
-    lines of each split; the result then adds each split's offset as it reads. Lines are neither sorted nor
-    shuffled, and a huge file is read by many tasks.
+    Paths stand for all that ``Delivery.find`` finds there. Numbers start at 0, and files are laid end to end in the
+    order of their names. One scan counts the lines of each split, and another adds each split's offset as it reads.
+    Lines are neither sorted nor shuffled, and a huge file is read by many tasks. A byte order mark that opens a file
+    is taken for a mark and not for text.
     """
-    scan = (
-        _with_fixed_splits(spark)
-        .read.text(paths)
-        .selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS start",
-            "spark_partition_id() AS task",
-            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
+    delivery = files if isinstance(files, Delivery) else Delivery.find(spark, files)
+    scan = delivery.load(_with_fixed_splits(spark), "text").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS start",
+        "spark_partition_id() AS task",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
     )
-    # One row per split: no more than Spark itself holds in memory to schedule the scan.
-    splits = scan.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n")).collect()
-    offsets = small_frame(spark, _offsets(splits), _OFFSETS)
     # The union with no rows hands the scan back to the caller's session.
     lines = small_frame(spark, [], scan.schema).union(scan)
-    return lookup(lines, offsets, _SPLIT, table_bytes=len(splits) * _OFFSET_BYTES, spread_by="serial").selectExpr(
-        _FILE_NAME,
+    splits = lines.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n"))
+    offsets = checkpointed(_offsets(splits, delivery))
+    [offset_bytes] = offsets.selectExpr(f"coalesce(sum({_OFFSET_BYTES} + octet_length(file_name)), 0)").first()
+    return lookup(lines, offsets, _SPLIT, table_bytes=offset_bytes, spread_by="serial").selectExpr(
+        "file_name",
         "serial + coalesce(in_file, raise_error(concat(file_path, ' changed while being read'))) AS line_no",
-        "line_no + in_all AS line_index",
+        "serial + in_all AS line_index",
         "line",
     )
 
 
-def list_files(spark: SparkSession, path: str) -> list[dict]:
-    """The ``file_name`` of each file that reading ``path`` would find, and a ``pattern`` matching only it."""
-    return [
-        {"file_name": _file_name(uri), "pattern": re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))}
-        for uri in spark.read.text(path).inputFiles()
-    ]
+def _offsets(splits: DataFrame, delivery: Delivery) -> DataFrame:
+    """Per split, its ``file_name`` and what turns a serial number into ``line_no`` and into ``line_index``.
+
+    One task sums them up, over no more rows than Spark itself holds in one place to schedule the scan.
+    """
+    return delivery.with_names(splits, "file_path").coalesce(1).selectExpr(
+        *_SPLIT,
+        "file_name",
+        "sum(n) OVER (PARTITION BY file_name, file_path ORDER BY start) - n - first AS in_file",
+        "sum(n) OVER (ORDER BY file_name, file_path, start) - n - first AS in_all",
+    )
 
 
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
@@ -76,19 +72,3 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     for name, default in defaults.items():
         fixed.conf.set(f"spark.sql.files.{name}", spark.conf.get(f"spark.sql.files.{name}", None) or default)
     return fixed
-
-
-def _offsets(splits: list[Row]) -> list[dict]:
-    """Per split, what turns a serial number into ``line_no``, and that into ``line_index``."""
-    offsets, in_file, in_all = [], Counter(), 0
-    for split in sorted(splits, key=lambda s: (_file_name(s.file_path), s.file_path, s.start)):
-        path = split.file_path
-        shifts = {"in_file": in_file[path] - split.first, "in_all": in_all - in_file[path]}
-        offsets.append(split.asDict() | shifts)
-        in_file[path] += split.n
-        in_all += split.n
-    return offsets
-
-
-def _file_name(uri: str) -> str:
-    return unquote(uri.rpartition("/")[2])

@@ -1,5 +1,6 @@
 """Reading text, publishing folders, and the formats of saved runs."""
 
+import gzip
 import json
 import re
 from pathlib import Path
@@ -11,13 +12,17 @@ import pytest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.operators import joins
 from incident_atlas.operators.features import CENTRE
+from incident_atlas.operators.frames import pinned
 from incident_atlas.plans.earlier_runs import load_saved_records, repair_saved_run
+from incident_atlas.plans.ingest import IngestedTable
 from incident_atlas.queries import outputs
 from incident_atlas.session import setting, shared_folder
 from incident_atlas.sources import cluster_store, saved_runs
+from incident_atlas.sources.delivery import Delivery
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import append_run, read_report
-from incident_atlas.sources.text_files import read_lines
+from incident_atlas.sources.scratch import Scratch
+from incident_atlas.sources.text_files import read_lines, read_text
 from tests import brute_force, made_up
 from tests.comparing import assert_close, frame, plan_of, rows, snapshot, text_in
 
@@ -66,6 +71,44 @@ def test_windows_line_ends_and_a_missing_last_one(spark, tmp_path):
     assert rows(read_lines(spark, str(tmp_path / "a")), "line_no", "line") == [(0, "one"), (1, ""), (2, "three")]
 
 
+def test_every_delivered_file_is_read_and_loaded_once(spark, tmp_path):
+    inbox, table = tmp_path / "in box", IngestedTable(spark, str(tmp_path / "table"))
+    first = ["a.csv", "_b.csv", ".c.csv", "at 12:00 %+.csv", "day=1/x.csv"]
+    later = ["day=2/x.csv", "_late/y.csv", "plain/x.csv"]
+    for run, names in enumerate([[*first, "_SUCCESS", "_temporary/0/part", "z.csv._COPYING_"], later], start=1):
+        for name in names:
+            (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / name).write_text(f"d 1:00:00 AM,{name},,1\n" * 40)
+        assert table.load(str(inbox)) == run
+    assert table.load(str(inbox)) is None
+
+    expected = [(name, line_no, name) for name in sorted(first + later) for line_no in range(40)]
+    assert sorted(table.incidents().select("file_name", "line_no", "category").collect()) == expected
+    with setting(spark, SPLIT_BYTES, 300):
+        numbered = read_lines(spark, str(inbox)).orderBy("line_index").collect()
+    assert [(row.file_name, row.line_no, row.line.split(",")[1]) for row in numbered] == expected
+    assert read_text(spark, str(inbox)).count() == len(expected)
+
+
+def test_compressed_files_and_files_that_only_look_it(spark, tmp_path):
+    (tmp_path / "real.gz").write_bytes(gzip.compress(b"packed\n"))
+    (tmp_path / "plain.gz").write_bytes(b"plain\n")
+    assert rows(read_lines(spark, str(tmp_path / "r*")), "file_name", "line") == [("real.gz", "packed")]
+    as_it_is = Delivery.find(spark, str(tmp_path / "plain.gz"), decompress=False)
+    assert rows(read_lines(spark, as_it_is), "file_name", "line") == [("plain.gz", "plain")]
+
+
+def test_intermediate_results_are_released(spark):
+    def files():
+        return {path for path in Path(shared_folder(spark).removeprefix("file:")).rglob("*") if path.is_file()}
+
+    shared_folder(spark)
+    before = files()
+    with pinned(spark.range(10)) as numbers, Scratch(spark) as scratch:
+        assert scratch.store(numbers).count() == 10 and files() > before
+    assert files() == before
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     target = Folder(spark, str(tmp_path / "out"))
     with pytest.raises(ZeroDivisionError), target.publishing() as draft:
