@@ -1,64 +1,138 @@
 """Cluster sizes and means that stay exact while corrections add, move and remove incidents."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import UNASSIGNED, Centroids
 from incident_atlas.functions.sql import exprs
-from incident_atlas.operators.features import CENTRE, FEATURES, SUMS
-from incident_atlas.plans.corrections import LabelledTable
-from incident_atlas.sources.folders import Versions
+from incident_atlas.operators.features import ATTRIBUTES, CENTRE, FEATURES, SUMS, featurize
+from incident_atlas.sources.folders import Versions, read_parquet
+from incident_atlas.sources.models import load_model, save_model
 from incident_atlas.streaming.job import StreamJob
 
+# The state has one key for this many consecutive ids, which saves most of the cost that comes with each key.
+IDS_PER_KEY = 512
+
+# All that is remembered of an incident, as whole numbers. Among its entries, the highest by the next three wins.
+_ENTRY = ["incident_id", "is_change", "changed_micros", "change_id", "cluster_id", *FEATURES]
+_ENTRY_SCHEMA = ", ".join(f"{name} BIGINT" for name in _ENTRY)
 _TOTALS = ("n", *SUMS)
 _SCHEMA = "cluster_id BIGINT, n BIGINT, c_time DOUBLE, c_category DOUBLE, c_area DOUBLE"
 
 
 class CorrectedCentroids(StreamJob):
-    """Merges each batch of changes into the job's own ``LabelledTable`` and adjusts the totals by the difference.
+    """Keeps each incident's winning entry in the stream's state, and adjusts the totals by what a batch replaces.
 
-    The archive stays in Parquet rather than in stream state, and is summed only once. Features are whole
-    numbers and are added up as such, so no error builds up however often incidents come and go.
+    The archive seeds the state in the first batch and is never read again, so a later batch costs only what it changes.
+    Features are whole numbers and are added up as such, so no error builds up however often incidents come and go.
     """
 
+    # The state is as large as the archive, so it is kept on disk, and only its changes are checkpointed.
+    stream_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = LabelledTable(spark, (self.folder / "incidents").path)
+        self.origin = self.folder / "origin"
         self.versions = Versions(self.folder / "centroids")
 
+    @property
+    def centroids(self) -> Centroids:
+        """The model that labels the archive and every change."""
+        return load_model(self.spark, (self.origin / "model").path)
+
     def initialize(self, incidents: DataFrame, centroids: Centroids) -> None:
-        """Store the archive and its totals, unless an earlier call did. Must precede the first start."""
-        if not (self.folder / "incidents").exists():
-            LabelledTable.create(incidents, centroids, self.table.path)
+        """Store the labelled archive and its totals, unless an earlier call did. Must precede the first start."""
+        if not self.origin.exists():
+            with self.origin.publishing() as draft:
+                archive = incidents.selectExpr("*", "0 AS is_change", "0 AS changed_micros", "0 AS change_id")
+                _entries(archive, centroids).write.parquet((draft / "archive").path)
+                save_model(self.spark, centroids, (draft / "model").path)
         if not self.versions[0].exists():
-            nothing = [dict.fromkeys(_TOTALS, 0)] * len(self.table.centroids)
-            self.versions[0].publish_records(self._adjusted(nothing, self.table.read(0).selectExpr("*", "1 AS sign")))
+            archive = read_parquet(self.spark, _ENTRY_SCHEMA, [self.origin / "archive"]).selectExpr("*", "1 AS sign")
+            nothing = [dict.fromkeys(_TOTALS, 0)] * len(self.centroids)
+            self.versions[0].publish_records(self._adjusted(nothing, archive))
 
     def read(self) -> DataFrame:
         """Every cluster's size and mean; an empty one shows the supplied centroid."""
         return self.versions.latest_records(_SCHEMA)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if self.table.version < version:
-            self.table.merge(changes)
-        if not self.versions[version].exists():
-            before = self.versions[version - 1].read_records()
-            self.versions[version].publish_records(self._adjusted(before, self.table.revisions(version)))
-        if version % self.compact_every == 0:
-            self.table.compact()
+        changes = feed.selectExpr(
+            "incident_id",
+            "1 AS is_change",
+            "CAST(changed_at - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(19, 6)) * 1000000 AS changed_micros",
+            "change_id",
+            *(f"if(change_kind = 'delete', NULL, {name}) AS {name}" for name in ATTRIBUTES),
+        )
+        archive = self.spark.readStream.schema(_ENTRY_SCHEMA).parquet((self.origin / "archive").path)
+        differences = (
+            _entries(changes, self.centroids)
+            .mapInPandas(_winners_so_far, _ENTRY_SCHEMA)
+            .union(archive)
+            .selectExpr("*", f"incident_id DIV {IDS_PER_KEY} AS key")
+            .groupBy("key")
+            .applyInPandasWithState(
+                _replace, f"{_ENTRY_SCHEMA}, sign BIGINT", "entries BINARY", "update", GroupStateTimeout.NoTimeout
+            )
+        )
+        return differences.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, differences: DataFrame, batch_id: int) -> None:
+        """A replayed batch is computed too, because that is what moves the state on."""
+        clusters = self._adjusted(self.versions[batch_id].read_records(), differences)
+        if not self.versions[batch_id + 1].exists():
+            self.versions[batch_id + 1].publish_records(clusters)
 
     def _adjusted(self, before: list[dict], signed: DataFrame) -> list[dict]:
-        sums = (f"sum(CAST(sign * bigint({f}) AS DECIMAL(18))) AS {name}" for f, name in zip(FEATURES, SUMS))
+        sums = (f"sum(CAST(sign * {f} AS DECIMAL(18))) AS {name}" for f, name in zip(FEATURES, SUMS))
         changes = signed.where(f"cluster_id != {UNASSIGNED}").groupBy("cluster_id").agg(*exprs("sum(sign) AS n", *sums))
         change_of = {row.cluster_id: row.asDict() for row in changes.collect()}
-        clusters = self.table.centroids.rows(CENTRE)
+        clusters = self.centroids.rows(CENTRE)
         for cluster, old in zip(clusters, before, strict=True):
             change = change_of.get(cluster["cluster_id"], {})
             cluster |= {name: old[name] + int(change.get(name, 0)) for name in _TOTALS}
             if cluster["n"]:
                 cluster |= {axis: cluster[name] / cluster["n"] for axis, name in zip(CENTRE, SUMS)}
         return clusters
+
+
+def _entries(rows: DataFrame, centroids: Centroids) -> DataFrame:
+    """An incident that is deleted or lacks a feature is an entry of no cluster."""
+    labelled = assign_nearest(featurize(rows), FEATURES, centroids)
+    return labelled.selectExpr(*(f"coalesce(bigint({name}), 0) AS {name}" for name in _ENTRY))
+
+
+def _winners_so_far(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tasks drop what they see superseded before the shuffle, so a much-changed incident is no burden."""
+    for changes in batches:
+        yield pd.DataFrame(_winners(changes.to_numpy()), columns=_ENTRY)
+
+
+def _replace(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For each changed incident, its winner before this batch with the sign -1, and its winner now with +1."""
+    before = after = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_ENTRY))
+    changed = np.empty(0, np.int64)
+    for frame in arrivals:
+        entries = frame.to_numpy()[:, : len(_ENTRY)]
+        is_change = entries[:, 1] == 1
+        before, after = np.vstack([before, entries[~is_change]]), _winners(np.vstack([after, entries]))
+        changed = np.union1d(changed, entries[is_change, 0])
+    state.update((after.tobytes(),))
+    signed = np.column_stack([np.vstack([before, after]), np.repeat([-1, 1], [len(before), len(after)])])
+    yield pd.DataFrame(signed[np.isin(signed[:, 0], changed)], columns=[*_ENTRY, "sign"])
+
+
+def _winners(entries: np.ndarray) -> np.ndarray:
+    latest_first = entries[np.lexsort(entries[:, 3:0:-1].T)[::-1]]
+    return latest_first[np.unique(latest_first[:, 0], return_index=True)[1]]

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a feed of files, a folder of their own, and a way to start and to drain."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,6 +33,8 @@ class StreamJob(ABC):
     partition_share = 1.0
     # Jobs that store changes fold them after this many batches, which keeps reading cheap.
     compact_every = 50
+    # Session settings that the job's stream starts with.
+    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -41,7 +45,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", (self.folder / "checkpoint").path)
         partitions = max(int(int(self.spark.conf.get(_PARTITIONS)) * self.partition_share), 2)
-        with setting(self.spark, _PARTITIONS, partitions):
+        with ExitStack() as scope:
+            for key, value in {_PARTITIONS: partitions, **self.stream_settings}.items():
+                scope.enter_context(setting(self.spark, key, value))
             return writer.trigger(**trigger).start()
 
     def drain(self, feed: DataFrame) -> None:

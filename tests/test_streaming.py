@@ -112,7 +112,6 @@ def test_profiles_cover_the_whole_stream(spark, awkward_dir, base, tmp_path):
 
 def test_centroids_follow_corrections(spark, awkward_dir, base, tmp_path):
     job, incidents = CorrectedCentroids(spark, str(tmp_path)), read_table(spark, awkward_dir, "incidents")
-    job.compact_every = 2
     job.initialize(incidents, base)
     for changes in feed(job, "incident_changes", brute_force.table(awkward_dir, "incident_changes")):
         job.initialize(incidents, base)
@@ -121,6 +120,21 @@ def test_centroids_follow_corrections(spark, awkward_dir, base, tmp_path):
         assert_close(rows(job.read()), [(i, n, *mean) for i, n, mean in zip(base.ids, run.sizes, run.centres)])
 
 
+@pytest.mark.parametrize("archive_size", [2000, 40_000])
+def test_a_batch_of_scattered_corrections_does_not_read_the_archive(spark, awkward_dir, base, tmp_path, archive_size):
+    job, inbox = CorrectedCentroids(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    values = ("'1:00:00' AS time_of_day", "'A' AS category", "1 AS area")
+    job.initialize(spark.range(archive_size).selectExpr("id AS incident_id", *values), base)
+    deletion = brute_force.table(awkward_dir, "incident_changes")[0] | {"change_kind": "delete"}
+    for batch in range(2):
+        scattered = [deletion | {"incident_id": id_} for id_ in range(batch, archive_size, archive_size // 4)]
+        made_up.write_rows(inbox / f"{batch}.parquet", "incident_changes", scattered)
+        stream = job.start(read_feed(spark, str(inbox), "incident_changes"))
+        stream.awaitTermination()
+    assert stream.lastProgress.numInputRows == 4 >= stream.lastProgress.stateOperators[0].numRowsUpdated
+    assert sum(row.n for row in job.read().collect()) == archive_size - 8
+
+
 def test_the_model_moves_once_per_quarter_wherever_batches_end(spark, awkward_dir, base, tmp_path):
     job = StreamingKMeans(spark, str(tmp_path), base)
     incidents = sorted(brute_force.table(awkward_dir, "incidents"), key=lambda row: row["received_at"])
