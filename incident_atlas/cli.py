@@ -20,10 +20,12 @@ from incident_atlas.plans.resumable import cluster_incidents_resumable
 from incident_atlas.queries import cleaning, kmeans, labelling, other_features, outputs, predictions, profiles, quality
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import read_report
-from incident_atlas.sources.saved_runs import read_centroids
+from incident_atlas.sources.saved_runs import read_centroids, read_trace
 from incident_atlas.sources.text_files import read_lines
 
 ROWS_SHOWN = 200
+# The parameters by which queries are told where to save a model, a run, a report or a store.
+OUTPUT_PARAMETERS = {"model_path", "models_path", "out_dir", "report_path", "store_path"}
 
 QUERIES = {
     name: query
@@ -36,7 +38,7 @@ QUERIES = {
 def cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cluster incident text, save centroids and labelled records, and append to the report."""
     stop = StopRule(args.tolerance, args.max_passes)
-    settings = JobSettings(args.k, args.seed, stop, args.profile, args.drop_malformed, args.keep_order)
+    settings = JobSettings(args.k, args.seed, stop, args.profile, args.drop_malformed, args.keep_order, args.trace)
     start = Centroids.from_frame(read_centroids(spark, args.start), CENTRE) if args.start else None
     job = cluster_incidents_resumable if args.resumable else cluster_incidents
     return job(spark, args.input, args.out_dir, args.report, settings, start)
@@ -59,6 +61,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_report(spark, args.report).orderBy("run_no", "cluster_id", "metric", ascending=[False, True, True])
 
 
+def trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the sizes, sums and centroids of every pass of a run that was made with --trace."""
+    return read_trace(spark, args.run_dir).orderBy("pass_no", "cluster_id")
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert a run's saved records to a Parquet table."""
     records, _ = load_saved_records(spark, args.run_dir, args.table)
@@ -72,7 +79,11 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made analysis on a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    analysis = QUERIES[args.name]
+    output = dict.fromkeys(OUTPUT_PARAMETERS & inspect.signature(analysis).parameters.keys(), args.output)
+    if args.output and not output:
+        raise ValueError(f"{args.name} saves nothing of its own; --save writes its result")
+    result = analysis(spark, args.data_dir, **output)
     if not args.save:
         return result
     with Folder(spark, args.save).publishing() as draft:
@@ -117,11 +128,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--profile", choices=PROFILES, default=usual.profile, help="values to report (%(default)s)")
     options.add_argument("--drop-malformed", action="store_true", help="count malformed lines instead of failing")
     options.add_argument("--keep-order", action="store_true", help="save records in input order, which takes a sort")
+    options.add_argument("--trace", action="store_true", help="also save the sizes, sums and centroids of every pass")
     options.add_argument("--resumable", action="store_true", help="store progress, and continue from stored progress")
 
     add(validate, "input").add_argument("--strict", action="store_true", help="fail on a malformed line")
     add(ingest, "inbox", "table")
     add(report, "report")
+    add(trace, "run_dir")
     add(load, "run_dir", "table")
     add(repair, "run_dir", "repaired_dir")
 
@@ -129,4 +142,5 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     options.add_argument("data_dir")
     options.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
+    options.add_argument("--output", metavar="PATH", help="where the query saves its model, run, report or store")
     return parser

@@ -174,6 +174,11 @@ class Fit:
         """The last pass's rows, each with the run's ``passes`` and whether it ``converged``."""
         return [row | {"passes": len(self.passes), "converged": self.converged} for row in self.last.rows(axes)]
 
+    def history(self, axes: Sequence[str], sums: Sequence[str]) -> list[dict]:
+        """The rows of every pass with their ``pass_no``; pass 0 holds the start."""
+        passes = [self.start.rows(axes), *(step.rows(axes, sums) for step in self.passes)]
+        return [row | {"pass_no": number} for number, clusters in enumerate(passes) for row in clusters]
+
 
 def usable(rows: DataFrame, features: Features) -> DataFrame:
     """The rows whose features are all present and finite."""

@@ -135,10 +135,10 @@ def weekly_hours(members: DataFrame) -> DataFrame:
     )
 
 
-def rank_communities(labelled: DataFrame, *, weight: str = "1") -> DataFrame:
+def rank_communities(labelled: DataFrame) -> DataFrame:
     """Communities ranked by incident count, ties sharing a rank, with each one's commonest values."""
     attributes = ("category", "time_of_day", "cluster_id")
-    areas = checkpointed(modes(value_counts(labelled, "area", attributes, weight=weight), "area", attributes))
+    areas = checkpointed(modes(value_counts(labelled, "area", attributes), "area", attributes))
     # Ranks come from the distinct sizes, of which N incidents allow at most sqrt(2 N).
     ranks = (
         areas.groupBy("n")

@@ -19,7 +19,15 @@ from incident_atlas.operators.profiles import profile_lowest, profile_mode, prof
 from incident_atlas.operators.sampling import draw_from_tally, require_drawn
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import append_run
-from incident_atlas.sources.saved_runs import CLUSTERS, RECORDS, write_centroids, write_records, write_tallied_records
+from incident_atlas.sources.saved_runs import (
+    CLUSTERS,
+    RECORDS,
+    TRACE,
+    write_centroids,
+    write_records,
+    write_tallied_records,
+    write_trace,
+)
 from incident_atlas.sources.text_files import read_lines, read_text
 
 log = logging.getLogger(__name__)
@@ -38,7 +46,8 @@ class JobSettings:
     """How to run.
 
     ``profile`` picks each cluster's commonest, lowest-coded or most central values. ``keep_order`` saves the records
-    in the order of their lines, for readers that know a record only by its position.
+    in the order of their lines, for readers that know a record only by its position. ``trace`` also saves the sizes,
+    sums and centroids of every pass.
     """
 
     k: int = DEFAULT_K
@@ -47,6 +56,7 @@ class JobSettings:
     profile: str = "mode"
     drop_malformed: bool = False
     keep_order: bool = False
+    trace: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.profile not in PROFILES:
@@ -81,13 +91,15 @@ def cluster_incidents(
             write_records(in_input_order(spark, input_path, fit), out_dir)
         else:
             write_tallied_records(labelled, out_dir, counts["n_kept"])
+    if settings.trace:
+        write_trace(spark, fit, out_dir)
     append_run(spark, report_path, counts, profiles)
     return summary(spark, fit, profiles, counts)
 
 
 def require_no_outputs(out: Folder) -> None:
     """Refuse existing outputs before any work is done."""
-    for name in (CLUSTERS, RECORDS):
+    for name in (CLUSTERS, RECORDS, TRACE):
         (out / name).require_absent()
 
 

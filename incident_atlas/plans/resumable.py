@@ -1,7 +1,7 @@
 """The whole job in a form that survives a stop at any moment.
 
-``<out_dir>/_progress`` holds the job's arguments, the tally of its input and every finished pass. A restart
-continues from there without parsing the text again, and publishes only the outputs that are still missing.
+``<out_dir>/_progress`` holds the job's arguments, a digest and the tally of its input, and every finished pass. A
+restart continues from there without parsing the text again, and publishes only the outputs that are still missing.
 """
 
 import logging
@@ -16,15 +16,18 @@ from incident_atlas.clustering.lloyd import Fit, Pass, StopRule, one_pass
 from incident_atlas.operators.features import CENTRE, FEATURES, SUMS
 from incident_atlas.operators.parsing import kept
 from incident_atlas.plans import clustering_job as job
+from incident_atlas.sources.delivery import Delivery
 from incident_atlas.sources.folders import Folder, Versions
 from incident_atlas.sources.report import append_run
 from incident_atlas.sources.saved_runs import (
     CLUSTERS,
     RECORDS,
+    TRACE,
     read_records,
     write_centroids,
     write_records,
     write_tallied_records,
+    write_trace,
 )
 
 log = logging.getLogger(__name__)
@@ -45,7 +48,7 @@ def cluster_incidents_resumable(
     """Run or continue the job; arguments, outputs and result are those of ``cluster_incidents``.
 
     With ``pause_after``, the call returns None once it has made that many passes, to fit a time slot. A
-    restart must have the same paths, start and settings.
+    restart must have the same paths, start and settings, and is refused if an input file was added, removed or changed.
     """
     out = Folder(spark, out_dir)
     arguments = {"input": input_path, "report": report_path, "start": start and start.rows(CENTRE), **asdict(settings)}
@@ -72,6 +75,8 @@ def cluster_incidents_resumable(
             write_records(job.in_input_order(spark, input_path, fit), out_dir)
         else:
             write_tallied_records(labelled, out_dir, counts["n_kept"])
+    if settings.trace and not (out / TRACE).exists():
+        write_trace(spark, fit, out_dir)
     append_run(spark, report_path, counts, profiles, token)
     return job.summary(spark, fit, profiles, counts)
 
@@ -87,10 +92,14 @@ def _claim(out: Folder, arguments: dict) -> str:
     claim = out / PROGRESS / "job"
     if not claim.exists():
         job.require_no_outputs(out)
-        claim.publish_records([{"token": uuid.uuid4().hex, "arguments": arguments}])
+    files = Delivery.find(out.spark, arguments["input"]).digest(out.spark)
+    if not claim.exists():
+        claim.publish_records([{"token": uuid.uuid4().hex, "arguments": arguments, "files": files}])
     [stored] = claim.read_records()
     if stored["arguments"] != arguments:
         raise ValueError(f"{out.path} holds the progress of a job with other arguments")
+    if stored["files"] != files:
+        raise ValueError(f"the files of {arguments['input']} have changed since the job in {out.path} began")
     return stored["token"]
 
 

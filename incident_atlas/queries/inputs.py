@@ -35,7 +35,7 @@ def encoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_points(spark: SparkSession, data_dir: str) -> Points:
-    """``encoded``, with equal incidents as one weighted point."""
+    """``encoded``, with equal incidents as one weighted point. That takes a shuffle, which pays over several passes."""
     return Points.encoded(incidents(spark, data_dir))
 
 

@@ -6,12 +6,13 @@ from incident_atlas.clustering import shortcuts, variants
 from incident_atlas.clustering.lloyd import DEFAULT_K, Fit, Points, draw_incidents, lloyd, one_pass
 from incident_atlas.diagnostics import selection
 from incident_atlas.functions.draws import DEFAULT_SEED
-from incident_atlas.operators.features import CENTRE, SUMS
+from incident_atlas.operators.features import CENTRE, FEATURES, SUMS
 from incident_atlas.operators.frames import small_frame
 from incident_atlas.operators.sampling import require_drawn
 from incident_atlas.queries import inputs
-from incident_atlas.session import scratch_folder
+from incident_atlas.session import output_folder
 from incident_atlas.sources.models import save_model
+from incident_atlas.sources.saved_runs import TRACE_SCHEMA
 from incident_atlas.sources.tables import centroid_set, centroid_sets
 
 _CLUSTER = "cluster_id BIGINT, n BIGINT"
@@ -28,7 +29,7 @@ def sample_seeds(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, seed
 
 def kmeans_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One step from the base centroids: sizes, sums, new means and how far they moved."""
-    step = one_pass(inputs.encoded_points(spark, data_dir), centroid_set(spark, data_dir))
+    step = one_pass(Points(inputs.encoded(spark, data_dir), FEATURES), centroid_set(spark, data_dir))
     rows = (row | {"total_shift": step.shifts.sum()} for row in step.rows(CENTRE, SUMS))
     return small_frame(spark, rows, f"{_CLUSTER}, {_SUMS}, {_CENTRE}, shift DOUBLE, total_shift DOUBLE")
 
@@ -41,10 +42,7 @@ def kmeans_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """That iteration pass by pass; pass 0 holds the base centroids."""
-    fit = _base_fit(spark, data_dir)
-    passes = [fit.start.rows(CENTRE), *(step.rows(CENTRE, SUMS) for step in fit.passes)]
-    rows = (row | {"pass_no": number} for number, clusters in enumerate(passes) for row in clusters)
-    return small_frame(spark, rows, f"pass_no INT, {_CLUSTER}, {_SUMS}, {_CENTRE}, shift DOUBLE")
+    return small_frame(spark, _base_fit(spark, data_dir).history(CENTRE, SUMS), TRACE_SCHEMA)
 
 
 def kmeans_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def kmeans_best_of_starts(spark: SparkSession, data_dir: str, *, model_path: str
     """The outcome of every supplied start. The cheapest model is saved."""
     with inputs.encoded_points(spark, data_dir).pinned() as points:
         fits = selection.fit_each(points, centroid_sets(spark, data_dir, "start"))
-    save_model(spark, selection.cheapest(fits).centroids, model_path or scratch_folder(spark, "best-model"))
+    save_model(spark, selection.cheapest(fits).centroids, output_folder(spark, model_path, "best-model"))
     schema = "set_name STRING, k INT, n_empty INT, passes INT, converged BOOLEAN, cost DOUBLE, is_best BOOLEAN"
     return small_frame(spark, selection.compare_starts(fits), schema)
 
@@ -87,7 +85,7 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, *, models_path: str | None = None) -> DataFrame:
     """A model for each quarter, refitted from the one before and saved as ``quarter_start=<date>``."""
-    models_path = models_path or scratch_folder(spark, "quarterly-models")
+    models_path = output_folder(spark, models_path, "quarterly-models")
     dated = inputs.incidents(spark, data_dir).where("occurred_on IS NOT NULL")
     points = Points.encoded(dated.selectExpr("*", "trunc(occurred_on, 'quarter') AS quarter"), "quarter")
     rows = []
@@ -102,7 +100,7 @@ def kmeans_auto_start(spark: SparkSession, data_dir: str, *, model_path: str | N
     """Ten clusters learned without supplied centroids. The model is saved."""
     with inputs.encoded_points(spark, data_dir).pinned() as points:
         scored = shortcuts.self_starting_kmeans(points)
-    save_model(spark, scored.before, model_path or scratch_folder(spark, "learned-model"))
+    save_model(spark, scored.before, output_folder(spark, model_path, "learned-model"))
     schema = f"cluster_id BIGINT, {_CENTRE}, n BIGINT, cost DOUBLE, n_total BIGINT"
     return small_frame(spark, scored.scores(CENTRE), schema)
 

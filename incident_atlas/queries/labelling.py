@@ -79,7 +79,7 @@ def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base centroids that attract incidents, numbered afresh from the largest cluster to the smallest."""
     base = centroid_set(spark, data_dir)
-    assigned = assignment.assign_nearest(inputs.encoded_points(spark, data_dir).frame, FEATURES, base)
-    sizes = assigned.groupBy("cluster_id").sum("n").toDF("cluster_id", "n")
+    assigned = assignment.assign_nearest(inputs.encoded(spark, data_dir), FEATURES, base)
+    sizes = assigned.groupBy("cluster_id").count().toDF("cluster_id", "n")
     used = assignment.attach_centroid(sizes, base, CENTRE).withColumnRenamed("cluster_id", "old_id")
     return means.number_centroids(used, F.desc("n"), "old_id").select("cluster_id", "old_id", "n", *CENTRE)

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.lloyd import Points, one_pass
-from incident_atlas.operators.features import FEATURES, featurize, tally
+from incident_atlas.operators.features import FEATURES, featurize
 from incident_atlas.operators.frames import pinned
 from incident_atlas.operators.parsing import kept, parse_incidents
 from incident_atlas.plans.clustering_job import count_lines, describe, tally_lines
 from incident_atlas.queries import inputs
-from incident_atlas.session import scratch_folder
+from incident_atlas.session import output_folder
 from incident_atlas.sources import cluster_store, report, saved_runs
 from incident_atlas.sources.tables import centroid_set
 
 
 def write_centroids(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Move the base centroids once, to the means of their lines, and save them as ``<out_dir>/clusters``."""
-    out_dir = out_dir or scratch_folder(spark, "run")
-    points = Points(tally(parse_incidents(inputs.lines(spark, data_dir))), FEATURES, "n")
+    out_dir = output_folder(spark, out_dir, "run")
+    points = Points(featurize(parse_incidents(inputs.lines(spark, data_dir))), FEATURES)
     saved_runs.write_centroids(spark, one_pass(points, centroid_set(spark, data_dir)).after, out_dir)
     return saved_runs.read_centroids(spark, out_dir)
 
 
 def write_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Save every kept line with its base cluster as ``<out_dir>/records``; returns each text and its count."""
-    out_dir = out_dir or scratch_folder(spark, "run")
+    out_dir = output_folder(spark, out_dir, "run")
     incidents = featurize(parse_incidents(inputs.lines(spark, data_dir)))
     saved_runs.write_records(assign_nearest(incidents, FEATURES, centroid_set(spark, data_dir)), out_dir)
     return saved_runs.read_record_lines(spark, out_dir).groupBy("line").count().toDF("line", "n")
@@ -32,7 +32,7 @@ def write_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 def run_report(spark: SparkSession, data_dir: str, *, report_path: str | None = None) -> DataFrame:
     """Append two runs on the base clusters to the report: with the lowest-coded values, then the commonest."""
-    report_path = report_path or scratch_folder(spark, "report")
+    report_path = output_folder(spark, report_path, "report")
     with pinned(tally_lines(inputs.lines(spark, data_dir), "row_id")) as lines:
         counts, labelled = count_lines(lines), assign_nearest(kept(lines), FEATURES, centroid_set(spark, data_dir))
         for profile in ("lowest", "mode"):
@@ -44,7 +44,7 @@ def select_cluster(
     spark: SparkSession, data_dir: str, *, cluster_id: int | None = None, store_path: str | None = None
 ) -> DataFrame:
     """Store the labelled incidents by cluster and fetch one cluster, by default the largest."""
-    store_path = store_path or scratch_folder(spark, "by-cluster")
+    store_path = output_folder(spark, store_path, "by-cluster")
     cluster_store.store_by_cluster(inputs.labelled(spark, data_dir), store_path)
     chosen = cluster_store.largest_cluster(spark, store_path) if cluster_id is None else cluster_id
     return cluster_store.read_cluster(spark, store_path, chosen)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.operators import profiles, sketches
-from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, tally
+from incident_atlas.operators.features import ATTRIBUTES, FEATURES, complete, featurize
 from incident_atlas.operators.parsing import parse_incidents
 from incident_atlas.operators.sampling import sample_members
 from incident_atlas.queries import inputs
@@ -41,8 +41,8 @@ def profile_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities ranked straight from the raw lines, with their commonest category, time and base cluster."""
-    incidents = tally(parse_incidents(inputs.lines(spark, data_dir)))
-    return profiles.rank_communities(assign_nearest(incidents, FEATURES, centroid_set(spark, data_dir)), weight="n")
+    incidents = featurize(parse_incidents(inputs.lines(spark, data_dir)))
+    return profiles.rank_communities(assign_nearest(incidents, FEATURES, centroid_set(spark, data_dir)))
 
 
 def approx_cluster_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

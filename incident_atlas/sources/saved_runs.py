@@ -1,7 +1,8 @@
 """A run's output folder: ``clusters`` and ``records``, both folders of tuple text.
 
 A centroid reads ``((c_time,c_category,c_area),cluster_id)`` and a record ``((time,category,area),cluster_id)``.
-Nothing is quoted, which is safe because texts parsed from lines hold neither commas nor line breaks.
+Nothing is quoted, which is safe because texts parsed from lines hold neither commas nor line breaks. A run may add
+``trace``, the clusters after every pass as JSON lines.
 """
 
 import math
@@ -10,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_atlas.clustering.centroids import Centroids
+from incident_atlas.clustering.lloyd import Fit
 from incident_atlas.functions.sql import evaluated_once
-from incident_atlas.operators.features import ATTRIBUTES, CENTRE
+from incident_atlas.operators.features import ATTRIBUTES, CENTRE, SUMS
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.text_files import read_text
 
 CLUSTERS = "clusters"
 RECORDS = "records"
+TRACE = "trace"
+TRACE_SCHEMA = """pass_no INT, cluster_id BIGINT, n BIGINT, sum_time DOUBLE, sum_category DOUBLE, sum_area DOUBLE,
+                  c_time DOUBLE, c_category DOUBLE, c_area DOUBLE, shift DOUBLE"""
 
 LINES_PER_FILE = 5_000_000
 # Copies of one record are written in runs of at most this many, which go to different tasks.
@@ -33,6 +38,16 @@ def write_centroids(spark: SparkSession, centroids: Centroids, out_dir: str) ->
     _publish(lines, Folder(spark, out_dir) / CLUSTERS)
 
 
+def write_trace(spark: SparkSession, fit: Fit, out_dir: str) -> None:
+    """Save ``<out_dir>/trace``, which must not exist."""
+    (Folder(spark, out_dir) / TRACE).publish_records(fit.history(CENTRE, SUMS))
+
+
+def read_trace(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Each cluster's size, sums, centroid and movement in every pass; pass 0 holds the start."""
+    return spark.read.schema(TRACE_SCHEMA).json((Folder(spark, run_dir) / TRACE).path)
+
+
 def write_records(labelled: DataFrame, out_dir: str) -> None:
     """Save labelled incidents as ``<out_dir>/records``, which must not exist."""
     _publish(labelled.selectExpr(_tuple_text(ATTRIBUTES)), Folder(labelled.sparkSession, out_dir) / RECORDS)

@@ -8,12 +8,15 @@ import pytest
 
 from incident_atlas.cli import main
 from incident_atlas.clustering.centroids import Centroids
+from incident_atlas.operators.features import CENTRE
 from incident_atlas.operators.parsing import MalformedLineError
 from incident_atlas.plans import resumable
 from incident_atlas.plans.clustering_job import ONE_PASS, JobSettings, cluster_incidents
 from incident_atlas.plans.resumable import cluster_incidents_resumable, with_saved_counts
 from incident_atlas.session import setting
+from incident_atlas.sources.models import load_model
 from incident_atlas.sources.report import read_report
+from incident_atlas.sources.saved_runs import read_trace
 from tests import brute_force
 from tests.comparing import assert_close, rows, snapshot, text_in
 
@@ -105,12 +108,12 @@ def test_existing_output_is_refused_before_any_work(spark, tmp_path, job):
     assert not snapshot(tmp_path)
 
 
-def test_a_restart_repeats_no_pass_and_needs_no_input(spark, lines, tmp_path, uninterrupted, monkeypatch):
+def test_a_restart_repeats_no_pass_and_parses_nothing(spark, lines, tmp_path, uninterrupted, monkeypatch):
     arguments = (spark, *job_paths(tmp_path, lines), LENIENT, START)
     assert cluster_incidents_resumable(*arguments, pause_after=1) is None
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["_progress"]
 
-    (tmp_path / "in" / "a.csv").write_text("")
+    monkeypatch.delattr(resumable.job, "read_tally")
     made, one_pass = [], resumable.one_pass
     monkeypatch.setattr(resumable, "one_pass", lambda *args: made.append(args) or one_pass(*args))
     summary = cluster_incidents_resumable(*arguments)
@@ -125,6 +128,18 @@ def test_a_restart_repeats_no_pass_and_needs_no_input(spark, lines, tmp_path, un
         cluster_incidents_resumable(*arguments[:-1])
 
 
+@pytest.mark.parametrize("file_name", ["a.csv", "b.csv", "_c.csv"])
+def test_a_restart_on_other_input_is_refused_before_any_output(spark, lines, tmp_path, file_name):
+    arguments = (spark, *job_paths(tmp_path, lines), LENIENT, START)
+    cluster_incidents_resumable(*arguments, pause_after=1)
+    with (tmp_path / "in" / file_name).open("a") as text:
+        text.write("d 1:00:00 AM,a,,1\n")
+    paused = snapshot(tmp_path)
+    with pytest.raises(ValueError, match="have changed"):
+        cluster_incidents_resumable(*arguments)
+    assert snapshot(tmp_path) == paused
+
+
 def test_crashes_between_the_outputs_leave_each_written_once(spark, lines, tmp_path, uninterrupted, monkeypatch):
     arguments = (spark, *job_paths(tmp_path, lines), LENIENT, START)
     for step in ("write_centroids", "write_tallied_records", "append_run"):
@@ -153,3 +168,25 @@ def test_the_command_line(spark, lines, tmp_path, sample_dir, capsys):
     for arguments, status, shown in sessions:
         assert main(arguments) == status
         assert shown in "".join(capsys.readouterr())
+
+
+@pytest.mark.parametrize("options", [[], ["--resumable"]])
+def test_the_command_line_saves_and_shows_a_trace(spark, lines, tmp_path, capsys, options):
+    text, out, report = job_paths(tmp_path, lines)
+    assert main(["cluster", text, out, report, "--drop-malformed", "--max-passes", "2", "--trace", *options]) == 0
+    assert main(["trace", out]) == 0 and "sum_category" in capsys.readouterr().out
+    trace, points = sorted(read_trace(spark, out).collect()), brute_force.features(brute_force.parse_all(lines))
+    start = np.array([row[6:9] for row in trace if row.pass_no == 0])
+    for number in (1, 2):
+        run = brute_force.kmeans(points, start, number)
+        expected = [(n, *points[run.slots == slot].sum(axis=0), *run.centres[slot]) for slot, n in enumerate(run.sizes)]
+        assert_close([row[2:9] for row in trace if row.pass_no == number], expected)
+
+
+def test_the_command_line_saves_a_model_where_it_is_told_to(spark, sample_dir, tmp_path, caplog):
+    model, result = str(tmp_path / "model"), str(tmp_path / "result")
+    assert main(["query", "kmeans_auto_start", sample_dir, "--output", model, "--save", result]) == 0
+    assert model in caplog.text
+    reported = Centroids.from_frame(spark.read.parquet(result), CENTRE)
+    assert load_model(spark, model).rows(CENTRE) == reported.rows(CENTRE)
+    assert main(["query", "ingest_counts", sample_dir, "--output", model]) == 1

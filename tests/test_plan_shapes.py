@@ -9,7 +9,7 @@ from incident_atlas.operators.features import FEATURES, featurize
 from incident_atlas.operators.frames import cached
 from incident_atlas.operators.parsing import parse_incidents
 from incident_atlas.operators.sampling import draw_per_group
-from incident_atlas.queries import cleaning, kmeans, labelling, profiles, quality
+from incident_atlas.queries import cleaning, kmeans, labelling, outputs, profiles, quality
 from incident_atlas.session import setting
 from incident_atlas.sources.tables import centroid_set, read_table
 from tests.comparing import plan_of
@@ -49,6 +49,19 @@ def test_rows_are_reduced_before_any_shuffle_by_cluster_or_file(spark, sample_di
     assert not re.search("Python|Cartesian|NestedLoop", "".join(steps))
 
 
+@pytest.mark.parametrize(
+    "query", [kmeans.kmeans_one_pass, outputs.write_centroids, labelling.number_centroids, profiles.community_hot_spots]
+)
+def test_a_single_pass_assigns_straight_from_the_scan(spark, sample_dir, monkeypatch, query):
+    plans, frame_type = [], type(spark.range(0))
+    for name in ("collect", "checkpoint"):
+        action = getattr(frame_type, name)
+        monkeypatch.setattr(frame_type, name, lambda frame, run=action: plans.append(plan_of(frame)) or run(frame))
+    plans.append(plan_of(query(spark, sample_dir)))
+    below_the_search = [plan.rpartition("least(")[2].partition("FileScan")[0] for plan in plans if "least(" in plan]
+    assert below_the_search and "Exchange" not in "".join(below_the_search)
+
+
 def test_a_draw_per_group_is_cut_down_before_its_shuffle(spark, sample_dir):
     plan = plan_of(draw_per_group(read_table(spark, sample_dir, "incidents"), "area", "incident_id", 50))
     assert re.search(r"hashpartitioning\(area.*\n.*WindowGroupLimit.*Partial", plan)
