@@ -92,7 +92,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _groups_of_sets(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each set that is not alone, its number of rows and its group: ``set_digest, size, keeper, component_size``."""
+    """For each set that is not alone, its rows and its group: ``set_digest, size, keeper, component_size``."""
     grouped = scratch.store(
         members.join(components.toDF("member", "component"), "member", "left")
         .where("size > 1 OR component IS NOT NULL")

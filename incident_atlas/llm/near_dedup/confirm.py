@@ -29,6 +29,7 @@ BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 2**19
 _COLUMNS_AT_ONCE = 2048
 _TASK = ("circle", "block", "stray_block")
+_OWN_BLOCK, _ALL_BLOCKS = "array(pmod(xxhash64(member), blocks))", "sequence(0, blocks - 1)"
 
 
 def confirmed_links(
@@ -48,29 +49,36 @@ def confirmed_links(
         )
     )
     seated = join_groups(seats, circles, "circle", spread_by="member")
-    own_block, all_blocks = "array(pmod(xxhash64(member), blocks))", "sequence(0, blocks - 1)"
-
-    def dealt(rows: DataFrame, blocks: str, stray_blocks: str, asks: str) -> DataFrame:
-        rows = rows.withColumn("block", F.expr(f"explode({blocks})"))
-        rows = rows.withColumn("stray_block", F.expr(f"explode({stray_blocks})"))
-        return rows.selectExpr(*_TASK, "member", "anchor", "blocks", f"{asks} AS asks", "data")
 
     def compared(tasks: DataFrame) -> DataFrame:
         compare = partial(_compare_tasks, width=width, threshold=threshold)
         ordered = tasks.repartition(*_TASK).sortWithinPartitions(*_TASK, "member")
         return ordered.mapInArrow(compare, "circle BIGINT, member BIGINT, root BIGINT, stray BOOLEAN")
 
-    results = scratch.store(compared(dealt(seated, f"if(member = anchor, {all_blocks}, {own_block})", "array(0L)", "true")))
+    in_blocks = _dealt(seated, f"if(member = anchor, {_ALL_BLOCKS}, {_OWN_BLOCK})", "array(0L)", asks=True)
+    results = scratch.store(compared(in_blocks))
     if not results.where("stray").isEmpty():
         strays = scratch.store(seated.join(results.where("stray"), ["circle", "member"], "semi"))
-        open_circles = scratch.store(strays.groupBy("circle", "size").agg(F.expr(f"{_blocks_needed()} AS parts")))
-        in_open_circles = partial(join_groups, groups=open_circles, on="circle", spread_by="member")
-        asking = dealt(in_open_circles(strays.drop("size")), all_blocks, "array(pmod(hash(member), parts))", "true")
-        asked = dealt(in_open_circles(seated.where("blocks > 1").drop("size")), own_block, "sequence(0, parts - 1)", "false")
-        results = results.unionByName(compared(asking.unionByName(asked)))
+        results = results.unionByName(compared(_strays_with_blocks(strays, seated, scratch)))
     return results.where("member != root").selectExpr("root AS a", "member AS b")
 
 
+def _strays_with_blocks(strays: DataFrame, seated: DataFrame, scratch: Scratch) -> DataFrame:
+    """A task for each block of a circle's strays together with each block of the whole circle."""
+    circles = scratch.store(strays.groupBy("circle", "size").agg(F.expr(f"{_blocks_needed()} AS stray_blocks")))
+    asking, asked = (join_groups(rows.drop("size"), circles, "circle", spread_by="member") for rows in (strays, seated))
+    return _dealt(asking, _ALL_BLOCKS, "array(pmod(hash(member), stray_blocks))", asks=True).unionByName(
+        _dealt(asked, _OWN_BLOCK, "sequence(0, stray_blocks - 1)", asks=False)
+    )
+
+
+def _dealt(rows: DataFrame, blocks: str, stray_blocks: str, asks: bool) -> DataFrame:
+    """Each row once for every task that the two arrays name."""
+    rows = rows.withColumn("block", F.expr(f"explode({blocks})"))
+    rows = rows.withColumn("stray_block", F.expr(f"explode({stray_blocks})"))
+    return rows.select(*_TASK, "member", "anchor", "blocks", F.lit(asks).alias("asks"), "data")
+
+
 def _circles(stars: DataFrame, scratch: Scratch) -> DataFrame:
     """Merge each star into the smallest one that holds its hub. Unlike a closure, this cannot run along a chain."""
     smallest_hubs = stars.groupBy("member").agg(F.min("hub").alias("circle")).withColumnRenamed("member", "hub")

@@ -11,8 +11,8 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX, _BPE = 3, 24, 2
 _CHARACTER_MAP, _ADD_DUMMY_SPACE, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 # Later fields of a protocol buffer override earlier ones: after a model, these switch all its normalisation off.
-_NOTHING = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_DUMMY_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0, _ESCAPE_SPACES << 3, 0])
-WITHOUT_NORMALISATION = bytes([_NORMALIZER_SPEC << 3 | 2, len(_NOTHING)]) + _NOTHING
+_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_DUMMY_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0, _ESCAPE_SPACES << 3, 0])
+WITHOUT_NORMALISATION = bytes([_NORMALIZER_SPEC << 3 | 2, len(_OFF)]) + _OFF
 
 
 @dataclass(frozen=True)

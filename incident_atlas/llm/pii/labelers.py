@@ -1,4 +1,4 @@
-"""Weak labelers. Each looks at one aspect of a candidate and votes 1 (personal), -1 (not personal) or 0 (no opinion)."""
+"""Weak labelers. Each judges one aspect of a candidate and votes 1 (personal), -1 (not personal) or 0 (no opinion)."""
 
 import re
 from typing import NamedTuple
@@ -77,7 +77,9 @@ def valid_number(mention: Mention) -> int:
         case "ip":
             valid = is_address(mention.value)
         case "card":
-            valid = passes_luhn(digits_of(mention.value))
+            # Only the issuers whose numbers start with 3 or 4 have any of fewer than 16 digits.
+            number = digits_of(mention.value)
+            valid = passes_luhn(number) and (len(number) >= 16 or number[0] in "34")
         case "phone":
             return 0 if 8 <= len(digits_of(mention.value)) <= 15 else -1
         case "iban":
@@ -91,7 +93,8 @@ def valid_number(mention: Mention) -> int:
 
 
 def part_of_longer_token(mention: Mention) -> int:
-    return -int(bool(re.search(r"(\w|[0-9][.,-]|/)\Z", mention.before[-2:]) or re.match(r"\w|[.,-][0-9]", mention.after)))
+    glued = re.search(r"(\w|[0-9][.,-]|/)\Z", mention.before[-2:]) or re.match(r"\w|[.,-][0-9]", mention.after)
+    return -1 if glued else 0
 
 
 def known_value(mention: Mention) -> int:

@@ -57,7 +57,8 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     for step in range(1, TRAINING_STEPS + 1):
         (accepted_p, slope_p), (accepted_u, slope_u) = acceptance(positives, weights), acceptance(unlabelled, weights)
         on_negatives = slope_u - prior * slope_p
-        slope = decay * weights + (on_negatives - prior * slope_p if accepted_u >= prior * accepted_p else -on_negatives)
+        overfitted = accepted_u < prior * accepted_p
+        slope = decay * weights + (-on_negatives if overfitted else on_negatives - prior * slope_p)
         momentum = _MOMENTUM * momentum + (1 - _MOMENTUM) * slope
         scale = _SCALE_MOMENTUM * scale + (1 - _SCALE_MOMENTUM) * slope**2
         spread = np.sqrt(scale / (1 - _SCALE_MOMENTUM**step)) + 1e-8

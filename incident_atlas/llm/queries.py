@@ -13,11 +13,11 @@ from incident_atlas.llm.near_dedup import Similarity, find_near_copies
 from incident_atlas.llm.pii import find_personal_data
 from incident_atlas.llm.pii.candidates import BASE_KINDS
 from incident_atlas.llm.quality_classifier import score_quality
-from incident_atlas.llm.quality_rules import COUNTS, judge_quality
+from incident_atlas.llm.quality_rules import judge_quality
 from incident_atlas.llm.sharding import even_tree, shard_documents, shard_of
 from incident_atlas.llm.substring_dedup import remove_repeats
 from incident_atlas.llm.warc import read_archives, write_archives
-from incident_atlas.session import scratch_folder
+from incident_atlas.session import output_folder
 from incident_atlas.sources.tables import read_table
 
 SHARDS = 40
@@ -65,7 +65,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among ``SHARDS`` shards, chosen by its id, and its shard if there were one more."""
+    """Each document's shard and slot among ``SHARDS``, chosen by its id, and its shard if there were one more."""
     index = shard_documents(_documents(spark, data_dir), even_tree(SHARDS))
     grown = shard_of(even_tree(SHARDS + 1)).alias("grown_shard")
     return index.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
@@ -73,9 +73,10 @@ def shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages to WARC archives in ``out_dir``, or else in the shared folder, and list what is read back."""
-    out_dir = out_dir or scratch_folder(spark, "archives")
+    out_dir = output_folder(spark, out_dir, "archives")
     write_archives(read_table(spark, data_dir, "pages"), out_dir)
-    return read_archives(spark, out_dir).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = read_archives(spark, out_dir)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether the rules of its language and source keep it, and the rules that it breaks."""
     verdicts = judge_quality(_documents(spark, data_dir, "lang", "source"))
-    return verdicts.selectExpr("doc_id", *COUNTS, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
+    return verdicts.drop("row_key").withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def shard_documents(docs: DataFrame, tree: Sequence[Node], key: str = "doc_id",
 
 
 def _levels(tree: Sequence[Node]) -> list[list[list[dict]]]:
-    """For each level, the children of each parent. ``next`` is a child's place among the parents below, or its shard."""
+    """For each level, the children of each parent. ``next`` is its place among the parents below, or its shard."""
     levels, families = [], [("", tree)]
     while families:
         level, below = [], []

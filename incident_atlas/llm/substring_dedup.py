@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         long_texts = texts.where(f"length(data) >= {min_bytes}").selectExpr("key", "1L AS weight", "data")
         repeats = stored(_repeats(long_texts, min_bytes, max(1, min_bytes * 3 // 4), scratch))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes BIGINT, spans {_SPANS}, kept_bytes BINARY"
+    schema = f"{docs.select('doc_id').schema.toDDL()}, n_bytes BIGINT, spans {_SPANS}, kept_bytes BINARY"
     return texts.join(repeats, "key", "left").select("doc_id", "data", "spans").mapInArrow(_cut_out, schema)
 
 
@@ -94,7 +94,8 @@ def _repeats(texts: DataFrame, window: int, choices: int, scratch: Scratch) -> D
         found = scratch.store(_search_shards(pieces, window))
     else:
         pieces = scratch.store(pieces)
-        finer = _repeats(pieces.where("crowded").select("key", "weight", "data"), window, max(1, choices // 12), scratch)
+        crowd = pieces.where("crowded").select("key", "weight", "data")
+        finer = _repeats(crowd, window, max(1, choices // 12), scratch)
         found = scratch.store(_search_shards(pieces.where("NOT crowded"), window).unionByName(finer))
 
     return (
@@ -175,7 +176,7 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> I
 
 
 def _anchored_runs(data: bytes, offset: int, limits: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, ...]:
-    """Cut the next windows into runs that have one anchor, at most ``choices`` windows, and none of the ``limits`` inside.
+    """Cut the next windows into runs of at most ``choices`` that have one anchor and cross none of the ``limits``.
 
     Returns each run's start, its length in bytes, its anchor, and whether that occurs again nearby.
     """

@@ -25,7 +25,8 @@ def test_every_source_gets_its_exact_budget_whatever_the_layout(spark):
         taken[row.source] += row.taken
         epochs = row.target / row.source_size if row.source_size else 0
         assert int(epochs) * row.size <= row.taken <= min(2, int(epochs) + 1) * row.size
-    assert counted([(row.doc_id, row.size) for row in plan]) == counted([(r[0], len(brute_force.words(r[1]))) for r in ROWS])
+    sizes = [(doc_id, len(brute_force.words(text))) for doc_id, text, *_ in ROWS]
+    assert counted([(row.doc_id, row.size) for row in plan]) == counted(sizes)
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert taken == pytest.approx(targets, abs=0.5)
     assert max(Counter(row.source for row in plan if row.size and row.taken % row.size).values()) == 1

@@ -49,7 +49,8 @@ def test_long_runs_are_searched_in_linear_time(unit):
 def test_reliabilities_are_recovered_without_labels():
     chance, true_shares = np.random.default_rng(1), np.array([0.95, 0.9, 0.75, 0.6, 0.55])
     truth = chance.choice([-1, 1], (30_000, 1))
-    votes = np.where(chance.random((len(truth), 5)) < true_shares, truth, -truth) * (chance.random((len(truth), 5)) < 0.6)
+    luck, silence = chance.random((2, len(truth), 5))
+    votes = np.where(luck < true_shares, truth, -truth) * (silence < 0.6)
     assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(true_shares, abs=0.02)
 
 

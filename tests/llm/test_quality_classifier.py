@@ -27,7 +27,8 @@ def test_prior_and_boundary_are_learned_without_negatives(prior):
     unlabelled = np.column_stack([np.ones(6000), chance.normal(size=(6000, 3)) + np.where(truth, 1.3, -1.3)[:, None]])
     positives = np.column_stack([np.ones(2000), chance.normal(size=(2000, 3)) + 1.3])
     ranking = pu_learning.fit_ranking(positives, unlabelled)
-    estimate = pu_learning.estimate_prior(*(np.histogram(-x @ ranking, 400, (-20, 20))[0] for x in (positives, unlabelled)))
+    histograms = (np.histogram(-examples @ ranking, 400, (-20, 20))[0] for examples in (positives, unlabelled))
+    estimate = pu_learning.estimate_prior(*histograms)
     weights = pu_learning.fit_non_negative(positives, unlabelled, estimate)
     assert estimate == pytest.approx(prior, abs=0.04)
     assert np.mean((unlabelled @ weights > 0) == truth) > 0.97

@@ -39,10 +39,8 @@ def test_limits_adapt_to_the_source_and_small_sources_borrow_them(spark):
 def test_merged_sketches_give_the_quartiles_of_all_values(spark):
     values = np.concatenate([np.zeros(500), np.random.default_rng(1).lognormal(0, 3, 4500)])
     signals = [quality_rules.Signal("x", "x", 0.0)]
-    one, other = (
-        quality_rules.sketch(spark.createDataFrame([(name, x) for x in part.tolist()], "cohort STRING, x DOUBLE"), signals)
-        for name, part in (("one", values[:1000]), ("other", values[1000:]))
-    )
+    measured = spark.createDataFrame(enumerate(values.tolist()), "id LONG, x DOUBLE").selectExpr("*", "id % 3 cohort")
+    one, other = (quality_rules.sketch(measured.where(part), signals) for part in ("id < 1000", "id >= 1000"))
     [merged] = quality_rules.quartiles(one.union(other), "true").collect()
     exact = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
     assert merged.n == 5000 and [merged.lower, merged.upper] == pytest.approx(exact, rel=quality_rules.RELATIVE_ERROR)

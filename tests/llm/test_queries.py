@@ -64,7 +64,8 @@ def test_personal_data(spark, sample_dir, rows):
     for doc_id, text, *_ in rows:
         base = brute_force.base_spans(text)
         listed, kinds = [":".join(map(str, span)) for span in base], Counter(span[0] for span in base)
-        assert found[doc_id][1:6] == (kinds["email"], kinds["ip"], kinds["card"], kinds["phone"], sha256(",".join(listed)))
+        assert found[doc_id][1:5] == (kinds["email"], kinds["ip"], kinds["card"], kinds["phone"])
+        assert found[doc_id].base_sha256 == sha256(",".join(listed))
         assert [span for span in found[doc_id].spans.split(",") if span and not span.startswith("secret")] == listed
 
 
@@ -86,7 +87,8 @@ def test_quality_scores(spark, sample_dir, labels):
     scores = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]) > 0.9
+    held_out = [row for row in scores if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.9
 
 
 def test_quality_verdicts(spark, sample_dir, rows, labels):
@@ -112,7 +114,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, rows, label
 
     accepted_ids = {row.doc_id for row in accepted}
     assert np.mean([(doc_id in accepted_ids) == quality for doc_id, quality in labels.items()]) > 0.95
-    assert sorted(brute_force.lower(row.text) for row in distinct) == sorted({brute_force.lower(r.text) for r in accepted})
+    texts = {brute_force.lower(row.text) for row in accepted}
+    assert sorted(brute_force.lower(row.text) for row in distinct) == sorted(texts)
     groups = brute_force.near_copies(distinct, 5)
     assert Counter(row.doc_id for row in dissimilar) == Counter(id_ for id_, _, group in groups if id_ == group)
     assert len(accepted) > len(distinct) > len(dissimilar)
@@ -121,7 +124,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, rows, label
         taken[row.source] += len(brute_force.words(row.text))
     assert taken == pytest.approx(brute_force.mix_targets(dissimilar), abs=0.5)
     library = SentencePieceProcessor(model_proto=pieces.read_model())
-    assert counted([(r.doc_id, *r.ids) for r in encoded]) == counted([(r.doc_id, *library.encode(r.text)) for r in mixed])
+    expected = [(row.doc_id, *library.encode(row.text)) for row in mixed]
+    assert counted([(row.doc_id, *row.ids) for row in encoded]) == counted(expected)
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

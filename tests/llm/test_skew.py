@@ -14,7 +14,10 @@ def skewed(spark):
 
 def test_a_hot_key_is_joined_by_all_tasks(spark):
     groups = stored(skewed(spark).groupBy("key").agg(F.expr("count(*) AS size")).where("key < 10"))
-    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
         joined = join_groups(skewed(spark), groups, "key", spread_by="id", how="left")
         rows = joined.select("size", F.spark_partition_id().alias("task")).collect()
     assert Counter(row.size for row in rows) == {10_000: 10_000, 1: 6, None: 19_994}
@@ -22,8 +25,10 @@ def test_a_hot_key_is_joined_by_all_tasks(spark):
 
 
 def test_running_totals_cross_ranges(spark):
-    ranged = stored(sorted_ranges(skewed(spark).withColumn("key", F.expr("nullif(key % 5, 0)")), "key", ["id"]))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        ranged = stored(sorted_ranges(skewed(spark).withColumn("key", F.expr("nullif(key % 5, 0)")), "key", ["id"]))
+    assert ranged.where("key IS NULL").select("range").distinct().count() > 2
     totals = Counter()
-    for row in totals_before(ranged.withColumn("range", F.expr("id DIV 999")), "key", ["id"], "value").orderBy("id").collect():
+    for row in totals_before(ranged, "key", ["id"], "value").orderBy("id").collect():
         assert row.before == totals[row.key]
         totals[row.key] += row.value

@@ -31,7 +31,8 @@ def test_round_trip_with_revisits(spark, tmp_path):
     large, small, lookalike = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     pages = [(id_, large) for id_ in (None, *range(400), 399)] + [(id_, small) for id_ in (500, 501)]
     pages += [(600, None), (601, ""), (602, lookalike), (603, prose(1, 300_000)), (None, "y" * 2000), (-7, "\x00😀")]
-    rows = [(id_, None if id_ == 600 else f"http://example.com/é {id_}\r\nX: y", html, "clash", 1) for id_, html in pages]
+    urls = {601: "http://example.com/é 601\r\nX: y", 602: "http://example.com/"}
+    rows = [(id_, urls.get(id_), html, "clash", 1) for id_, html in pages]
     folder = tmp_path / "with space"
     warc.write_archives(spark.createDataFrame(rows, PAGES).repartition(3), str(folder))
     found = warc.read_archives(spark, str(folder)).collect()
