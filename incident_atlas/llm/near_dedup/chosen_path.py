@@ -116,7 +116,7 @@ def candidate_stars(members: DataFrame, forest: Forest, scratch: Scratch) -> Dat
         return rows.join(members, "member").repartition("node").sortWithinPartitions("node", "member")
 
     while True:
-        paths = frontier.mapInArrow(forest.descend, "node BIGINT, member BIGINT")
+        paths = frontier.select("member", "signature", "nodes").mapInArrow(forest.descend, "node BIGINT, member BIGINT")
         nodes = scratch.store(
             paths.groupBy("node").agg(*exprs("count(*) AS size", "min(member) AS hub")).where("size > 1")
         )

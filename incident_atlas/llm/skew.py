@@ -1,10 +1,14 @@
 """Joins and running totals that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incident_atlas.functions.sql import literal
+
 # A key is hot if it holds more than one part in MAX_HOT_KEYS of the rows, so there are fewer than that many.
 MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_SALT = 256
@@ -16,20 +20,27 @@ def join_groups(
     """Join ``rows`` to a stored table of ``groups``, whose column ``size`` says how many rows bear each key.
 
     The rows of a hot key are dealt over as many tasks as their number calls for, by a hash of the expression
-    ``spread_by``. Only the bounded list of hot keys is broadcast.
+    ``spread_by``. The key must have the same type on both sides.
     """
+    salts = _salts(groups, f"xxhash64({on})", size)
+    salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    copies = groups.withColumn("salts", F.expr(salts)).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    return salted.join(copies, [on, "salt"], how).drop("salt", "salts")
+
+
+def _salts(groups: DataFrame, key_hash: str, size: str) -> str:
+    """SQL for a key's number of salts: a power of four for the bounded list of hot keys, and 1 for all others."""
     total, largest = groups.selectExpr(f"coalesce(sum({size}), 0)", f"coalesce(max({size}), 0)").first()
     rows_per_salt = max(MIN_ROWS_PER_SALT, total // MAX_HOT_KEYS)
     if largest <= rows_per_salt:
-        return rows.join(groups, on, how)
-
-    salts = f"({size} - 1) DIV {rows_per_salt} + 1"
-    hot_keys = groups.where(f"{size} > {rows_per_salt}").selectExpr(on, f"{salts} AS salts")
-    salted = rows.join(F.broadcast(hot_keys), on, "left").withColumn(
-        "salt", F.expr(f"pmod(xxhash64({spread_by}), coalesce(salts, 1))")
+        return "1"
+    salts = f"int(pow(4, ceil(log(4, {size} / {rows_per_salt}))))"
+    hot = sorted(groups.where(f"{size} > {rows_per_salt}").selectExpr(salts, key_hash).collect())
+    cases = (
+        f"WHEN {key_hash} IN ({', '.join(literal(key) for _, key in keys)}) THEN {count}"
+        for count, keys in groupby(hot, itemgetter(0))
     )
-    copies = groups.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return salted.join(copies, [on, "salt"], how).drop("salt", "salts")
+    return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
 def sorted_ranges(rows: DataFrame, group: str, order: Sequence[str | Column]) -> DataFrame:
