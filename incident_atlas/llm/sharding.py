@@ -14,14 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.functions.draws import DEFAULT_SEED, uniform_sql
-from incident_atlas.functions.sql import literal, quoted
+from incident_atlas.functions.draws import DEFAULT_SEED, draw_key, uniform_sql
+from incident_atlas.functions.sql import exprs, literal, quoted
 from incident_atlas.llm.skew import sorted_ranges, totals_before
 from incident_atlas.llm.texts import TEXT_BYTES
+from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.scratch import Scratch, stored
 
 # What a record takes in a shard file beside its text: a length and two checksums.
 FRAME_BYTES = 16
+_SLOT_ORDER = ("draw", "doc_id", "size", "text_crc32")
 _LEVEL_TYPE = "ARRAY<ARRAY<STRUCT<path: STRING, weight: DOUBLE, next: INT>>>"
 
 
@@ -73,18 +75,35 @@ def shard_documents(docs: DataFrame, tree: Sequence[Node], key: str = "doc_id",
     in each shard, in a repeatable random order, and are counted by many tasks per shard. Repeated rows get a slot each.
     To keep a group together, such as equal texts, pass a column that names it as ``key``. An empty table gives no rows.
     """
-    order = ["draw", "doc_id", "size", "text_crc32", "number"]
+    order = [*_SLOT_ORDER, "number"]
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.store(
-            docs.select("doc_id", F.expr(f"{TEXT_BYTES} AS data"), shard_of(tree, key, seed).alias("shard"))
-            .selectExpr("doc_id", f"length(data) + {FRAME_BYTES}L AS size", "crc32(data) AS text_crc32", "shard")
-            .selectExpr("*", f"xxhash64({seed}, doc_id, text_crc32) AS draw", "monotonically_increasing_id() AS number")
-        )
+        placed = _placed(docs, tree, key, seed).drop("document")
+        rows = scratch.store(placed.withColumn("number", F.monotonically_increasing_id()))
         ranged = stored(sorted_ranges(rows, "shard", order))
     slots = totals_before(ranged, "shard", order, "1L")
     return slots.selectExpr("doc_id", "size", "text_crc32", "shard", "before AS slot")
 
 
+def write_shards(
+    docs: DataFrame, tree: Sequence[Node], path: str, key: str = "doc_id", seed: int = DEFAULT_SEED
+) -> None:
+    """Write the documents as Parquet to ``shard=<n>`` in the new folder ``path``, where ``shard_documents`` lists them.
+
+    A large shard is written by many tasks; its files, in order of their names, hold its rows in order of their slots.
+    A column that is already named ``shard`` gives way to the new one.
+    """
+    in_order = _placed(docs, tree, key, seed).orderBy("shard", *_SLOT_ORDER)
+    rows = in_order.select("shard", F.col("document").dropFields("shard").alias("row")).select("shard", "row.*")
+    with Folder(docs.sparkSession, path).publishing() as draft:
+        rows.write.partitionBy("shard").parquet(draft.path)
+
+
+def _placed(docs: DataFrame, tree: Sequence[Node], key: str, seed: int) -> DataFrame:
+    columns = exprs(f"length({TEXT_BYTES}) + {FRAME_BYTES}L AS size", f"crc32({TEXT_BYTES}) AS text_crc32")
+    placed = docs.select("doc_id", *columns, shard_of(tree, key, seed).alias("shard"), F.struct("*").alias("document"))
+    return placed.withColumn("draw", draw_key(seed, "doc_id", "text_crc32"))
+
+
 def _levels(tree: Sequence[Node]) -> list[list[list[dict]]]:
     """For each level, the children of each parent. ``next`` is its place among the parents below, or its shard."""
     levels, families = [], [("", tree)]

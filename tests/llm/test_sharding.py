@@ -1,9 +1,11 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from incident_atlas.llm.sharding import Node, even_tree, shard_documents, shard_of
+from incident_atlas.llm.sharding import Node, even_tree, shard_documents, shard_of, write_shards
+from incident_atlas.session import setting
 from tests.llm.made_up import counted, documents, numbered, odd_rows
 
 KEYS = 100_000
@@ -49,6 +51,19 @@ def test_index_has_gapless_slots_and_ignores_the_layout(spark):
     assert counted(shard_documents(documents(spark, rows[::-1], partitions=5), even_tree(4))) == counted(index)
 
 
+def test_written_shards_hold_the_rows_at_their_slots(spark, tmp_path):
+    docs, tree = documents(spark, numbered(map(str, range(300))) + odd_rows()), even_tree(3)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        write_shards(docs, tree, str(tmp_path / "shards"))
+    written = []
+    for shard in range(3):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) > 1 and list(rows[0]) == docs.drop("shard").columns
+        written += [(row["doc_id"], zlib.crc32((row["text"] or "").encode()), shard, n) for n, row in enumerate(rows)]
+    assert counted(written) == counted(shard_documents(docs, tree).drop("size"))
+
+
 def test_empty_table(spark):
     assert shard_documents(documents(spark, []), even_tree(4)).count() == 0
 
