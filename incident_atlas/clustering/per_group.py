@@ -5,8 +5,9 @@ models that are still moving and aggregates before it shuffles, so a group may b
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -94,17 +95,27 @@ def _starts(points: DataFrame, columns: _Columns, seed: int) -> DataFrame:
 
 
 def _iterate(points: DataFrame, moving: DataFrame, columns: _Columns, stop: StopRule) -> Iterator[DataFrame]:
-    """After each pass, yield the models that have stopped."""
-    n_moving, row_bytes = moving.count(), 8 * (len(columns.model) + 4)
-    for pass_no in range(1, stop.max_passes + 1):
-        models = moving.select("group_id", "passes", *columns.model)
-        met = lookup(points, models, ["group_id"], table_bytes=n_moving * row_bytes, spread_by="key", how="inner")
-        moved = checkpointed(_one_pass(met, columns))
-        stopped = f"shift <= {literal(stop.tolerance)}" if pass_no < stop.max_passes else "true"
-        yield moved.where(stopped)
-        moving = moved.where(f"NOT ({stopped})")
-        if not (n_moving := moving.count()):
-            return
+    """After each pass, yield the models that have stopped. Their points are left behind once they are most of all."""
+    n_moving, n_scanned, row_bytes = moving.count(), None, 8 * (len(columns.model) + 4)
+    with ExitStack() as caches:
+        shrink = False
+        for pass_no in range(1, stop.max_passes + 1):
+            models = moving.select("group_id", "passes", *columns.model)
+            join = partial(lookup, on=["group_id"], table_bytes=n_moving * row_bytes, spread_by="key", how="inner")
+            if shrink:
+                points = caches.enter_context(cached(join(points, moving.select("group_id"))))
+            moved = checkpointed(_one_pass(join(points, models), columns))
+            stopped = f"shift <= {literal(stop.tolerance)}" if pass_no < stop.max_passes else "true"
+            yield moved.where(stopped)
+
+            moving = moved.where(f"NOT ({stopped})")
+            n_moving, n_needed, n_met = moved.selectExpr(
+                f"count_if(NOT ({stopped}))", f"sum(if({stopped}, 0, n_group))", "sum(n_group)"
+            ).first()
+            if not n_moving:
+                return
+            n_scanned = n_met if shrink or pass_no == 1 else n_scanned
+            shrink = 4 * n_needed < n_scanned
 
 
 def _one_pass(met: DataFrame, columns: _Columns) -> DataFrame:

@@ -12,7 +12,7 @@ from incident_atlas.clustering.assignment import assign_nearest
 from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Fit, Pass, Points, StopRule, lloyd
 from incident_atlas.functions.sql import exprs, literal, quoted
-from incident_atlas.operators.frames import pinned
+from incident_atlas.sources.scratch import Scratch
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,13 +101,14 @@ def lloyd_by_period(
 ) -> Iterator[tuple[date, Fit]]:
     """Fit the points of each value of the date column ``period``, oldest first, from the previous result.
 
-    Ids keep their meaning from one period to the next. The cache is sorted by period, so a pass skips the cached
-    batches of all other periods. Periods are compared as text, which unlike a date is not compiled into the code.
+    Ids keep their meaning from one period to the next. The points are stored by period and cached one period at a time,
+    so a pass launches no task for the others.
     """
-    ordered = points.frame.withColumn("_period", F.col(period).cast("string")).sortWithinPartitions("_period")
-    with pinned(ordered) as named:
-        for day, name in sorted(named.select(period, "_period").dropna().distinct().collect()):
-            fit = lloyd(replace(points, frame=named.where(f"_period = {literal(name)}")), start, stop)
+    with Scratch(points.frame.sparkSession) as scratch:
+        table = scratch.store(points.frame.where(F.isnotnull(period)), partition_by=[period])
+        for (day,) in sorted(table.select(period).distinct().collect()):
+            with replace(points, frame=table.where(F.col(period) == day).drop(period)).cached() as own:
+                fit = lloyd(own, start, stop)
             yield day, fit
             start = fit.centroids
 

@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder. They cut lineage, outlive executors and tell the planner their size."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,10 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release(*self._paths)
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a frame to a new folder now and read it back."""
         path = scratch_folder(self._spark, "scratch")
-        table = _write_and_read(frame, path)
+        table = _write_and_read(frame, path, partition_by)
         self._paths[table] = path
         return table
 
@@ -41,7 +42,7 @@ class Scratch:
             remove_own_folder(self._spark, self._paths.pop(table))
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def _write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     with setting(frame.sparkSession, *_DROP_SHUFFLES):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
