@@ -24,7 +24,8 @@ _MARKER = re.compile(
 )
 _UNREADABLE = re.compile(r"(^|/)[_.]|:")
 _COMPRESSED = re.compile(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.IGNORECASE)
-_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Options under which local files have no checksum file beside them.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class DeliveredFile(NamedTuple):
@@ -75,7 +76,7 @@ class Delivery:
             table, _, link = alias.removeprefix("viewfs://").partition("/")
             reader.option(f"fs.viewfs.mounttable.{table}.link./{link}", quote(file.path, safe="/:@"))
         if mounts:
-            reader.options(**_WITHOUT_CHECKSUMS)
+            reader.options(**WITHOUT_CHECKSUMS)
         return reader.load([*self.patterns, *mounts])
 
     def with_names(self, rows: DataFrame, path_column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Delivered text files as rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from incident_atlas.functions.sql import exprs
 from incident_atlas.operators.frames import checkpointed, small_frame
@@ -39,8 +40,9 @@ def read_lines(spark: SparkSession, files: str | list[str] | Delivery) -> DataFr
     # The union with no rows hands the scan back to the caller's session.
     lines = small_frame(spark, [], scan.schema).union(scan)
     splits = lines.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n"))
-    offsets = checkpointed(_offsets(splits, delivery))
-    [offset_bytes] = offsets.selectExpr(f"coalesce(sum({_OFFSET_BYTES} + octet_length(file_name)), 0)").first()
+    measured, size = Observation(), F.expr(f"sum({_OFFSET_BYTES} + octet_length(file_name)) AS bytes")
+    offsets = checkpointed(_offsets(splits, delivery).observe(measured, size))
+    offset_bytes = measured.get.get("bytes") or 0
     return lookup(lines, offsets, _SPLIT, table_bytes=offset_bytes, spread_by="serial").selectExpr(
         "file_name",
         "serial + coalesce(in_file, raise_error(concat(file_path, ' changed while being read'))) AS line_no",

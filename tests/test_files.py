@@ -66,6 +66,12 @@ def test_numbering_with_too_many_splits_to_broadcast(spark, delivered, monkeypat
     assert sorted(read_lines(spark, delivered[0]).collect()) == delivered[1]
 
 
+def test_a_folder_without_lines(spark, tmp_path):
+    assert read_lines(spark, str(tmp_path)).count() == 0
+    (tmp_path / "_empty.csv").touch()
+    assert read_lines(spark, str(tmp_path)).count() == 0
+
+
 def test_windows_line_ends_and_a_missing_last_one(spark, tmp_path):
     (tmp_path / "a").write_bytes(b"one\r\n\r\nthree")
     assert rows(read_lines(spark, str(tmp_path / "a")), "line_no", "line") == [(0, "one"), (1, ""), (2, "three")]
