@@ -3,7 +3,11 @@
 At each level every child of the current node draws ``ln(u) / weight``, with ``u`` a hash of the row's key and the
 child's name, and the highest draw wins (the straw buckets of Weil and others, 2006). A child wins in proportion to its
 weight, and no draw depends on a sibling. So when a weight changes, rows move only into or out of that subtree, and
-never between the others. Placement is one SQL expression: it needs no shuffle and no directory.
+never between the others.
+
+A row that reaches a shard which is not in service descends again with fresh draws. Putting a spare shard into service
+thus gives it its fair share from all the others and moves no other row. Placement is one SQL expression: it needs no
+shuffle and no directory.
 """
 
 import json
@@ -23,6 +27,8 @@ from incident_atlas.sources.scratch import Scratch, stored
 
 # What a record takes in a shard file beside its text: a length and two checksums.
 FRAME_BYTES = 16
+# A row may descend so often that the chance of never reaching a shard in service falls below this.
+_NEVER = 1e-24
 _SLOT_ORDER = ("draw", "doc_id", "size", "text_crc32")
 _LEVEL_TYPE = "ARRAY<ARRAY<STRUCT<path: STRING, weight: DOUBLE, next: INT>>>"
 
@@ -31,41 +37,44 @@ _LEVEL_TYPE = "ARRAY<ARRAY<STRUCT<path: STRING, weight: DOUBLE, next: INT>>>"
 class Node:
     """A region or rack with its ``children``, or a shard, which has none and is named by its number.
 
-    The weight counts among siblings only. Keeping a parent's weight when its children change confines all movement to
-    that parent; weight 0 drains a node.
+    The weight counts among siblings only, and 0 drains a node. A shard that is ``spare`` is not in service.
     """
 
     name: str | int
     weight: float = 1.0
     children: Sequence["Node"] = ()
+    spare: bool = False
 
 
-def even_tree(n_shards: int, regions: int = 2, racks_per_region: int = 2) -> list[Node]:
-    """Regions and racks of equal weight, with the shards 0, 1, ... dealt over the racks in turn.
+def even_tree(n_shards: int, regions: int = 4, racks_per_region: int = 4, shards_per_rack: int = 4) -> list[Node]:
+    """A tree of equal weights, its places numbered across the racks in turn. The first ``n_shards`` are in service.
 
-    One more shard joins one rack and takes rows only into itself. Shards are equally likely when the racks divide
-    their number; otherwise those of the fuller racks are a little smaller.
+    All of those are equally likely, and with one more of them rows move only into the new one.
     """
+    racks = regions * racks_per_region
+    places = racks * shards_per_rack
+    if not 1 <= n_shards <= places:
+        raise ValueError(f"this tree has room for 1 to {places} shards")
 
     def rack(number: int) -> Node:
-        shards = range(number, n_shards, regions * racks_per_region)
-        return Node(f"rack-{number}", children=[Node(shard) for shard in shards])
-
-    def region(number: int) -> Node:
-        racks = range(number, min(n_shards, regions * racks_per_region), regions)
-        return Node(f"region-{number}", children=[rack(each) for each in racks])
+        shards = [Node(shard, spare=shard >= n_shards) for shard in range(number, places, racks)]
+        return Node(f"rack-{number}", children=shards)
 
-    return [region(number) for number in range(min(n_shards, regions))]
+    return [Node(f"region-{n}", children=list(map(rack, range(n, racks, regions)))) for n in range(regions)]
 
 
 def shard_of(tree: Sequence[Node], key: str = "doc_id", seed: int = DEFAULT_SEED) -> Column:
     """The shard of each row. It depends on the column ``key`` alone: equal keys, and all null keys, share a shard."""
-    draw = f"ln({uniform_sql(seed, quoted(key), '_child.path')}) / _child.weight"
+    draw = f"ln({uniform_sql(seed, quoted(key), '_attempt', '_child.path')}) / _child.weight"
     position = "0"
     for level in _levels(tree):
         children = f"from_json({literal(json.dumps(level))}, '{_LEVEL_TYPE}')[{position}]"
         position = f"array_max(transform({children}, _child -> struct({draw} AS draw, _child.next AS next))).next"
-    return F.expr(position)
+
+    if (spare := _spare_share(tree)) == 1:
+        raise ValueError("no shard is in service")
+    attempts = math.ceil(math.log(_NEVER, spare)) if spare else 1
+    return F.expr(f"aggregate(sequence(1, {attempts}), int(NULL), (_shard, _attempt) -> coalesce(_shard, {position}))")
 
 
 def shard_documents(docs: DataFrame, tree: Sequence[Node], key: str = "doc_id", seed: int = DEFAULT_SEED) -> DataFrame:
@@ -73,7 +82,8 @@ def shard_documents(docs: DataFrame, tree: Sequence[Node], key: str = "doc_id",
 
     ``size`` is the text's UTF-8 bytes plus ``FRAME_BYTES``; a null text counts as empty. Slots run from 0 without gaps
     in each shard, in a repeatable random order, and are counted by many tasks per shard. Repeated rows get a slot each.
-    To keep a group together, such as equal texts, pass a column that names it as ``key``. An empty table gives no rows.
+    To keep a group together, such as equal texts, pass a column that names it as ``key``. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     order = [*_SLOT_ORDER, "number"]
     with Scratch(docs.sparkSession) as scratch:
@@ -104,6 +114,13 @@ def _placed(docs: DataFrame, tree: Sequence[Node], key: str, seed: int) -> DataF
     return placed.withColumn("draw", draw_key(seed, "doc_id", "text_crc32"))
 
 
+def _spare_share(nodes: Sequence[Node]) -> float:
+    """The chance that one descent from among these siblings ends at a spare shard."""
+    live = [node for node in nodes if node.weight]
+    spare = sum(node.weight * (_spare_share(node.children) if node.children else node.spare) for node in live)
+    return spare / sum(node.weight for node in live)
+
+
 def _levels(tree: Sequence[Node]) -> list[list[list[dict]]]:
     """For each level, the children of each parent. ``next`` is its place among the parents below, or its shard."""
     levels, families = [], [("", tree)]
@@ -118,7 +135,7 @@ def _levels(tree: Sequence[Node]) -> list[list[list[dict]]]:
             level.append([])
             for child in live:
                 path = f"{parent}/{child.name}"
-                target = len(below) if child.children else int(child.name)
+                target = len(below) if child.children else None if child.spare else int(child.name)
                 level[-1].append({"path": path, "weight": float(child.weight), "next": target})
                 if child.children:
                     below.append((path, child.children))

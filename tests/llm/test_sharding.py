@@ -34,11 +34,13 @@ def test_movement_stays_with_the_subtree_whose_weight_changed(spark):
     assert all(old == new or new < 3 <= old for old, new in lighter_region)
 
 
-@pytest.mark.parametrize("n_shards", [1, 2, 3, 7, 40])
-def test_one_more_shard_takes_rows_only_into_itself(spark, n_shards):
+@pytest.mark.parametrize("n_shards", [7, 40, 63])
+def test_one_more_shard_takes_its_fair_share_and_moves_no_other_row(spark, n_shards):
     found = moves(spark, even_tree(n_shards), even_tree(n_shards + 1))
     assert {old for old, _ in found} == set(range(n_shards))
     assert {new for old, new in found if old != new} == {n_shards}
+    for shard in range(n_shards + 1):
+        assert sum(n for (_, new), n in found.items() if new == shard) == pytest.approx(KEYS / (n_shards + 1), rel=0.07)
 
 
 def test_index_has_gapless_slots_and_ignores_the_layout(spark):
@@ -68,7 +70,9 @@ def test_empty_table(spark):
     assert shard_documents(documents(spark, []), even_tree(4)).count() == 0
 
 
-@pytest.mark.parametrize("tree", [[], [Node(0, -1.0)], [Node(0), Node(0)], [Node(0), Node("rack", 1.0, [Node(1)])]])
+@pytest.mark.parametrize(
+    "tree", [[], [Node(0, -1.0)], [Node(0, spare=True)], [Node(0), Node(0)], [Node(0), Node("rack", 1.0, [Node(1)])]]
+)
 def test_bad_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
         shard_of(tree)
