@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return the
-columns that they were given. Texts without words go in the first stage and repeated rows in the second; null ids,
-languages and sources are values like any other; an empty table passes through every stage as an empty table.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept, reading texts of any length
+whole. All but the last return the columns that they were given, whatever their names. Null ids, languages and sources
+are values like any other, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,42 @@ from incident_atlas.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learns from the documents which the folder's ``labels`` call good."""
+    """Drop what a classifier rejects that learns from the documents which the folder's ``labels`` call good.
+
+    Null and blank texts go. Repeated rows all stay or all go. Without any such label, every other text stays.
+    """
     return drop_low_quality(docs, trusted_ids(spark, sf_dir), MIN_QUALITY)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the one with the largest id.
+
+    A null text equals an empty one. Of repeated rows, or rows that tie for that id, exactly one stays.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of each group of texts linked by sharing 80% of their five-word shingles, keep the one with the smallest id.
+
+    Null and blank texts are linked with nothing and stay. Of other repeated or tying rows, exactly one stays.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its budget of words."""
+    """Repeat or leave out documents until every source has its budget of words.
+
+    Null and blank texts are never taken. Repeated rows each count. One text per source may be cut at the budget.
+    """
     return mix_documents(docs, **MIX)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row of the mix: ``doc_id, n_tokens, ids`` and the ``offsets`` of the pieces in its text."""
+    """For every row of the mix: ``doc_id, n_tokens, ids`` and the ``offsets`` of the pieces in its text.
+
+    A null or empty text has no ids. Repeated rows are each encoded.
+    """
     return pieces.encode(docs, pieces.read_model()).selectExpr("doc_id", "bigint(size(ids)) n_tokens", "ids", "offsets")
 
 

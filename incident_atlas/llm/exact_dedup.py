@@ -31,9 +31,9 @@ def find_copies(
 ) -> DataFrame:
     """For every row: ``doc_id, keep_id, group_size, kept, text_sha256, row_key``.
 
-    Whole texts are compared, by default after lower-casing A to Z; a null text equals an empty one. Exactly one row of
-    each group is ``kept``, also among repeated rows: that with the smallest or largest id. A null id is kept only if
-    its group has no other. An empty table gives no rows.
+    Texts of any length are compared whole, by default after lower-casing A to Z; a null text equals an empty one.
+    Exactly one row of each group is ``kept``, also where rows repeat or ids tie: that with the smallest or largest id.
+    A null id is kept only if its group has no other. Other columns only break ties. An empty table gives no rows.
     """
     if keep not in _PREFERENCES or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")

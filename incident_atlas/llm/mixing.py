@@ -33,7 +33,8 @@ def plan_mix(
 
     ``taken`` counts repeats, and adds up in each source to its target, rounded. At most one document per source is
     taken in part. A null source is a source of its own, a null or blank text has size 0, and repeated rows each count.
-    The result depends on the rows and the seed, not on their order. An empty table gives no rows.
+    Ids may be null, texts of any length are counted whole, and other columns only break ties. The result depends on
+    the rows and the seed, not on their order. An empty table gives no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in (*values, scale, max_epochs)):

@@ -43,10 +43,12 @@ class Similarity:
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id, n_shingles, component_id, component_size, kept, row_key``.
 
-    Words are split at ASCII white space from the whole text, with A to Z in lower case. A text with too few words has
-    them all as its one shingle. A null or blank text has none and is linked with nothing. ``component_id`` is the
-    smallest id that links lead to, null only if there is no other. Exactly one row that bears it is ``kept``, also
-    among repeated rows. Every link is confirmed, so no two groups merge wrongly. An empty table gives no rows.
+    Words are split at ASCII white space from the whole text, however long, with A to Z in lower case. A text with too
+    few words has them all as its one shingle. A null or blank text has none and is linked with nothing. Every link is
+    confirmed on the full sets, whose shingles are told apart by 64-bit hashes.
+
+    ``component_id`` is the smallest id that links lead to, null only if there is no other. Exactly one row that bears
+    it is ``kept``, also where rows repeat or ids tie. Other columns only break ties. An empty table gives no rows.
     """
     texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{TEXT_BYTES} AS data")
     forest = Forest.for_recall(similarity.threshold, similarity.recall, similarity.seed)

@@ -31,7 +31,8 @@ def encode(docs: DataFrame, model: bytes, *, round_trip: bool = False) -> DataFr
     The ids are those that the sentencepiece library gives for the whole text, without sampling or begin and end marks.
     Piece ``i`` came from the UTF-8 bytes ``offsets[i]`` up to ``offsets[i + 1]``. Where several pieces share one source
     character, the last has its span and the others are empty. A null or empty text has no ids and the offsets ``[0]``.
-    Repeated rows are each encoded, and an empty table gives no rows.
+    No text is too long. Repeated rows and null ids are encoded like any others, other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

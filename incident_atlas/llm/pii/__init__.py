@@ -45,7 +45,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     strict test of their kind, always stay. Other candidates are added if their ``probability`` reaches ``threshold``
     and they overlap no base or likelier span. The classifier is fitted on ``docs`` unless one is given.
 
-    A null text counts as empty and has no spans. Repeated rows each count, and an empty table gives no rows.
+    Texts of any length are searched whole; a null one counts as empty and has no spans. Repeated rows and null ids
+    count like any others, other columns are ignored, and an empty table gives no rows.
     """
     classifier = classifier or fit_classifier(docs)
 

@@ -43,9 +43,9 @@ class QualityModel:
 def score_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     """For every row: ``doc_id, score, row_key``, by a model that ``fit_quality`` learns with these options.
 
-    A score depends on the whole text and on nothing else. A null, empty or blank text scores 0. Without a trusted
-    document nothing can be learned, and every other text scores 0.5. Repeated rows get the same score each, and an
-    empty table gives no rows.
+    A score depends on the whole text, however long, and on no other column. A null, empty or blank text scores 0.
+    Without a trusted document nothing can be learned, and every other text scores 0.5. Repeated rows get the same score
+    each, a row with a null id is scored but never trusted, and an empty table gives no rows.
     """
     features = document_features(docs)
     return features.select("doc_id", fit_quality(features, trusted, **options).score().alias("score"), "row_key")

@@ -63,7 +63,8 @@ def judge_quality(
     A signal fails when it lies more than ``reach`` spreads beyond the quartiles of the document's ``lang`` and
     ``source``. A group with fewer than ``min_group`` documents that have words borrows the sketch of its language, or
     else of the corpus. A null language or source is a value like any other. A null, empty or blank text has all counts
-    0 and fails the base rule. Repeated rows each count and get the same verdict. An empty table gives no rows.
+    0 and fails the base rule. Repeated rows each count and get the same verdict, whatever their ids. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     measured = stored(measure(docs))
     with Scratch(docs.sparkSession) as scratch:

@@ -47,8 +47,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     another; all occurrences go, overlapping ones too. ``spans`` are the maximal removed runs, ends exclusive.
     ``kept_bytes`` is the rest, as binary because a run may end inside a character.
 
-    Matches never cross texts. A null text is empty. Repeated rows are copies of each other like any others, and ids
-    play no part. An empty table gives no rows.
+    Texts may be of any length, and matches never cross them. A null text is empty. Repeated rows are copies of each
+    other like any others; ids, null or not, and other columns play no part. An empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

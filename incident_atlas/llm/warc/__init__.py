@@ -34,8 +34,9 @@ def write_archives(
 
     The payload is the html in UTF-8, empty if null. Among equal payloads of at least ``min_revisit_bytes``, the page
     with the largest id is a response, and the others are revisits that refer to it. Rows that tie for that id are all
-    responses; a null id ranks lowest. A null url is written as ``about:blank``, and control characters in one are
-    percent-encoded. An empty table gives an empty folder.
+    responses; a null id ranks lowest, and repeated rows give repeated records. A null url is written as
+    ``about:blank``, and control characters in one are percent-encoded. Payloads of any length are stored whole, other
+    columns are ignored, and an empty table gives an empty folder.
 
     The folder appears only when it is whole. A task that is repeated replaces its own file, so no record is doubled.
     """

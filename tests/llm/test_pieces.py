@@ -20,27 +20,29 @@ def field(number, content):
     return bytes([number << 3 | 2, size & 0x7F | 0x80, size >> 7 & 0x7F | 0x80, size >> 14]) + content
 
 
+NFKC = field(3, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() + b"\x18\x01\x28\x01")
+SQUEEZED = NFKC + field(3, b"\x20\x01")
+# Settings to append to the model file, where they override its own.
+VARIANTS = {
+    "as it is": b"",
+    "character map": NFKC + field(3, b"\x20\x00"),
+    "squeezed spaces": SQUEEZED,
+    "space as suffix": SQUEEZED + field(2, b"\xc0\x01\x01"),
+    "no dummy space": SQUEEZED + field(3, b"\x18\x00"),
+    "user-defined piece": NFKC + field(1, field(1, "[Ａ]".encode()) + b"\x18\x04"),
+}
+# A unigram model of three pieces, made up for the test, to which most characters are unknown.
+TINY = field(1, field(1, b"<unk>") + b"\x18\x02") + b"".join(field(1, field(1, p.encode())) for p in ("▁", "a", "▁a"))
+
+
 @cache
 def tokenizers(variant):
-    """Ours and the library's, for the model with other settings appended."""
-    nfkc = field(3, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() + b"\x18\x01\x28\x01")
-    squeezing, keeping_spaces = field(3, b"\x20\x01"), field(3, b"\x20\x00")
-    changes = {
-        "as it is": b"",
-        "character map": nfkc + keeping_spaces,
-        "squeezed spaces": nfkc + squeezing,
-        "space as suffix": nfkc + squeezing + field(2, b"\xc0\x01\x01"),
-        "no dummy space": nfkc + squeezing + field(3, b"\x18\x00"),
-        "user-defined piece": nfkc + field(1, field(1, "[Ａ]".encode()) + b"\x18\x04"),
-    }
-    model = pieces.read_model() + changes[variant]
+    """Ours and the library's."""
+    model = TINY + SQUEEZED if variant == "tiny" else pieces.read_model() + VARIANTS[variant]
     return Tokenizer(model), SentencePieceProcessor(model_proto=model)
 
 
-@pytest.mark.parametrize(
-    "variant",
-    ["as it is", "character map", "squeezed spaces", "space as suffix", "no dummy space", "user-defined piece"],
-)
+@pytest.mark.parametrize("variant", [*VARIANTS, "tiny"])
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
 @given(st.one_of(TRICKY.map("".join).map(str.encode), st.text(max_size=20).map(str.encode), st.binary(max_size=8)))
 def test_ids_and_byte_spans_are_those_of_the_library(variant, data):
