@@ -5,8 +5,9 @@ circle instead of once per pair. A circle that fits into a task is compared ther
 
 A larger circle is dealt into blocks that each also get its most central member, the *anchor*. Members that are linked
 to the anchor inside their block are thereby all connected, and need no comparison across blocks. Only the others, the
-*strays*, are then compared with every block. So no link that matters is lost, and a huge group of near copies costs
-little more than reading it.
+*strays*, are then compared with every block. Where they are many, as around a common template, those are ruled out
+first that have too many shingles all of their own. So no link that matters is lost, and a huge group of near copies or
+near misses costs little more than reading it.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_atlas.functions.sql import exprs
-from incident_atlas.llm.batches import run_starts, smallest_connected, whole_groups
+from incident_atlas.llm.batches import run_starts, small_slices, smallest_connected, whole_groups
 from incident_atlas.llm.near_dedup.shingles import shingle_set
 from incident_atlas.llm.skew import join_groups
 from incident_atlas.sources.scratch import Scratch
@@ -29,6 +30,7 @@ BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 2**19
 _COLUMNS_AT_ONCE = 2048
 _TASK = ("circle", "block", "stray_block")
+_COMPARED = "circle BIGINT, member BIGINT, n_shingles BIGINT, root BIGINT, stray BOOLEAN"
 _OWN_BLOCK, _ALL_BLOCKS = "array(pmod(xxhash64(member), blocks))", "sequence(0, blocks - 1)"
 
 
@@ -43,40 +45,81 @@ def confirmed_links(
     seats = scratch.store(
         _circles(stars, scratch).join(members, "member").join(once.where("n = 1"), "row_key").drop("row_key", "n")
     )
-    circles = scratch.store(
-        seats.groupBy("circle").agg(
-            *exprs("count(*) AS size", f"{_blocks_needed()} AS blocks", "max((partners, member)).member AS anchor")
-        )
-    )
-    seated = join_groups(seats, circles, "circle", spread_by="member")
+    anchor = "max((partners, member)).member AS anchor"
+    circles = scratch.store(seats.groupBy("circle").agg(*exprs("count(*) AS size", f"{_blocks()} AS blocks", anchor)))
 
     def compared(tasks: DataFrame) -> DataFrame:
         compare = partial(_compare_tasks, width=width, threshold=threshold)
         ordered = tasks.repartition(*_TASK).sortWithinPartitions(*_TASK, "member")
-        return ordered.mapInArrow(compare, "circle BIGINT, member BIGINT, root BIGINT, stray BOOLEAN")
+        return ordered.mapInArrow(compare, _COMPARED)
 
-    in_blocks = _dealt(seated, f"if(member = anchor, {_ALL_BLOCKS}, {_OWN_BLOCK})", "array(0L)", asks=True)
-    results = scratch.store(compared(in_blocks))
-    if not results.where("stray").isEmpty():
-        strays = scratch.store(seated.join(results.where("stray"), ["circle", "member"], "semi"))
-        results = results.unionByName(compared(_strays_with_blocks(strays, seated, scratch)))
+    seated = join_groups(seats, circles, "circle", spread_by="member").withColumn("asks", F.lit(True))
+    results = scratch.store(compared(_dealt(seated, f"if(member = anchor, {_ALL_BLOCKS}, {_OWN_BLOCK})", "array(0L)")))
+    if not (strays := results.where("stray")).isEmpty():
+        sides = scratch.store(_sides(strays, seats, circles, width, threshold, scratch))
+        results = results.unionByName(compared(_block_by_block(sides, scratch)))
     return results.where("member != root").selectExpr("root AS a", "member AS b")
 
 
-def _strays_with_blocks(strays: DataFrame, seated: DataFrame, scratch: Scratch) -> DataFrame:
-    """A task for each block of a circle's strays together with each block of the whole circle."""
-    circles = scratch.store(strays.groupBy("circle", "size").agg(F.expr(f"{_blocks_needed()} AS stray_blocks")))
-    asking, asked = (join_groups(rows.drop("size"), circles, "circle", spread_by="member") for rows in (strays, seated))
-    return _dealt(asking, _ALL_BLOCKS, "array(pmod(hash(member), stray_blocks))", asks=True).unionByName(
-        _dealt(asked, _OWN_BLOCK, "sequence(0, stray_blocks - 1)", asks=False)
+def _sides(
+    strays: DataFrame, seats: DataFrame, circles: DataFrame, width: int, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Split each circle that has strays into two, in which the rows that ``asks`` marks must meet all the others.
+
+    A linked set has at least the ``threshold`` of its shingles in common with others, and the smaller of a pair even
+    ``2 threshold / (1 + threshold)``. A stray that could be the smaller meets everyone, and any other only those.
+    """
+    stray_blocks = strays.groupBy("circle").agg(F.expr(f"{_blocks()} AS stray_blocks"))
+    unsettled = scratch.store(circles.join(stray_blocks, "circle"))
+    rows = join_groups(seats, unsettled, "circle", spread_by="member")
+    shared, part, whole = "(n_shingles - coalesce(n_own, 0))", threshold.numerator, threshold.denominator
+    places = "if(stray, (int(smaller), true), NULL), (1, false), if(smaller, (0, false), NULL)"
+    return (
+        rows.join(strays.select("circle", "member", "stray"), ["circle", "member"], "left")
+        .join(_own_shingles(rows.where("stray_blocks > 1"), width), ["circle", "member"], "left")
+        .where(f"{shared} * {whole} >= n_shingles * {part}")
+        .withColumn("smaller", F.expr(f"{shared} * {whole + part} >= n_shingles * {2 * part}"))
+        .selectExpr("*", f"inline(array_compact(array({places}))) AS (half, asks)")
+        .selectExpr("2 * circle + half AS circle", "member", "n_shingles", "anchor", "asks", "data")
+    )
+
+
+def _own_shingles(rows: DataFrame, width: int) -> DataFrame:
+    """``circle, member, n_own``: how many of a member's shingles no other in its circle has."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            sets = [shingle_set(data, width) for data in batch["data"].to_pylist()]
+            holders = batch.drop_columns("data").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            yield holders.append_column("shingle", np.concatenate(sets).view(np.int64))
+
+    return (
+        rows.select("circle", "member", "data")
+        .mapInArrow(list_shingles, "circle BIGINT, member BIGINT, shingle BIGINT")
+        .groupBy("circle", "shingle")
+        .agg(*exprs("count(*) AS holders", "min(member) AS member"))
+        .where("holders = 1")
+        .groupBy("circle", "member")
+        .agg(F.expr("count(*) AS n_own"))
+    )
+
+
+def _block_by_block(sides: DataFrame, scratch: Scratch) -> DataFrame:
+    """A task for each block of the rows that ask together with each block of the others."""
+    counts = exprs("count(*) AS size", f"{_blocks('asks')} AS stray_blocks", f"{_blocks('NOT asks')} AS blocks")
+    circles = scratch.store(sides.groupBy("circle").agg(*counts).where("stray_blocks > 0 AND blocks > 0"))
+    return _dealt(
+        join_groups(sides, circles, "circle", spread_by="member"),
+        f"if(asks, {_ALL_BLOCKS}, {_OWN_BLOCK})",
+        "if(asks, array(pmod(hash(member), stray_blocks)), sequence(0, stray_blocks - 1))",
     )
 
 
-def _dealt(rows: DataFrame, blocks: str, stray_blocks: str, asks: bool) -> DataFrame:
+def _dealt(rows: DataFrame, blocks: str, stray_blocks: str) -> DataFrame:
     """Each row once for every task that the two arrays name."""
     rows = rows.withColumn("block", F.expr(f"explode({blocks})"))
     rows = rows.withColumn("stray_block", F.expr(f"explode({stray_blocks})"))
-    return rows.select(*_TASK, "member", "anchor", "blocks", F.lit(asks).alias("asks"), "data")
+    return rows.select(*_TASK, "member", "anchor", "blocks", "asks", "data")
 
 
 def _circles(stars: DataFrame, scratch: Scratch) -> DataFrame:
@@ -87,8 +130,10 @@ def _circles(stars: DataFrame, scratch: Scratch) -> DataFrame:
     return merged.groupBy("circle", "member").agg(F.sum("partners").alias("partners"))
 
 
-def _blocks_needed() -> str:
-    return f"least(count(*), ceil(greatest(count(*) / {BLOCK_MEMBERS}, sum(n_shingles) / {BLOCK_SHINGLES})))"
+def _blocks(counted: str = "true") -> str:
+    """The aggregate that says how many blocks the rows need which meet a condition."""
+    members, shingles = f"count_if({counted})", f"sum(if({counted}, n_shingles, 0))"
+    return f"least({members}, ceil(greatest({members} / {BLOCK_MEMBERS}, {shingles} / {BLOCK_SHINGLES})))"
 
 
 def _compare_tasks(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -108,9 +153,8 @@ def _compare_tasks(batches: Iterator[pa.RecordBatch], width: int, threshold: Fra
         roots = smallest_connected(len(tasks), *np.concatenate(links, axis=1))
         anchored = np.isin(roots, roots[members == tasks["anchor"].to_numpy()])
         stray = ~anchored & (tasks["blocks"].to_numpy() > 1)
-        yield pa.record_batch(
-            {"circle": tasks["circle"].to_numpy(), "member": members, "root": members[roots], "stray": stray}
-        )
+        found = {"member": members, "n_shingles": sizes, "root": members[roots], "stray": stray}
+        yield pa.record_batch({"circle": tasks["circle"].to_numpy()} | found)
 
 
 def _intersections(sets: list[np.ndarray], asking: np.ndarray) -> np.ndarray:

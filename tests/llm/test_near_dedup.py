@@ -45,6 +45,20 @@ def test_groups_too_large_for_a_node_or_a_task_lose_no_link(spark, monkeypatch):
     assert counted(found.select("doc_id", "n_shingles", "component_id")) == counted(brute_force.near_copies(rows, 2))
 
 
+def test_a_crowd_of_near_misses_is_not_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(confirm, "BLOCK_MEMBERS", 20)
+    sent, dealt = [], confirm._dealt
+    monkeypatch.setattr(confirm, "_dealt", lambda *args: sent.append(dealt(*args).count()) or dealt(*args))
+    template = distinct_words("t", 101)
+    # Tails of 13 words leave a similarity of 0.79. Only a common first word, or a shorter tail, makes a link.
+    tails = [distinct_words(f"own{n}x", 13 + n % 3) for n in range(600)]
+    tails += [f"own{n}x0 {distinct_words(f'other{n}x', 13)}" for n in range(1, 7)] + [distinct_words("short", 12)]
+    rows = numbered(f"{template} {tail}" for tail in tails)
+    found = find_near_copies(documents(spark, rows), Similarity(shingle_words=2))
+    assert counted(found.select("doc_id", "n_shingles", "component_id")) == counted(brute_force.near_copies(rows, 2))
+    assert len(sent) == 2 and sum(sent) < 4 * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose("original", 300)
     rows = numbered([edited(text, 1, 2), text, edited(text, 2, 40), "Too few words", "too  few\nwords", "too few"])
