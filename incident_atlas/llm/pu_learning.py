@@ -5,6 +5,8 @@ import numpy as np
 from incident_atlas.llm.logistic import fit_logistic, sigmoid
 
 TRAINING_STEPS = 400
+# The chance that the uncertainty allowed for in estimating the prior is too little.
+_DOUBT = 0.01
 _LEARNING_RATE = 0.1
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
@@ -25,7 +27,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """
     above_p, above_u = np.cumsum(positives) / positives.sum(), np.cumsum(unlabelled) / unlabelled.sum()
     above_p, above_u = above_p[above_p > 0], above_u[above_p > 0]
-    uncertainty = positives.sum() ** -0.5 + unlabelled.sum() ** -0.5
+    uncertainty = np.sqrt(np.log(4 / _DOUBT) / 2) * (positives.sum() ** -0.5 + unlabelled.sum() ** -0.5)
     best = np.argmin((above_u + uncertainty) / above_p)
     return float(np.clip(above_u[best] / above_p[best], 0.01, 1.0))
 
