@@ -12,9 +12,8 @@ from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from incident_atlas.operators.frames import small_frame
+from incident_atlas.functions.sql import literal
 from incident_atlas.sources.folders import Folder
 
 # What writers leave beside their data: commit markers, checksums and work in progress.
@@ -24,6 +23,7 @@ _MARKER = re.compile(
 )
 _UNREADABLE = re.compile(r"(^|/)[_.]|:")
 _COMPRESSED = re.compile(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.IGNORECASE)
+_MOUNTS = "viewfs://delivered-"
 # Options under which local files have no checksum file beside them.
 WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -79,25 +79,25 @@ class Delivery:
             reader.options(**WITHOUT_CHECKSUMS)
         return reader.load([*self.patterns, *mounts])
 
-    def with_names(self, rows: DataFrame, path_column: str) -> DataFrame:
-        """Add the ``file_name`` to rows that bear the path which a scan reported."""
-        paths = {file.path: file for file in self.files if not file.mounted} | self._mounts()
-        names = ({"location": path, "file_name": file.name} for path, file in paths.items())
-        location = f"url_decode(replace(replace({path_column}, ':///', ':/'), '+', '%2B'))"
-        table = small_frame(rows.sparkSession, names, "location STRING, file_name STRING")
-        return rows.withColumn("location", F.expr(location)).join(table, "location").drop("location")
+    def name_sql(self, uri: str) -> str:
+        """SQL text of the name of the file for which a scan reported this ``uri``."""
+        path = f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B'))"
+        folders = sorted({file.path.removesuffix(file.name) for file in self.files}, reverse=True)
+        any_folder = "|".join(f"^{re.escape(folder)}" for folder in folders)
+        from_alias = f"string(unhex(substring_index({uri}, '-', -1)))"
+        return f"if(startswith({uri}, '{_MOUNTS}'), {from_alias}, regexp_replace({path}, {literal(any_folder)}, ''))"
 
     def digest(self, spark: SparkSession) -> str:
         """A value that changes when a file with content comes, goes, is renamed or is written to. No file is read."""
-        files = self.with_names(self.load(spark, "binaryFile").select("_metadata.*").drop("file_name"), "file_path")
-        state = "xxhash64(file_name, file_size, file_modification_time)"
+        state = f"xxhash64({self.name_sql('file_path')}, file_size, file_modification_time)"
+        files = self.load(spark, "binaryFile").select("_metadata.*")
         return files.selectExpr(f"concat_ws(':', count(*), bit_xor({state}))").first()[0]
 
     def _mounts(self) -> dict[str, DeliveredFile]:
-        """Hadoop keeps a mount table for good, so it is named after what it holds."""
+        """The files by their aliases. Hadoop keeps a mount table for good, so it is named after what it holds."""
         mounted = [file for file in self.files if file.mounted]
-        table = hashlib.sha256(repr(mounted).encode()).hexdigest()[:32]
-        return {f"viewfs://files-{table}/{number}": file for number, file in enumerate(mounted)}
+        table = _MOUNTS + hashlib.sha256(repr(mounted).encode()).hexdigest()[:32]
+        return {f"{table}/{number}-{file.name.encode().hex()}": file for number, file in enumerate(mounted)}
 
 
 def _files_under(entry: Folder, name: str, visible: set[str]) -> Iterator[tuple[str, str]]:

@@ -56,7 +56,8 @@ def _offsets(splits: DataFrame, delivery: Delivery) -> DataFrame:
 
     One task sums them up, over no more rows than Spark itself holds in one place to schedule the scan.
     """
-    return delivery.with_names(splits, "file_path").coalesce(1).selectExpr(
+    named = splits.coalesce(1).withColumn("file_name", F.expr(delivery.name_sql("file_path")))
+    return named.selectExpr(
         *_SPLIT,
         "file_name",
         "sum(n) OVER (PARTITION BY file_name, file_path ORDER BY start) - n - first AS in_file",
