@@ -79,10 +79,12 @@ def merge_runs(rows: DataFrame, pick: str, fan_in: int) -> DataFrame:
 def _merge_level(entries: DataFrame, pick: str, runs: int, ranges: int) -> DataFrame:
     """Send each digest range of each run to a task of its own, which merges equal entries in sorted order."""
     task = f"int(run * {ranges} + shiftright(digest * {ranges}, {DIGEST_BITS}))"
+    order = ("task", "run", "digest", "proof")
     return (
         entries.withColumn("task", F.expr(task))
         .repartitionById(runs * ranges, "task")
-        .groupBy("task", "run", "digest", "proof")
+        .sortWithinPartitions(*order)
+        .groupBy(*order)
         .agg(*exprs(f"{pick}(keeper) AS keeper", "sum(size) AS size"))
         .drop("task")
     )

@@ -41,7 +41,8 @@ def signature_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def with_signatures(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """Replace the column ``data`` by a ``set_digest``, ``n_shingles`` and ``signature``."""
-    multipliers = scrambled(scrambled(np.arange(TOKENS, dtype=np.uint64)) ^ np.uint64(seed)).astype(np.uint32) | 1
+    draws = scrambled(scrambled(np.arange(TOKENS, dtype=np.uint64)) ^ np.uint64(seed % 2**64))
+    multipliers = draws.astype(np.uint32) | 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):

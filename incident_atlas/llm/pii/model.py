@@ -51,8 +51,9 @@ class SpanClassifier:
 def estimate_reliabilities(votes: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Alternate between soft labels and each labeler's agreement with them. Row ``i`` stands for ``n[i]`` candidates.
 
-    Both classes start level here, so that a vote which nobody confirms or contradicts says nothing about its labeler.
+    Both classes start level here, so a vote that nobody confirms or contradicts says nothing and is left out.
     """
+    n = n * (np.count_nonzero(votes, axis=1) > 1)
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     while True:
         personal = sigmoid(votes @ logit(reliabilities))
