@@ -13,9 +13,9 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,8 @@ def write_archives(
     ``about:blank``, and control characters in one are percent-encoded. Payloads of any length are stored whole, other
     columns are ignored, and an empty table gives an empty folder.
 
-    The folder appears only when it is whole. A task that is repeated replaces its own file, so no record is doubled.
+    The folder appears only when it is whole. Tasks write under hidden names, and only the files of the attempts that
+    Spark accepted are then given theirs, so a failed or speculative attempt neither doubles nor loses a record.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -55,8 +56,8 @@ def write_archives(
         records = join_groups(rows, repeated, "content", spread_by="record_id", how="left").selectExpr(
             "page_id", "url", "payload", "record_id", f"if({revisits}, original, NULL) AS original"
         )
-        written = records.mapInArrow(partial(_write_archive, folder=draft.path, date=date), "archive STRING")
-        written.write.format("noop").mode("append").save()
+        write = partial(_write_attempt, folder=draft.path, date=date)
+        scratch.store(records.mapInArrow(write, "attempt STRING, archive STRING")).foreach(_accept)
 
 
 def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
@@ -71,18 +72,24 @@ def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> Dat
     return files.mapInArrow(partial(_read_archives, schema=to_arrow_schema(schema), strict=strict), schema)
 
 
-def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
+def _write_attempt(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
+    """The input of an attempt that is stopped simply ends, so it cannot know whether its file is whole."""
     slices = small_slices(batches)
     if (first := next(slices, None)) is None:
         return
-    system, folder = _file_system(folder)
     attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
-    with system.open_output_stream(attempt, compression=None) as stream:
+    system, path = _file_system(attempt)
+    with system.open_output_stream(path, compression=None) as stream:
         for batch in chain([first], slices):
             stream.write(b"".join(page_record(date=date, **page) for page in batch.to_pylist()))
     archive = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-    system.move(attempt, archive)
-    yield pa.record_batch({"archive": [archive]})
+    yield pa.record_batch({"attempt": [attempt], "archive": [archive]})
+
+
+def _accept(file: Row) -> None:
+    (system, attempt), (_, archive) = map(_file_system, file)
+    if system.get_file_info(archive).type == FileType.NotFound:
+        system.move(attempt, archive)
 
 
 def _read_archives(batches: Iterator[pa.RecordBatch], schema: pa.Schema, strict: bool) -> Iterator[pa.RecordBatch]:

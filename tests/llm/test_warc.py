@@ -3,8 +3,11 @@ import hashlib
 import io
 import random
 import zlib
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from incident_atlas.llm import warc
 from incident_atlas.llm.warc import records
@@ -51,6 +54,17 @@ def test_round_trip_with_revisits(spark, tmp_path):
     assert zlib.decompressobj(31).decompress(archive[by_page[602].offset :]).endswith(f"{lookalike}\r\n\r\n".encode())
 
 
+def test_an_attempt_that_was_cut_short_leaves_no_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    page = {"page_id": 1, "url": None, "payload": b"", "record_id": bytes(16), "original": None}
+    batch = pa.RecordBatch.from_pylist([page])
+    [whole] = warc._write_attempt([batch, batch], str(tmp_path), DATE)
+    for _ in range(2):
+        warc._accept(Row(**whole.to_pylist()[0]))
+        list(warc._write_attempt([batch], str(tmp_path), DATE))
+    assert warc.read_archives(spark, str(tmp_path)).count() == 2
+
+
 def test_empty_table_and_existing_folder(spark, tmp_path):
     nothing, folder = spark.createDataFrame([], PAGES), str(tmp_path / "archives")
     warc.write_archives(nothing, folder)
