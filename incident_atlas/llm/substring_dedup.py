@@ -133,15 +133,16 @@ def _repeated_spans(pieces: list[bytes], weights: np.ndarray, window: int) -> pa
     """For each piece of a shard, the stretches that repeated windows cover."""
     data, lengths = b"".join(pieces), np.fromiter(map(len, pieces), np.int64)
     order = suffix_array(np.frombuffer(data, np.uint8))
-    new_window = permuted_lcp(data, order)[order] < window
+    new_window = (permuted_lcp(data, order) < window).take(order)
 
     # A suffix whose window would run into the next piece weighs nothing.
     stretches = np.column_stack([lengths - window + 1, np.full_like(lengths, window - 1)])
     counted = np.column_stack([np.minimum(weights, 2), np.zeros_like(weights)]).astype(np.int8)
-    weight = np.repeat(counted.ravel(), stretches.ravel())[order]
-    inside = np.flatnonzero(weight)
-    window_number = np.cumsum(new_window)[inside]
-    repeated = np.sort(order[inside[np.bincount(window_number, weight[inside])[window_number] > 1]])
+    weight = np.repeat(counted.ravel(), stretches.ravel()).take(order)
+    inside = np.flatnonzero(weight > 0)
+    window_number = np.cumsum(new_window, dtype=np.int32).take(inside)
+    occurs_twice = np.bincount(window_number, weight.take(inside)) > 1
+    repeated = np.sort(order.take(inside.compress(occurs_twice.take(window_number))))
 
     piece_starts = np.cumsum(lengths) - lengths
     owner = np.searchsorted(piece_starts, repeated, "right") - 1
@@ -191,7 +192,7 @@ def _anchored_runs(data: bytes, offset: int, limits: np.ndarray, window: int, ch
 
     reach = 2 * choices - 1
     nearby = sliding_window_view(np.concatenate([hashes, np.zeros(reach, np.uint64)]), reach)[starts]
-    recurs = np.count_nonzero(nearby == anchors[starts, None], axis=1) > 1
+    recurs = np.bincount(np.flatnonzero(nearby == anchors[starts, None]) // reach) > 1
     return offset + starts, np.diff(starts, append=len(anchors)) + window - 1, anchors[starts], recurs
 
 
@@ -206,7 +207,11 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
 
 
 def _joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ (left >> 29)) * np.uint64(0x9E3779B97F4A7C15) + right
+    joined = left >> 29
+    joined ^= left
+    joined *= np.uint64(0x9E3779B97F4A7C15)
+    joined += right
+    return joined
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

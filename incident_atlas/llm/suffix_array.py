@@ -1,23 +1,25 @@
 """The suffix array of one shard by induced sorting, and its permuted longest common prefixes.
 
 The methods are SA-IS (Nong, Zhang and Chan, 2009) and the irreducible values of Kärkkäinen, Manzini and Puglisi (2009),
-arranged so that NumPy does the inner loops.
+arranged so that NumPy does the inner loops. Its ``take`` and arithmetic are several times faster than masks here.
 """
 
 import numpy as np
 
-from incident_atlas.llm.batches import counting_up, run_starts
+from incident_atlas.llm.batches import run_starts
 
 _PENDING = -1
 # Fewer ready slots than this are quicker to scan one by one than with array operations.
-_SHORT_STRETCH = 96
+_SHORT_STRETCH = 48
+# More than this at once fall out of the cache.
+_LONG_STRETCH = 2**13
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in lexicographic order, for fewer than 2^31 small non-negative symbols."""
     text = np.zeros(len(symbols) + 1, np.int32)
     np.add(symbols, 1, out=text[:-1], dtype=np.int32)
-    return _sorted_suffixes(text)[1:] if len(symbols) else text[:0]
+    return _sorted_suffixes(text)[1:].copy() if len(symbols) else text[:0]
 
 
 def permuted_lcp(data: bytes, order: np.ndarray) -> np.ndarray:
@@ -27,56 +29,65 @@ def permuted_lcp(data: bytes, order: np.ndarray) -> np.ndarray:
     irreducible values are found by comparing, eight bytes at a time.
     """
     n = len(data)
-    words = np.ndarray(n + 1, "<u8", data + bytes(8), strides=1)
-    preceding = np.concatenate([[-1], np.frombuffer(data, np.uint8)], dtype=np.int16)[order]
+    words = np.ndarray(n + 1, "<u8", data + bytes(8), strides=1).copy()
+    preceding = np.concatenate([[-1], np.frombuffer(data, np.uint8)], dtype=np.int16).take(order)
     irreducible = np.flatnonzero(preceding[1:] != preceding[:-1])
-    starts = mine = order[irreducible + 1]
-    theirs = order[irreducible]
+    starts = mine = order.take(irreducible + 1).astype(np.intp)
+    theirs = order.take(irreducible).astype(np.intp)
 
     match_ends = np.arange(n, dtype=np.int32)
     while len(starts):
-        difference = words[mine] ^ words[theirs]
+        difference = words.take(mine) ^ words.take(theirs)
         equal_bytes = np.bitwise_count((difference - 1) & ~difference) >> 3
         step = np.minimum(equal_bytes, n - np.maximum(mine, theirs))
         match_ends[starts] = mine + step
         going = np.flatnonzero(step == 8)
-        starts, mine, theirs = starts[going], mine[going] + 8, theirs[going] + 8
+        starts, mine, theirs = starts.take(going), mine.take(going) + 8, theirs.take(going) + 8
     return np.maximum.accumulate(match_ends) - np.arange(n, dtype=np.int32)
 
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     """SA-IS on a text that ends in its only 0."""
+    text = text.astype(np.min_scalar_type(-2 - text.max()))
     smaller = _classify(text)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + 1
     buckets = _Buckets(text, smaller)
 
     number = np.full(len(text), -1, np.int32)
-    number[leftmost] = np.arange(len(leftmost))
-    ranked = number[buckets.induce(leftmost[_stable_order(text[leftmost])])]
-    ranked = ranked[ranked >= 0]
+    number[leftmost] = np.arange(len(leftmost), dtype=np.int32)
+    ranked = number.take(buckets.induce(leftmost.take(_stable_order(text.take(leftmost)))))
+    ranked = ranked.compress(ranked >= 0)
     names = _name_substrings(text, leftmost, ranked)
     if names[ranked[-1]] + 1 < len(leftmost):
         ranked = _sorted_suffixes(names)
-    return buckets.induce(leftmost[ranked])
+    return buckets.induce(leftmost.take(ranked))
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next (type S) rather than larger (type L). A run shares its type."""
-    starts = run_starts(text)
-    values = text[starts]
-    return np.repeat(np.append(values[:-1] < values[1:], True), np.diff(starts, append=len(text)))
+    smaller = np.append(text[:-1] < text[1:], True)
+    ties = np.flatnonzero(text[:-1] == text[1:])
+    runs = run_starts(ties - np.arange(len(ties)))
+    lengths = np.diff(runs, append=len(ties))
+    smaller[ties] = smaller[ties[runs] + lengths].repeat(lengths)
+    return smaller
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     """The reduced text: each substring from one leftmost-smaller position to the next, named by its rank."""
-    starts = leftmost[ranked]
-    lengths = (np.diff(leftmost, append=leftmost[-1]) + 1)[ranked]
-    differs = lengths[1:] != lengths[:-1]
-    pairs = np.flatnonzero(~differs)
-    owners, offsets = np.repeat(pairs, lengths[pairs]), counting_up(lengths[pairs])
-    differs[owners[text[starts[owners] + offsets] != text[starts[1:][owners] + offsets]]] = True
+    starts, lasts = leftmost.take(ranked), np.diff(leftmost, append=leftmost[-1]).take(ranked)
+    differs = lasts[1:] != lasts[:-1]
+    # All but the final substring have three symbols at least, so those are compared without looking at lengths.
+    for offset in range(3):
+        symbols = text.take(starts + offset, mode="clip")
+        differs |= symbols[1:] != symbols[:-1]
+    pairs = np.flatnonzero(~differs & (lasts[1:] > offset))
+    while len(pairs):
+        offset += 1
+        differs[pairs] = found = text.take(starts.take(pairs) + offset) != text.take(starts.take(pairs + 1) + offset)
+        pairs = pairs.compress(~found & (lasts.take(pairs) > offset))
     names = np.zeros(len(leftmost), np.int32)
-    names[ranked[1:]] = np.cumsum(differs)
+    names[ranked[1:]] = np.cumsum(differs, dtype=np.int32)
     return names
 
 
@@ -85,23 +96,24 @@ class _Buckets:
 
     def __init__(self, text: np.ndarray, smaller: np.ndarray) -> None:
         self.text = text
-        parts = np.bincount(2 * text + smaller, minlength=2 * text.max() + 2)
+        parts = np.bincount(2 * text.astype(np.intp) + smaller, minlength=2 * int(text.max()) + 2)
         bounds = np.concatenate([[0], np.cumsum(parts)[1::2]])
         self.starts, self.ends = bounds[:-1], bounds[1:]
-        self.slot_is_smaller = np.repeat(np.arange(len(parts)) % 2 == 1, parts)
+        # Before the first scan, the slots of type L are pending and the others hold a suffix that induces nothing.
+        self.blank = np.repeat(np.tile(np.array([_PENDING, 0], np.int32), len(self.ends)), parts)
         # The symbol before each suffix, or -1 if the suffix that starts there has the other type.
-        self.larger_before = np.concatenate([[-1], np.where(smaller, -1, text)[:-1]], dtype=np.int32)
-        self.smaller_before = np.concatenate([[-1], np.where(smaller, text, -1)[:-1]], dtype=np.int32)
+        self.larger_before = np.roll((text + 1) * ~smaller - 1, 1)
+        self.smaller_before = np.roll((text + 1) * smaller - 1, 1)
+        self.smaller_before[0] = -1
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """From ordered leftmost-smaller suffixes induce type L in a forward scan, then type S in a backward one."""
-        n, symbols = len(self.text), self.text[seeds]
-        order = np.where(self.slot_is_smaller, np.int32(0), np.int32(_PENDING))
+        n, symbols, order = len(self.text), self.text.take(seeds), self.blank.copy()
         seeds_through = np.cumsum(np.bincount(symbols, minlength=len(self.ends)))
-        order[(self.ends - seeds_through)[symbols] + np.arange(len(seeds))] = seeds
+        order[(self.ends - seeds_through).take(symbols) + np.arange(len(seeds))] = seeds
         _scan(order, self.starts.copy(), self.larger_before)
 
-        backwards = np.where(self.slot_is_smaller, np.int32(_PENDING), order)[::-1].copy()
+        backwards = (order | ~self.blank)[::-1].copy()
         backwards[-1] = n - 1
         _scan(backwards, n - self.ends, self.smaller_before)
         return backwards[::-1]
@@ -113,12 +125,12 @@ def _scan(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
     All slots up to the first pending one are final, so such a stretch is handled in one go.
     """
     slots, next_free, symbol_before = memoryview(order), memoryview(free), memoryview(before)
-    at, reach = 0, 4 * _SHORT_STRETCH
+    at, reach, counting = 0, _SHORT_STRETCH, np.arange(_LONG_STRETCH)
     while at < len(order):
         ahead = order[at : at + reach]
-        lowest = ahead.argmin()
-        ready = ahead[:lowest] if ahead[lowest] == _PENDING else ahead
-        reach = 3 * max(len(ready), _SHORT_STRETCH)
+        lowest = int(ahead.argmin())
+        ready = ahead[:lowest] if slots[at + lowest] == _PENDING else ahead
+        reach = min(4 * (len(ready) + _SHORT_STRETCH), _LONG_STRETCH)
         if len(ready) < _SHORT_STRETCH:
             for suffix in slots[at : at + _SHORT_STRETCH]:
                 if (symbol := symbol_before[suffix]) >= 0:
@@ -129,13 +141,14 @@ def _scan(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
 
         symbols = before.take(ready)
         inducing = (symbols >= 0).nonzero()[0]
-        keys = np.left_shift(symbols[inducing], 32, dtype=np.int64) | inducing
+        keys = symbols.take(inducing).astype(np.int64) << 32 | inducing
         keys.sort()
-        symbols = keys >> 32
-        earlier = np.arange(len(keys))
-        earlier[1:] -= np.maximum.accumulate(earlier[1:] * (symbols[1:] != symbols[:-1]))
-        order[free[symbols] + earlier] = ready[keys & 0xFFFFFFFF] - 1
-        np.add.at(free, symbols, 1)
+        symbols, positions = keys >> 32, counting[: len(keys)]
+        # Of several values for one index NumPy keeps the last. Backwards, that is each bucket's first in the stretch.
+        free[symbols[::-1].copy()] = (free.take(symbols) - positions)[::-1].copy()
+        targets = free.take(symbols) + positions
+        order[targets] = ready.take(keys & 0xFFFFFFFF) - 1
+        free[symbols] = targets + 1
         at += len(ready)
 
 
