@@ -5,7 +5,7 @@ saved records and the profiles all come from that tally.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,7 @@ from incident_atlas.sources.saved_runs import (
     CLUSTERS,
     RECORDS,
     TRACE,
+    read_trace,
     write_centroids,
     write_records,
     write_tallied_records,
@@ -97,6 +98,14 @@ def cluster_incidents(
     return summary(spark, fit, profiles, counts)
 
 
+def trace_incident_run(
+    spark: SparkSession, input_path: str, out_dir: str, report_path: str, settings: JobSettings = JobSettings()
+) -> DataFrame:
+    """Run ``cluster_incidents``, also save ``<out_dir>/trace``, and return that table as it is read back."""
+    cluster_incidents(spark, input_path, out_dir, report_path, replace(settings, trace=True))
+    return read_trace(spark, out_dir)
+
+
 def require_no_outputs(out: Folder) -> None:
     """Refuse existing outputs before any work is done."""
     for name in (CLUSTERS, RECORDS, TRACE):

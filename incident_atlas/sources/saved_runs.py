@@ -2,7 +2,7 @@
 
 A centroid reads ``((c_time,c_category,c_area),cluster_id)`` and a record ``((time,category,area),cluster_id)``.
 Nothing is quoted, which is safe because texts parsed from lines hold neither commas nor line breaks. A run may add
-``trace``, the clusters after every pass as JSON lines.
+``trace``, the clusters after every pass as a Parquet table.
 """
 
 import math
@@ -14,6 +14,7 @@ from incident_atlas.clustering.centroids import Centroids
 from incident_atlas.clustering.lloyd import Fit
 from incident_atlas.functions.sql import evaluated_once
 from incident_atlas.operators.features import ATTRIBUTES, CENTRE, SUMS
+from incident_atlas.operators.frames import small_frame
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.text_files import read_text
 
@@ -21,7 +22,7 @@ CLUSTERS = "clusters"
 RECORDS = "records"
 TRACE = "trace"
 TRACE_SCHEMA = """pass_no INT, cluster_id BIGINT, n BIGINT, sum_time DOUBLE, sum_category DOUBLE, sum_area DOUBLE,
-                  c_time DOUBLE, c_category DOUBLE, c_area DOUBLE, shift DOUBLE"""
+                  c_time DOUBLE, c_category DOUBLE, c_area DOUBLE, shift DOUBLE, total_shift DOUBLE, n_kept BIGINT"""
 
 LINES_PER_FILE = 5_000_000
 # Copies of one record are written in runs of at most this many, which go to different tasks.
@@ -40,12 +41,18 @@ def write_centroids(spark: SparkSession, centroids: Centroids, out_dir: str) ->
 
 def write_trace(spark: SparkSession, fit: Fit, out_dir: str) -> None:
     """Save ``<out_dir>/trace``, which must not exist."""
-    (Folder(spark, out_dir) / TRACE).publish_records(fit.history(CENTRE, SUMS))
+    totals, n_kept = [None, *(float(step.shifts.sum()) for step in fit.passes)], int(fit.last.sizes.sum())
+    rows = (row | {"total_shift": totals[row["pass_no"]], "n_kept": n_kept} for row in fit.history(CENTRE, SUMS))
+    with (Folder(spark, out_dir) / TRACE).publishing() as draft:
+        small_frame(spark, rows, TRACE_SCHEMA).coalesce(1).write.parquet(draft.path)
 
 
 def read_trace(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Each cluster's size, sums, centroid and movement in every pass; pass 0 holds the start."""
-    return spark.read.schema(TRACE_SCHEMA).json((Folder(spark, run_dir) / TRACE).path)
+    """Each cluster's size, sums, centroid and movement in every pass; pass 0 holds the start.
+
+    Every row also has the ``total_shift`` of its pass and the run's number of kept lines.
+    """
+    return spark.read.schema(TRACE_SCHEMA).parquet((Folder(spark, run_dir) / TRACE).path)
 
 
 def write_records(labelled: DataFrame, out_dir: str) -> None:
