@@ -17,7 +17,17 @@ from incident_atlas.plans.clustering_job import PROFILES, JobSettings, cluster_i
 from incident_atlas.plans.earlier_runs import load_saved_records, repair_saved_run
 from incident_atlas.plans.ingest import IngestedTable
 from incident_atlas.plans.resumable import cluster_incidents_resumable
-from incident_atlas.queries import cleaning, kmeans, labelling, other_features, outputs, predictions, profiles, quality
+from incident_atlas.queries import (
+    cleaning,
+    kmeans,
+    labelling,
+    other_features,
+    outputs,
+    predictions,
+    profiles,
+    quality,
+    recurrence,
+)
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import read_report
 from incident_atlas.sources.saved_runs import read_centroids, read_trace
@@ -29,7 +39,7 @@ OUTPUT_PARAMETERS = {"model_path", "models_path", "out_dir", "report_path", "sto
 
 QUERIES = {
     name: query
-    for module in (cleaning, labelling, kmeans, other_features, profiles, quality, predictions, outputs)
+    for module in (cleaning, labelling, kmeans, other_features, profiles, quality, recurrence, predictions, outputs)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -17,6 +17,8 @@ from incident_atlas.queries import (
     profiles_sql,
     quality,
     quality_sql,
+    recurrence,
+    recurrence_sql,
 )
 from tests.comparing import assert_matches_sql
 
@@ -65,6 +67,8 @@ STATEMENTS = {
     quality.label_agreement: quality_sql.LABEL_AGREEMENT,
     quality.model_transitions: quality_sql.MODEL_TRANSITIONS,
     quality.cluster_drift_by_month: quality_sql.CLUSTER_DRIFT_BY_MONTH,
+    recurrence.backtest_hot_spots: recurrence_sql.BACKTEST_HOT_SPOTS,
+    recurrence.link_incident_series: recurrence_sql.LINK_INCIDENT_SERIES,
     outputs.write_records: outputs_sql.WRITE_RECORDS,
     outputs.run_report: outputs_sql.RUN_REPORT,
     outputs.select_cluster: outputs_sql.SELECT_CLUSTER,
