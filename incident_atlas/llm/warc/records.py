@@ -19,6 +19,7 @@ _FEED_BYTES = 2**14
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 2**24
+_DIGEST_ALGORITHMS = {name for name in hashlib.algorithms_guaranteed if not name.startswith("shake")}
 
 
 class DamagedArchive(ValueError):
@@ -148,7 +149,11 @@ def _fields(header: bytes | bytearray) -> dict[str, str]:
 
 
 def _number(fields: dict[str, str], name: str) -> int | None:
-    return int(fields[name]) if re.fullmatch("-?[0-9]+", fields.get(name, "")) else None
+    if not re.fullmatch("-?[0-9]+", fields.get(name, "")):
+        return None
+    if not -(2**63) <= (number := int(fields[name])) < 2**63:
+        raise DamagedArchive(f"{name} is out of range")
+    return number
 
 
 def _check_digest(fields: dict[str, str], name: str, data: bytes) -> bytes | None:
@@ -163,7 +168,9 @@ def _check_digest(fields: dict[str, str], name: str, data: bytes) -> bytes | Non
 
 def _parsed_digest(labelled: str) -> tuple[str, bytes]:
     """Archives spell digests in base 32 or in hexadecimal."""
-    algorithm, _, value = labelled.partition(":")
+    label, _, value = labelled.partition(":")
+    if (algorithm := label.lower().replace("-", "")) not in _DIGEST_ALGORITHMS:
+        raise DamagedArchive(f"unknown digest algorithm {label!r}")
     if len(value) == 2 * hashlib.new(algorithm).digest_size and "=" not in value:
         return algorithm, bytes.fromhex(value)
     return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True)

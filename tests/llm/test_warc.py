@@ -85,6 +85,8 @@ def test_members_may_end_anywhere_in_a_read(monkeypatch, read_bytes):
     [
         (b"hello", b"jello", "warc-block-digest"),
         (b"Payload-Digest: sha1:V", b"Payload-Digest: sha1:A", "warc-payload-digest"),
+        (b"Block-Digest: sha1:", b"Block-Digest: shake_128:", "unknown digest"),
+        (b"Page-ID: 1", b"Page-ID: 9223372036854775808", "warc-page-id"),
         (b"hello", b"hello!", "Content-Length"),
         (b"hello", b"hell", "Content-Length"),
         (b"WARC/1.1", b"HTTP/1.1", "no WARC header"),
