@@ -7,7 +7,7 @@ from typing import Self
 # Field numbers and enumeration values of sentencepiece_model.proto.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BPE = 3, 24, 2
+_SPACE_AS_SUFFIX = 24
 _CHARACTER_MAP, _ADD_DUMMY_SPACE, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 # Later fields of a protocol buffer override earlier ones: after a model, these switch all its normalisation off.
@@ -21,7 +21,6 @@ class ModelSettings:
 
     pieces: list[bytes]
     verbatim: list[bytes]
-    merges_pairs: bool
     character_map: bytes
     add_dummy_space: bool
     space_as_suffix: bool
@@ -40,7 +39,6 @@ class ModelSettings:
         return cls(
             pieces=[piece[_PIECE_TEXT] for piece in pieces],
             verbatim=[piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED],
-            merges_pairs=trainer.get(_MODEL_TYPE) == _BPE,
             character_map=normalizer.get(_CHARACTER_MAP, b""),
             add_dummy_space=bool(normalizer.get(_ADD_DUMMY_SPACE, True)),
             space_as_suffix=bool(trainer.get(_SPACE_AS_SUFFIX, False)),
