@@ -151,7 +151,9 @@ def _neighbours(cells: DataFrame, close: Closeness) -> DataFrame:
 
 def _block_by_block(pairs: DataFrame, dealt: DataFrame, close: Closeness) -> DataFrame:
     """The pairs of cells ``a, b`` in which any block of the one is close to any block of the other."""
-    wanted = dealt.groupBy("cell", "block").agg(F.expr(_POINTS))
+    ends = pairs.selectExpr("stack(2, a, a_blocks, b, b_blocks) AS (cell, blocks)").distinct()
+    blocks = ends.selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block")
+    wanted = dealt.join(blocks, ["cell", "block"], "semi").groupBy("cell", "block").agg(F.expr(_POINTS))
     for end in "ab":
         pairs = pairs.withColumn(f"{end}_block", F.expr(f"explode(sequence(0, {end}_blocks - 1))"))
         pairs = pairs.join(wanted.toDF(end, f"{end}_block", f"{end}_points"), [end, f"{end}_block"])

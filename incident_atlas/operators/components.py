@@ -1,7 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +17,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. The method is that of Boegeholz, Brand and Todor
     (2020): every node merges into whichever of itself and its neighbours has the smallest hash. Each step
     removes a constant share of the nodes, so even a long chain takes a logarithmic number of steps.
+
+    The merges are then traced back from the last to the first, so all work shrinks with the graph.
     """
-    edges = checkpointed(edges.select("a", "b").distinct())
-    components = edges.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS component")
-    for step in count():
-        if not (n_edges := edges.count()):
-            return components
+    edges, merges = checkpointed(edges.select("a", "b").distinct()), []
+    while n_edges := edges.count():
         heads = checkpointed(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
-            .groupBy("member")
-            .agg(F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS head"))
+            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS component"))
         )
         merged = partial(_merged, heads=heads, heads_bytes=2 * n_edges * _HEAD_BYTES)
-        superseded = (edges, heads, components) if step else (edges, heads)
-        edges = checkpointed(merged(merged(edges, "a", "b"), "b", "a").where("a != b").distinct())
-        components = checkpointed(merged(components, "component", "node"))
-        release(*superseded)
+        superseded, edges = edges, checkpointed(merged(merged(edges, "a", "b"), "b", "a").where("a != b").distinct())
+        release(superseded)
+        merges.append((heads, 2 * n_edges * _HEAD_BYTES))
+
+    components, components_bytes = edges, 0
+    for heads, heads_bytes in reversed(merges):
+        traced = checkpointed(_merged(heads, "component", "node", components, components_bytes))
+        release(heads, components)
+        components, components_bytes = traced, heads_bytes
+    return components.toDF("node", "component")
 
 
 def _merged(rows: DataFrame, column: str, other: str, heads: DataFrame, heads_bytes: int) -> DataFrame:
