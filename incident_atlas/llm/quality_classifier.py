@@ -2,10 +2,9 @@
 
 Trusted documents are the positives, and the corpus itself is the unlabelled mixture of good and bad. The weights are
 fitted on a bounded sample of each. The class prior, the share of good text in the corpus, is estimated from all of it.
-Texts are read once, to store a few features per document; scoring them is plain SQL.
+Each text is reduced to a few features, scoring them is plain SQL, and no text is shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +14,8 @@ from pyspark.sql import functions as F
 
 from incident_atlas.functions.draws import DEFAULT_SEED, uniform_sql
 from incident_atlas.functions.sql import exprs, literal
-from incident_atlas.llm.batches import small_slices
 from incident_atlas.llm.pu_learning import estimate_prior, fit_non_negative, fit_ranking
 from incident_atlas.llm.quality_features import FEATURES, text_features
-from incident_atlas.llm.rows import ROW_KEY, kept_documents
 from incident_atlas.llm.texts import TEXT_BYTES
 from incident_atlas.sources.scratch import Scratch, stored
 
@@ -41,31 +38,30 @@ class QualityModel:
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
-    """For every row: ``doc_id, score, row_key``, by a model that ``fit_quality`` learns with these options.
+    """For every row: ``doc_id, score``, by a model that ``fit_quality`` learns with these options.
 
     A score depends on the whole text, however long, and on no other column. A null, empty or blank text scores 0.
     Without a trusted document nothing can be learned, and every other text scores 0.5. Repeated rows get the same score
     each, a row with a null id is scored but never trusted, and an empty table gives no rows.
     """
-    features = document_features(docs)
-    return features.select("doc_id", fit_quality(features, trusted, **options).score().alias("score"), "row_key")
+    features = stored(document_features(docs))
+    return features.select("doc_id", fit_quality(features, trusted, **options).score().alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, min_score: float = 0.5, **options) -> DataFrame:
-    """The rows that ``score_quality`` gives at least ``min_score``, with all their columns."""
-    return kept_documents(score_quality(docs, trusted, **options).withColumn("kept", F.col("score") >= min_score), docs)
+    """The rows that ``score_quality`` gives at least ``min_score``, with all their columns.
 
+    Texts are measured again as they pass the filter, so that none has to be shuffled to its stored features.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        model = fit_quality(scratch.store(document_features(docs)), trusted, **options)
+    measured = docs.select(F.struct("*").alias("document"), _features())
+    return measured.where(model.score() >= min_score).select("document.*")
 
-def document_features(docs: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id, row_key, features``."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            features = pa.array(map(text_features, batch["data"].to_pylist()), pa.list_(pa.float32()))
-            yield batch.drop_columns("data").append_column("features", features)
 
-    texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{TEXT_BYTES} AS data")
-    return stored(texts.mapInArrow(measure, f"{texts.drop('data').schema.toDDL()}, features ARRAY<FLOAT>"))
+def document_features(docs: DataFrame) -> DataFrame:
+    """For every row: ``doc_id, features``."""
+    return docs.select("doc_id", _features())
 
 
 def fit_quality(
@@ -105,6 +101,15 @@ def fit_quality(
     return QualityModel(tuple((standardise @ fit_non_negative(positives, unlabelled, prior)).tolist()), prior)
 
 
+def _features() -> Column:
+    """The column ``features``. Spark is told not to repeat it in each term of a score."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array((text_features(data.as_py()) for data in texts), pa.list_(pa.float32()))
+
+    return F.arrow_udf(measure, "ARRAY<FLOAT>").asNondeterministic()(F.expr(TEXT_BYTES)).alias("features")
+
+
 def _sample(examples: DataFrame, available: int, wanted: int) -> np.ndarray:
     """The features of the rows with the smallest draws, after a constant 1. The filter spares a top-k of every task."""
     likely = examples.where(f"draw <= {literal((1.05 * wanted + 50) / available)}")

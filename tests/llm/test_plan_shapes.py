@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from incident_atlas.llm.exact_dedup import find_copies
 from incident_atlas.llm.mixing import plan_mix
+from incident_atlas.llm.quality_classifier import drop_low_quality
 from incident_atlas.llm.quality_rules import judge_quality
+from incident_atlas.llm.queries import trusted_ids
 from incident_atlas.llm.rows import ROW_KEY, kept_documents
 from incident_atlas.llm.sharding import even_tree, shard_documents
 from incident_atlas.session import setting, shared_folder
@@ -43,6 +45,11 @@ def test_report_is_built_in_sql_on_one_scan_of_the_texts(spark, sample_dir, monk
     assert {Path(path).parent for path in paths} == {Path(shared_folder(spark))}
 
 
+def test_the_quality_filter_measures_each_text_once_and_shuffles_none(spark, sample_dir):
+    plan = plan_of(drop_low_quality(read_table(spark, sample_dir, "documents"), trusted_ids(spark, sample_dir)))
+    assert "Exchange" not in plan and plan.count("measure(") == 1
+
+
 def test_fetching_documents_shuffles_them_once_and_after_dropping_repeats(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     decisions = stored(docs.selectExpr(f"{ROW_KEY} AS row_key", "true AS kept"))
