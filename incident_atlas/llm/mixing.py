@@ -7,6 +7,7 @@ first. Neither a huge source nor a huge number of sources is ever gathered in on
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from incident_atlas.llm.rows import ROW_KEY, with_documents
 from incident_atlas.llm.skew import join_groups, sorted_ranges, totals_before
 from incident_atlas.llm.texts import TEXT, WORD, first_words
 from incident_atlas.operators.frames import small_frame
+from incident_atlas.operators.joins import lookup
 from incident_atlas.sources.scratch import Scratch, stored
 
 Weights = Mapping[str | None, float] | Sequence[float]
+_CUT_BYTES = 96
 
 
 def plan_mix(
@@ -36,6 +39,45 @@ def plan_mix(
     Ids may be null, texts of any length are counted whole, and other columns only break ties. The result depends on
     the rows and the seed, not on their order. An empty table gives no rows.
     """
+    plan = _planned(docs, weights, scale, max_epochs, seed)
+    return plan.selectExpr("doc_id", "origin.name AS source", "size", "source_size", "target", "taken", "row_key")
+
+
+def mix_documents(
+    docs: DataFrame, weights: Weights, *, scale: float = 1.0, max_epochs: int = 2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The mix that ``plan_mix`` describes, with the columns of ``docs``: a row for each time a document is taken.
+
+    Repeats keep their ``doc_id``. The one copy per source in which the budget ends is cut after its last taken word,
+    and its ``n_chars``, if there is such a column, follows. Documents without words are never taken.
+
+    The plan comes down to a row per source: its whole epochs, and the last draw that is taken once more. While that
+    table measures small enough to broadcast, the only texts shuffled are those with that very draw.
+    """
+    plan = _planned(docs, weights, scale, max_epochs, seed).where("taken > 0")
+    plan = stored(plan.select("origin", "draw", "row_key", "size", "epochs", "taken"))
+    last_draw = "max(draw) FILTER (WHERE taken > epochs * size) AS last_draw"
+    cuts = stored(plan.groupBy("origin").agg(*exprs("min(epochs) AS epochs", last_draw)))
+    [cuts_bytes] = cuts.selectExpr(f"sum(coalesce(octet_length(origin.name), 0) + {_CUT_BYTES}L)").first()
+    with_cut = partial(lookup, table=cuts, on=["origin"], table_bytes=cuts_bytes or 0, spread_by="draw", how="inner")
+
+    rows = with_cut(docs.where(f"{TEXT} RLIKE {WORD}").selectExpr(*_place(seed), "struct(*) AS document"))
+    whole = rows.where("NOT draw <=> last_draw").selectExpr(
+        "document", "explode(array_repeat(0, int(epochs) + if(draw < last_draw, 1, 0)))"
+    )
+    last_plan = with_cut(plan.drop("epochs")).where("draw = last_draw").select("row_key", "size", "taken")
+    last = _copies(last_plan, rows.where("draw = last_draw").select("document.*"))
+    return whole.select("document.*").union(last)
+
+
+def _place(seed: int) -> tuple[str, str]:
+    """A row's source and its random key in it."""
+    origin = "struct(source IS NULL AS unnamed, string(source) AS name) AS origin"
+    return origin, f"xxhash64({literal(seed)}, doc_id, {TEXT}) AS draw"
+
+
+def _planned(docs: DataFrame, weights: Weights, scale: float, max_epochs: int, seed: int) -> DataFrame:
+    """The columns of ``plan_mix``, with each row's place and the whole ``epochs`` of its source."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in (*values, scale, max_epochs)):
         raise ValueError("weights must be given, and they, scale and max_epochs must be finite and not negative")
@@ -45,9 +87,8 @@ def plan_mix(
         rows = scratch.store(
             docs.selectExpr(
                 "doc_id",
-                "struct(source IS NULL AS unnamed, string(source) AS name) AS origin",
+                *_place(seed),
                 f"bigint(regexp_count({TEXT}, {WORD})) AS size",
-                f"xxhash64({literal(seed)}, doc_id, {TEXT}) AS draw",
                 f"{ROW_KEY} AS row_key",
                 "monotonically_increasing_id() AS number",
             )
@@ -59,24 +100,15 @@ def plan_mix(
 
     positions = totals_before(ranged, "origin", order, "size")
     last_epoch = "least(size, greatest(0, budget % source_size - before))"
-    return join_groups(positions, sources, "origin", size="n_rows", spread_by="number").selectExpr(
-        "doc_id",
-        "origin.name AS source",
-        "size",
-        "source_size",
-        "target",
-        f"if(size = 0, 0, budget DIV source_size * size + {last_epoch}) AS taken",
-        "row_key",
+    return (
+        join_groups(positions, sources, "origin", size="n_rows", spread_by="number")
+        .withColumn("epochs", F.expr("budget DIV greatest(source_size, 1)"))
+        .withColumn("taken", F.expr(f"if(size = 0, 0, epochs * size + {last_epoch})"))
     )
 
 
-def mix_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """The mix that ``plan_mix`` describes, with the columns of ``docs``: a row for each time a document is taken.
-
-    Repeats keep their ``doc_id``. The one copy per source in which the budget ends is cut after its last taken word,
-    and its ``n_chars``, if there is such a column, follows. Documents without words are never taken.
-    """
-    plan = plan_mix(docs, weights, **options).where("taken > 0").select("row_key", "size", "taken")
+def _copies(plan: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each planned document as often as it is ``taken``, the last copy cut short if it is taken in part."""
     copies = with_documents(plan, docs).selectExpr("document", "size", "explode(sequence(taken, 1, -size)) AS wanted")
     text = F.expr(first_words("document.text", "wanted"))
     cut = F.col("document").withField("text", text)

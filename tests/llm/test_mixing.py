@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incident_atlas.llm.mixing import mix_documents, plan_mix
+from incident_atlas.operators import joins
 from tests.llm import brute_force
 from tests.llm.made_up import counted, documents, numbered, odd_rows, prose
 
@@ -47,6 +48,18 @@ def test_the_mix_holds_the_budgeted_words(spark):
     assert taken == pytest.approx(+Counter(brute_force.mix_targets(ROWS, weights, 0.45, 3)), abs=0.5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_the_mix_follows_its_plan_where_a_budget_ends_among_repeated_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    echoes = [(6000, prose("echo", 97), lang, "echo") for lang in ("en", "de") for _ in range(700)]
+    docs, planned, taken = documents(spark, ROWS + echoes), Counter(), Counter()
+    for row in plan_mix(docs, [1], scale=1.3).collect():
+        planned[row.doc_id, row.source] += row.taken
+    for row in mix_documents(docs, [1], scale=1.3).collect():
+        taken[row.doc_id, row.source] += len(brute_force.words(row.text))
+    assert dict(taken) == dict(+planned) and taken[6000, "echo"] % 97
+
+
 def test_a_budget_beyond_all_room_takes_every_epoch(spark):
     assert all(row.taken == 2 * row.size for row in plan_mix(documents(spark, odd_rows()), [1], scale=9).collect())
 
