@@ -5,8 +5,10 @@ of the signature, and branches its members by the minwise token they have there.
 share one node at every depth, while less similar pairs soon part. Independent trees raise the recall.
 
 A node stops branching when it is small, and all its pairs are compared, or when its members are so alike that
-branching would not shrink it, and all become candidates. Nodes exist only as rows ``(node, member)``, so none has to
-fit into a task until it is small.
+branching would not shrink it, and all become candidates. No node branches beyond the depth for which the trees were
+counted, since more true pairs would part than the recall allows. One that is still large there belongs to a crowd, in
+which even rare losses add up, so all members of the node it came from become candidates. Nodes exist only as rows
+``(node, member)``, so none has to fit into a task until it is small.
 """
 
 import math
@@ -30,7 +32,7 @@ from incident_atlas.sources.scratch import Scratch
 SMALL_NODE = 250
 # Tasks descend this many levels on their own before the nodes are counted.
 LEVELS_PER_SHUFFLE = 4
-# The number of trees is chosen for pairs whose node stops at this depth. Nearly all stop at half of it.
+# No node branches beyond this depth, for which the number of trees is chosen. Nearly all stop at half of it.
 RECALL_DEPTH = 2 * LEVELS_PER_SHUFFLE
 # A large node is dense if the mean similarity among about this many of its members reaches this share of the threshold.
 _DENSITY_PROBE = 64
@@ -110,12 +112,15 @@ def candidate_stars(members: DataFrame, forest: Forest, scratch: Scratch) -> Dat
     A hub is the smallest member of its star. ``partners`` counts how often the member was part of a candidate pair.
     """
     roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.trees)))
-    frontier, stars = members.withColumn("nodes", roots), []
+    frontier, branching, stars = members.withColumn("nodes", roots), None, []
 
     def signed_by_node(rows: DataFrame) -> DataFrame:
         return rows.join(members, "member").repartition("node").sortWithinPartitions("node", "member")
 
-    while True:
+    def whole_nodes(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("hub", "member", "size - 1 AS partners")
+
+    for depth in count(LEVELS_PER_SHUFFLE, LEVELS_PER_SHUFFLE):
         paths = frontier.select("member", "signature", "nodes").mapInArrow(forest.descend, "node BIGINT, member BIGINT")
         nodes = scratch.store(
             paths.groupBy("node").agg(*exprs("count(*) AS size", "min(member) AS hub")).where("size > 1")
@@ -127,14 +132,21 @@ def candidate_stars(members: DataFrame, forest: Forest, scratch: Scratch) -> Dat
         large = shared.where(f"size > {SMALL_NODE}")
         if large.isEmpty():
             break
+        if depth >= RECALL_DEPTH:
+            # A node's hub was also in the node that it came from.
+            above = branching.join(large.where("member = hub").select("member"), "member", "left_semi")
+            crowds = scratch.store(above.select("node", "size").distinct())
+            stars.append(whole_nodes(join_groups(branching.drop("size"), crowds, "node", spread_by="member")))
+            break
         probes = signed_by_node(large.where(f"pmod(xxhash64(node, member), size) < {_DENSITY_PROBE} OR member = hub"))
         verdicts = scratch.store(probes.mapInArrow(forest.judge_large, "node BIGINT, size BIGINT, dense BOOLEAN"))
         judged = join_groups(large.drop("size"), verdicts, "node", spread_by="member")
-        stars.append(judged.where("dense").selectExpr("hub", "member", "size - 1 AS partners"))
+        stars.append(whole_nodes(judged.where("dense")))
         if verdicts.where("NOT dense").isEmpty():
             break
-        branching = judged.where("NOT dense").groupBy("member").agg(F.collect_list("node").alias("nodes"))
-        frontier = scratch.store(branching.join(members, "member"))
+        branching = judged.where("NOT dense")
+        by_member = branching.groupBy("member").agg(F.collect_list("node").alias("nodes"))
+        frontier = scratch.store(by_member.join(members, "member"))
 
     found = reduce(DataFrame.unionByName, stars)
     return scratch.store(found.groupBy("hub", "member").agg(F.sum("partners").alias("partners")))

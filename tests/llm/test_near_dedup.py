@@ -45,6 +45,15 @@ def test_groups_too_large_for_a_node_or_a_task_lose_no_link(spark, monkeypatch):
     assert counted(found.select("doc_id", "n_shingles", "component_id")) == counted(brute_force.near_copies(rows, 2))
 
 
+def test_thousands_of_copies_that_resemble_only_their_original_join_it(spark):
+    original = distinct_words("y", 204)
+    # Tails of 44 to 50 words leave a similarity of 0.80 to 0.82 with the original, and under 0.7 between copies.
+    rows = numbered([original, *(f"{original} {distinct_words(f'own{n}x', 44 + n % 7)}" for n in range(5000))])
+    found = counted(find_near_copies(documents(spark, rows)).select("doc_id", "n_shingles", "component_id"))
+    lost = (counted(brute_force.near_copies(rows, 5)) - found).total()
+    assert (lost, found.total()) == (0, len(rows))
+
+
 def test_a_crowd_of_near_misses_is_not_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(confirm, "BLOCK_MEMBERS", 20)
     sent, dealt = [], confirm._dealt
