@@ -50,11 +50,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row of the mix: ``doc_id, n_tokens, ids`` and the ``offsets`` of the pieces in its text.
+    """For every row of the mix: ``doc_id, n_tokens, ids``, the pieces' ``offsets`` in its text, ``decoded_sha256``.
 
-    A null or empty text has no ids. Repeated rows are each encoded.
+    The digest is that of the text which the ids decode to. A null or empty text has no ids and decodes to an empty
+    one. Repeated rows are each encoded and decoded.
     """
-    return pieces.encode(docs, pieces.read_model()).selectExpr("doc_id", "bigint(size(ids)) n_tokens", "ids", "offsets")
+    return pieces.encode(docs, pieces.read_model(), round_trip=True).selectExpr(
+        "doc_id", "bigint(size(ids)) n_tokens", "ids", "offsets", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

@@ -128,6 +128,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, rows, label
     assert counted([(row.doc_id, *row.ids) for row in encoded]) == counted(expected)
 
 
+def test_the_last_stage_of_the_pipeline_decodes_what_it_encodes(spark, sample_dir, rows):
+    library, given = SentencePieceProcessor(model_proto=pieces.read_model()), rows[:20] + odd_rows()
+    expected = [(row[0], sha256(library.decode(library.encode(row[1] or "")))) for row in given]
+    found = corpus_pipeline.encode_pieces(spark, documents(spark, given), sample_dir)
+    assert counted(found.select("doc_id", "decoded_sha256")) == counted(expected)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     pq.write_table(table([]), tmp_path / "documents.parquet")
     pq.write_table(pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table(), tmp_path / "labels.parquet")
