@@ -1,13 +1,14 @@
 """Nested clusters by repeated bisection, so that one can drill down from two broad zones to many."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.clustering.lloyd import DEFAULT_K, Points, usable
+from incident_atlas.clustering.centroids import Centroids
+from incident_atlas.clustering.lloyd import DEFAULT_K, Points, StopRule, lloyd, usable
 from incident_atlas.clustering.summary import Summary, summarize
 from incident_atlas.functions.draws import DEFAULT_SEED
 from incident_atlas.functions.sql import exprs, literal, quoted
@@ -34,15 +35,24 @@ class Tree:
         return F.expr(descend(""))
 
 
-def grow_tree(summary: Summary, leaves: int, seed: int = DEFAULT_SEED) -> Tree:
-    """Keep making the two-way split that saves the most cost until there are enough ``leaves``."""
+def grow_tree(points: Points, leaves: int, seed: int = DEFAULT_SEED) -> Tree:
+    """Keep making the two-way split that saves the most cost until there are enough ``leaves``.
+
+    A thinned summary only proposes each split, whose centres and saving then come from all points of the node.
+    """
+    summary = summarize(points, leaves)
     summary.require_distinct(leaves)
     splits, offers = {}, {}
 
     def offer(node: str, cells: Summary) -> None:
-        if len(cells) > 1:
-            centres = cells.best_centres(2, seed, attempts=4)
-            offers[node] = (cells.scatter.sum() - cells.cost(centres), centres, cells)
+        if summary.thinned:
+            members = replace(points, frame=points.frame.where(Tree(splits).path(points.features) == node))
+            # The sample may have missed nearly all of a small node.
+            cells = cells if len(cells) > 1 else summarize(members, 2)
+            if len(cells) > 1:
+                offers[node] = (*_split_of_points(members, cells, seed), cells)
+        elif len(cells) > 1:
+            offers[node] = (*_split_of_cells(cells, seed), cells)
 
     offer("", summary)
     while len(splits) + 1 < leaves:
@@ -54,12 +64,26 @@ def grow_tree(summary: Summary, leaves: int, seed: int = DEFAULT_SEED) -> Tree:
     return Tree(splits)
 
 
+def _split_of_cells(cells: Summary, seed: int) -> tuple[float, np.ndarray]:
+    """The cost that the cells' best two centres save, and those centres."""
+    centres = cells.best_centres(2, seed, attempts=4)
+    return cells.scatter.sum() - cells.cost(centres), centres
+
+
+def _split_of_points(points: Points, cells: Summary, seed: int) -> tuple[float, np.ndarray]:
+    """The same for all points, by Lloyd's iteration from the split of the cells."""
+    _, start = _split_of_cells(cells, seed)
+    step = lloyd(points, Centroids.numbered(start), StopRule(1e-5 * cells.cost(start) / cells.weights.sum())).last
+    sizes, centres = step.sizes.astype(float), step.after.points
+    return sizes.prod() / max(sizes.sum(), 1) * np.square(centres[0] - centres[1]).sum(), centres
+
+
 def nested_clusters(
     rows: DataFrame, features: Sequence[str], axes: Sequence[str], leaves: int = DEFAULT_K, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add to every usable row its leaf's ``tree_path`` and, as ``axes``, the exact mean of that leaf's rows."""
     with Points.of(rows, features).cached() as points:
-        path = grow_tree(summarize(points, leaves), leaves, seed).path(features)
+        path = grow_tree(points, leaves, seed).path(features)
         averages = (f"avg({quoted(name)}) AS {quoted(axis)}" for name, axis in zip(features, axes))
         by_leaf = points.frame.groupBy(path.alias("tree_path")).agg(*exprs(*averages))
         found = [row.asDict() for row in by_leaf.collect()]

@@ -3,7 +3,7 @@
 import numpy as np
 
 from incident_atlas.clustering.centroids import Centroids
-from incident_atlas.clustering.lloyd import DEFAULT_K, Pass, Points, StopRule, one_pass
+from incident_atlas.clustering.lloyd import DEFAULT_K, Pass, Points, StopRule, lloyd, one_pass
 from incident_atlas.clustering.summary import summarize
 from incident_atlas.clustering.variants import refill_empty
 from incident_atlas.functions.draws import DEFAULT_SEED
@@ -13,15 +13,25 @@ from incident_atlas.functions.sql import quoted
 def coreset(points: Points, size: int = 1000, k: int = DEFAULT_K) -> list[tuple[np.ndarray, float]]:
     """At most ``size`` points with weights, on which up to ``k`` centres cost nearly what they cost on all.
 
-    Each is the mean and the count of a compact region, so the weights add up exactly.
+    Each is the mean and the count of a compact region, so the weights add up exactly. A thinned summary only proposes
+    where the regions lie, and a pass over all points counts and averages those nearest to each.
     """
     summary = summarize(points, k)
-    return [(part.mean, part.weights.sum()) for part in summary.divided(size)] if len(summary) else []
+    parts = summary.divided(size) if len(summary) else []
+    if not summary.thinned:
+        return [(part.mean, part.weights.sum()) for part in parts]
+    regions = one_pass(points, Centroids.numbered([part.mean for part in parts]))
+    return [(mean, float(n)) for mean, n in zip(regions.after.points, regions.sizes) if n]
 
 
 def approximate_kmeans(points: Points, start: Centroids, stop: StopRule = StopRule()) -> Pass:
-    """Iterate on the summary, then score the result on all points; read it with ``Pass.scores``."""
-    return one_pass(points, start.moved_to(summarize(points, len(start)).settle(start.points, stop)))
+    """Iterate on the summary, then score the result on all points; read it with ``Pass.scores``.
+
+    A thinned summary only improves the start, from which passes over all points run until ``stop`` ends them.
+    """
+    summary = summarize(points, len(start))
+    settled = start.moved_to(summary.settle(start.points, stop))
+    return one_pass(points, lloyd(points, settled, stop).centroids if summary.thinned else settled)
 
 
 def self_starting_kmeans(

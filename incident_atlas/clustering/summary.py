@@ -4,11 +4,12 @@ Spark lays a grid over the points' bounding box and aggregates each cell. Where
 grids over their own bounding boxes, so far outliers and dense cores both get the resolution they need. The cells stay
 in Spark, and are refined until they pass their test, however many that takes. Points of a few dimensions need a few
 thousand. If there are more than a summary holds, the finished cells are thinned by importance, which leaves every cost
-unbiased. Cells are made of integers, minima and maxima, so they are the same however the rows are ordered or divided.
+unbiased but not exact: such a summary only proposes regions and starts, and Spark computes the model from all points.
+Cells are made of integers, minima and maxima, so they are the same however the rows are ordered or divided.
 """
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,18 +34,22 @@ _TICK_BITS = 20
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """One row per cell: the number of its points, their mean, and their bounding box."""
+    """One row per cell: the number of its points, their mean, and their bounding box.
+
+    A ``thinned`` summary holds only a sample of the cells, and its weights are estimates.
+    """
 
     weights: np.ndarray
     means: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    thinned: bool = False
 
     def __len__(self) -> int:
         return len(self.weights)
 
     def __getitem__(self, cells: np.ndarray) -> "Summary":
-        return Summary(self.weights[cells], self.means[cells], self.low[cells], self.high[cells])
+        return Summary(self.weights[cells], self.means[cells], self.low[cells], self.high[cells], self.thinned)
 
     @property
     def mean(self) -> np.ndarray:
@@ -141,7 +146,10 @@ def summarize(points: Points, k: int) -> Summary:
             n_cells, hidden, need = cells.selectExpr("count(*)", "sum(hidden)", "sum(sqrt(hidden))").first()
             if n_cells and not np.isfinite(hidden):
                 raise ValueError(f"{', '.join(points.features)} lie too far apart for their distances to be squared")
-            summary = _collected(cells if n_cells <= SUMMARY_CELLS else _thinned(cells, summary.divided(2 * k)), axes)
+            if n_cells <= SUMMARY_CELLS:
+                summary = _collected(cells, axes)
+            else:
+                summary = replace(_collected(_thinned(cells, summary.divided(2 * k)), axes), thinned=True)
             if not n_cells or max(hidden, summary.hidden.sum()) <= summary.tolerated(k):
                 return summary
             if n_cells == n_before:

@@ -1,13 +1,17 @@
 """Models whose exact outcome is open: their figures must be exact, and their quality near that of full k-means."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from incident_atlas.clustering.hierarchy import nested_clusters
+from incident_atlas.clustering import hierarchy
+from incident_atlas.clustering.centroids import Centroids
+from incident_atlas.clustering.hierarchy import grow_tree, nested_clusters
 from incident_atlas.clustering.lloyd import Points
 from incident_atlas.clustering.mixture import fit_mixture
-from incident_atlas.clustering.shortcuts import coreset, self_starting_kmeans
+from incident_atlas.clustering.shortcuts import approximate_kmeans, coreset, self_starting_kmeans
 from incident_atlas.clustering.summary import SUMMARY_CELLS, summarize
 from incident_atlas.diagnostics.stability import cluster_stability
 from incident_atlas.queries import kmeans, kmeans_sql, other_features
@@ -37,6 +41,12 @@ def on_map(data_dir):
     return incidents, points, brute_force.kmeans(points, brute_force.positions(brute_force.examples(data_dir)))
 
 
+@pytest.fixture
+def small_summary(monkeypatch):
+    """Room for so few cells that even a small input is thinned."""
+    monkeypatch.setattr("incident_atlas.clustering.summary.SUMMARY_CELLS", 500)
+
+
 def assert_costs_are_kept(points, condensed, weights):
     """Tried on random centres, on centres picked among the condensed points, and on well-spread, settled ones."""
     chance = np.random.default_rng(1)
@@ -95,6 +105,34 @@ def test_a_summary_in_eight_dimensions_passes_its_test_and_keeps_a_small_far_gro
         assert summary.cost(centres) == pytest.approx(cost, rel=0.03)
 
 
+def test_the_coreset_counts_every_point_when_the_summary_is_thinned(spark, small_summary):
+    condensed, weights = map(np.array, zip(*coreset(as_points(spark, CITY))))
+    assert_costs_are_kept(CITY, condensed, weights)
+    assert weights @ condensed == pytest.approx(CITY.sum(axis=0), rel=1e-12)
+
+
+def test_approximate_centres_are_means_of_all_points_when_the_summary_is_thinned(spark, small_summary):
+    towns = CITY + np.array([[0, 0], [70, 0], [140, 0]])[np.arange(len(CITY)) % 3]
+    scored = approximate_kmeans(as_points(spark, towns), Centroids.numbered(towns[:3]))
+    assert scored.before.points == pytest.approx(np.array([towns[at::3].mean(axis=0) for at in range(3)]), rel=1e-9)
+
+
+def test_splits_come_from_all_points_when_the_summary_is_thinned(spark, small_summary):
+    towns = CITY + np.array([[0, 0], [60, 0], [200, 0], [261, 0]])[np.arange(len(CITY)) % 4]
+    means = np.array([towns[at::4].mean(axis=0) for at in range(4)])
+    root, child = (np.array(sorted(pair.tolist())) for pair in grow_tree(as_points(spark, towns), 3).splits.values())
+    assert root == pytest.approx(means.reshape(2, 2, 2).mean(axis=1), rel=1e-9)
+    assert child == pytest.approx(max(means[:2], means[2:], key=lambda pair: pair.var(axis=0).sum()), rel=1e-9)
+
+
+def test_a_node_that_the_thinned_summary_missed_is_still_split(spark, monkeypatch):
+    points = as_points(spark, [[0, 0], [0, 1], [100, 0], [100, 9]])
+    sample = replace(summarize(as_points(spark, [[0, 0], [0, 1], [100, 0]]), 3), thinned=True)
+    monkeypatch.setattr(hierarchy, "summarize", lambda given, k: sample if given is points else summarize(given, k))
+    _, child = grow_tree(points, 3).splits.values()
+    assert sorted(child.tolist()) == [[100, 0], [100, 9]]
+
+
 @pytest.mark.parametrize("name", ["kmeans_coreset", "kmeans_approximate", "cluster_hierarchy", "mixture_hot_spots"])
 def test_a_position_whose_square_overflows_is_refused_at_once(spark, awkward_dir, tmp_path, name):
     tables = {table: brute_force.table(awkward_dir, table) for table in ("incidents", "example_incidents")}
