@@ -1,29 +1,40 @@
 """Series of repeat offences: chains of incidents of one category that are close in place and time.
 
 Map and calendar are cut into *cells* so small that all incidents of one category in a cell are linked. A series is
-then a connected set of cells, and one close pair of points is enough to connect two of them. The points of a cell are
-dealt into blocks, and neighbours compare only their first blocks, which settles all but a few crowded pairs of cells.
-Those that no other chain connects are compared block by block. So the result is exact, no pair of incidents is ever
-listed, and no task holds more than a block of any cell.
+then a connected set of cells, and one close pair of points is enough to connect two of them.
+
+1. Cells are dealt into *tiles*, and those at a border also visit the tiles beyond it. A task joins the cells of a tile
+   into *pieces*. A crowded cell sends only one block of its incidents, so the size of a tile is bounded.
+2. Pieces that share a cell are connected across the tiles.
+3. A crowded cell and a neighbour that no chain connects by then are compared in full, block by block.
+
+So the result is exact, no pair of incidents is ever stored, and no task holds more than a block of any cell.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.clustering.lloyd import usable
+from incident_atlas.clustering.series_tiles import SLOT_BASE, TILE_KEY, link_tiles
 from incident_atlas.functions.sql import exprs, literal
-from incident_atlas.operators.components import connected_components
+from incident_atlas.operators.components import as_components, connected_components
 from incident_atlas.operators.features import POSITION
-from incident_atlas.operators.joins import lookup
+from incident_atlas.operators.joins import lookup, sized
 from incident_atlas.sources.scratch import Scratch, stored
 
 BLOCK_POINTS = 128
-# Neighbouring cells meet in square tiles of this many cells a side, which is more than twice a cell's reach.
-_TILE_CELLS = 8
+# A tile's extent on the map and in time. Powers of two, over twice a cell's reach and at most half of SLOT_BASE.
+_TILE_CELLS = 32
+_TILE_PERIODS = 8
+# Most tiles are tiny, so they are linked in bundles of about this many incidents.
+_BUNDLE_ROWS = 50_000
 _CELL_KEY = ["category", "period", "cell_east", "cell_north"]
+_USABLE = " AND ".join(
+    ["category IS NOT NULL AND occurred_on IS NOT NULL", *(f"abs({axis}) < double('inf')" for axis in POSITION)]
+)
 _BOX = {
     "west": "min(east_km)",
     "east": "max(east_km)",
@@ -33,7 +44,9 @@ _BOX = {
     "last_on": "max(occurred_on)",
 }
 _POINTS = "collect_list(struct(east_km, north_km, occurred_on)) AS points"
-_CELL_BYTES = 128
+_SPAN = ["min(first_on) AS first_on", "max(last_on) AS last_on"]
+# What a broadcast needs for one cell or piece, its hash table and the serialized copy included.
+_ROW_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -57,6 +70,11 @@ class Closeness:
         _, exponent = math.frexp(self.squared_km / 2)
         return 2.0 ** ((exponent - 1) // 2)
 
+    @property
+    def reach(self) -> int:
+        """How many cells apart two close points may lie along an axis."""
+        return int(1.01 * self.metres / 1000 / self.cell_km) + 1
+
     def allows(self, east: str, north: str, days: str) -> str:
         """SQL for whether three differences are small enough."""
         return f"{days} <= {self.days} AND ({east}) * ({east}) + ({north}) * ({north}) <= {literal(self.squared_km)}"
@@ -68,96 +86,129 @@ def link_series(incidents: DataFrame, close: Closeness = Closeness()) -> DataFra
     A series holds all incidents of one category that a chain of close pairs connects, however long, and is named by
     its lowest id. Ids must be unique. Without a category, a date or a finite position, an incident gets four nulls.
     """
-    placed = incidents.selectExpr(
+    placed = incidents.where(_USABLE).selectExpr(
         "incident_id",
         "category",
         "occurred_on",
-        *POSITION,
+        *(f"double({axis}) AS {axis}" for axis in POSITION),
         f"floor(unix_date(occurred_on) / {close.days + 1}) AS period",
         f"{_rounded('east_km', close.cell_km)} AS cell_east",
         f"{_rounded('north_km', close.cell_km)} AS cell_north",
     )
     with Scratch(incidents.sparkSession) as scratch:
-        points = scratch.store(
-            usable(placed.dropna(subset=["category", "occurred_on"]), POSITION)
-            .groupBy(*_CELL_KEY, *POSITION, "occurred_on")
-            .agg(*exprs("min(incident_id) AS point", "count(*) AS copies"))
-        )
-        measures = ["min(point) AS cell", "sum(copies) AS n", f"ceil(count(*) / {BLOCK_POINTS}) AS blocks"]
-        box = [f"{bound} AS {name}" for name, bound in _BOX.items()]
-        cells = scratch.store(points.groupBy(_CELL_KEY).agg(*exprs(*measures, *box)))
-        [cells_bytes] = cells.selectExpr(f"coalesce(sum(octet_length(category) + {_CELL_BYTES}L), 0)").first()
-
-        dealt = lookup(points, cells, _CELL_KEY, table_bytes=cells_bytes, spread_by="point", how="inner")
-        dealt = dealt.withColumn("block", F.expr("if(point = cell, 0, pmod(xxhash64(point), blocks))"))
-        components = _connect_cells(dealt, close, scratch).toDF("cell", "component")
-        cells = cells.join(components, "cell", "left").withColumn("component", F.coalesce("component", "cell"))
-        series = cells.groupBy("component").agg(
-            *exprs("min(cell) series_id", "sum(n) n_series", "min(first_on) first_on", "max(last_on) last_on")
-        )
-        members = cells.select(*_CELL_KEY, "cell", "component")
-        described = stored(lookup(members, series, ["component"], table_bytes=cells_bytes, spread_by="cell"))
-
-    labelled = lookup(placed, described, _CELL_KEY, table_bytes=cells_bytes, spread_by="incident_id")
-    return labelled.select("incident_id", "series_id", "n_series", "first_on", "last_on")
-
-
-def _connect_cells(dealt: DataFrame, close: Closeness, scratch: Scratch) -> DataFrame:
-    """``node, component`` for every cell that is linked with another."""
-    first_blocks = dealt.where("block = 0").groupBy("cell", "category", "period", "blocks", *_BOX).agg(F.expr(_POINTS))
-    pairs = scratch.store(
-        _neighbours(scratch.store(first_blocks), close).selectExpr(
-            "one.cell AS a",
-            "other.cell AS b",
-            "one.blocks AS a_blocks",
-            "other.blocks AS b_blocks",
-            f"{_any_close('one.points', 'other.points', close)} AS linked",
+        cells = placed.groupBy(_CELL_KEY).agg(*exprs("min(incident_id) AS cell", _blocks()))
+        crowded = scratch.store(cells.where("blocks > 1"))
+        dealt = _with_cells(placed, crowded, "left")
+        in_first_block = "blocks IS NULL OR incident_id <=> cell OR pmod(xxhash64(incident_id), blocks) = 0"
+        found = stored(_link_in_tiles(dealt.where(in_first_block), incidents.count(), close))
+        held_back = dealt.where(f"NOT ({in_first_block})").selectExpr(
+            "incident_id", "cell AS piece", "occurred_on AS first_on", "occurred_on AS last_on"
         )
-    )
-    links = pairs.where("linked").select("a", "b")
-    components = connected_components(links)
+        members = found.where("kind = 'open'").selectExpr("a AS incident_id", "b AS piece", "first_on", "last_on")
+        members = members.union(stored(held_back))
 
-    unsettled = pairs.where("NOT linked AND greatest(a_blocks, b_blocks) > 1")
-    for end in "ab":
-        unsettled = unsettled.join(components.toDF(end, f"{end}_component"), end, "left")
-    unsettled = scratch.store(unsettled.where("coalesce(a_component, a) != coalesce(b_component, b)"))
-    if unsettled.isEmpty():
-        return components
-    return connected_components(links.union(_block_by_block(unsettled, dealt, close)))
+        pieces = members.groupBy("piece").agg(*exprs("count(*) AS n", *_SPAN))
+        pieces = scratch.store(pieces.withColumn("component", F.col("piece")))
+        for components in _connect_pieces(found, crowded, placed, close, scratch):
+            pieces = scratch.store(as_components(pieces, "component", components, spread_by="piece"))
+        series = pieces.groupBy("component").agg(*exprs("min(piece) AS series_id", "sum(n) AS n_series", *_SPAN))
+        parts, pieces_bytes = pieces.select("piece", "component"), pieces.count() * _ROW_BYTES
+        described = stored(lookup(parts, series, ["component"], table_bytes=pieces_bytes, spread_by="piece"))
 
+    members = members.select("incident_id", "piece")
+    labelled = lookup(members, described, ["piece"], table_bytes=pieces_bytes, spread_by="incident_id")
+    closed = found.where("kind = 'closed'").drop("kind").withColumnsRenamed({"a": "incident_id", "b": "series_id"})
+    unusable = incidents.where(f"({_USABLE}) IS NOT TRUE").select("incident_id")
+    return closed.union(labelled.select(closed.columns)).unionByName(unusable, allowMissingColumns=True)
 
-def _neighbours(cells: DataFrame, close: Closeness) -> DataFrame:
-    """Each pair of cells whose boxes are close, once, as ``one`` and ``other``.
 
-    A cell lives in the tile of its south-west corner, and visits the tiles in which a neighbour's corner may lie.
+def _link_in_tiles(rows: DataFrame, n_rows: int, close: Closeness) -> DataFrame:
+    """What ``link_tiles`` finds in all tiles.
+
+    Along each axis a cell visits the tile before its own if that is within its reach, so any two neighbours meet.
+    ``away`` has a bit for each border that a visitor crossed, and ``shared`` marks the cells that are in several tiles.
     """
-    side, reach = _TILE_CELLS * close.cell_km, literal(1.01 * (close.metres / 1000 + close.cell_km))
-    visitors, residents = cells.withColumn("tile_period", F.expr("explode(array(period, period + 1))")), cells
-    for corner in ("west", "south"):
-        tiles = ", ".join(_rounded(at, side) for at in (f"{corner} - {reach}", corner, f"{corner} + {reach}"))
-        visitors = visitors.withColumn(f"tile_{corner}", F.expr(f"explode(array_distinct(array({tiles})))"))
-        residents = residents.withColumn(f"tile_{corner}", F.expr(_rounded(corner, side)))
-
-    same_tile = """one.category = other.category AND tile_period = other.period
-                   AND one.tile_west = other.tile_west AND one.tile_south = other.tile_south"""
-    boxes_close = close.allows(
-        "greatest(one.west - other.east, other.west - one.east, 0D)",
-        "greatest(one.south - other.north, other.south - one.north, 0D)",
-        "datediff(other.first_on, one.last_on)",
+    on_map = (close.cell_km, _TILE_CELLS, close.reach)
+    axes = {"period": (1.0, _TILE_PERIODS, 1), "cell_east": on_map, "cell_north": on_map}
+    slot, away, shared = "0", "0", "false"
+    for axis, (step, extent, reach) in axes.items():
+        own, before, tile = f"own_{axis}", f"before_{axis}", f"tile_{axis}"
+        rows = rows.selectExpr(
+            "*",
+            f"{_rounded(axis, extent * step)} AS {own}",
+            f"{_rounded(f'{axis} - {literal(reach * step)}', extent * step)} AS {before}",
+        ).selectExpr("*", f"explode(if({own} = {before}, array({own}), array({own}, {before}))) AS {tile}")
+        slot = f"({slot}) * {SLOT_BASE} + int(({axis} - {tile}) / {literal(step)}) + {SLOT_BASE // 2}"
+        away, shared = f"({away}) * 2 + int({tile} != {own})", f"{shared} OR {own} != {before}"
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundle = f"pmod(xxhash64({', '.join(TILE_KEY)}), {max(4 * partitions, n_rows // _BUNDLE_ROWS)}) AS bundle"
+    marks = [f"{slot} AS slot", f"{away} AS away", f"{shared} AS shared", "blocks IS NOT NULL AS crowded"]
+    bundles = rows.selectExpr(bundle, *TILE_KEY, *marks, "incident_id", "occurred_on", *POSITION).groupBy("bundle")
+    id_type = rows.schema["incident_id"].dataType.simpleString()
+    return bundles.applyInArrow(
+        lambda tiles: link_tiles(tiles, close.squared_km, close.days, close.reach),
+        f"kind STRING, a {id_type}, b {id_type}, n_series BIGINT, first_on DATE, last_on DATE",
     )
-    joined = visitors.alias("one").join(residents.alias("other"), F.expr(same_tile))
-    return joined.where(f"(one.period < other.period OR one.cell < other.cell) AND {boxes_close}")
 
 
-def _block_by_block(pairs: DataFrame, dealt: DataFrame, close: Closeness) -> DataFrame:
-    """The pairs of cells ``a, b`` in which any block of the one is close to any block of the other."""
-    ends = pairs.selectExpr("stack(2, a, a_blocks, b, b_blocks) AS (cell, blocks)").distinct()
-    blocks = ends.selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block")
-    wanted = dealt.join(blocks, ["cell", "block"], "semi").groupBy("cell", "block").agg(F.expr(_POINTS))
+def _connect_pieces(
+    found: DataFrame, crowded: DataFrame, placed: DataFrame, close: Closeness, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The components of pieces that share cells, and then those that the unsettled pairs of cells make of these.
+
+    Crowded and unsettled cells claim themselves too, so that their components can be looked up by their names.
+    """
+    unsettled = scratch.store(found.where("kind = 'unsettled'").selectExpr("a AS a_cell", "b AS b_cell", "a", "b"))
+    cells = crowded.select("cell").union(unsettled.selectExpr("explode(array(a, b))"))
+    claims = found.where("kind = 'claim'").select("a", "b").union(cells.selectExpr("cell AS a", "cell AS b"))
+    rivals = claims.groupBy("a").agg(F.expr("min(b) AS first")).join(claims, "a")
+    components = connected_components(rivals.selectExpr("first AS a", "b").where("a != b"))
+    yield components
+
+    if unsettled.isEmpty():
+        return
+    for end, other in ("ab", "ba"):
+        unsettled = as_components(unsettled, end, components, spread_by=other)
+    unsettled = scratch.store(unsettled.where("a != b"))
+    if not unsettled.isEmpty():
+        yield connected_components(_block_by_block(unsettled, placed, close, scratch))
+
+
+def _block_by_block(pairs: DataFrame, placed: DataFrame, close: Closeness, scratch: Scratch) -> DataFrame:
+    """The pairs in which any block of the distinct points of ``a_cell`` is close to any block of ``b_cell``."""
+    ends = pairs.selectExpr("explode(array(a_cell, b_cell)) AS incident_id")
+    cells_bytes = 2 * pairs.count() * _ROW_BYTES
+    cells = placed.join(sized(ends, cells_bytes), "incident_id", "semi").selectExpr(*_CELL_KEY, "incident_id AS cell")
+    inside = _with_cells(placed, scratch.store(cells.distinct()), "inner")
+    points = scratch.store(inside.groupBy("cell", *POSITION, "occurred_on").agg(F.expr("min(incident_id) AS point")))
+    box = f"struct({', '.join(f'{bound} AS {name}' for name, bound in _BOX.items())}) AS box"
+    boxes = scratch.store(points.groupBy("cell").agg(*exprs(_blocks(), box)))
+    dealt = lookup(points, boxes.drop("box"), ["cell"], table_bytes=cells_bytes, spread_by="point", how="inner")
+    blocks = dealt.groupBy("cell", F.expr("pmod(xxhash64(point), blocks) AS block")).agg(F.expr(_POINTS))
+
     for end in "ab":
+        pairs = pairs.join(boxes.toDF(f"{end}_cell", f"{end}_blocks", f"{end}_box"), f"{end}_cell")
+    boxes_close = close.allows(
+        "greatest(a_box.west - b_box.east, b_box.west - a_box.east, 0D)",
+        "greatest(a_box.south - b_box.north, b_box.south - a_box.north, 0D)",
+        "datediff(b_box.first_on, a_box.last_on)",
+    )
+    pairs = pairs.where(boxes_close)
+    for end in "ab":
+        key = [f"{end}_cell", f"{end}_block"]
         pairs = pairs.withColumn(f"{end}_block", F.expr(f"explode(sequence(0, {end}_blocks - 1))"))
-        pairs = pairs.join(wanted.toDF(end, f"{end}_block", f"{end}_points"), [end, f"{end}_block"])
-    return pairs.where(_any_close("a_points", "b_points", close)).select("a", "b")
+        pairs = pairs.join(blocks.toDF(*key, f"{end}_points"), key)
+    return pairs.where(_any_close("a_points", "b_points", close))
+
+
+def _with_cells(placed: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+    [cells_bytes] = cells.selectExpr(f"coalesce(sum(octet_length(category) + {_ROW_BYTES}L), 0)").first()
+    return lookup(placed, cells, _CELL_KEY, table_bytes=cells_bytes, spread_by="incident_id", how=how)
+
+
+def _blocks() -> str:
+    return f"ceil(count(*) / {BLOCK_POINTS}) AS blocks"
 
 
 def _any_close(points: str, others: str, close: Closeness) -> str:

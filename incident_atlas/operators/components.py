@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_atlas.operators.frames import checkpointed, release
 from incident_atlas.operators.joins import lookup
+from incident_atlas.sources.scratch import Scratch, stored
 
-_HEAD_BYTES = 32
+# What a broadcast needs for one node: its row and its slot in a hash table that grows by doubling, and a copy of both.
+_HEAD_BYTES = 256
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,24 +21,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The merges are then traced back from the last to the first, so all work shrinks with the graph.
     """
-    edges, merges = checkpointed(edges.select("a", "b").distinct()), []
-    while n_edges := edges.count():
-        heads = checkpointed(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS component"))
-        )
-        merged = partial(_merged, heads=heads, heads_bytes=2 * n_edges * _HEAD_BYTES)
-        superseded, edges = edges, checkpointed(merged(merged(edges, "a", "b"), "b", "a").where("a != b").distinct())
-        release(superseded)
-        merges.append((heads, 2 * n_edges * _HEAD_BYTES))
-
-    components, components_bytes = edges, 0
-    for heads, heads_bytes in reversed(merges):
-        traced = checkpointed(_merged(heads, "component", "node", components, components_bytes))
-        release(heads, components)
-        components, components_bytes = traced, heads_bytes
-    return components.toDF("node", "component")
+    # Steps are stored as tables. A checkpoint would hand on its estimated size, whose digits triple with every step.
+    with Scratch(edges.sparkSession) as scratch:
+        edges, merges = scratch.store(edges.select("a", "b").distinct()), []
+        while n_edges := edges.count():
+            heads = scratch.store(
+                edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+                .groupBy("node")
+                .agg(F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS component"))
+            )
+            merged = partial(_merged, heads=heads, heads_bytes=2 * n_edges * _HEAD_BYTES)
+            remaining = merged(merged(edges, "a", "b"), "b", "a").where("a != b").distinct()
+            superseded, edges = edges, scratch.store(remaining)
+            scratch.release(superseded)
+            merges.append((heads, 2 * n_edges * _HEAD_BYTES))
+
+        components, components_bytes = edges, 0
+        for heads, heads_bytes in reversed(merges):
+            traced = scratch.store(_merged(heads, "component", "node", components, components_bytes))
+            scratch.release(heads, components)
+            components, components_bytes = traced, heads_bytes
+        return stored(components.toDF("node", "component"))
+
+
+def as_components(rows: DataFrame, column: str, components: DataFrame, *, spread_by: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``connected_components``. A node without an edge stands for itself."""
+    return _merged(rows, column, spread_by, components, components.count() * _HEAD_BYTES)
 
 
 def _merged(rows: DataFrame, column: str, other: str, heads: DataFrame, heads_bytes: int) -> DataFrame:

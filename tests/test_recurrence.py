@@ -10,6 +10,7 @@ from incident_atlas.clustering import series
 from incident_atlas.clustering.series import Closeness, link_series
 from incident_atlas.diagnostics.backtest import backtest
 from incident_atlas.operators import joins
+from incident_atlas.operators.components import connected_components
 from tests.comparing import frame, ordered, rows
 
 PLACED = "incident_id BIGINT, category STRING, occurred_on DATE, east_km DOUBLE, north_km DOUBLE"
@@ -80,6 +81,44 @@ def test_series_follow_the_given_closeness(spark):
     assert rows(found) == series_by_all_pairs(incidents, 0.1225, 0)
 
 
+def test_only_links_between_tiles_are_left_to_the_iterative_step(spark, monkeypatch):
+    n_edges = []
+
+    def counting(edges):
+        n_edges.append(edges.select("a", "b").distinct().count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(series, "connected_components", counting)
+    incidents = numbered([("A", day(0), east / 8, north / 8) for east in range(40) for north in range(40)])
+    first = min(incidents)[0]
+    expected = ordered([(incident[0], first, 1600, day(0), day(0)) for incident in incidents])
+    assert rows(link_series(frame(spark, incidents, PLACED))) == expected
+    assert 0 < sum(n_edges) < 20
+
+
+@pytest.mark.parametrize("block_points", [1, series.BLOCK_POINTS])
+def test_series_join_up_around_the_corner_of_eight_tiles(spark, monkeypatch, block_points):
+    monkeypatch.setattr(series, "BLOCK_POINTS", block_points)
+    chance = random.Random(3)
+    spots = [
+        (str(n % 60), chance.randrange(28, 52), chance.gauss(2.06, 0.2), chance.gauss(-2.06, 0.2)) for n in range(600)
+    ]
+    incidents = numbered(
+        [
+            (name, day(when + chance.randrange(3)), chance.gauss(east, 0.03), chance.gauss(north, 0.03))
+            for name, when, east, north in chance.choices(spots, k=1500)
+        ]
+    )
+    assert rows(link_series(frame(spark, incidents, PLACED))) == series_by_all_pairs(incidents)
+
+
+def test_repeated_rows_count_and_missing_ids_connect_nothing(spark):
+    incidents = [(1, "A", day(0), 2.1, 0.0), (1, "A", day(0), 2.1, 0.0), (None, "A", day(1), 2.1, 0.0)]
+    incidents += [(2, "A", day(0), 6.0, 0.0), (None, "A", day(0), 9.0, 0.0), (None, "B", day(0), 2.1, 0.0)]
+    expected = [(id_, 1, 3, day(0), day(1)) for id_ in (1, 1, None)] + [(2, 2, 1, day(0), day(0))] + 2 * [5 * (None,)]
+    assert rows(link_series(frame(spark, incidents, PLACED))) == ordered(expected)
+
+
 def test_a_month_is_scored_only_by_what_had_arrived(spark):
     january, february, april = date(2024, 1, 1), date(2024, 2, 1), date(2024, 4, 1)
     in_time, late, may = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 2, 1), datetime(2024, 5, 1)

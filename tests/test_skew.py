@@ -46,6 +46,11 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(extents.collect()) == [(-2, -1, 2), (0, 600, 601), (1000, 1299, 300)]
 
 
+def test_the_estimated_size_of_components_does_not_compound_over_the_steps(spark):
+    found = connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 20
+
+
 def test_hot_spots_join_up_across_tiles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(density, "TILE_SIDE", 3)
     chance = random.Random(2)
