@@ -12,7 +12,6 @@ from incident_atlas.operators.sampling import require_drawn
 from incident_atlas.queries import inputs
 from incident_atlas.session import output_folder
 from incident_atlas.sources.models import save_model
-from incident_atlas.sources.saved_runs import TRACE_SCHEMA
 from incident_atlas.sources.tables import centroid_set, centroid_sets
 
 _CLUSTER = "cluster_id BIGINT, n BIGINT"
@@ -42,7 +41,8 @@ def kmeans_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """That iteration pass by pass; pass 0 holds the base centroids."""
-    return small_frame(spark, _base_fit(spark, data_dir).history(CENTRE, SUMS), TRACE_SCHEMA)
+    schema = f"pass_no INT, {_CLUSTER}, {_SUMS}, {_CENTRE}, shift DOUBLE"
+    return small_frame(spark, _base_fit(spark, data_dir).history(CENTRE, SUMS), schema)
 
 
 def kmeans_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
