@@ -8,7 +8,7 @@ the inbox, and must be whole when they appear there.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from incident_atlas.functions.sql import exprs
@@ -17,7 +17,7 @@ from incident_atlas.operators.frames import small_frame
 from incident_atlas.operators.parsing import LINE_COUNTS, classify_lines, kept, line_counts, rejected
 from incident_atlas.sources.delivery import Delivery
 from incident_atlas.sources.folders import Folder, Versions, read_parquet
-from incident_atlas.sources.text_files import read_lines
+from incident_atlas.sources.text_files import Numbering, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -51,16 +51,16 @@ class IngestedTable:
 
         run = max(loaded, default=0) + 1
         new_files = Delivery.of([file for file in delivery.files if file.name in fresh])
-        lines = featurize(classify_lines(read_lines(self.spark, new_files))).selectExpr(
+        counted, stored = Numbering.counted(self.spark, new_files), Observation()
+        lines = featurize(classify_lines(read_lines(self.spark, counted))).selectExpr(
             "file_name", "line_no", *ATTRIBUTES, *FEATURES, "reason", "nvl2(reason, line, NULL) AS line", "line_status"
         )
         with self._runs[run].publishing() as draft:
-            lines.write.partitionBy("line_status").parquet((draft / _LINES_FOLDER).path)
-            # Counting what was written, with a weightless row per file so that empty files are recorded too.
-            written = read_parquet(self.spark, _LINES, [draft / _LINES_FOLDER])
-            stored = written.selectExpr("file_name", "line_status", "1 AS n")
-            names = small_frame(self.spark, ({"file_name": name, "n": 0} for name in fresh), stored.schema)
-            ledger = stored.union(names).groupBy("file_name").agg(*line_counts("n"))
+            folder = draft / _LINES_FOLDER
+            lines.observe(stored, F.expr("count(*) AS n")).write.partitionBy("line_status").parquet(folder.path)
+            if stored.get.get("n", 0) != counted.total:
+                raise ValueError(f"a file in {inbox} changed while being read")
+            ledger = _file_counts(fresh, counted.offsets, rejected(read_parquet(self.spark, _LINES, [folder])))
             ledger.withColumn("run", F.lit(run)).write.parquet((draft / _LEDGER_FOLDER).path)
         return run
 
@@ -90,3 +90,15 @@ class IngestedTable:
 
     def _ledger(self, runs: list[int]) -> DataFrame:
         return read_parquet(self.spark, _LEDGER, [self._runs[run] / _LEDGER_FOLDER for run in runs])
+
+
+def _file_counts(names: set[str], splits: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The line counts of each file, without reading its kept lines again.
+
+    The ``n`` lines of every split count as kept, and each quarantined line moves one from there to its own status.
+    A weightless row per file records empty files too.
+    """
+    read = splits.selectExpr("file_name", "'kept' AS line_status", "n")
+    moved = quarantine.selectExpr("file_name", "stack(2, 'kept', -1, line_status, 1) AS (line_status, n)")
+    files = small_frame(splits.sparkSession, ({"file_name": name, "n": 0} for name in names), moved.schema)
+    return read.union(moved).union(files).groupBy("file_name").agg(*line_counts("n"))

@@ -1,5 +1,8 @@
 """Delivered text files as rows."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,35 +18,53 @@ _OFFSET_BYTES = 64
 _OPEN_COST = "256k"
 
 
+@dataclass(frozen=True)
+class Numbering:
+    """The ``lines`` of a scan, and the ``offsets`` that give each split ``n`` of the ``total`` line numbers."""
+
+    lines: DataFrame
+    offsets: DataFrame
+    offset_bytes: int
+    total: int
+
+    @classmethod
+    def counted(cls, spark: SparkSession, delivery: Delivery) -> Self:
+        """Scan the files now, so that ``n`` and ``total`` are counts of lines."""
+        scan = delivery.load(_with_fixed_splits(spark), "text").selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS start",
+            "spark_partition_id() AS task",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+        # The union with no rows hands the scan back to the caller's session.
+        lines = small_frame(spark, [], scan.schema).union(scan)
+        splits = lines.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n"))
+        measured = Observation()
+        sizes = exprs(f"sum({_OFFSET_BYTES} + octet_length(file_name)) AS bytes", "sum(n) AS total")
+        offsets = checkpointed(_offsets(splits, delivery).observe(measured, *sizes))
+        return cls(lines, offsets, measured.get.get("bytes") or 0, measured.get.get("total") or 0)
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row of the files that ``Delivery.find`` finds, for work that needs no positions."""
     return Delivery.find(spark, path).load(spark, "text").selectExpr("value AS line")
 
 
-def read_lines(spark: SparkSession, files: str | list[str] | Delivery) -> DataFrame:
+def read_lines(spark: SparkSession, files: str | list[str] | Delivery | Numbering) -> DataFrame:
     """Every ``line`` with its ``file_name``, its ``line_no`` there, and its ``line_index`` in all files.
 
     Paths stand for all that ``Delivery.find`` finds there. Numbers start at 0, and files are laid end to end in the
     order of their names. One scan counts the lines of each split, and another adds each split's offset as it reads.
+    A caller that wants the counts too makes the first itself, and passes that ``Numbering``.
     Lines are neither sorted nor shuffled, and a huge file is read by many tasks. A byte order mark that opens a file
     is taken for a mark and not for text.
     """
-    delivery = files if isinstance(files, Delivery) else Delivery.find(spark, files)
-    scan = delivery.load(_with_fixed_splits(spark), "text").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS start",
-        "spark_partition_id() AS task",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-    )
-    # The union with no rows hands the scan back to the caller's session.
-    lines = small_frame(spark, [], scan.schema).union(scan)
-    splits = lines.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n"))
-    measured, size = Observation(), F.expr(f"sum({_OFFSET_BYTES} + octet_length(file_name)) AS bytes")
-    offsets = checkpointed(_offsets(splits, delivery).observe(measured, size))
-    offset_bytes = measured.get.get("bytes") or 0
-    return lookup(lines, offsets, _SPLIT, table_bytes=offset_bytes, spread_by="serial").selectExpr(
+    if not isinstance(files, Numbering):
+        delivery = files if isinstance(files, Delivery) else Delivery.find(spark, files)
+        files = Numbering.counted(spark, delivery)
+    return lookup(files.lines, files.offsets, _SPLIT, table_bytes=files.offset_bytes, spread_by="serial").selectExpr(
         "file_name",
         "serial + coalesce(in_file, raise_error(concat(file_path, ' changed while being read'))) AS line_no",
         "serial + in_all AS line_index",
@@ -52,7 +73,7 @@ def read_lines(spark: SparkSession, files: str | list[str] | Delivery) -> DataFr
 
 
 def _offsets(splits: DataFrame, delivery: Delivery) -> DataFrame:
-    """Per split, its ``file_name`` and what turns a serial number into ``line_no`` and into ``line_index``.
+    """Per split, its ``file_name``, its ``n``, and what turns a serial number into ``line_no`` and into ``line_index``.
 
     One task sums them up, over no more rows than Spark itself holds in one place to schedule the scan.
     """
@@ -60,6 +81,7 @@ def _offsets(splits: DataFrame, delivery: Delivery) -> DataFrame:
     return named.selectExpr(
         *_SPLIT,
         "file_name",
+        "n",
         "sum(n) OVER (PARTITION BY file_name, file_path ORDER BY start) - n - first AS in_file",
         "sum(n) OVER (ORDER BY file_name, file_path, start) - n - first AS in_all",
     )

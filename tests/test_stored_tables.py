@@ -5,16 +5,28 @@ import re
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from incident_atlas.operators.features import ATTRIBUTES
 from incident_atlas.operators.frames import small_frame
 from incident_atlas.plans import ingest
 from incident_atlas.plans.corrections import LabelledTable
+from incident_atlas.session import setting
 from incident_atlas.sources.tables import SCHEMAS, centroid_set, read_table
 from tests import brute_force, made_up
 from tests.comparing import ordered, plan_of, rows, snapshot
 
+# Made up for the tests: one line of each status.
+KEPT, FILTERED, MALFORMED = "d 1:00:00 AM,a,,1\n", "a,b\n", "d never,a,,1\n"
+
+
+def inbox_of(folder, files):
+    (folder / "inbox").mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / "inbox" / name).write_text(text)
+    return str(folder / "inbox")
+
 
 def test_every_line_is_loaded_or_quarantined_exactly_once(spark, awkward_dir, tmp_path, monkeypatch):
     files = {name: [] for name in [*made_up.FILE_NAMES, "empty.csv"]}
@@ -54,6 +66,47 @@ def test_every_line_is_loaded_or_quarantined_exactly_once(spark, awkward_dir, tm
     assert rows(table.run_counts(), "run", "n_kept") == [(1, len(first_run)), (2, len(kept) - len(first_run))]
 
 
+def test_a_load_reads_back_only_its_quarantine(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    ingest.IngestedTable(spark, str(tmp_path / "table")).load(inbox_of(tmp_path, {"a": KEPT + FILTERED + MALFORMED}))
+    [read_back] = re.findall("FileScan parquet.*", "".join(plans))
+    assert re.search(r"PartitionFilters: \[[^]]*NOT \(line_status#\d+ = kept\)", read_back)
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        {"empty": ("", 0, 0, 0)},
+        {"clean": (KEPT * 3, 0, 0, 3)},
+        {"blank": ("\n\n", 2, 0, 0), "broken": (MALFORMED * 2, 0, 2, 0)},
+        {"split": ((KEPT * 3 + FILTERED * 2 + MALFORMED) * 50, 100, 50, 150), "unended": (KEPT.strip(), 0, 0, 1)},
+    ],
+    ids="-".join,
+)
+def test_the_ledger_counts_each_file_by_status(spark, tmp_path, files):
+    table = ingest.IngestedTable(spark, str(tmp_path / "table"))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+        table.load(inbox_of(tmp_path, {name: text for name, (text, *_) in files.items()}))
+    assert rows(table.files()) == ordered((1, name, sum(counts), *counts) for name, (_, *counts) in files.items())
+    assert table.incidents().count() == table.run_counts().first().n_kept
+
+
+def test_a_file_that_loses_lines_during_a_load_is_not_recorded(spark, tmp_path, monkeypatch):
+    table, read_lines = ingest.IngestedTable(spark, str(tmp_path / "table")), ingest.read_lines
+
+    def read_then_shorten(*arguments):
+        lines = read_lines(*arguments)
+        inbox_of(tmp_path, {"a": KEPT})
+        return lines
+
+    inbox = inbox_of(tmp_path, {"a": KEPT * 3})
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="changed while being read"):
+        patch.setattr(ingest, "read_lines", read_then_shorten)
+        table.load(inbox)
+    assert table.load(inbox) == 1 and rows(table.files()) == [(1, "a", 1, 0, 0, 1)]
+
+
 @pytest.fixture
 def table(spark, awkward_dir, tmp_path):
     incidents = read_table(spark, awkward_dir, "incidents")
