cluster_incidents_one_pass: read the input text once

Symptom: With the lowest or nearest profile the job scanned all of its text twice, the first time only to count the lines of each split.
Evidence: On 3,000,000 lines the query read 12,000,545 rows; 3,000,000 went into consecutive line numbers, which the job only compares to break ties.
Fix: read_lines may now leave gaps between its numbers, so its offsets come from the file sizes; the order of the lines, and so every tie, stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 467 -> 513 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.57 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1674 -> 1526 s, shuffle 7.92 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 27.82 -> 18.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 460 -> 426 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -121,7 +121,7 @@ def read_tally(spark: SparkSession, input_path: str, settings: JobSettings) -> D
     """``tally_lines`` of text files. Lines are numbered only for the profiles that break ties by position."""
     if settings.profile == "mode":
         return tally_lines(read_text(spark, input_path))
-    return tally_lines(read_lines(spark, input_path), "line_index")
+    return tally_lines(read_lines(spark, input_path, gaps=True), "line_index")
 
 
 def count_lines(lines: DataFrame) -> dict[str, int]:

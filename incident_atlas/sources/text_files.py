@@ -16,43 +16,54 @@ _SPLIT = ["task", "split"]
 _OFFSET_BYTES = 64
 # Parsing text costs far more per byte than Spark's default assumes, which would overload the tasks of large files.
 _OPEN_COST = "256k"
+# The serial numbers that monotonically_increasing_id sets aside for each task.
+_SERIALS = 2**33
+# Blocks per input: far more than a scan can have splits, yet few enough that a BIGINT has _SERIALS numbers for each.
+_BLOCKS = 2**29
 
 
 @dataclass(frozen=True)
 class Numbering:
-    """The ``lines`` of a scan, and the ``offsets`` that give each split ``n`` of the ``total`` line numbers."""
+    """The ``lines`` of a scan, and the ``offsets`` that give each split its ``n`` line numbers."""
 
     lines: DataFrame
     offsets: DataFrame
     offset_bytes: int
-    total: int
+    total: int | None = None
 
     @classmethod
     def counted(cls, spark: SparkSession, delivery: Delivery) -> Self:
         """Scan the files now, so that ``n`` and ``total`` are counts of lines."""
-        scan = delivery.load(_with_fixed_splits(spark), "text").selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS start",
-            "spark_partition_id() AS task",
-            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-        # The union with no rows hands the scan back to the caller's session.
-        lines = small_frame(spark, [], scan.schema).union(scan)
+        lines = _scan(spark, delivery)
         splits = lines.groupBy(*_SPLIT, "file_path", "start").agg(*exprs("min(serial) AS first", "count(*) AS n"))
         measured = Observation()
         sizes = exprs(f"sum({_OFFSET_BYTES} + octet_length(file_name)) AS bytes", "sum(n) AS total")
         offsets = checkpointed(_offsets(splits, delivery).observe(measured, *sizes))
         return cls(lines, offsets, measured.get.get("bytes") or 0, measured.get.get("total") or 0)
 
+    @classmethod
+    def spaced(cls, spark: SparkSession, delivery: Delivery) -> Self:
+        """Read only the files' sizes, and give each file more numbers than it can have lines.
+
+        Sizes are measured in blocks so short that no two splits start in the same one. Each block has numbers enough
+        for a whole task, and a split takes those of its first. So one offset serves all the splits of a file.
+        """
+        scan, measured = _scan(spark, delivery), Observation()
+        listing = delivery.load(spark, "binaryFile").select("_metadata.file_path", "_metadata.file_size")
+        sizes = checkpointed(listing.observe(measured, F.expr("sum(file_size) AS bytes")))
+        block = (measured.get.get("bytes") or 0) // _BLOCKS + 1
+        key = ["0 AS task", "xxhash64(file_path) AS split", "file_path"]
+        lines = scan.selectExpr(*key, f"(start DIV {block}) * {_SERIALS} + serial % {_SERIALS} AS serial", "line")
+        files = sizes.selectExpr(*key, "0 AS start", "0 AS first", f"(file_size DIV {block} + 1) * {_SERIALS} AS n")
+        return cls(lines, _offsets(files, delivery), sum(_OFFSET_BYTES + len(name.encode()) for name in delivery.names))
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row of the files that ``Delivery.find`` finds, for work that needs no positions."""
     return Delivery.find(spark, path).load(spark, "text").selectExpr("value AS line")
 
 
-def read_lines(spark: SparkSession, files: str | list[str] | Delivery | Numbering) -> DataFrame:
+def read_lines(spark: SparkSession, files: str | list[str] | Delivery | Numbering, *, gaps: bool = False) -> DataFrame:
     """Every ``line`` with its ``file_name``, its ``line_no`` there, and its ``line_index`` in all files.
 
     Paths stand for all that ``Delivery.find`` finds there. Numbers start at 0, and files are laid end to end in the
@@ -60,10 +71,13 @@ def read_lines(spark: SparkSession, files: str | list[str] | Delivery | Numberin
     A caller that wants the counts too makes the first itself, and passes that ``Numbering``.
     Lines are neither sorted nor shuffled, and a huge file is read by many tasks. A byte order mark that opens a file
     is taken for a mark and not for text.
+
+    Work that only compares positions can allow ``gaps``, which saves the first scan. The numbers then rise in the same
+    order, but their values depend on how the files are split.
     """
     if not isinstance(files, Numbering):
         delivery = files if isinstance(files, Delivery) else Delivery.find(spark, files)
-        files = Numbering.counted(spark, delivery)
+        files = Numbering.spaced(spark, delivery) if gaps else Numbering.counted(spark, delivery)
     return lookup(files.lines, files.offsets, _SPLIT, table_bytes=files.offset_bytes, spread_by="serial").selectExpr(
         "file_name",
         "serial + coalesce(in_file, raise_error(concat(file_path, ' changed while being read'))) AS line_no",
@@ -72,6 +86,20 @@ def read_lines(spark: SparkSession, files: str | list[str] | Delivery | Numberin
     )
 
 
+def _scan(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """Every ``line`` with its file, its split, and a ``serial`` number that rises within each task."""
+    scan = delivery.load(_with_fixed_splits(spark), "text").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS start",
+        "spark_partition_id() AS task",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    # The union with no rows hands the scan back to the caller's session.
+    return small_frame(spark, [], scan.schema).union(scan)
+
+
 def _offsets(splits: DataFrame, delivery: Delivery) -> DataFrame:
     """Per split, its ``file_name``, its ``n``, and what turns a serial number into ``line_no`` and into ``line_index``.
 

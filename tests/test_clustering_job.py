@@ -18,7 +18,7 @@ from incident_atlas.sources.models import load_model
 from incident_atlas.sources.report import read_report
 from incident_atlas.sources.saved_runs import read_trace
 from tests import brute_force
-from tests.comparing import assert_close, rows, snapshot, text_in
+from tests.comparing import assert_close, plan_of, rows, snapshot, text_in
 
 LENIENT = JobSettings(drop_malformed=True)
 START = Centroids.numbered([[-2e9, 0, 0], [-1.5e9, 0, 0], [-1.5e9, 0, 0], [9e9, 0, 0]])
@@ -80,6 +80,28 @@ def test_everything_follows_from_the_drawn_start(spark, lines, tmp_path, setting
     assert_close(rows(read_report(spark, str(tmp_path / "report"))), reported)
 
 
+@pytest.mark.parametrize("profile", ["lowest", "nearest"])
+def test_profiles_that_break_ties_by_position_scan_the_text_once(spark, lines, tmp_path, monkeypatch, profile):
+    plans, frame_type = [], type(spark.range(0))
+    for name in ("collect", "checkpoint"):
+        action = getattr(frame_type, name)
+        monkeypatch.setattr(frame_type, name, lambda frame, run=action: plans.append(plan_of(frame)) or run(frame))
+    cluster_incidents(spark, *job_paths(tmp_path, lines), replace(ONE_PASS, drop_malformed=True, profile=profile))
+    assert "".join(plans).count("FileScan text") == 1
+
+
+@pytest.mark.parametrize("split_bytes", [200, 2**27])
+def test_the_earliest_line_wins_a_tie_across_files_and_splits(spark, tmp_path, split_bytes):
+    # Made up for the test. Anagrams share a code, and Spark reads the larger, later file first.
+    categories = {"a.csv": ["zzz"] * 40 + ["bca", "", "abc"] + ["cab"] * 20 + ["bca"], "b.csv": ["acb", "cba"] * 90}
+    paths = job_paths(tmp_path, [])
+    for name, values in categories.items():
+        (tmp_path / "in" / name).write_text("".join(f"d 1:00:00 AM,{value},,1\n\n" for value in values))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        found = cluster_incidents(spark, *paths, replace(ONE_PASS, k=1, drop_malformed=True))
+    assert rows(found, "category", "n_filtered", "n_malformed", "n_kept") == [("bca", 244, 1, 243)]
+
+
 @pytest.mark.parametrize("extra", [[], ["--resumable"]])
 def test_records_can_be_saved_in_input_order(spark, lines, tmp_path, extra):
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

@@ -17,7 +17,7 @@ from incident_atlas.plans.earlier_runs import load_saved_records, repair_saved_r
 from incident_atlas.plans.ingest import IngestedTable
 from incident_atlas.queries import outputs
 from incident_atlas.session import setting, shared_folder
-from incident_atlas.sources import cluster_store, saved_runs
+from incident_atlas.sources import cluster_store, saved_runs, text_files
 from incident_atlas.sources.delivery import Delivery
 from incident_atlas.sources.folders import Folder
 from incident_atlas.sources.report import append_run, read_report
@@ -41,6 +41,13 @@ def delivered(tmp_path):
     return str(tmp_path), [(name, line_no, index, line) for index, (name, line_no, line) in enumerate(in_order)]
 
 
+def ranked(lines):
+    """The rows of numbered lines in order, with the gaps between their numbers closed."""
+    line_no = "dense_rank() OVER (PARTITION BY file_name ORDER BY line_no) - 1"
+    line_index = "dense_rank() OVER (ORDER BY line_index) - 1"
+    return sorted(lines.selectExpr("file_name", line_no, line_index, "line").collect())
+
+
 @pytest.mark.parametrize("split_bytes", [700, 2**27])
 def test_lines_are_numbered_alike_however_files_are_split(spark, delivered, split_bytes):
     with setting(spark, SPLIT_BYTES, split_bytes):
@@ -66,6 +73,30 @@ def test_numbering_with_too_many_splits_to_broadcast(spark, delivered, monkeypat
     assert sorted(read_lines(spark, delivered[0]).collect()) == delivered[1]
 
 
+@pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(700, 2**26), (2**27, 2**26), (700, 0)])
+def test_numbers_with_gaps_keep_the_order_of_the_lines(spark, delivered, monkeypatch, split_bytes, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    with setting(spark, SPLIT_BYTES, split_bytes):
+        assert ranked(read_lines(spark, delivered[0], gaps=True)) == delivered[1]
+
+
+def test_numbers_with_gaps_when_blocks_are_nearly_as_long_as_splits(spark, delivered, monkeypatch):
+    monkeypatch.setattr(text_files, "_BLOCKS", sum(file.stat().st_size for file in Path(delivered[0]).iterdir()) // 600)
+    with setting(spark, SPLIT_BYTES, 700):
+        assert ranked(read_lines(spark, delivered[0], gaps=True)) == delivered[1]
+
+
+def test_numbers_with_gaps_on_hidden_nested_compressed_and_empty_files(spark, tmp_path):
+    assert read_lines(spark, str(tmp_path), gaps=True).collect() == []
+    (tmp_path / "_empty.csv").touch()
+    assert read_lines(spark, str(tmp_path), gaps=True).collect() == []
+    (tmp_path / "day=1").mkdir()
+    for name in ("z.csv", ".c.csv", "at 12:00 %+.csv", "day=1/z.csv"):
+        (tmp_path / name).write_bytes(b"same\r\n\r\nsame")
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"\n" * 5000))
+    assert ranked(read_lines(spark, str(tmp_path), gaps=True)) == sorted(read_lines(spark, str(tmp_path)).collect())
+
+
 def test_a_folder_without_lines(spark, tmp_path):
     assert read_lines(spark, str(tmp_path)).count() == 0
     (tmp_path / "_empty.csv").touch()
